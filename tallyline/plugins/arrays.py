@@ -1,0 +1,25 @@
+"""Conversions between Arrow list columns and NumPy arrays, without a loop over rows."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Cut flat values into lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def from_tensor(tensor: np.ndarray) -> pa.Array:
+    """A column with one row per entry of the first axis and a level of lists per further axis."""
+    column = pa.array(tensor.ravel())
+    for size in reversed(tensor.shape[1:]):
+        column = to_lists(column, np.full(len(column) // size, size))
+    return column
+
+
+def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().to_numpy()
