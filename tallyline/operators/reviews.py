@@ -34,6 +34,13 @@ def csv_labeled_reviews(files: DataFrame) -> DataFrame:
     )
 
 
+def csv_dataset(files: DataFrame, name: str) -> DataFrame:
+    """Labelled CSV files as one data set of labelled reviews, each identified by a hash of its file and position."""
+    review_id = F.xxhash64(F.lit(name), "file_name", "position")
+    reviews = csv_labeled_reviews(files)
+    return reviews.select(review_id.alias("review_id"), F.lit(name).alias("dataset"), "review", *ASPECTS)
+
+
 def unlabeled_files(files: DataFrame) -> DataFrame:
     """The files that lack part of the labelled header, with their ``missing_columns``."""
     checked = with_header(files).select("file_name", _missing_names().alias("missing_columns"))
