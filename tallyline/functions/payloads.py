@@ -1,6 +1,6 @@
 """Reading and writing the JSON of messages and metrics files."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -23,8 +23,8 @@ _STRICT_OPTIONS = (
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
-def parse_json(column: str, schema: StructType | MapType) -> Column:
-    """Read the JSON object in a text or binary column; null unless it holds exactly one complete object.
+def parse_json(rows: DataFrame, source: str, schema: StructType | MapType, name: str) -> DataFrame:
+    """Add column ``name``: the JSON in a text or binary column, null unless it is exactly one complete object.
 
     A missing field, a bare NaN and a value of the wrong type are null, and the other fields survive.
     A number in a string field reads as its digits.
@@ -32,15 +32,18 @@ def parse_json(column: str, schema: StructType | MapType) -> Column:
     ``from_json`` alone is not that exact: it overlooks text after the object, takes anything for a
     string and gives up a whole list over one bad entry. So the text is put in an envelope whose last
     field shows that all of it was read, and the few rows that ``from_json`` has doubts about are read
-    again as a variant, which takes twice as long but shows the kind of every value.
+    again as a variant, which is slower but shows the kind of every value.
     """
     envelope = record(body=ArrayType(schema), closed=BOOLEAN)
-    text = f"""concat('{{"body":[', CAST(`{column}` AS STRING), '],"closed":true}}')"""
+    text = f"""concat('{{"body":[', CAST(`{source}` AS STRING), '],"closed":true}}')"""
     quick = f"from_json({text}, '{record(envelope, flaw=STRING).simpleString()}', {_STRICT_OPTIONS})"
     variant = f"try_parse_json(regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'))"
     careful = _let("tree", variant, _let("exact", _from_variant("tree", envelope), _content("exact")))
-    doubtful = f"quick.flaw IS NOT NULL OR {_may_hold_raw_json('get(quick.body, 0)', schema) or 'false'}"
-    return F.expr(_let("quick", quick, f"IF({doubtful}, {careful}, {_content('quick')})"))
+    doubtful = f"_json.flaw IS NOT NULL OR {_may_hold_raw_json('get(_json.body, 0)', schema) or 'false'}"
+    parsed = rows.withColumn("_json", F.expr(quick))
+    parsed = parsed.withColumn("_json", F.expr(f"IF({doubtful}, {careful}, {_content('_json')})"))
+    # Spark would push a later filter through these projections by copying the parser into it; a generator stops that.
+    return parsed.withColumn(name, F.expr("explode(array(_json))")).drop("_json")
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -85,15 +88,6 @@ def _may_hold_raw_json(value: str, kind: DataType, depth: int = 0) -> str:
     return ""
 
 
-def computed_once(value: Column) -> Column:
-    """Select an expensive value so that later filters use it instead of computing it again.
-
-    Spark pushes a filter through a projection by copying the projected expression into it, but it
-    pushes nothing through a generator. A ``select`` can hold one such column.
-    """
-    return F.explode(F.array(value))
-
-
 def encode_json(value: Column) -> Column:
     """One line of JSON with null fields written out and non-ASCII text unescaped."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -11,7 +11,7 @@ WHITE_SPACE = (
 )
 
 # A word is a run of letters, marks and numbers; marks keep decomposed accents inside their word.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 
 def strip_text(text: Column) -> Column:
@@ -30,4 +30,4 @@ def is_blank(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """All words of the text in order, as written; none for null."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(text_or_empty(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)

@@ -25,7 +25,7 @@ def refresh_vehicle_dashboard(counts: DataFrame, out: str) -> dict[str, DataFram
     data_sets = {
         "totals": lambda: vehicle_reports.headline_totals(counts),
         "distribution": lambda: vehicle_reports.type_distribution(counts),
-        "timeline": lambda: vehicle_reports.timeline(counts),
+        "timeline": lambda: vehicle_reports.count_series(counts),
         "videos": lambda: vehicle_reports.video_stats(counts),
         "latest": lambda: vehicle_reports.latest_rows(counts, RAW_VIEW_ROWS),
     }

@@ -29,6 +29,9 @@ from tallyline.schemas import BINARY, LONG, record
 MAX_COLLECTED_BYTES = 64 * 1024 * 1024
 _PIECE_VALUES = 4096
 
+# Small enough for a block's arrays to stay in the processor's cache.
+_BLOCK_SAMPLES = 1024
+
 # ``inputs`` holds features or, with ``lengths``, the tokens' rows in the embedding matrix.
 _BLOCKS = record(step=LONG, draws=BINARY, labels=BINARY, inputs=BINARY, lengths=BINARY)
 _PIECES = record(start=LONG, values=BINARY)
@@ -111,7 +114,11 @@ def _pack_blocks(
         ordered = batch.take(np.argsort(step_of_row, kind="stable"))
         present, counts = np.unique(step_of_row, return_counts=True)
         parts = zip(present.tolist(), np.cumsum(counts) - counts, counts, strict=True)
-        blocks = [block(step, ordered.slice(start, count)) for step, start, count in parts]
+        blocks = [
+            block(step, ordered.slice(start, count).slice(offset, _BLOCK_SAMPLES))
+            for step, start, count in parts
+            for offset in range(0, count, _BLOCK_SAMPLES)
+        ]
         yield pa.RecordBatch.from_pylist(blocks, to_arrow_schema(_BLOCKS))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import ALL_COUNTS, FRAME_KEY, FRAME_STEP
 from tallyline.functions.times import date_at, seconds_between
-from tallyline.operators.ordering import first_per_key, nulls_last
+from tallyline.operators.ordering import first_per_key, nulls_last, sort_prefix
 from tallyline.schemas import VEHICLE_COUNTS
 
 # 2**14 registers give a distinct count a standard error of 0.8 percent.
@@ -51,7 +51,7 @@ def merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
     rest = ", ".join(f"{name} IS NULL, {name}" for name in ("capture_time", *ALL_COUNTS))
     precedence = f"struct(NOT arrived, -unix_micros(processed_at), ~message_id, {rest}, processed_at)"
-    frames = both.groupBy(*FRAME_KEY).agg(
+    frames = both.groupBy(sort_prefix(*FRAME_KEY), *FRAME_KEY).agg(
         F.expr(f"min({precedence}) AS winner"),
         F.expr("CASE WHEN min(arrived) THEN 'inserted' WHEN max(arrived) THEN 'updated' ELSE 'kept' END AS action"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import FRAME_KEY, FRAME_STEP, TYPE_COUNTS, VEHICLE_CLASSES, VEHICLE_TYPES
 from tallyline.functions.numbers import all_finite
+from tallyline.operators.ordering import sort_prefix
 
 THRESHOLD_PERCENTS = tuple(range(25, 100, 5))
 COMPARED_FRAME_STEPS = (1, 5, 10, 25)
@@ -132,8 +133,9 @@ def confidence_spread(boxes: DataFrame, accuracy: int = 1000) -> DataFrame:
     return (
         rated.select(*FRAME_KEY, "box_index", "class_id", "confidence")
         .distinct()
-        .groupBy("video_id", vehicle_type(F.col("class_id")).alias("vehicle_type"))
+        .groupBy(sort_prefix("video_id", "class_id"), "class_id", "video_id")
         .agg(F.count("*").alias("boxes"), quantiles.alias("q"))
+        .withColumn("vehicle_type", vehicle_type(F.col("class_id")))
         .selectExpr("video_id", "vehicle_type", "boxes", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallyline.domain import ARRIVAL_ORDER, FRAME_KEY, VEHICLE_TYPES
 from tallyline.execution import materialize
-from tallyline.functions.payloads import computed_once, encode_json, map_total, parse_json
+from tallyline.functions.payloads import encode_json, map_total, parse_json
 from tallyline.functions.text import text_or_empty
 from tallyline.functions.times import capture_time
 from tallyline.operators.ordering import aggregate_preceding
@@ -27,7 +27,7 @@ def has_frame_key() -> Column:
 
 def with_body(messages: DataFrame, fields: StructType) -> DataFrame:
     """Add ``body``, the given fields of the payload; it is null if the payload is unreadable."""
-    return messages.withColumn("body", computed_once(parse_json("payload", fields)))
+    return parse_json(messages, "payload", fields, "body")
 
 
 def to_frame_messages(frames: DataFrame, timestamp: Column) -> DataFrame:

@@ -127,7 +127,8 @@ def _redraw_share(
 
 def _pair_counts(rows: DataFrame, first: Column, second: Column, by: Sequence[str]) -> DataFrame:
     lists = rows.select(*by, first.alias("first"), second.alias("second"))
-    pairs = lists.select(*by, "second", F.posexplode("first").alias("aspect", "a"))
+    # A plain explode would first filter out empty lists, and that filter would run the model a second time.
+    pairs = lists.select(*by, "second", F.posexplode_outer("first").alias("aspect", "a"))
     counts = pairs.groupBy(*by, "aspect", "a", F.expr("second[aspect] AS b")).count()
     return counts.withColumn("aspect", decode_label(F.col("aspect"), ASPECTS))
 

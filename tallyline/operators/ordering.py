@@ -33,12 +33,20 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
+def sort_prefix(*keys: str) -> Column:
+    """A hash to put in front of keys that Spark sorts only to group them.
+
+    Its sort is fast while the first eight bytes tell rows apart, and ids such as ``video_…`` share theirs.
+    """
+    return F.xxhash64(*keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key; nulls count as equal.
 
     Spark applies the rank limit before the shuffle too, so a key sends one row per input partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(sort_prefix(*keys), *keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
@@ -48,15 +56,19 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``orderBy``, but ties are split by the partition they came from, so a huge run of them is not left to one task."""
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranged.sortWithinPartitions(*order).drop("_origin")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
     """``position``, from 1 and without gaps, and the chosen columns of every row.
 
     The sorted rows are written to the shared folder first, so the numbers hold even if the sort
-    would cut its ranges differently on a retry. Identical rows are split by the partition they came
-    from, so that not even a huge run of copies ends up in one task.
+    would cut its ranges differently the next time it ran.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    places = ranged.sortWithinPartitions(*order).select(F.monotonically_increasing_id().alias("_place"), *columns)
+    places = sort_evenly(rows, order).select(F.monotonically_increasing_id().alias("_place"), *columns)
     places = materialize(places, "sorted")
     block = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(places.groupBy(block).count().collect())

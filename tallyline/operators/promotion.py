@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import NOT_PROMOTED, OVERALL, PROMOTED
 from tallyline.execution import materialize
-from tallyline.functions.payloads import computed_once, parse_json
+from tallyline.functions.payloads import parse_json
 from tallyline.functions.times import compact_stamp, version_name
 from tallyline.operators.ordering import aggregate_preceding, first_per_key
 from tallyline.schemas import CYCLE, DOUBLE, LONG, METRICS_BY_ASPECT, STRING, record
@@ -31,10 +31,10 @@ def is_promotion() -> Column:
 
 
 def read_metrics(metric_files: DataFrame) -> DataFrame:
-    """Cycles with their metrics as the maps ``old`` and ``new``, null if unreadable; ``had_old`` if there was a file."""
-    old, new = (parse_json(f"{side}_metrics", METRICS_BY_ASPECT).alias(side) for side in ("old", "new"))
-    parsed = metric_files.withColumn("metrics", computed_once(F.struct(old, new)))
-    return parsed.select(*CYCLE.names, F.isnotnull("old_metrics").alias("had_old"), "metrics.*")
+    """Cycles with their metrics as the maps ``old`` and ``new``, null if unreadable, and whether they ``had_old``."""
+    parsed = parse_json(metric_files, "old_metrics", METRICS_BY_ASPECT, "old")
+    parsed = parse_json(parsed, "new_metrics", METRICS_BY_ASPECT, "new")
+    return parsed.select(*CYCLE.names, F.isnotnull("old_metrics").alias("had_old"), "old", "new")
 
 
 def decide(cycles: DataFrame) -> DataFrame:

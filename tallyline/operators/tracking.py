@@ -12,7 +12,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -97,27 +96,34 @@ def link_tracks(boxes: DataFrame, span_frames: int = 128, fan_in: int = 256) ->
 
 
 def _in_span_order(rows: DataFrame) -> DataFrame:
-    """Bring each span's rows together. The leading hash lets the sort compare numbers instead of strings."""
-    return rows.sortWithinPartitions(F.xxhash64(*_SPAN_KEY), *_SPAN_KEY)
+    """Bring each span's rows together. A single hash sorts much faster than the key, and a collision does no harm."""
+    return rows.withColumn("bundle", F.hash(*_SPAN_KEY)).sortWithinPartitions("bundle")
 
 
 def _whole_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut sorted batches anew so that no span is split, and number each row's span within its cut."""
 
-    def numbered(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        changes = reduce(pc.or_, (pc.not_equal(table[name][1:], table[name][:-1]) for name in _SPAN_KEY))
-        return table, np.concatenate([[0], np.cumsum(changes.to_numpy(), dtype=np.int64)])
+    def numbered(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        spans = np.zeros(len(table), np.int64)
+        for name in _SPAN_KEY:
+            spans = _codes(pa.array(spans * len(table) + _codes(table[name].chunk(0))))
+        return table, spans
 
-    held: list[pa.Table] = []
+    held = []
     for batch in batches:
-        table, spans = numbered(pa.Table.from_batches([batch]))
-        last_span_start = int(np.searchsorted(spans, spans[-1]))
-        if last_span_start:
-            yield numbered(pa.concat_tables([*held, table[:last_span_start]]))
+        bundles = batch["bundle"].to_numpy()
+        last_bundle_start = int(np.searchsorted(bundles, bundles[-1]))
+        if last_bundle_start or (held and held[-1]["bundle"][0] != batch["bundle"][0]):
+            yield numbered([*held, batch[:last_bundle_start]])
             held = []
-        held.append(table[last_span_start:])
+        held.append(batch[last_bundle_start:])
     if held:
-        yield numbered(pa.concat_tables(held))
+        yield numbered(held)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _find_pieces(span_frames: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.domain import ALL_COUNTS, LOCAL_UTC_OFFSET_HOURS, TYPE_COUNTS, VEHICLE_TYPES
 from tallyline.functions.numbers import sums_or_zero
 from tallyline.functions.times import MINUTE, date_at, hour_at, interval_start
-from tallyline.operators.ordering import nulls_last, number_rows, top_rows
+from tallyline.operators.ordering import nulls_last, number_rows, sort_evenly, top_rows
 from tallyline.schemas import FRAME_COUNTS
 
 # The live view covers this many of the latest rows.
@@ -45,6 +45,12 @@ def video_summary(counts: DataFrame) -> DataFrame:
     return counts.groupBy("video_id").agg(F.expr("count(*) AS frames"), F.expr("sum(total_vehicles) AS total_vehicles"))
 
 
+def count_series(counts: DataFrame) -> DataFrame:
+    """The four type counts side by side in processing order, as a line chart takes them."""
+    points = counts.select("processed_at", *TYPE_COUNTS)
+    return sort_evenly(points, ["processed_at"])
+
+
 def timeline(counts: DataFrame) -> DataFrame:
     """The four count series with one point per stored row, numbered in processing order."""
     points = number_rows(counts, nulls_last("processed_at", *FRAME_COUNTS.names), ["processed_at", *TYPE_COUNTS])

@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from tallyline.execution import small_frame
 from tallyline.schemas import INPUT_TABLES
 from tallyline.sources.catalog import table_path
+from tallyline.sources.folders import VersionedFolder
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
@@ -48,6 +50,21 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def stored(spark, path: str) -> DataFrame:
+    """The rows of a folder table, as a reader that does not know its schema finds them."""
+    return spark.read.parquet(VersionedFolder(spark, path).current().path, recursiveFileLookup=True)
+
+
+@contextmanager
+def session_setting(spark, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
