@@ -99,7 +99,7 @@ def aggregate_preceding(
         window = Window.partitionBy(*groups).orderBy(*map(direction, sequence))
         return aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    blocks = rows.withColumns({"_key": F.struct(*keys), "_block": _block_number(rows, F.struct(*keys, *order))})
+    blocks = rows.withColumns({"_key": F.struct(*keys), "_block": block_number(rows, F.struct(*keys, *order))})
     # Only a key that runs across the start of a block brings a value into it: at most one row per block.
     carried = (
         blocks.groupBy("_key", "_block")
@@ -115,7 +115,7 @@ def aggregate_preceding(
     )
 
 
-def _block_number(rows: DataFrame, sort_key: Column) -> Column:
+def block_number(rows: DataFrame, sort_key: Column) -> Column:
     """Number the rows' sort keys by the range they fall in. The bounds are fixed now, so every scan agrees."""
     blocks = min(2 * shuffle_width(rows.sparkSession), MAX_BLOCKS)
     sample = rows.select(sort_key.alias("key")).orderBy(F.xxhash64("key")).limit(blocks * _SAMPLED_ROWS_PER_BLOCK)

@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +20,8 @@ from tallyline.functions.times import HOUR, JSON_MICROSECONDS
 from tallyline.schemas import LONG, record
 from tallyline.sources.folders import VersionedFolder
 
-# How the standard SQL states of a missing table, or of a missing schema around it, begin.
-_MISSING_OBJECT_STATE = "42"
+# The SQL states for a missing table: PostgreSQL, MySQL and H2, SQL Server, Db2, and Derby's table and schema.
+_MISSING_TABLE_STATES = {"42P01", "42S02", "S0002", "42704", "42X05", "42Y07"}
 
 
 class ResultTable(Protocol):
@@ -148,8 +147,8 @@ class SqlTable:
     def exists(self) -> bool:
         try:
             self._reader().load()
-        except (Py4JJavaError, PySparkException) as error:
-            if _sql_state(error).startswith(_MISSING_OBJECT_STATE):
+        except Py4JJavaError as error:
+            if _sql_states(error) & _MISSING_TABLE_STATES:
                 return False
             raise
         return True
@@ -194,9 +193,14 @@ class SqlTable:
         return rows.write.format("jdbc").options(**self._options)
 
 
-def _sql_state(error: Py4JJavaError | PySparkException) -> str:
-    cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-    return (cause.getSQLState() if "getSQLState" in dir(cause) else getattr(error, "getSqlState", str)()) or ""
+def _sql_states(error: Py4JJavaError) -> set[str]:
+    """The SQL states of a JVM exception and of its causes."""
+    states, cause = set(), error.java_exception
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            states.add(cause.getSQLState())
+        cause = cause.getCause()
+    return states
 
 
 def open_table(spark: SparkSession, target: str, schema: StructType, **sql_settings) -> ResultTable:
