@@ -6,6 +6,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from tallyline.jobs import dashboards, datasets, evaluation, promotion, retraini
 from tallyline.models.store import ModelStore
 from tallyline.models.training import FINE_TUNING, HEAD_ONLY, TrainingSettings, fit_model
 from tallyline.operators.reviews import TRAIN, VALIDATION, csv_dataset, in_dataset, to_samples
+from tallyline.operators.sampling import random_rows
 from tallyline.operators.scoring import relabel_results
+from tallyline.operators.vehicle_reports import latest_rows
 from tallyline.plugins.decoders import decode_compressed, decode_y4m
 from tallyline.plugins.detectors import NeuralDetector, detect_grey_levels
 from tallyline.plugins.encoders import TransformerEncoder
@@ -68,7 +71,10 @@ def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def vehicle_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the data sets of the vehicle dashboard."""
-    return dashboards.refresh_vehicle_dashboard(_stored_rows(spark, args, VEHICLE_COUNTS), args.out)["totals"]
+    counts = _stored_rows(spark, args, VEHICLE_COUNTS)
+    if args.latest:
+        counts = latest_rows(counts, args.latest).drop("position")
+    return dashboards.refresh_vehicle_dashboard(counts, args.out)["totals"]
 
 
 def reset(spark: SparkSession, args: Namespace) -> dict:
@@ -96,10 +102,12 @@ def run_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sentiment_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the data sets of the sentiment dashboard."""
-    refreshed = dashboards.refresh_sentiment_dashboard(
-        spark, lambda: _stored_rows(spark, args, SENTIMENT_RESULTS), args.out
-    )
-    return refreshed["shares"]
+
+    def read() -> DataFrame:
+        results = _stored_rows(spark, args, SENTIMENT_RESULTS)
+        return random_rows(results, args.sample, args.seed).drop("position") if args.sample else results
+
+    return dashboards.refresh_sentiment_dashboard(spark, read, args.out)["shares"]
 
 
 def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,7 +143,8 @@ def check_candidate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Decide and log the retraining cycles in the table of metrics files."""
-    return promotion.promote_from_files(load_table(spark, args.data, "metric_files"), args.out).groupBy("status").count()
+    entries = promotion.promote_from_files(load_table(spark, args.data, "metric_files"), args.out)
+    return entries.groupBy("status").count()
 
 
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -145,6 +154,15 @@ def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     return retraining.cycle_report(store, cycle, cycle)
 
 
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made queries and save its result as a table."""
+    try:
+        run = resolve_name(f"tallyline.plans.{args.name}")
+    except (AttributeError, ValueError):
+        raise SystemExit(f"there is no query {args.name}") from None
+    return save_table(run(spark, args.data), args.out)
+
+
 def _option(flag: str, meaning: str, **details) -> OptionGroup:
     return lambda parser: parser.add_argument(flag, help=meaning, **details)
 
@@ -205,12 +223,12 @@ COMMANDS = {
     consume_frames: (_TOPIC, _TABLE, _CHECKPOINT, _LIMITS),
     run_videos: (_VIDEOS, _TOPIC, _TABLE, _OUT),
     monitor: (_TABLE,),
-    vehicle_dashboard: (_TABLE, _OUT),
+    vehicle_dashboard: (_TABLE, _OUT, _option("--latest", "cover only this many of the latest rows", type=int)),
     reset: (_TABLE, _CHECKPOINT, _option("--kind", "what the table holds", choices=RESULT_SCHEMAS, required=True)),
     publish_reviews: (_FILES, _TOPIC, _option("--first-rows", "publish only this many records per file", type=int)),
     consume_reviews: (_TOPIC, _STORE, _TABLE, _CHECKPOINT, _LIMITS),
     run_reviews: (_FILES, _TOPIC, _STORE, _LABELED, _TABLE, _OUT),
-    sentiment_dashboard: (_TABLE, _OUT),
+    sentiment_dashboard: (_TABLE, _OUT, _SEED, _option("--sample", "cover only this many random rows", type=int)),
     rescore: (_TABLE, _STORE, _OUT),
     prepare: (
         _option("--data", "folder of the input tables"),
@@ -225,6 +243,7 @@ COMMANDS = {
     check_candidate: (_STORE, _SAMPLES),
     compare: (_DATA, _OUT),
     retrain: (_STORE, _LABELED, _RATE, _TRAINING),
+    query: (_option("name", "module and function in tallyline.plans, such as videos.track_vehicles"), _DATA, _OUT),
 }
 
 

@@ -28,6 +28,9 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 # Every fifth frame of a video is analysed.
 FRAME_STEP = 5
 
+# A vehicle is followed from one sighting to the next over at most this many frames.
+MAX_FRAME_GAP = 2
+
 # The installations keep their clocks at UTC+7.
 LOCAL_UTC_OFFSET_HOURS = 7
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyline.domain import ASPECTS, SAMPLE_RATE, SEED
-from tallyline.execution import materialize, run_together
+from tallyline.execution import run_together
 from tallyline.operators.reviews import (
     TRAIN,
     VALIDATION,
@@ -61,15 +61,17 @@ def prepare_data(
     """Clean the reviews, sample the training set and keep the whole validation set.
 
     Each run publishes a new version of ``out`` with the ``samples`` of both sets as JSON Lines, the
-    ``rejected`` rows and ``manifest.json``.
+    same with their ids as a Parquet ``table``, the ``rejected`` rows and ``manifest.json``.
     """
     spark = labeled.sparkSession
     if strict:
         _refuse_bad_labels(labeled)
     samples = to_samples(labeled)
     drawn = sample_exact(in_dataset(samples, TRAIN), "review_id", rate, seed)
-    kept = materialize(drawn.unionByName(in_dataset(samples, VALIDATION)), "samples")
-    with VersionedFolder(spark, out).new_version() as draft:
+    versions = VersionedFolder(spark, out)
+    with versions.new_version() as draft:
+        drawn.unionByName(in_dataset(samples, VALIDATION)).write.parquet(f"{draft.path}/table")
+        kept = spark.read.schema(samples.schema).parquet(f"{draft.path}/table")
         sizes, *_ = run_together(
             spark,
             lambda: dict(kept.groupBy("dataset").count().collect()),
@@ -83,6 +85,7 @@ def prepare_data(
             "aspects": list(ASPECTS),
         }
         draft.write_json("manifest.json", manifest)
+    kept = spark.read.schema(samples.schema).parquet(f"{versions.current().path}/table")
     return PreparedData(in_dataset(kept, TRAIN), in_dataset(kept, VALIDATION), manifest)
 
 

@@ -188,11 +188,11 @@ class ModelStore:
         versions = self.versions()
         if entry.status == PROMOTED:
             promoted = self.usable_versions(promoted=True).orderBy(*newest_first())
-            serving = promoted.select("model_id", F.unix_micros("promoted_at").alias("since")).first()
-            if serving.model_id != entry.model_id:
+            serving, since = promoted.select("model_id", F.unix_micros("promoted_at")).first() or (None, 0)
+            if serving != entry.model_id:
                 # The new model must be the latest promoted even if this machine's clock is behind.
-                now = f"greatest(current_timestamp(), timestamp_micros({serving.since + 1}L))"
-                backup = F.when(F.col("model_id") == serving.model_id, entry.backup_name)
+                now = f"greatest(current_timestamp(), timestamp_micros({since + 1}L))"
+                backup = F.when(F.col("model_id") == serving, entry.backup_name)
                 changes = {
                     "promoted_at": F.expr(f"IF(model_id = {entry.model_id}L, {now}, promoted_at)"),
                     "backup_name": F.coalesce(backup, "backup_name"),

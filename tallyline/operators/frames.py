@@ -70,13 +70,9 @@ def scan_videos_evenly(videos: DataFrame, decoder: VideoDecoder = decode_y4m, ev
     return scanned.unionByName(outsized.repartition(tasks, *FRAME_KEY))
 
 
-def frames_of(scanned: DataFrame) -> DataFrame:
-    return scanned.where("frame_number IS NOT NULL").select(*DECODED_FRAMES.names)
-
-
 def extract_frames(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every: int = 1) -> DataFrame:
     """Every nth frame of each video with its size and pixels. An unreadable file gives none."""
-    return frames_of(scan_videos(videos, decoder, every))
+    return scan_videos_evenly(videos, decoder, every).where("frame_number IS NOT NULL").select(*DECODED_FRAMES.names)
 
 
 def inspect_videos(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every: int = FRAME_STEP) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.domain import ASPECTS, LABEL_CLASSES, NEUTRAL_CLASS, SAMPLE_RATE
 from tallyline.functions.numbers import all_finite
 from tallyline.functions.text import is_blank, strip_text
-from tallyline.sources.csv_files import column_number, read_columns, with_header
+from tallyline.sources.csv_files import column_number, read_columns, spread_large_files, with_header
 
 TRAIN, VALIDATION = "train", "val"
 
@@ -20,14 +20,15 @@ _DECIMAL_NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 def csv_reviews(files: DataFrame, first_rows: int | None = None) -> DataFrame:
     """``file_name``, ``id`` and ``review`` of each record: its position, and its ``text`` or else its first cell."""
-    records = read_columns(with_header(files), ["review"], [F.coalesce(column_number("text"), F.lit(0))])
+    headed = with_header(spread_large_files(files))
+    records = read_columns(headed, ["review"], [F.coalesce(column_number("text"), F.lit(0))])
     reviews = records.withColumnRenamed("position", "id")
     return reviews if first_rows is None else reviews.where(F.col("id") < first_rows)
 
 
 def csv_labeled_reviews(files: DataFrame) -> DataFrame:
     """The records of the files that have the labelled header. A label that is not a decimal number is null."""
-    labeled = with_header(files).where(F.array_size(_missing_names()) == 0)
+    labeled = with_header(spread_large_files(files)).where(F.array_size(_missing_names()) == 0)
     records = read_columns(labeled, ["review", *ASPECTS], [column_number(name) for name in LABELED_HEADER])
     return records.withColumns(
         {name: F.expr(f"IF({name} RLIKE r'{_DECIMAL_NUMBER}', try_cast({name} AS DOUBLE), NULL)") for name in ASPECTS}
@@ -43,7 +44,8 @@ def csv_dataset(files: DataFrame, name: str) -> DataFrame:
 
 def unlabeled_files(files: DataFrame) -> DataFrame:
     """The files that lack part of the labelled header, with their ``missing_columns``."""
-    checked = with_header(files).select("file_name", _missing_names().alias("missing_columns"))
+    missing = _missing_names().alias("missing_columns")
+    checked = with_header(files).where("first_position = 0").select("file_name", missing)
     return checked.where("size(missing_columns) > 0")
 
 

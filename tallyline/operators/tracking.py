@@ -1,91 +1,54 @@
 """Tracks: the connected groups of boxes that overlap from frame to frame.
 
-No task sees a whole video. Each video and class is cut into spans of frames, and a task finds the
-*pieces* of track inside its spans. The boxes of a span's first frames are also shown to the span
-before it; they are the *joints* by which two pieces are known to be one track. Pieces with joints
-are then merged over ever wider spans, so a track of any length is complete after a few passes, each
-over far fewer rows than the last.
+Two boxes of one video and class are linked if their frames are one or two apart and they share at
+least half of their union. Such boxes hold each other's centre and differ in size by a factor of two
+at most, which is how both methods here find them without comparing all boxes of two frames.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tallyline.domain import FRAME_KEY
-from tallyline.execution import materialize, shuffle_width
+from tallyline.domain import MAX_FRAME_GAP
+from tallyline.execution import materialize
 from tallyline.functions.numbers import all_finite
+from tallyline.operators.components import lowest_connected
 from tallyline.operators.detections import filter_vehicles, vehicle_type
-from tallyline.schemas import BOOLEAN, INT, LONG, STRING, record
-
-# Two boxes are linked if their frames are at most this far apart and they share half of their union.
-MAX_FRAME_GAP = 2
+from tallyline.operators.track_spans import span_number, tracks_by_spans
 
-# Frame numbers are shifted so that none is negative and frames 0 and 1 are not joints.
-_FRAME_SHIFT = 2**31 + MAX_FRAME_GAP
+# The most boxes that one task links in memory: about 800 of one class in each of 128 frames.
+MAX_SPAN_BOXES = 100_000
 
-# How many candidate links a task holds in memory at a time.
-_CANDIDATES_AT_ONCE = 1 << 20
-
-_SPAN_KEY = ("video_id", "class_id", "span")
+_CORNERS = ("x1", "y1", "x2", "y2")
+_SERIES = ("video_id", "class_id")
 
 # A box is named by one number, its frame above its index, so the lowest number is a track's first box.
-_BOX_ID = "shiftleft(CAST(frame_number AS BIGINT), 32) + box_index + 2147483648"
-
-_PIECES = record(
-    video_id=STRING,
-    class_id=INT,
-    span=LONG,
-    first_box=LONG,
-    last_frame=LONG,
-    boxes=LONG,
-    joints=ArrayType(LONG),
-    complete=BOOLEAN,
-)
+_BOX_NUMBER = "shiftleft(CAST(frame_number AS BIGINT), 32) + (box_index + 2147483648)"
 
 
-def link_tracks(boxes: DataFrame, span_frames: int = 128, fan_in: int = 256) -> DataFrame:
+def link_tracks(
+    boxes: DataFrame, span_frames: int = 128, fan_in: int = 256, max_span_boxes: int = MAX_SPAN_BOXES
+) -> DataFrame:
     """One row per track, with its first box, vehicle type, last frame and number of boxes.
 
-    Boxes without a finite, positive area are left out and a repeated box counts once. ``span_frames``
-    and ``fan_in``, the number of spans merged at once, bound a task's groups and never change the result.
+    Boxes without a finite, positive area are left out and a repeated box counts once. No task sees a
+    whole video: tracks are found in spans of frames and then merged. Where even a span is too crowded
+    for one task, that video's class is tracked by joins instead. No setting changes the result.
     """
     if span_frames <= MAX_FRAME_GAP or fan_in < 2:
         raise ValueError(f"span_frames must exceed {MAX_FRAME_GAP} and fan_in must be at least 2")
-    width = shuffle_width(boxes.sparkSession)
-    place = f"(frame_number + {_FRAME_SHIFT})"
-    home = f"{place} DIV {span_frames}"
-    shown = (
-        filter_vehicles(boxes)
-        .where(all_finite("x1", "y1", "x2", "y2") & F.expr("x2 > x1 AND y2 > y1"))
-        .dropDuplicates([*FRAME_KEY, "box_index"])
-        .selectExpr(
-            "video_id",
-            "class_id",
-            f"explode(IF({place} % {span_frames} < {MAX_FRAME_GAP}, array({home}, {home} - 1), array({home}))) AS span",
-            f"{_BOX_ID} AS box",
-            *("x1", "y1", "x2", "y2"),
-        )
-        .repartition(width, *_SPAN_KEY)
-    )
-    pieces = _in_span_order(shown).mapInArrow(partial(_find_pieces, span_frames), _PIECES)
-
-    finished = []
-    while True:
-        pieces = materialize(pieces, "track-pieces")
-        finished.append(pieces.where("complete"))
-        unfinished = pieces.where("NOT complete")
-        if unfinished.isEmpty():
-            break
-        span_frames *= fan_in
-        widened = unfinished.withColumn("span", F.expr(f"span DIV {fan_in}")).repartition(*_SPAN_KEY)
-        pieces = _in_span_order(widened).mapInArrow(partial(_merge_pieces, span_frames), _PIECES)
-
-    return reduce(DataFrame.unionByName, finished).select(
+    vehicles = filter_vehicles(boxes)
+    spans = vehicles.groupBy(*_SERIES, span_number(span_frames))
+    # Repeats inflate a count of rows, but no span holds more boxes than its frames have box indexes.
+    most = F.expr(f"least(count(*), {span_frames} * (1L + max(box_index) - min(box_index)))")
+    crowded = spans.agg(most.alias("most")).where(F.col("most") > max_span_boxes).select(*_SERIES)
+
+    if crowded.isEmpty():
+        tracks = tracks_by_spans(_numbered(vehicles), span_frames, fan_in)
+    else:
+        crowded = materialize(crowded.distinct(), "crowded-videos")
+        sparse, dense = (_numbered(vehicles.join(crowded, list(_SERIES), how)) for how in ("left_anti", "left_semi"))
+        tracks = tracks_by_spans(sparse, span_frames, fan_in).unionByName(_tracks_by_joins(dense))
+    return tracks.select(
         "video_id",
         F.expr("CAST(shiftright(first_box, 32) AS INT) AS first_frame"),
         F.expr("CAST((first_box & 4294967295) - 2147483648 AS INT) AS first_box_index"),
@@ -95,126 +58,53 @@ def link_tracks(boxes: DataFrame, span_frames: int = 128, fan_in: int = 256) ->
     )
 
 
-def _in_span_order(rows: DataFrame) -> DataFrame:
-    """Bring each span's rows together. A single hash sorts much faster than the key, and a collision does no harm."""
-    return rows.withColumn("bundle", F.hash(*_SPAN_KEY)).sortWithinPartitions("bundle")
-
-
-def _whole_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Cut sorted batches anew so that no span is split, and number each row's span within its cut."""
-
-    def numbered(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
-        table = pa.Table.from_batches(parts).combine_chunks()
-        spans = np.zeros(len(table), np.int64)
-        for name in _SPAN_KEY:
-            spans = _codes(pa.array(spans * len(table) + _codes(table[name].chunk(0))))
-        return table, spans
+def _numbered(vehicles: DataFrame) -> DataFrame:
+    usable = vehicles.where(all_finite(*_CORNERS) & F.expr("x2 > x1 AND y2 > y1"))
+    distinct = usable.selectExpr(*_SERIES, f"{_BOX_NUMBER} AS box", *_CORNERS).distinct()
+    return distinct.withColumn("frame_number", F.shiftright("box", 32))
 
-    held = []
-    for batch in batches:
-        bundles = batch["bundle"].to_numpy()
-        last_bundle_start = int(np.searchsorted(bundles, bundles[-1]))
-        if last_bundle_start or (held and held[-1]["bundle"][0] != batch["bundle"][0]):
-            yield numbered([*held, batch[:last_bundle_start]])
-            held = []
-        held.append(batch[last_bundle_start:])
-    if held:
-        yield numbered(held)
 
+def _tracks_by_joins(boxes: DataFrame) -> DataFrame:
+    """Slower than working in spans, but with no limit on the boxes of a frame.
 
-def _codes(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
-def _find_pieces(span_frames: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, spans in _whole_spans(batches):
-        box = table["box"].to_numpy()
-        frame_in_span = (box >> 32) + _FRAME_SHIFT - table["span"].to_numpy() * span_frames
-        moment = spans * (span_frames + 2 * MAX_FRAME_GAP) + frame_in_span
-        piece = _link(moment, *(table[name].to_numpy() for name in ("x1", "y1", "x2", "y2")))
-
-        # A box borrowed from the next span is counted there, and matters here only if it is linked.
-        own = frame_in_span < span_frames
-        kept = np.flatnonzero(np.bincount(piece, own, len(box))[piece])
-        box, own = box[kept], own[kept]
-        yield _summarize(table, piece[kept], box, box >> 32, own, box, np.arange(len(box)), span_frames)
-
-
-def _merge_pieces(span_frames: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, spans in _whole_spans(batches):
-        lists = table["joints"].combine_chunks()
-        joints, holders = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-        order = np.lexsort((joints, spans[holders]))
-        joints, holders = joints[order], holders[order]
-        shared = (joints[1:] == joints[:-1]) & (spans[holders[1:]] == spans[holders[:-1]])
-        piece = _unite(np.arange(len(spans)), holders[1:][shared], holders[:-1][shared])
-        columns = (table[name].to_numpy() for name in ("first_box", "last_frame", "boxes"))
-        yield _summarize(table, piece, *columns, joints, holders, span_frames)
+    Boxes of one frame with the same corners have the same links, so they enter the graph as one *spot*.
+    """
+    spot_key = [*_SERIES, "frame_number", *_CORNERS]
+    boxes = materialize(boxes, "crowded-boxes")
+    spots = boxes.groupBy(*spot_key).agg(F.min("box").alias("first_box"), F.count("*").alias("boxes"))
+    spots = materialize(spots.withColumn("node", F.monotonically_increasing_id()), "spots")
+    spots = materialize(spots.join(lowest_connected(_links(spots)), "node", "left"), "spots")
+
+    linked = spots.where("root IS NOT NULL").groupBy(*_SERIES, "root")
+    linked = linked.agg(
+        F.min("first_box").alias("first_box"), F.max("frame_number").alias("last_frame"), F.sum("boxes").alias("boxes")
+    )
+    lone = boxes.join(spots.where("root IS NULL"), spot_key, "left_semi")
+    lone = lone.selectExpr(*_SERIES, "box AS first_box", "frame_number AS last_frame", "1L AS boxes")
+    return linked.drop("root").unionByName(lone)
 
 
-def _link(moment: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
-    """Label each box with a row of its piece. Frames n apart in one span are n apart in ``moment``.
+def _links(spots: DataFrame) -> DataFrame:
+    """The linked pairs of nodes, by an equi-join on grid cells.
 
-    Boxes that share half of their union hold each other's centre. So, with the boxes sorted by moment
-    and centre, the only candidates for a link are one short run per later frame, found by bisection.
+    There is a grid for each power of three in size. A box is filed under the cell of its centre in
+    its own grid, and looks in the cells that it covers in that grid and the two next to it.
     """
 
-    def sort_keys(moments: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        return np.stack([moments, positions], axis=1).view(np.complex128).ravel()
-
-    centres = sort_keys(moment, x1 / 2 + x2 / 2)
-    by_centre = np.argsort(centres)
-    centres = centres[by_centre]
-    area, margin = (x2 - x1) * (y2 - y1), (x2 - x1) / 1024
-    piece = np.arange(len(moment))
-    for gap in range(1, MAX_FRAME_GAP + 1):
-        first = np.searchsorted(centres, sort_keys(moment + gap, x1 - margin), "left")
-        counts = np.searchsorted(centres, sort_keys(moment + gap, x2 + margin), "right") - first
-        ends = np.cumsum(counts)
-        for start in range(0, ends[-1], _CANDIDATES_AT_ONCE):
-            candidate = np.arange(start, min(start + _CANDIDATES_AT_ONCE, ends[-1]))
-            a = np.searchsorted(ends, candidate, "right")
-            b = by_centre[first[a] + counts[a] + candidate - ends[a]]
-            across = np.minimum(x2[a], x2[b]) - np.maximum(x1[a], x1[b])
-            down = np.minimum(y2[a], y2[b]) - np.maximum(y1[a], y1[b])
-            linked = (across > 0) & (down > 0) & (2 * across * down >= area[a] + area[b] - across * down)
-            piece = _unite(piece, a[linked], b[linked])
-    return piece
-
-
-def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the groups of rows ``a`` and ``b`` pairwise. Each group is labelled by its lowest row, before and after."""
-    while (apart := label[a] != label[b]).any():
-        a, b = label[a[apart]], label[b[apart]]
-        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(jumped := label[label], label):
-            label = jumped
-    return label
-
-
-def _summarize(
-    table: pa.Table,
-    piece: np.ndarray,
-    first_box: np.ndarray,
-    last_frame: np.ndarray,
-    boxes: np.ndarray,
-    joints: np.ndarray,
-    holders: np.ndarray,
-    span_frames: int,
-) -> pa.RecordBatch:
-    """One row per piece from the rows of its parts, keeping only the joints at the edges of the span."""
-    order = np.argsort(piece, kind="stable")
-    rows, starts = np.unique(piece[order], return_index=True)
-    at_edge = ((joints >> 32) + _FRAME_SHIFT) % span_frames < MAX_FRAME_GAP
-    owners = np.searchsorted(rows, piece[holders[at_edge]])
-    joint_counts = np.bincount(owners, minlength=len(rows))
-    offsets = np.concatenate([[0], np.cumsum(joint_counts)]).astype(np.int32)
-    columns = {
-        **{name: table[name].take(rows).combine_chunks() for name in _SPAN_KEY},
-        "first_box": np.minimum.reduceat(first_box[order], starts),
-        "last_frame": np.maximum.reduceat(last_frame[order], starts),
-        "boxes": np.add.reduceat(boxes[order].astype(np.int64), starts),
-        "joints": pa.ListArray.from_arrays(offsets, joints[at_edge][np.argsort(owners, kind="stable")]),
-        "complete": joint_counts == 0,
-    }
-    return pa.record_batch(columns)
+    def cell(position: str) -> str:
+        return f"floor(({position}) / pow(3, grid + 1))"
+
+    sized = spots.withColumn("grid", F.expr("floor(log(3, least(greatest(x2 - x1, y2 - y1), 1e300)))"))
+    box = f"struct(node, {', '.join(_CORNERS)}, (x2 - x1) * (y2 - y1) AS area)"
+    centre = (f"{cell(f'{axis}1 / 2 + {axis}2 / 2')} AS {axis}" for axis in "xy")
+    filed = sized.selectExpr(*_SERIES, "frame_number", "grid", *centre, f"{box} AS b")
+    looking = (
+        sized.withColumn("frame_number", F.expr(f"explode(sequence(frame_number + 1, frame_number + {MAX_FRAME_GAP}))"))
+        .withColumn("grid", F.expr("explode(sequence(grid - 1, grid + 1))"))
+        .withColumn("x", F.expr(f"explode(sequence({cell('x1')}, {cell('x2')}))"))
+        .withColumn("y", F.expr(f"explode(sequence({cell('y1')}, {cell('y2')}))"))
+        .selectExpr(*filed.columns[:-1], f"{box} AS a")
+    )
+    shared = " * ".join(f"greatest(least(a.{axis}2, b.{axis}2) - greatest(a.{axis}1, b.{axis}1), 0)" for axis in "xy")
+    met = looking.join(filed, filed.columns[:-1])
+    return met.where(f"2 * {shared} >= a.area + b.area - {shared}").select("a.node", "b.node")

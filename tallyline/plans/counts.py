@@ -50,6 +50,16 @@ def recent_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicle_reports.live_video_stats(_stored(spark, data_dir))
 
 
+def recent_vehicle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live view's headline totals, over the 500 rows that were stored last."""
+    return vehicle_reports.headline_totals(latest_vehicle_rows(spark, data_dir))
+
+
+def recent_vehicle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live view's split by vehicle type, over the 500 rows that were stored last."""
+    return vehicle_reports.type_distribution(latest_vehicle_rows(spark, data_dir))
+
+
 def traffic_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic across all videos per local date and hour."""
     return vehicle_reports.hourly_traffic(_stored(spark, data_dir))

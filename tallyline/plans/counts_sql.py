@@ -45,6 +45,10 @@ SELECT video_id, {COUNT_SUMS}, count(frame_number) AS frames_processed, max(proc
 FROM ({LATEST_ROWS_SQL}) WHERE video_id IS NOT NULL GROUP BY video_id
 """
 
+LIVE_TOTALS_SQL = HEADLINE_TOTALS_SQL.replace("vehicle_counts", f"({LATEST_ROWS_SQL})")
+
+LIVE_DISTRIBUTION_SQL = TYPE_DISTRIBUTION_SQL.replace("vehicle_counts", f"({LATEST_ROWS_SQL})")
+
 HOURLY_TRAFFIC_SQL = f"""
 SELECT clock::DATE AS local_date, hour(clock)::INTEGER AS local_hour, count(*) AS frames,
        count(DISTINCT video_id) AS videos, {COUNT_SUMS}, avg(total_vehicles) AS vehicles_per_frame

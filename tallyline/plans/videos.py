@@ -62,14 +62,13 @@ def video_decode_report(spark: SparkSession, data_dir: str, out: str | None = No
 
 def detect_frame_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object in every frame, one row per box."""
-    scanned = frames.scan_videos_evenly(load_table(spark, data_dir, "video_files"))
-    return frames.box_rows(frames.detect_objects(frames.frames_of(scanned)))
+    return frames.box_rows(frames.detect_objects(frames.extract_frames(load_table(spark, data_dir, "video_files"))))
 
 
 def frame_thumbnails(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a thumbnail of every fifth frame, and return each one's source size and middle row."""
-    scanned = frames.scan_videos_evenly(load_table(spark, data_dir, "video_files"), every=FRAME_STEP)
-    thumbnails = frames.make_thumbnails(frames.frames_of(scanned)).selectExpr(
+    sampled = frames.extract_frames(load_table(spark, data_dir, "video_files"), every=FRAME_STEP)
+    thumbnails = frames.make_thumbnails(sampled).selectExpr(
         *FRAME_KEY, "width AS source_width", "height AS source_height", "middle_row", "frame_base64"
     )
     return save_table(thumbnails, out or run_folder(spark, "thumbnails")).drop("frame_base64")

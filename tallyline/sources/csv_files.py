@@ -1,32 +1,43 @@
 """Records from CSV files that each have their own header.
 
-Spark's CSV source takes one header for all files and forgets where a record stood in its file, so
-the files are cut up here, with built-in expressions, following RFC 4180.
+Spark's CSV source takes one header for all files, forgets where a record stood, and leaves a whole
+file to one task if cells may hold line breaks. So the files are cut up here, with built-in
+expressions, following RFC 4180.
+
+A large file is first turned into *parts*: small files of the same name and header whose
+``first_position`` says where their records belong.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.execution import materialize, shuffle_width
+
 # The spellings of a missing value that spreadsheets and pandas write.
 MISSING_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+MAX_WHOLE_FILE_BYTES = 4 * 1024 * 1024
+PART_RECORDS = 2_000
+
 # A quote opens a cell only at its start. Possessive repeats keep matching linear in the length of the file.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)"
+_CELLS_IN_FILE = rf"(?!\z){_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+"
+_LINE_ENDS = r"(?:\A\x{FEFF})?+(?:\r?\n)*+"
+_RECORD = rf"\G{_LINE_ENDS}({_CELLS_IN_FILE})"
 _CELL_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """``file_name``, the file's ``content`` as text and its ``header``, a list of names."""
+    """``file_name``, ``first_position``, the ``content`` as text and the ``header``, a list of names."""
     content = F.col("file_bytes").cast("string")
     header = F.transform(_raw_cells(F.regexp_extract(content, _RECORD, 1)), _unquoted)
-    return files.select("file_name", content.alias("content"), header.alias("header"))
+    return _as_parts(files).select("file_name", "first_position", content.alias("content"), header.alias("header"))
 
 
 def column_number(name: str) -> Column:
@@ -42,13 +53,13 @@ def read_columns(files: DataFrame, names: Sequence[str], numbers: Sequence[Colum
     """
     records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
     rows = (
-        files.select("file_name", "content", F.array(*numbers).alias("numbers"))
-        .select("file_name", "numbers", F.posexplode(records).alias("line", "record"))
+        files.withColumn("numbers", F.array(*numbers))
+        .select("file_name", "first_position", "numbers", F.posexplode(records).alias("line", "record"))
         .where("line > 0")
-        .select("file_name", "numbers", "line", _raw_cells(F.col("record")).alias("cells"))
+        .withColumn("cells", _raw_cells(F.col("record")))
         .selectExpr(
             "file_name",
-            "CAST(line - 1 AS BIGINT) AS position",
+            "first_position + line - 1 AS position",
             *(f"get(cells, numbers[{place}]) AS `{name}`" for place, name in enumerate(names)),
         )
     )
@@ -57,6 +68,77 @@ def read_columns(files: DataFrame, names: Sequence[str], numbers: Sequence[Colum
     return rows.withColumns({name: F.expr(f"IF(`{name}` IN ({markers}), NULL, `{name}`)") for name in names})
 
 
+def spread_large_files(
+    files: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES, part_records: int = PART_RECORDS
+) -> DataFrame:
+    """Cut the large ones among loaded files into parts and spread those over the cluster; the rest stay in place."""
+    files, is_large = _as_parts(files), F.length("file_bytes") > max_whole_bytes
+    if not files.agg(F.bool_or(is_large)).first()[0]:
+        return files
+    content = F.col("file_bytes").cast("string")
+    runs = F.regexp_extract_all(content, F.lit(rf"\G(?:{_LINE_ENDS}{_CELLS_IN_FILE}){{1,{part_records}}}+"), 0)
+    cut = (
+        files.where(is_large)
+        .withColumn("heading", F.regexp_extract(content, _RECORD, 0))
+        .select("file_name", "first_position", "heading", F.posexplode(runs).alias("part", "text"))
+        .repartition(shuffle_width(files.sparkSession), "file_name", "first_position", "part")
+    )
+    return files.where(~is_large).unionByName(_headed_parts(cut, part_records))
+
+
+def parts_from_lines(lines: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
+    """Parts of files of any size, from their lines as many tasks have read them.
+
+    ``lines`` has ``file_name``, the ``split`` of the file that a task read, the ``place`` that orders
+    that task's lines, and the ``line`` without its line feed. A line begins a record if an even
+    number of quotes precedes it, so here a quote must not stand in an unquoted cell. Each split counts
+    its records for both cases, and one row per split then settles which case holds.
+    """
+    split_key = ["file_name", "split"]
+    so_far = Window.partitionBy(*split_key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.expr("""octet_length(line) - octet_length(replace(line, '"'))""")
+    filled = ~F.col("line").isin("", "\r")
+    counted = lines.withColumn("odd", (F.sum(quotes).over(so_far) - quotes) % 2 == 1).withColumns(
+        {
+            "if_even": F.count_if(filled & ~F.col("odd")).over(so_far),
+            "if_odd": F.count_if(filled & F.col("odd")).over(so_far),
+            "quotes": quotes,
+        }
+    )
+    counted = materialize(counted, "csv-lines")
+
+    earlier = "OVER (PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    splits = (
+        counted.groupBy(*split_key)
+        .agg(F.sum("quotes").alias("quotes"), F.max("if_even").alias("if_even"), F.max("if_odd").alias("if_odd"))
+        .withColumn("quoted", F.expr(f"coalesce(sum(quotes) {earlier}, 0) % 2 = 1"))
+        .selectExpr(*split_key, "quoted", f"coalesce(sum(IF(quoted, if_odd, if_even)) {earlier}, 0) AS before")
+    )
+    numbered = counted.join(splits, split_key).withColumn("record", F.expr("before + IF(quoted, if_odd, if_even) - 1"))
+    text = F.expr(r"concat('\n', array_join(sort_array(collect_list(struct(split, place, line))).line, '\n'), '\n')")
+    headings = numbered.where("record = 0").groupBy("file_name").agg(text.alias("heading"))
+    cut = numbered.groupBy("file_name", F.expr(f"record DIV {part_records} AS part")).agg(text.alias("text"))
+    # Joining on the part as well keeps the parts where they are, instead of bringing each file together again.
+    last_parts = numbered.groupBy("file_name").agg(F.expr(f"max(record) DIV {part_records} AS last_part"))
+    copies = headings.join(last_parts, "file_name").withColumn("part", F.expr("explode(sequence(0L, last_part))"))
+    parts = _headed_parts(cut.join(copies, ["file_name", "part"]).withColumn("first_position", F.lit(0)), part_records)
+    return materialize(parts, "csv-parts")
+
+
+def _as_parts(files: DataFrame) -> DataFrame:
+    first = F.col("first_position") if "first_position" in files.columns else F.lit(0)
+    return files.select("file_name", first.cast("long").alias("first_position"), "file_bytes")
+
+
+def _headed_parts(cut: DataFrame, part_records: int) -> DataFrame:
+    """Part 0 begins with the header as one of its records; the others get a copy of it."""
+    return cut.selectExpr(
+        "file_name",
+        f"first_position + greatest(part * {part_records}L - 1, 0) AS first_position",
+        "CAST(IF(part = 0, text, concat(heading, text)) AS BINARY) AS file_bytes",
+    )
+
+
 def _raw_cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
 

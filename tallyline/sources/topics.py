@@ -5,6 +5,7 @@ earliest message, and publish the ``payload`` column of a DataFrame. A failed pu
 """
 
 import math
+import time
 import uuid
 from collections.abc import Mapping
 from typing import Protocol
@@ -129,7 +130,7 @@ class KafkaTopic:
 
     def clear(self) -> None:
         """Skip the earlier messages when reading through this object; deleting them is the broker's business."""
-        now = self.spark.sql("SELECT unix_millis(current_timestamp())").first()[0]
+        now = time.time_ns() // 1_000_000
         self._start = {"startingTimestamp": str(now), "startingOffsetsByTimestampStrategy": "latest"}
 
     def read(self) -> DataFrame:

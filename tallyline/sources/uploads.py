@@ -2,22 +2,23 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.execution import small_frame
 from tallyline.schemas import BINARY, LONG, REVIEW_FILES, STRING, TIMESTAMP, VIDEO_FILES, record
+from tallyline.sources.csv_files import parts_from_lines
 from tallyline.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# A larger video is not loaded into a cell; the task that decodes it reads it from its path.
-MAX_INLINE_VIDEO_BYTES = 64 * 1024 * 1024
+# A larger file is not loaded into a cell: a video is decoded from its path and a CSV file is read in splits.
+MAX_INLINE_BYTES = 64 * 1024 * 1024
 
 _LISTING = record(name=STRING, path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
-def read_videos(spark: SparkSession, source: str, max_inline_bytes: int = MAX_INLINE_VIDEO_BYTES) -> DataFrame:
+def read_videos(spark: SparkSession, source: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
     """One row per video. In a folder, ``video_id`` is the file's path below it, without the extension."""
     if _is_table(source):
         return spark.read.schema(VIDEO_FILES).parquet(source)
@@ -33,12 +34,24 @@ def read_videos(spark: SparkSession, source: str, max_inline_bytes: int = MAX_IN
     return small.unionByName(large, allowMissingColumns=True)
 
 
-def read_review_files(spark: SparkSession, source: str) -> DataFrame:
-    """One row per CSV file. In a folder, ``file_name`` is the file's path below it."""
+def read_review_files(spark: SparkSession, source: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
+    """One row per CSV file, or per part of a large one. In a folder, ``file_name`` is the file's path below it."""
     if _is_table(source) and Folder(spark, source).exists():
         return spark.read.schema(REVIEW_FILES).parquet(source)
-    files = _files_in(spark, source)
-    return files.selectExpr("name AS file_name", "modificationTime AS modified_at", "content AS file_bytes")
+    files, is_large = _files_in(spark, source), F.col("length") > max_inline_bytes
+    small = files.where(~is_large).selectExpr("name AS file_name", "0L AS first_position", "content AS file_bytes")
+    if not files.agg(F.bool_or(is_large)).first()[0]:
+        return small
+    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    # Here Spark gives the path as a URI, in which a plus sign is itself and not a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = text.where(F.col("_metadata.file_size") > max_inline_bytes).select(
+        _name_below(Folder(spark, source), path).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    return small.unionByName(parts_from_lines(lines))
 
 
 def _is_table(source: str) -> bool:
@@ -51,6 +64,10 @@ def _files_in(spark: SparkSession, source: str) -> DataFrame:
     if not folder.exists():
         log.warning("input %s is missing", source)
         return small_frame(spark, [], _LISTING)
-    root = folder.address().rpartition("/")[0] if folder.is_file() else folder.address()
     files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-    return files.withColumn("name", F.substr("path", F.lit(len(root) + 2)))
+    return files.withColumn("name", _name_below(folder, F.col("path")))
+
+
+def _name_below(source: Folder, path: Column) -> Column:
+    root = source.address().rpartition("/")[0] if source.is_file() else source.address()
+    return F.substr(path, F.lit(len(root) + 2))

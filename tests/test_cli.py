@@ -36,6 +36,7 @@ def test_videos_go_to_the_dashboard_step_by_step(spark, run, awkward, out):
     run(f"consume-frames --topic {out}/topic {stream} --backlog")
     assert_rows(stored(spark, f"{out}/counts").select("video_id", "frame_number"), expected)
     assert f"|{len(expected)} " in run(f"vehicle-dashboard --table {out}/counts --out {out}/dashboard")
+    assert "|4 " in run(f"vehicle-dashboard --table {out}/counts --out {out}/dashboard --latest 4")
 
 
 def test_the_video_application_fills_a_sql_table(run, awkward, out):
@@ -50,7 +51,7 @@ def test_reviews_go_to_the_dashboard_step_by_step(spark, run, awkward, out):
     store, table = f"--data {awkward} --models {out}/models", "--table jdbc:derby:memory:cli;create=true#results"
     run(f"publish-reviews --files {awkward}/review_files.parquet --topic {out}/topic --first-rows 2")
     run(f"consume-reviews --topic {out}/topic {store} {table} --checkpoint {out}/checkpoint --backlog")
-    assert "NEG" in run(f"sentiment-dashboard {table} --out {out}/dashboard")
+    assert "NEG" in run(f"sentiment-dashboard {table} --out {out}/dashboard --sample 5")
     run(f"rescore {table} {store} --out {out}/rescored")
     assert_rows(stored(spark, f"{out}/rescored").where("changed_labels = 0").select("text"), expected)
 
@@ -72,5 +73,12 @@ def test_a_model_is_retrained_from_csv_files_step_by_step(spark, run, awkward, t
     assert "|2 " in run(f"retrain {store} {files} --batch-size 2 --encoder-rate 0.001")
 
 
+def test_a_ready_made_query_is_saved_as_a_table(spark, run, awkward, out):
+    assert "Motorbikes" in run(f"query counts.vehicle_distribution --data {awkward} --out {out}")
+    assert stored(spark, out).count() == 4
+    with pytest.raises(SystemExit, match="no query"):
+        run(f"query counts.bicycles --data {awkward} --out {out}")
+
+
 def test_past_cycles_are_compared(run, awkward, out):
     assert "SKIPPED_WORSE|3" in run(f"compare --data {awkward} --out {out}")

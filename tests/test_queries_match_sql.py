@@ -43,6 +43,8 @@ STATED_IN_SQL = {
     counts.vehicle_timeline: counts_sql.TIMELINE_SQL,
     counts.latest_vehicle_rows: counts_sql.LATEST_ROWS_SQL,
     counts.recent_video_stats: counts_sql.LIVE_VIDEO_STATS_SQL,
+    counts.recent_vehicle_totals: counts_sql.LIVE_TOTALS_SQL,
+    counts.recent_vehicle_distribution: counts_sql.LIVE_DISTRIBUTION_SQL,
     counts.traffic_by_local_hour: counts_sql.HOURLY_TRAFFIC_SQL,
     counts.busiest_minutes_per_video: counts_sql.BUSIEST_MINUTES_SQL,
     counts.dedup_vehicle_counts: counts_sql.COMPACTED_COUNTS_SQL,

@@ -1,6 +1,7 @@
 import csv
 import io
 import json
+import random
 import re
 from collections import Counter
 
@@ -11,15 +12,15 @@ from hypothesis import strategies as st
 from tallyline.domain import ASPECTS, SENTIMENTS
 from tallyline.jobs.reviews import publish_reviews
 from tallyline.models.store import ModelStore
-from tallyline.operators.reviews import LABELED_HEADER, csv_reviews
+from tallyline.operators.reviews import LABELED_HEADER, csv_reviews, unlabeled_files
 from tallyline.plans.datasets import import_labeled_csv
 from tallyline.plans.reviews import review_csv_to_messages, review_run_end_to_end
 from tallyline.schemas import REVIEW_FILES
-from tallyline.sources.csv_files import MISSING_MARKERS
+from tallyline.sources.csv_files import MISSING_MARKERS, spread_large_files
 from tallyline.sources.topics import FolderTopic
 from tallyline.sources.uploads import read_review_files
 from tests import brute_force
-from tests.support import START, assert_rows, frame, stored, table_rows
+from tests.support import START, assert_rows, frame, session_setting, stored, table_rows
 
 CELLS = st.text(alphabet=',"\\\r\n NAé😀', max_size=6)
 
@@ -44,6 +45,33 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     assert_rows(csv_reviews(frame(spark, REVIEW_FILES, files)), expected)
 
 
+def test_large_loaded_files_are_cut_into_parts_with_the_same_records(spark, awkward):
+    files = table_rows(awkward, "review_files")
+    parts = spread_large_files(frame(spark, REVIEW_FILES, files), max_whole_bytes=10, part_records=2)
+    assert parts.where("file_name = 'plain.csv'").count() == 4
+    assert_rows(csv_reviews(parts), brute_force.csv_reviews(files))
+    assert_rows(unlabeled_files(parts), unlabeled_files(frame(spark, REVIEW_FILES, files)))
+
+
+def test_a_large_file_in_a_folder_is_read_by_many_tasks_with_the_same_records(spark, tmp_path):
+    # Made-up cells whose quotes and line breaks fall on both sides of the splits.
+    chance, cells = random.Random(0), ["giá", "", '"', "a\r\n\r\nb", 'x,"y"\n', "long\n" * 300]
+    text = io.StringIO()
+    csv.writer(text).writerows([("text", "two\nlines"), *(chance.choices(cells, [9, 9, 9, 9, 9, 0.1], k=2) for _ in range(4_500))])
+    files = [
+        {"file_name": "a+b 100%/giá.csv", "file_bytes": text.getvalue().encode("utf-8-sig")},
+        {"file_name": "gaps.csv", "file_bytes": b"\n\nstars,text\n" + b"1,one\n\n" * 400 + b"2,last"},
+        {"file_name": "small.csv", "file_bytes": b"text\nsmall"},
+    ]
+    (tmp_path / "a+b 100%").mkdir()
+    for file in files:
+        (tmp_path / file["file_name"]).write_bytes(file["file_bytes"])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        parts = read_review_files(spark, str(tmp_path), max_inline_bytes=100)
+    assert parts.count() == 5
+    assert_rows(csv_reviews(parts), brute_force.csv_reviews(files))
+
+
 def test_labelled_files_are_imported_and_the_others_listed(spark, any_data, out):
     def number(cell):
         return float(cell) if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", cell or "") else None

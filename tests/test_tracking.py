@@ -24,8 +24,22 @@ def test_a_link_needs_half_the_union_and_a_gap_of_one_or_two_frames(spark):
     assert_rows(link_tracks(frame(spark, DETECTOR_BOXES, boxes)), [("v", 1, 0, "car", 3, 2), *lone])
 
 
-@pytest.mark.parametrize(("span_frames", "fan_in"), [(3, 4), (4, 2), (17, 256)])
-def test_tangled_tracks_do_not_depend_on_how_the_work_is_cut(spark, span_frames, fan_in):
+@pytest.mark.parametrize("data", ["tiny", "awkward"])
+def test_crowded_videos_are_tracked_by_joins_with_the_same_result(spark, request, data):
+    boxes = [tuple(row.values()) for row in table_rows(request.getfixturevalue(data), "detector_boxes")]
+    assert_rows(link_tracks(frame(spark, DETECTOR_BOXES, boxes), max_span_boxes=1), brute_force.tracks(boxes))
+
+
+def test_stacks_of_equal_boxes_are_not_compared_pair_by_pair(spark):
+    corners = ("0D AS x1", "0D AS y1", "9D AS x2", "9D AS y2")
+    boxes = spark.range(240_000).selectExpr(
+        "'v' AS video_id", "int(id % 2 + 1) AS frame_number", "int(id) AS box_index", "2 AS class_id", *corners
+    )
+    assert_rows(link_tracks(boxes), [("v", 1, 0, "car", 2, 240_000)])
+
+
+@pytest.mark.parametrize(("span_frames", "fan_in", "max_span_boxes"), [(3, 4, 999), (4, 2, 999), (17, 256, 0)])
+def test_tangled_tracks_do_not_depend_on_how_the_work_is_cut(spark, span_frames, fan_in, max_span_boxes):
     chance = random.Random(span_frames)
     boxes = [
         car(number, index, chance.randrange(70), chance.choice([6.0, 10.0, 14.0]), video)
@@ -34,7 +48,7 @@ def test_tangled_tracks_do_not_depend_on_how_the_work_is_cut(spark, span_frames,
         for index in range(chance.randrange(9))
     ]
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        tracks = link_tracks(frame(spark, DETECTOR_BOXES, boxes + boxes[::3]), span_frames, fan_in)
+        tracks = link_tracks(frame(spark, DETECTOR_BOXES, boxes + boxes[::3]), span_frames, fan_in, max_span_boxes)
     assert_rows(tracks, brute_force.tracks(boxes))
 
 

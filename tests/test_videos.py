@@ -146,7 +146,7 @@ def test_large_files_in_a_folder_are_read_from_their_path(spark, tmp_path):
 
 def test_the_frames_of_an_outsized_video_are_spread_over_tasks(spark):
     files = [("long", START, y4m(np.zeros((400, 200, 250)))), ("short", START, y4m(np.zeros((3, 2, 2))))]
-    scanned = frames.frames_of(frames.scan_videos_evenly(frame(spark, VIDEO_FILES, files)))
+    scanned = frames.extract_frames(frame(spark, VIDEO_FILES, files))
     per_task = [row["count"] for row in scanned.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 403
     assert max(per_task) < 150
