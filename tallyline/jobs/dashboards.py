@@ -62,7 +62,8 @@ def _publish(spark: SparkSession, data_sets: Mapping[str, Callable[[], DataFrame
 
     dashboard = VersionedFolder(spark, out)
     with dashboard.new_version() as draft:
-        built = run_together(spark, *(partial(write, build, f"{draft.path}/{name}") for name, build in data_sets.items()))
+        writes = (partial(write, build, f"{draft.path}/{name}") for name, build in data_sets.items())
+        built = run_together(spark, *writes)
     folder = dashboard.current().path
     return {
         name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")

@@ -31,7 +31,8 @@ def dataset_id(samples: DataFrame) -> str:
 
 def measure(samples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
     """Accuracy and F1 per ``model_id`` and aspect, and overall, from one pass over the samples."""
-    predicted = predict_classes(samples, models).select(*ASPECTS, F.posexplode_outer("predicted").alias("at", "classes"))
+    per_model = F.posexplode_outer("predicted").alias("at", "classes")
+    predicted = predict_classes(samples, models).select(*ASPECTS, per_model)
     metrics = classification_metrics(predicted, label_vector(), F.col("classes"), ["at"])
     model_id = F.get(F.lit([model.model_id for model in models]), "at").cast("long")
     return metrics.withColumn("model_id", model_id).drop("at")

@@ -33,7 +33,7 @@ _TRIAL_REPORT = record(trial=INT, learning_rate=DOUBLE, train_loss=DOUBLE, val_l
 def run_cycle(
     store: ModelStore, labeled: DataFrame, rate: float = SAMPLE_RATE, settings: TrainingSettings = HEAD_ONLY
 ) -> int:
-    """Train the model in service further on a fresh sample, promote the result if it is better, return the cycle's number.
+    """Train the serving model on a fresh sample, promote the result if it is better and return the cycle's number.
 
     A step that fails ends the cycle, and nothing before the last step changes which model serves.
     """

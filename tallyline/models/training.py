@@ -89,7 +89,9 @@ def fit_model(samples: DataFrame, start: SentimentModel, settings: TrainingSetti
     if tuning and not isinstance(encoder, EmbeddingEncoder):
         raise ValueError(f"a {type(encoder).__name__} cannot be fine-tuned; train the head alone")
     embeddings = encoder.vectors if tuning else None
-    count = max(math.ceil(samples.count() / settings.batch_size), 1) if settings.batch_size else settings.steps_per_epoch
+    count = settings.steps_per_epoch
+    if settings.batch_size:
+        count = max(math.ceil(samples.count() / settings.batch_size), 1)
 
     head_optimizer, encoder_optimizer = AdamW(settings.learning_rate), AdamW(settings.encoder_rate)
     steps = []

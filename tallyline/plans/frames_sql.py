@@ -36,7 +36,7 @@ frames AS MATERIALIZED (
          CASE WHEN types IS NOT NULL THEN coalesce(list_sum(
            [{json_value("n", "$", "INTEGER")} FOR n IN json_extract(body, '$.vehicle_counts.*')]), 0)::BIGINT
          END AS map_total,
-         CASE WHEN json_type(body, '$.detections') = 'ARRAY' THEN json_extract(body, '$.detections[*]') END AS detections
+         if(json_type(body, '$.detections') = 'ARRAY', json_extract(body, '$.detections[*]'), NULL) AS detections
   FROM bodies)
 """
 
@@ -75,7 +75,8 @@ SELECT * FROM checks WHERE problem IS NOT NULL
 ARRIVAL_DISORDER_SQL = f"""{WITH_FRAMES},
 distances AS (
   SELECT video_id,
-         max(frame_number::BIGINT) OVER (PARTITION BY video_id ORDER BY arrived_at, message_id) - frame_number AS distance
+         max(frame_number::BIGINT) OVER (PARTITION BY video_id ORDER BY arrived_at, message_id)
+           - frame_number AS distance
   FROM frames WHERE video_id IS NOT NULL AND frame_number IS NOT NULL)
 SELECT video_id, count(*) AS messages, count(*) FILTER (distance > 0) AS behind, max(distance) AS max_distance
 FROM distances GROUP BY video_id

@@ -62,8 +62,8 @@ FROM reviews JOIN (SELECT *, [exp(n - list_max(logits)) FOR n IN logits] AS odds
 MENTION_SCORES_SQL = f"""{_WITH_REVIEWS}, {scores_of("reviews")},
 head AS (SELECT mention_weight AS w, mention_bias AS b FROM models WHERE state = 'current' AND mention_usable)
 SELECT message_id,
-       {per_aspect("list_dot_product((SELECT w[{place}] FROM head), feature) + (SELECT b[{place}] FROM head) AS {column}")}
-FROM reviews JOIN features USING (text)
+       {per_aspect("list_dot_product(w[{place}], feature) + b[{place}] AS {column}")}
+FROM reviews JOIN (SELECT *, (SELECT w FROM head) AS w, (SELECT b FROM head) AS b FROM features) USING (text)
 """
 
 LABEL_CHANGES_SQL = f"""{_WITH_REVIEWS}, {scores_of("reviews", "state IN ('current', 'candidate')")},
@@ -78,7 +78,8 @@ GROUP BY aspect, cell
 """
 
 RESCORED_RESULTS_SQL = f"""
-WITH results AS (SELECT * REPLACE (coalesce(text, '') AS text) FROM sentiment_results), {scores_of("results")}, {_LABELS}
+WITH results AS (SELECT * REPLACE (coalesce(text, '') AS text) FROM sentiment_results),
+{scores_of("results")}, {_LABELS}
 SELECT text, {per_aspect("labels.{column}")},
        {per_aspect("(results.{column} IS DISTINCT FROM labels.{column})::INTEGER", " + ")} AS changed_labels
 FROM results JOIN labels USING (text)

@@ -104,7 +104,8 @@ class MessageArchive:
             archive, copy = MessageArchive(self.spark, spare_path), Folder(self.spark, spare_path)
             if not copy.exists():
                 with copy.publishing() as draft:
-                    messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / batches)).parquet(draft.path)
+                    per_file = math.ceil(messages.count() / batches)
+                    messages.write.option("maxRecordsPerFile", per_file).parquet(draft.path)
         return archive, max(math.ceil(len(archive.read().inputFiles()) / batches), 1)
 
 

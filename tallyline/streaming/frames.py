@@ -168,7 +168,9 @@ def video_totals_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, ["video_id"])
 
 
-def keep_video_totals(streams: Sequence[DataFrame], table: UpsertTable, checkpoint: str, limits: RunLimits = LIVE) -> int:
+def keep_video_totals(
+    streams: Sequence[DataFrame], table: UpsertTable, checkpoint: str, limits: RunLimits = LIVE
+) -> int:
     """Merge message streams and keep each video's sums, its messages and how many of the streams carried any."""
     tagged = (stream.withColumn("source", F.lit(number)) for number, stream in enumerate(streams))
     frames = flatten_counts(reduce(DataFrame.unionByName, tagged)).where("video_id IS NOT NULL")

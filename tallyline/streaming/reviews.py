@@ -85,7 +85,11 @@ def activity_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def keep_activity(
-    source: MessageSource, table: UpsertTable, checkpoint: str, limits: RunLimits = LIVE, gap_seconds: int = IDLE_SECONDS
+    source: MessageSource,
+    table: UpsertTable,
+    checkpoint: str,
+    limits: RunLimits = LIVE,
+    gap_seconds: int = IDLE_SECONDS,
 ) -> int:
     """Keep the first and last arrival and the number of messages of every time slot as long as ``gap_seconds``."""
     reviews = parse_reviews(source.stream(limits.batch_limit))

@@ -27,7 +27,7 @@ class _Term:
 
 
 class ServingModels:
-    """Labels batches of reviews, asking the store anew for each. While the store is out of reach, the last model stays."""
+    """Labels batches of reviews, asking the store anew for each. While it is out of reach, the last model stays."""
 
     def __init__(self, store: ModelStore, models_per_pass: int = MODELS_PER_PASS):
         self._store = store

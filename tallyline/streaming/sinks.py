@@ -24,7 +24,9 @@ class KeyedTable(ABC):
     however large the table is. Every ``compact_after`` loads the merged rows become the new base.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 64):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 64
+    ):
         self.schema = schema
         self._keys = list(keys)
         self._compact_after = compact_after

@@ -31,7 +31,7 @@ TEXTS = [
     None,
 ]
 
-UNREADABLE = [None, b"", b"ping", b"[]", b"17", b"null", b'{"id": 1', b'{"id": 1} {"id": 2}', b'[{"id": 1}]', b"{'id': 1}"]
+UNREADABLE = [None, b"", b"ping", b"[]", b"17", b"null", b'{"id": 1', b'{"id": 1} {}', b'[{"id": 1}]', b"{'id': 1}"]
 
 
 def y4m(frames: np.ndarray) -> bytes:
@@ -258,4 +258,4 @@ def _metric_files() -> list:
         ("west", 5, "", good),
         ("west", 6, "{}", good + good),
     ]
-    return [(90 - place, name, at(time), place % 4 + 1, old, new) for place, (name, time, old, new) in enumerate(cycles)]
+    return [(90 - place, name, at(time), place % 4 + 1, *files) for place, (name, time, *files) in enumerate(cycles)]

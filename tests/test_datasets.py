@@ -40,7 +40,8 @@ def test_prepared_sets_match_their_manifest_and_a_second_run_replaces_them(spark
     assert version.read_json("manifest.json") == data.manifest
     written = read_samples(spark, f"{version.path}/samples")
     assert_rows(written, data.train.unionByName(data.validation).drop("review_id"))
-    assert_rows(written.groupBy("dataset").count(), [(name, data.manifest[f"{name}_samples"]) for name in ("train", "val")])
+    sizes = [(name, data.manifest[f"{name}_samples"]) for name in ("train", "val")]
+    assert_rows(written.groupBy("dataset").count(), sizes)
     assert_rows(spark.read.parquet(f"{version.path}/rejected").select("review_id"), REJECTED)
 
     assert_rows(prepare_data(labeled.repartition(3), out, rate=0.5).train, data.train)
@@ -61,7 +62,8 @@ def test_sample_files_are_plain_json_with_unescaped_letters(spark, awkward, out,
 
 def test_a_large_set_is_split_into_several_arrays(spark, out):
     labels = (f"1 AS {aspect}" for aspect in ASPECTS)
-    samples = spark.range(25_000, numPartitions=1).selectExpr("'train' AS dataset", "lpad(id, 900, 'x') AS text", *labels)
+    numbers = spark.range(25_000, numPartitions=1)
+    samples = numbers.selectExpr("'train' AS dataset", "lpad(id, 900, 'x') AS text", *labels)
     write_samples(samples, out, "array")
     assert len(list(Path(out).glob("dataset=train/part-*"))) == 3
     assert read_samples(spark, out, "array").distinct().count() == 25_000

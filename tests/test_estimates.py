@@ -22,7 +22,8 @@ def assert_quantiles(values: list[float], estimates: dict[float, float], rank_er
 
 
 def test_confidence_quantiles(spark, any_data):
-    sql = "SELECT video_id, vehicle_type, list(confidence ORDER BY confidence) FROM vehicles WHERE isfinite(confidence) GROUP BY ALL"
+    sql = """SELECT video_id, vehicle_type, list(confidence ORDER BY confidence)
+             FROM vehicles WHERE isfinite(confidence) GROUP BY ALL"""
     groups = {row[:2]: row[2] for row in tuples(run_sql(any_data, WITH_VEHICLES + sql))}
     rows = tuples(confidence_quantiles(spark, any_data))
     assert sorted(row[:3] for row in rows) == sorted((*key, len(values)) for key, values in groups.items())
@@ -54,7 +55,8 @@ def test_the_gain_interval_matches_a_plain_bootstrap(spark, request, data):
     data_dir = request.getfixturevalue(data)
     _, texts, labels = brute_force.samples(data_dir, "val")
     store, features = ModelStore(spark, data_dir), brute_force.features(data_dir, texts)
-    old, new = (brute_force.logits(model.sentiment.matrix, features).argmax(2) for model in (store.current(), store.candidate()))
+    heads = (model.sentiment.matrix for model in (store.current(), store.candidate()))
+    old, new = (brute_force.logits(head, features).argmax(2) for head in heads)
 
     def gain(rows) -> float:
         return brute_force.macro_f1(labels[rows], new[rows]) - brute_force.macro_f1(labels[rows], old[rows])

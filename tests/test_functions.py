@@ -79,5 +79,10 @@ def test_f1_averages_over_the_classes_that_occur_and_overall_pools_the_pairs(spa
     three_aspects = (F.slice(classes, 1, 3) for classes in (label_vector(), "predicted"))
     assert_rows(
         classification_metrics(align_predictions(labels, predictions), *three_aspects),
-        [("price", 4, 3 / 4, 7 / 9), ("shipping", 4, 3 / 4, 3 / 7), ("outlook", 4, 1, 1), ("overall", 12, 5 / 6, 392 / 495)],
+        [
+            ("price", 4, 3 / 4, 7 / 9),
+            ("shipping", 4, 3 / 4, 3 / 7),
+            ("outlook", 4, 1, 1),
+            ("overall", 12, 5 / 6, 392 / 495),
+        ],
     )

@@ -53,14 +53,15 @@ def test_only_a_strictly_better_model_is_promoted_and_every_decision_is_logged(s
     entry = store.decide(8, scores(0.5), scores(0.6))
     assert (entry.cycle_id, entry.status, entry.backup_number) == (4, "UPDATED", 1)
     assert store.current().model_id == 8
-    assert_rows(store.versions().where("backup_name IS NOT NULL").select("model_id", "backup_name"), [(4, entry.backup_name)])
+    backups = store.versions().where("backup_name IS NOT NULL").select("model_id", "backup_name")
+    assert_rows(backups, [(4, entry.backup_name)])
     assert store.versions().count() == len(table_rows(awkward, "model_versions"))
     with pytest.raises(ModelError, match="overall F1"):
         store.decide(7, scores(0.5), {})
     assert len(history_lines(out)) == 4
 
 
-def test_a_promotion_that_was_stopped_midway_leaves_one_current_model_and_is_completed(spark, awkward, out, monkeypatch):
+def test_a_stopped_promotion_leaves_one_current_model_and_is_completed(spark, awkward, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="must fail"):
         patch.setattr(ModelStore, "_write_versions", refuse)
         ModelStore(spark, awkward, out).decide(8, scores(0.5), scores(0.6))
@@ -86,13 +87,15 @@ def test_metrics_are_reused_for_the_same_validation_set_only(spark, awkward, tmp
     monkeypatch.setattr(evaluation, "measure", refuse)
     labeled = table_rows(awkward, "labeled_reviews")
     for query, rows in zip(queries, first, strict=True):
-        assert_rows(query(spark, with_tables(tmp_path / "reordered", awkward, labeled_reviews=labeled[::-1]), out), rows)
+        reordered = with_tables(tmp_path / "reordered", awkward, labeled_reviews=labeled[::-1])
+        assert_rows(query(spark, reordered, out), rows)
         with pytest.raises(OSError, match="must fail"):
             query(spark, with_tables(tmp_path / "shorter", awkward, labeled_reviews=labeled[1:]), out)
 
 
 def test_deciding_from_files_logs_each_cycle_once_and_tracks_deployments(spark, awkward, tmp_path, out):
-    models.compare_and_promote(spark, write_tables(tmp_path, metric_files=table_rows(awkward, "metric_files")[1:6]), out)
+    earlier = write_tables(tmp_path, metric_files=table_rows(awkward, "metric_files")[1:6])
+    models.compare_and_promote(spark, earlier, out)
     decisions = {row.cycle_id: row for row in models.compare_and_promote(spark, awkward, out).collect()}
     models.compare_and_promote(spark, awkward, out)
 
@@ -118,7 +121,8 @@ def test_a_cycle_promotes_a_better_model_and_leaves_its_records(spark, small, ou
     store = ModelStore(spark, small, out)
     serving = store.current().model_id
     assert store.reports("evaluation", serving).current().read_json("metrics.json")["overall"]["f1"] == result.new_f1
-    assert store.reports("training", serving).current().read_json("summary.json")["train_samples"] == result.train_samples
+    summary = store.reports("training", serving).current().read_json("summary.json")
+    assert summary["train_samples"] == result.train_samples
     assert store.load(before.model_id)
 
 

@@ -23,7 +23,8 @@ def test_blockwise_aggregates_equal_a_plain_window(skewed, how, descending):
     order = [F.desc(name) if descending else F.asc(name) for name in ("time", "id")]
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("so_far", getattr(F, how)("value").over(earlier))
-    assert_rows(aggregate_preceding(skewed, ["key"], ["time", "id"], how, F.col("value"), "so_far", descending), expected)
+    blockwise = aggregate_preceding(skewed, ["key"], ["time", "id"], how, F.col("value"), "so_far", descending)
+    assert_rows(blockwise, expected)
 
 
 def test_a_hot_key_is_cut_into_many_blocks(skewed):

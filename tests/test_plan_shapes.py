@@ -54,7 +54,8 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, tiny, capsys):
 
 
 def test_repeats_and_beaten_minutes_are_dropped_before_the_shuffle(spark, tiny, capsys):
-    for ranked in (dedup_frames(load_table(spark, tiny, "vehicle_counts")), counts.busiest_minutes_per_video(spark, tiny)):
+    compacted = dedup_frames(load_table(spark, tiny, "vehicle_counts"))
+    for ranked in (compacted, counts.busiest_minutes_per_video(spark, tiny)):
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(ranked, capsys))
 
 

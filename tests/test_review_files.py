@@ -57,7 +57,8 @@ def test_a_large_file_in_a_folder_is_read_by_many_tasks_with_the_same_records(sp
     # Made-up cells whose quotes and line breaks fall on both sides of the splits.
     chance, cells = random.Random(0), ["giá", "", '"', "a\r\n\r\nb", 'x,"y"\n', "long\n" * 300]
     text = io.StringIO()
-    csv.writer(text).writerows([("text", "two\nlines"), *(chance.choices(cells, [9, 9, 9, 9, 9, 0.1], k=2) for _ in range(4_500))])
+    records = (chance.choices(cells, [9, 9, 9, 9, 9, 0.1], k=2) for _ in range(4_500))
+    csv.writer(text).writerows([("text", "two\nlines"), *records])
     files = [
         {"file_name": "a+b 100%/giá.csv", "file_bytes": text.getvalue().encode("utf-8-sig")},
         {"file_name": "gaps.csv", "file_bytes": b"\n\nstars,text\n" + b"1,one\n\n" * 400 + b"2,last"},

@@ -34,7 +34,8 @@ def message(number: int, seconds: float = 0) -> list[tuple]:
 
 @pytest.fixture
 def feed(spark, tmp_path, awkward):
-    data_dir = write_tables(tmp_path / "data", **{name: table_rows(awkward, name) for name in ("token_vectors", "model_versions")})
+    tables = {name: table_rows(awkward, name) for name in ("token_vectors", "model_versions")}
+    data_dir = write_tables(tmp_path / "data", **tables)
     return Feed(spark, data_dir, "review_messages")
 
 
@@ -64,7 +65,8 @@ def test_a_running_stream_follows_a_promotion_and_outlasts_the_store(spark, feed
 
     for number in range(3):
         feed.send(message(number, seconds=100 * 365 * 86_400))
-    table, store = EventfulTable(spark, f"{out}/results", SCORED_REVIEWS), ModelStore(spark, feed.data_dir, str(store_path))
+    table = EventfulTable(spark, f"{out}/results", SCORED_REVIEWS)
+    store = ModelStore(spark, feed.data_dir, str(store_path))
     consume(feed.archive, store, table, f"{out}/checkpoint", RunLimits(batch_limit=1))
     assert_rows(table.read().select("message_id", "model_id"), [(0, 4), (1, 8), (2, 8)])
     assert "keeping model 8" in caplog.text

@@ -109,7 +109,8 @@ def test_fine_tuning_is_accurate_on_held_out_reviews_and_the_saved_version_predi
 
 
 def test_a_retrained_head_is_accurate_on_held_out_reviews_and_keeps_the_rest_of_the_model(spark, small, out):
-    _, _, labels, predicted, probabilities = map(np.array, zip(*tuples(training.train_sentiment_head(spark, small, out)), strict=True))
+    result = training.train_sentiment_head(spark, small, out).toArrow()
+    labels, predicted, probabilities = (column.to_numpy() for column in result.columns[2:])
     assert sorted(labels) == sorted(brute_force.samples(small, "val")[2].ravel())
     assert brute_force.macro_f1(labels, predicted) >= 0.8
     assert 1 / 3 <= probabilities.min() <= probabilities.max() <= 1

@@ -38,7 +38,8 @@ def read_png(file: bytes) -> np.ndarray:
 
 
 def test_frames_are_decoded_up_to_the_first_bad_one(spark, any_data, out):
-    decoded = [(video, number, *picture.shape, picture.tobytes()) for video, number, picture in brute_force.video_frames(any_data)]
+    pictures = brute_force.video_frames(any_data)
+    decoded = [(video, number, *picture.shape, picture.tobytes()) for video, number, picture in pictures]
     expected = [(*row[:4], hashlib.md5(row[4]).hexdigest()) for row in decoded]
     assert_rows(videos.extract_video_frames(spark, any_data, out), expected)
     assert_rows(FolderTable(spark, out, DECODED_FRAMES).read(), decoded)
@@ -140,7 +141,8 @@ def test_large_files_in_a_folder_are_read_from_their_path(spark, tmp_path):
     (folder / "cầu #2" / "long.day.y4m").write_bytes(y4m(np.zeros((11, 9, 9))) + b"xy")
     uploads = read_videos(spark, str(folder), max_inline_bytes=100)
     assert_rows(uploads.select("video_id", F.isnull("file_bytes")), [("short", False), ("cầu #2/long.day", True)])
-    assert_rows(frames.inspect_videos(uploads), [("short", "complete", 2, 0, 0), ("cầu #2/long.day", "damaged", 11, 2, 2)])
+    expected = [("short", "complete", 2, 0, 0), ("cầu #2/long.day", "damaged", 11, 2, 2)]
+    assert_rows(frames.inspect_videos(uploads), expected)
     assert_rows(read_videos(spark, str(folder / "short.y4m")).select("video_id"), [("short",)])
 
 
