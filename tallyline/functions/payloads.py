@@ -95,7 +95,7 @@ def encode_json(value: Column) -> Column:
 
 def encode_base64(data: Column) -> Column:
     """Base64 on a single line; Spark on its own breaks it every 76 characters."""
-    return F.regexp_replace(F.base64(data), "\r\n", "")
+    return F.replace(F.base64(data), F.lit("\r\n"))
 
 
 def map_total(counts: Column) -> Column:

@@ -58,7 +58,8 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``orderBy``, but ties are split by the partition they came from, so no task gets a huge run of them."""
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    salted = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = salted.repartitionByRange(shuffle_width(rows.sparkSession), *order, "_origin")
     return ranged.sortWithinPartitions(*order).drop("_origin")
 
 

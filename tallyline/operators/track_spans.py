@@ -37,7 +37,7 @@ def span_number(span_frames: int) -> Column:
 
 
 def tracks_by_spans(boxes: DataFrame, span_frames: int, fan_in: int) -> DataFrame:
-    """The tracks of distinct, numbered boxes, merging ``fan_in`` spans at a time."""
+    """The tracks of numbered boxes, which may repeat, merging ``fan_in`` spans at a time."""
     home = span_number(span_frames)
     is_joint = (F.col("frame_number") + _FRAME_SHIFT) % span_frames < MAX_FRAME_GAP
     spans = F.explode(F.when(is_joint, F.array(home, home - 1)).otherwise(F.array(home)))
@@ -90,6 +90,8 @@ def _codes(values: pa.Array) -> np.ndarray:
 
 def _find_pieces(span_frames: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, spans in _whole_spans(batches):
+        _, distinct = np.unique(spans * len(table) + _codes(table["box"].chunk(0)), return_index=True)
+        table, spans = table.take(distinct), spans[distinct]
         box = table["box"].to_numpy()
         frame_in_span = (box >> 32) + _FRAME_SHIFT - table["span"].to_numpy() * span_frames
         moment = spans * (span_frames + 2 * MAX_FRAME_GAP) + frame_in_span

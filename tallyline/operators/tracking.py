@@ -37,16 +37,20 @@ def link_tracks(
     if span_frames <= MAX_FRAME_GAP or fan_in < 2:
         raise ValueError(f"span_frames must exceed {MAX_FRAME_GAP} and fan_in must be at least 2")
     vehicles = filter_vehicles(boxes)
-    spans = vehicles.groupBy(*_SERIES, span_number(span_frames))
-    # Repeats inflate a count of rows, but no span holds more boxes than its frames have box indexes.
-    most = F.expr(f"least(count(*), {span_frames} * (1L + max(box_index) - min(box_index)))")
-    crowded = spans.agg(most.alias("most")).where(F.col("most") > max_span_boxes).select(*_SERIES)
-
-    if crowded.isEmpty():
-        tracks = tracks_by_spans(_numbered(vehicles), span_frames, fan_in)
+    # Repeats inflate a span's rows, but it holds no more boxes than its frames have box indexes.
+    most_boxes = F.expr(f"least(count(*), {span_frames} * (1L + max(box_index) - min(box_index))) AS boxes")
+    spans = vehicles.groupBy(*_SERIES, span_number(span_frames)).agg(F.expr("count(*) AS rows"), most_boxes)
+    fullest = spans.selectExpr("coalesce(max(rows), 0) AS rows", "coalesce(max(boxes), 0) AS boxes").first()
+
+    numbered = _numbered(vehicles)
+    # The tasks drop repeats themselves; a shuffle for that pays only if there are too many to send to one task.
+    if fullest.rows > max_span_boxes:
+        numbered = numbered.distinct()
+    if fullest.boxes <= max_span_boxes:
+        tracks = tracks_by_spans(numbered, span_frames, fan_in)
     else:
-        crowded = materialize(crowded.distinct(), "crowded-videos")
-        sparse, dense = (_numbered(vehicles.join(crowded, list(_SERIES), how)) for how in ("left_anti", "left_semi"))
+        crowded = materialize(spans.where(F.col("boxes") > max_span_boxes).select(*_SERIES).distinct(), "crowded")
+        sparse, dense = (numbered.join(crowded, list(_SERIES), how) for how in ("left_anti", "left_semi"))
         tracks = tracks_by_spans(sparse, span_frames, fan_in).unionByName(_tracks_by_joins(dense))
     return tracks.select(
         "video_id",
@@ -60,8 +64,7 @@ def link_tracks(
 
 def _numbered(vehicles: DataFrame) -> DataFrame:
     usable = vehicles.where(all_finite(*_CORNERS) & F.expr("x2 > x1 AND y2 > y1"))
-    distinct = usable.selectExpr(*_SERIES, f"{_BOX_NUMBER} AS box", *_CORNERS).distinct()
-    return distinct.withColumn("frame_number", F.shiftright("box", 32))
+    return usable.selectExpr(*_SERIES, "CAST(frame_number AS BIGINT)", f"{_BOX_NUMBER} AS box", *_CORNERS)
 
 
 def _tracks_by_joins(boxes: DataFrame) -> DataFrame:

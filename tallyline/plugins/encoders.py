@@ -22,6 +22,9 @@ from tallyline.schemas import VECTOR
 # Embeddings up to this size are broadcast; larger ones are joined.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# A generous allowance for a token's text and id.
+_TOKEN_BYTES = 64
+
 
 class Encoder(Protocol):
     tokenizer: Tokenizer
@@ -100,10 +103,9 @@ def load_encoder(
 ) -> EmbeddingEncoder | JoinEncoder:
     """The encoder for a table of embeddings, with a word tokenizer over its tokens unless one is given."""
     spark = token_vectors.sparkSession
-    max_rows = max_broadcast_bytes // (8 * width)
-    table = token_vectors.orderBy("token_id").limit(max_rows + 1).toArrow()
-    if len(table) > max_rows:
+    if token_vectors.count() * (8 * width + _TOKEN_BYTES) > max_broadcast_bytes:
         return JoinEncoder(tokenizer or JoinTokenizer(token_vectors), token_vectors, width)
+    table = token_vectors.toArrow().sort_by("token_id")
     ids, embeddings = table["token_id"].to_numpy(), table["embedding"].combine_chunks()
     if (list_lengths(embeddings) != width).any():
         raise ValueError(f"every embedding must have {width} values")

@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from tallyline.execution import materialize, small_frame
 from tallyline.functions.times import HOUR, JSON_MICROSECONDS
-from tallyline.schemas import LONG, record
+from tallyline.schemas import LONG, TIMESTAMP, record
 from tallyline.sources.folders import VersionedFolder
 
 # The SQL states for a missing table: PostgreSQL, MySQL and H2, SQL Server, Db2, and Derby's table and schema.
 _MISSING_TABLE_STATES = {"42P01", "42S02", "S0002", "42704", "42X05", "42Y07"}
 
+_READ_CONNECTIONS = 16
+
 
 class ResultTable(Protocol):
     """What jobs need from a table that they write."""
@@ -122,11 +124,11 @@ class FolderTable:
 class SqlTable:
     """A table in a SQL database that the executors write through JDBC.
 
-    ``options`` go to Spark's JDBC source: ``user``, ``password``, ``batchsize``, ``numPartitions`` to
-    limit the connections, and ``partitionColumn`` with its bounds for parallel reads.
+    ``options`` go to Spark's JDBC source: ``user``, ``password``, ``batchsize``, and
+    ``numPartitions`` for the number of connections.
 
     With ``load_column`` each row is stored with a number that stands for its load; index that column.
-    Without it the table has exactly the columns of ``schema`` and a repeated load is stored again.
+    Without it a repeated load is stored again. A table that exists already is used with the columns it has.
     """
 
     def __init__(
@@ -157,12 +159,16 @@ class SqlTable:
         self._writer(self._no_rows()).save(mode="ignore")
 
     def read(self, since: int | None = None) -> DataFrame:
-        return (self._reader().load() if self.exists() else self._no_rows()).to(self.schema)
+        if not self.exists():
+            return self._no_rows().to(self.schema)
+        ranges = self._ranges() if since is None and "partitionColumn" not in self._options else {}
+        return self._reader().load(**ranges).to(self.schema)
 
     def append(self, rows: DataFrame, load: str | None = None, newest: int | None = None) -> None:
         self.create()
-        rows = rows.to(self.schema)
-        if self._load_column and load is not None:
+        present = [name.lower() for name in self._reader().load().columns]
+        rows = rows.to(self.schema).select(*(name for name in self.schema.names if name in present))
+        if self._load_column in present and load is not None:
             rows = self._missing_part(rows, load)
         self._writer(rows).save(mode="append")
 
@@ -173,16 +179,31 @@ class SqlTable:
         self.append(rows)
 
     def clear(self) -> None:
-        self._writer(self._no_rows()).save(mode="overwrite", truncate=True)
+        self.create()
+        self._writer(small_frame(self.spark, [], self._reader().load().schema)).save(mode="overwrite", truncate=True)
 
     def _missing_part(self, rows: DataFrame, load: str) -> DataFrame:
         """Each task commits on its own, so an interrupted load may be stored in part."""
         number = int.from_bytes(hashlib.sha256(load.encode()).digest()[:8], "big", signed=True)
-        stored = self._reader().load().where(F.col(self._load_column) == number).to(self.schema)
+        stored = self._reader().load().where(F.col(self._load_column) == number).to(rows.schema)
         if not stored.isEmpty():
             rows = materialize(rows.exceptAll(stored), "rest-of-load")
         return rows.withColumn(self._load_column, F.lit(number).cast("long"))
 
+    def _ranges(self) -> dict[str, str]:
+        """The options that let many tasks read the table, each a range of its last time or long integer column."""
+        columns = [field.name for field in self._reader().load().schema if field.dataType in (TIMESTAMP, LONG)]
+        if not columns:
+            return {}
+        quote = "`" if self._options["url"].startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        column = f"{quote}{columns[-1]}{quote}"
+        extremes = f"(SELECT min({column}) AS low, max({column}) AS high FROM {self._options['dbtable']}) extremes"
+        low, high = self._reader().load(dbtable=extremes).selectExpr("string(low)", "string(high)").first()
+        if low == high:
+            return {}
+        tasks = self._options.get("numPartitions", str(_READ_CONNECTIONS))
+        return {"partitionColumn": columns[-1], "lowerBound": low, "upperBound": high, "numPartitions": tasks}
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self._stored_schema)
 

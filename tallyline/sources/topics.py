@@ -120,7 +120,9 @@ class KafkaTopic:
 
     def reader_options(self, batch_limit: int | None = None) -> dict[str, str]:
         limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
-        return {"subscribe": self.name, **self._start, **limit, **self._options}
+        # Without a minimum, each of the topic's partitions would be read and scored by a single task.
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {"subscribe": self.name, **self._start, **limit, **tasks, **self._options}
 
     def writer_options(self) -> dict[str, str]:
         durable = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.request.size": str(MAX_MESSAGE_BYTES)}

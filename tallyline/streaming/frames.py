@@ -30,7 +30,7 @@ from tallyline.schemas import (
 )
 from tallyline.sources.tables import FolderTable, ResultTable
 from tallyline.sources.topics import MessageSource
-from tallyline.streaming.runner import RunLimits, run_stream, state_on_disk
+from tallyline.streaming.runner import RunLimits, run_stream
 from tallyline.streaming.sinks import TallyTable, UpsertTable, with_fallback
 
 log = logging.getLogger(__name__)
@@ -158,9 +158,8 @@ def store_distinct_frames(
         )
 
     table.create()
-    with state_on_disk(messages.sparkSession):
-        rows = firsts.unionByName(keyless, allowMissingColumns=True)
-        return run_stream(rows, write, checkpoint, limits, stateful=True)
+    rows = firsts.unionByName(keyless, allowMissingColumns=True)
+    return run_stream(rows, write, checkpoint, limits, stateful=True, large_state=True)
 
 
 def video_totals_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -190,7 +189,7 @@ def keep_latest_frames(source: MessageSource, table: UpsertTable, checkpoint: st
     frames = flatten_counts(source.stream(limits.batch_limit), with_image=True).where(has_frame_key())
     highest = F.max(F.struct("frame_number", *ARRIVAL_ORDER, *_FRAME_VALUES, "frame_base64"))
     latest = frames.groupBy("video_id").agg(highest.alias("latest")).select("video_id", "latest.*")
-    return run_stream(latest, table.write, checkpoint, limits, stateful=True)
+    return run_stream(latest, table.write, checkpoint, limits, stateful=True, large_state=True)
 
 
 class MinuteTables:

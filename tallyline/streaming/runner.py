@@ -42,12 +42,14 @@ class RunLimits:
 BACKLOG = RunLimits()
 
 
-def run_stream(rows: DataFrame, sink: Sink, checkpoint: str, limits: RunLimits, stateful: bool = False) -> int:
+def run_stream(
+    rows: DataFrame, sink: Sink, checkpoint: str, limits: RunLimits, stateful: bool = False, large_state: bool = False
+) -> int:
     """Feed a stream's non-empty batches to a sink, wait for the end and return their number.
 
     The stream resumes from ``checkpoint``, or starts at the earliest message if that is new. A
-    ``stateful`` stream hands over the rows of its aggregation that each batch changed. If the sink
-    raises, the stream fails and a restart delivers that batch again.
+    ``stateful`` stream hands over the rows of its aggregation that each batch changed, and keeps a
+    ``large_state`` on disk. If the sink raises, the stream fails and a restart delivers that batch again.
     """
     spark = rows.sparkSession
     folder = VersionedFolder(spark, checkpoint).open()
@@ -68,7 +70,8 @@ def run_stream(rows: DataFrame, sink: Sink, checkpoint: str, limits: RunLimits,
     if limits.trigger_seconds is not None:
         trigger = {"processingTime": f"{int(limits.trigger_seconds * 1000)} milliseconds"}
     writer = rows.writeStream.foreachBatch(deliver).outputMode("update" if stateful else "append").trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{folder.path}/{stream_name}")
+    with _state_on_disk(spark) if large_state else nullcontext():
+        query = writer.start(checkpointLocation=f"{folder.path}/{stream_name}")
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             # Let Spark finish recording the last batch: stop once it offers the next one or goes to rest.
@@ -88,7 +91,7 @@ def discard_checkpoint(spark: SparkSession, checkpoint: str) -> None:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started in this block in RocksDB, unless the session has chosen a state store."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield

@@ -1,4 +1,5 @@
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,6 +89,13 @@ def test_keyless_and_late_messages_are_set_aside(spark, awkward, out):
     assert_rows(stored(spark, f"{out}/minutes/late").select("arrived_at"), [(at(600.000001),), (at(90_000),)])
 
 
+def test_the_frames_seen_are_kept_on_disk_without_changing_the_session(spark, awkward, out):
+    settings = spark.conf.getAll
+    queries.frame_stream_dedup(spark, awkward, out)
+    assert "RocksDB" in next(Path(out).glob("checkpoint/*/*/offsets/0")).read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_a_stream_stops_cleanly_with_a_backlog_and_resumes(spark, awkward, backlog, out):
     table, checkpoint = FolderTable(spark, f"{out}/frames", frames.RECEIVED_FRAMES), f"{out}/checkpoint"
     assert frames.store_every_message(backlog, table, checkpoint, RunLimits(batch_limit=1, max_batches=1)) == 1

@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import aggregate_preceding, block_number, number_rows, sort_evenly
-from tests.support import assert_rows, session_setting
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -34,8 +34,7 @@ def test_a_hot_key_is_cut_into_many_blocks(skewed):
 
 def test_identical_rows_are_sorted_by_several_tasks_and_numbered_without_gaps(spark):
     rows = spark.range(8_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 4005) AS value")
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        per_task = sort_evenly(rows, ["value"]).groupBy(F.spark_partition_id()).count()
-        assert per_task.agg(F.max("count")).first()[0] < 2_500
-        numbered = number_rows(rows, ["value"], ["value"])
+    per_task = sort_evenly(rows, ["value"]).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2_500
+    numbered = number_rows(rows, ["value"], ["value"])
     assert_rows(numbered, enumerate(sorted(row.value for row in rows.collect()), 1))

@@ -70,6 +70,15 @@ def test_a_sql_load_that_was_stored_in_part_is_completed(spark):
     assert_rows(table.read(), ROWS)
 
 
+def test_an_existing_sql_table_with_fewer_columns_is_used_as_it_is(spark):
+    url = database()
+    SqlTable(spark, url, "results", record(name=STRING), load_column=None).append(frame(spark, PAIRS, ROWS))
+    table = SqlTable(spark, url, "results", PAIRS)
+    table.clear()
+    table.append(frame(spark, PAIRS, ROWS[:1]), "first")
+    assert_rows(table.read(), [("giá", None)])
+
+
 def test_an_unreachable_database_is_not_taken_for_an_empty_table(spark):
     with pytest.raises(Exception, match="not found|connect"):
         SqlTable(spark, "jdbc:derby:memory:absent", "results", PAIRS).read()
@@ -83,10 +92,11 @@ def test_the_frame_stream_fills_a_plain_sql_table_exactly_once(spark, awkward, t
         store_counts(feed.archive, table, out, BACKLOG)
         forget_last_commit(out)
     assert_matches_sql(table.read(), awkward, frames_sql.STREAMED_COUNTS_SQL)
+    assert table.read().rdd.getNumPartitions() > 1
 
 
 @pytest.mark.parametrize("change", [FolderTable.append, FolderTable.replace])
-def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, tmp_path, out, change):
+def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, out, change):
     table = FolderTable(spark, out, PAIRS)
     table.append(frame(spark, PAIRS, ROWS))
     with pytest.raises(Exception, match="disk full"):
@@ -145,6 +155,7 @@ def test_addresses_choose_the_kind_of_topic(spark, out):
         "subscribe": "frames",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "50",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "failOnDataLoss": "false",
     }
     assert topic.writer_options()["kafka.acks"] == "all"
