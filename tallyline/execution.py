@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
+# A cell holds at most 2 GB, as much as this many input partitions of the usual 128 MB.
+_PARTITIONS_PER_LARGEST_CELL = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not _is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(mkdtemp(prefix="tallyline-"))
     return context.getCheckpointDir()
@@ -67,5 +71,31 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many partitions to spread heavy work over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many partitions to spread heavy work over. On a single machine, Spark's default of 200 does not count."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), cores)
+
+
+def one_cell_could_dominate(table: DataFrame) -> bool:
+    """Whether a table is so small that one cell might exceed a core's share. If not, measuring cells is a waste."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.rdd.getNumPartitions() < _PARTITIONS_PER_LARGEST_CELL * cores
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, fill in those settings that the session has not chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

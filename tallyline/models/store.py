@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.arrays import from_tensor
 from tallyline.domain import FEATURE_WIDTH, PROMOTED
 from tallyline.execution import run_folder, small_frame
 from tallyline.models.model import LinearHead, SentimentModel
 from tallyline.models.training import TrainingRun
 from tallyline.operators.promotion import HISTORY, decide, history_entries, is_promotion
 from tallyline.operators.versions import has_mention_head, is_usable, newest_first
-from tallyline.plugins.arrays import from_tensor
 from tallyline.plugins.encoders import Encoder, load_encoder
 from tallyline.schemas import (
     BOOLEAN,

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
+from tallyline.arrays import from_tensor, to_lists
 from tallyline.domain import FRAME_KEY, FRAME_STEP
-from tallyline.execution import shuffle_width
+from tallyline.execution import one_cell_could_dominate, shuffle_width
 from tallyline.functions.payloads import encode_base64
-from tallyline.plugins.arrays import from_tensor, to_lists
 from tallyline.plugins.decoders import VideoDecoder, decode_y4m
 from tallyline.plugins.detectors import Detector, detect_grey_levels
 from tallyline.plugins.images import ImageCodec, bilinear_resizer, encode_png
@@ -55,6 +55,8 @@ def scan_videos_evenly(videos: DataFrame, decoder: VideoDecoder = decode_y4m, ev
 
     Pixels are shuffled only for videos larger than one task's fair share of all the footage.
     """
+    if "file_size" not in videos.columns and not one_cell_could_dominate(videos):
+        return scan_videos(videos, decoder, every)
     size = F.col("file_size") if "file_size" in videos.columns else F.length("file_bytes")
     total, largest = (value or 0 for value in videos.agg(F.sum(size), F.max(size)).first())
     tasks = max(min(shuffle_width(videos.sparkSession), math.ceil(total / _MIN_TASK_BYTES)), 1)

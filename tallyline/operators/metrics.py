@@ -121,8 +121,12 @@ def _redraw_share(
 
     kinds = kinds.sort_by([(name, "ascending") for name in tallies])
     samples = kinds["samples"].to_numpy()
-    taken = np.vstack([samples, np.random.default_rng([seed, share + 1]).multinomial(quota, samples / samples.sum())])
-    return pa.table({"replicate": np.arange(len(taken)), **{name: taken @ kinds[name].to_numpy() for name in tallies}})
+    counts = np.column_stack([kinds[name].to_numpy() for name in tallies])
+    chance = np.random.default_rng([seed, share + 1])
+    few_at_a_time = np.array_split(quota, replicates // 50 + 1)
+    redrawn = (chance.multinomial(part, samples / samples.sum()) @ counts for part in few_at_a_time)
+    totals = np.vstack([samples @ counts, *redrawn])
+    return pa.table({"replicate": np.arange(len(totals)), **dict(zip(tallies, totals.T, strict=True))})
 
 
 def _pair_counts(rows: DataFrame, first: Column, second: Column, by: Sequence[str]) -> DataFrame:

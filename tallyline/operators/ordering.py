@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyline.domain import SEED
 from tallyline.execution import materialize, shuffle_width
 from tallyline.functions.times import JSON_MICROSECONDS
 
-# The most blocks to cut, and so the most rows that are ever broadcast between them.
-MAX_BLOCKS = 8192
+# The most blocks to aim for. Chance may double that, which bounds the rows that are broadcast between blocks.
+MAX_BLOCKS = 4096
 _SAMPLED_ROWS_PER_BLOCK = 16
 
 # ``monotonically_increasing_id`` puts the partition number above these bits and the row number in them.
@@ -90,7 +91,7 @@ def aggregate_preceding(
 ) -> DataFrame:
     """Add column ``name``: the ``min``, ``max`` or ``sum`` of ``value`` over the key's earlier rows, null if none.
 
-    ``order`` must tell the rows of a key apart. The input is scanned three times, so write or cache
+    ``order`` must tell the rows of a key apart. The input is scanned several times, so write or cache
     it first if it is costly to compute.
     """
     aggregate, combine = _AGGREGATES[how]
@@ -119,7 +120,8 @@ def aggregate_preceding(
 def block_number(rows: DataFrame, sort_key: Column) -> Column:
     """Number the rows' sort keys by the range they fall in. The bounds are fixed now, so every scan agrees."""
     blocks = min(2 * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-    sample = rows.select(sort_key.alias("key")).orderBy(F.xxhash64("key")).limit(blocks * _SAMPLED_ROWS_PER_BLOCK)
+    wanted = blocks * _SAMPLED_ROWS_PER_BLOCK
+    sample = rows.select(sort_key.alias("key")).sample(wanted / max(rows.count(), wanted), SEED).limit(2 * wanted)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, at: at % _SAMPLED_ROWS_PER_BLOCK == 0)
     bounds_text = sample.agg(F.to_json(evenly_spaced, JSON_MICROSECONDS)).first()[0]
     bounds = F.sort_array(F.from_json(F.lit(bounds_text), ArrayType(sample.schema["key"].dataType)))
@@ -127,5 +129,5 @@ def block_number(rows: DataFrame, sort_key: Column) -> Column:
     def bisect(passed: Column, stride: Column) -> Column:
         return F.when(F.get(bounds, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed)
 
-    strides = [1 << power for power in reversed(range(blocks.bit_length()))]
+    strides = [1 << power for power in reversed(range((2 * blocks).bit_length()))]
     return F.aggregate(F.lit(strides), F.lit(0), bisect)

@@ -47,7 +47,7 @@ def sample_exact(
                 break
             wanted -= size
         tickets = tickets.where(bucket == last_bucket)
-        if wanted <= sortable_rows or shift == 0:
+        if size <= sortable_rows or shift == 0:
             break
     last_draw, last_key = tickets.orderBy("draw", key).limit(wanted).agg(F.max(F.struct("draw", key))).first()[0]
     return rows.where((draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key)))

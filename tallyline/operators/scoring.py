@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType
 
+from tallyline.arrays import from_tensor, to_matrix
 from tallyline.domain import ASPECTS, MAX_TOKENS, SENTIMENTS
 from tallyline.functions.numbers import argmax, decode_label, softmax
 from tallyline.functions.text import text_or_empty
 from tallyline.models.model import LinearHead, SentimentModel
-from tallyline.plugins.arrays import from_tensor, to_matrix
 from tallyline.plugins.encoders import Encoder
 from tallyline.plugins.tokenizers import Tokenizer
 from tallyline.schemas import VECTOR

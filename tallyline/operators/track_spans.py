@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyline.arrays import to_lists
 from tallyline.domain import MAX_FRAME_GAP
 from tallyline.execution import materialize, shuffle_width
-from tallyline.plugins.arrays import to_lists
 from tallyline.schemas import BOOLEAN, INT, LONG, STRING, record
 
 # Frame numbers are shifted so that none is negative and frames 0 and 1 are not joints.

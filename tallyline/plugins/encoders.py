@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.arrays import from_tensor, list_lengths, to_matrix
 from tallyline.domain import FEATURE_WIDTH, MAX_TOKENS
 from tallyline.operators.lookup import look_up_each
-from tallyline.plugins.arrays import from_tensor, list_lengths, to_matrix
 from tallyline.plugins.networks import OnnxNetwork
 from tallyline.plugins.tokenizers import JoinTokenizer, Tokenizer, WordTokenizer
 from tallyline.schemas import VECTOR

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyline.arrays import list_lengths, to_lists
 from tallyline.domain import MAX_TOKENS
 from tallyline.functions.text import WORD_CHARACTERS, text_or_empty, words
 from tallyline.operators.lookup import look_up_each
-from tallyline.plugins.arrays import list_lengths, to_lists
 from tallyline.schemas import LONG
 
 UNKNOWN_TOKEN, PAD_TOKEN = "<unk>", "<pad>"

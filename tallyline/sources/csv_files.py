@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.execution import materialize, shuffle_width
+from tallyline.execution import materialize, one_cell_could_dominate, shuffle_width
 
 # The spellings of a missing value that spreadsheets and pandas write.
 MISSING_MARKERS = (
@@ -73,7 +73,7 @@ def spread_large_files(
 ) -> DataFrame:
     """Cut the large ones among loaded files into parts and spread those over the cluster; the rest stay in place."""
     files, is_large = _as_parts(files), F.length("file_bytes") > max_whole_bytes
-    if not files.agg(F.bool_or(is_large)).first()[0]:
+    if not one_cell_could_dominate(files) or not files.agg(F.bool_or(is_large)).first()[0]:
         return files
     content = F.col("file_bytes").cast("string")
     runs = F.regexp_extract_all(content, F.lit(rf"\G(?:{_LINE_ENDS}{_CELLS_IN_FILE}){{1,{part_records}}}+"), 0)

@@ -3,14 +3,14 @@
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.execution import cached
+from tallyline.execution import SHUFFLE_SETTING, cached, session_defaults, shuffle_width
 from tallyline.sources.folders import Folder, VersionedFolder
 
 # A sink gets each non-empty batch and the name of its load, which is the same when the batch is replayed.
@@ -70,7 +70,8 @@ def run_stream(
     if limits.trigger_seconds is not None:
         trigger = {"processingTime": f"{int(limits.trigger_seconds * 1000)} milliseconds"}
     writer = rows.writeStream.foreachBatch(deliver).outputMode("update" if stateful else "append").trigger(**trigger)
-    with _state_on_disk(spark) if large_state else nullcontext():
+    state_store = {_STATE_STORE_SETTING: _DISK_STATE_STORE} if large_state else {}
+    with session_defaults(spark, {SHUFFLE_SETTING: str(shuffle_width(spark)), **state_store}):
         query = writer.start(checkpointLocation=f"{folder.path}/{stream_name}")
     try:
         while not query.awaitTermination(_POLL_SECONDS):
@@ -90,19 +91,6 @@ def discard_checkpoint(spark: SparkSession, checkpoint: str) -> None:
     VersionedFolder(spark, checkpoint).start_afresh()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started in this block in RocksDB, unless the session has chosen a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 class _Pace:
     """What the thread that runs the batches and the thread that waits for the end have to agree on."""
 

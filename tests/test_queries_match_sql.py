@@ -1,7 +1,10 @@
 """Every query whose result SQL can state gives that result: on the sample tables, on odd rows and on no rows."""
 
+from functools import partial
+
 import pytest
 
+from tallyline.execution import run_together
 from tallyline.plans import (
     counts,
     counts_sql,
@@ -83,5 +86,8 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_gives_what_its_sql_gives(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), any_data, STATED_IN_SQL[query])
+def test_query_gives_what_its_sql_gives(spark, small, awkward, empty, query):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in (small, awkward, empty)))
