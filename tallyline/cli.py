@@ -25,11 +25,11 @@ from tallyline.plugins.detectors import NeuralDetector, detect_grey_levels
 from tallyline.plugins.encoders import TransformerEncoder
 from tallyline.plugins.images import encode_jpeg, encode_png
 from tallyline.plugins.tokenizers import SubwordTokenizer
-from tallyline.schemas import SCORED_REVIEWS, SENTIMENT_RESULTS, VEHICLE_COUNTS
+from tallyline.schemas import MESSAGES, SCORED_REVIEWS, SENTIMENT_RESULTS, VEHICLE_COUNTS
 from tallyline.session import build_session
 from tallyline.sources.catalog import load_table
 from tallyline.sources.samples import read_samples
-from tallyline.sources.tables import ResultTable, open_table, save_table
+from tallyline.sources.tables import FolderTable, ResultTable, open_table, save_table
 from tallyline.sources.topics import open_source, open_topic
 from tallyline.sources.uploads import read_review_files, read_videos
 from tallyline.streaming import frames as frame_stream
@@ -54,8 +54,9 @@ def publish_videos(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def consume_frames(spark: SparkSession, args: Namespace) -> None:
     """Fill the counts table from the frame stream."""
-    table = _table(spark, args, VEHICLE_COUNTS)
-    frame_stream.store_counts(open_source(spark, args.topic), table, args.checkpoint, _limits(args, frame_stream.LIVE))
+    source, table = open_source(spark, args.topic), _table(spark, args, VEHICLE_COUNTS)
+    limits = _limits(args, frame_stream.LIVE)
+    frame_stream.store_counts(source, table, args.checkpoint, limits, fallback=_fallback(spark, args))
 
 
 def run_videos(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,7 +91,8 @@ def publish_reviews(spark: SparkSession, args: Namespace) -> None:
 def consume_reviews(spark: SparkSession, args: Namespace) -> None:
     """Label the review stream with the model in service and fill the results table."""
     source, table = open_source(spark, args.topic), _table(spark, args, SCORED_REVIEWS)
-    review_stream.score_reviews(source, _store(spark, args), table, args.checkpoint, _limits(args, review_stream.LIVE))
+    limits = _limits(args, review_stream.LIVE)
+    review_stream.score_reviews(source, _store(spark, args), table, args.checkpoint, limits, _fallback(spark, args))
 
 
 def run_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -189,7 +191,8 @@ _VIDEOS = _group(
     _option("--detector", "ONNX file of a detection network; without it, objects are marked by grey level"),
     _option("--codec", "format of the thumbnails", choices=CODECS, default="png"),
 )
-_LIMITS = _group(
+_CONSUMER = _group(
+    _option("--fallback", "folder that keeps batches whose write fails until the next run, instead of failing"),
     _option("--backlog", "work off the messages already there, then stop", action="store_true"),
     _option("--batch-limit", "most files or broker messages per batch", type=int),
     _option("--trigger-seconds", "time between batches", type=float),
@@ -220,13 +223,13 @@ _TRAINING = _group(
 
 COMMANDS = {
     publish_videos: (_VIDEOS, _TOPIC, _OUT),
-    consume_frames: (_TOPIC, _TABLE, _CHECKPOINT, _LIMITS),
+    consume_frames: (_TOPIC, _TABLE, _CHECKPOINT, _CONSUMER),
     run_videos: (_VIDEOS, _TOPIC, _TABLE, _OUT),
     monitor: (_TABLE,),
     vehicle_dashboard: (_TABLE, _OUT, _option("--latest", "cover only this many of the latest rows", type=int)),
     reset: (_TABLE, _CHECKPOINT, _option("--kind", "what the table holds", choices=RESULT_SCHEMAS, required=True)),
     publish_reviews: (_FILES, _TOPIC, _option("--first-rows", "publish only this many records per file", type=int)),
-    consume_reviews: (_TOPIC, _STORE, _TABLE, _CHECKPOINT, _LIMITS),
+    consume_reviews: (_TOPIC, _STORE, _TABLE, _CHECKPOINT, _CONSUMER),
     run_reviews: (_FILES, _TOPIC, _STORE, _LABELED, _TABLE, _OUT),
     sentiment_dashboard: (_TABLE, _OUT, _SEED, _option("--sample", "cover only this many random rows", type=int)),
     rescore: (_TABLE, _STORE, _OUT),
@@ -291,6 +294,10 @@ def _limits(args: Namespace, live: RunLimits) -> RunLimits:
     return replace(RunLimits() if args.backlog else live, **chosen)
 
 
+def _fallback(spark: SparkSession, args: Namespace) -> FolderTable | None:
+    return FolderTable(spark, args.fallback, MESSAGES) if args.fallback else None
+
+
 def _video_settings(args: Namespace) -> videos.VideoSettings:
     detector = NeuralDetector(args.detector) if args.detector else detect_grey_levels
     return videos.VideoSettings(DECODERS[args.decoder], detector, CODECS[args.codec], args.frame_step)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyline.domain import SAMPLE_RATE, SEED
 from tallyline.execution import run_folder, run_together, small_frame
 from tallyline.jobs.datasets import clean_reviews, import_labeled_files, prepare_data
 from tallyline.models.store import ModelStore
 from tallyline.operators.reviews import TRAIN, account_for_rows, in_dataset, label_vector, to_samples
 from tallyline.operators.sampling import sample_exact
 from tallyline.operators.scoring import pad_tokens
+from tallyline.plugins.tokenizers import Tokenizer
 from tallyline.schemas import LONG, STRING, record
 from tallyline.sources.catalog import load_table, load_table_or_empty
 from tallyline.sources.folders import VersionedFolder
@@ -26,9 +28,12 @@ def import_labeled_csv(spark: SparkSession, data_dir: str, out: str | None = Non
     return import_labeled_files(files, out or run_folder(spark, "labeled-import"))
 
 
-def clean_labeled_reviews(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def clean_labeled_reviews(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
+) -> DataFrame:
     """The training samples, with the rows that have a bad label quarantined in ``out``."""
-    return clean_reviews(load_table(spark, data_dir, "labeled_reviews"), out or run_folder(spark, "rejected-reviews"))
+    labeled = load_table(spark, data_dir, "labeled_reviews")
+    return clean_reviews(labeled, out or run_folder(spark, "rejected-reviews"), strict)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +41,22 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_rows(load_table(spark, data_dir, "labeled_reviews"))
 
 
-def sample_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_training_rows(spark: SparkSession, data_dir: str, rate: float = SAMPLE_RATE, seed: int = SEED) -> DataFrame:
     """Exactly a tenth of the training samples, the same ones every time."""
-    return sample_exact(load_samples(spark, data_dir, TRAIN), "review_id").select("review_id", "text")
+    return sample_exact(load_samples(spark, data_dir, TRAIN), "review_id", rate, seed).select("review_id", "text")
 
 
-def prepare_training_data(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def prepare_training_data(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    rate: float = SAMPLE_RATE,
+    seed: int = SEED,
+    strict: bool = False,
+) -> DataFrame:
     """Write the sampled training set and the validation set, and return their manifest."""
-    data = prepare_data(load_table(spark, data_dir, "labeled_reviews"), out or run_folder(spark, "training-data"))
+    labeled = load_table(spark, data_dir, "labeled_reviews")
+    data = prepare_data(labeled, out or run_folder(spark, "training-data"), rate, seed, strict)
     return small_frame(spark, [data.manifest], _MANIFEST)
 
 
@@ -61,9 +74,9 @@ def samples_json_round_trip(spark: SparkSession, data_dir: str, out: str | None
     return reduce(DataFrame.unionByName, loaded)
 
 
-def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenize_reviews(spark: SparkSession, data_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Every sample as the fixed-length ids, mask and labels that a network trains on."""
-    padded = pad_tokens(load_samples(spark, data_dir), ModelStore(spark, data_dir).encoder().tokenizer)
+    padded = pad_tokens(load_samples(spark, data_dir), tokenizer or ModelStore(spark, data_dir).encoder().tokenizer)
     labels = label_vector().cast("array<bigint>").alias("labels")
     return padded.select("review_id", "input_ids", "attention_mask", labels)
 

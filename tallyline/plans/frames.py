@@ -1,7 +1,8 @@
 """Queries over the frame messages, in batch and as a stream.
 
-The stream queries run the live consumers on the archived messages until none are left, and return
-what those have written. Given the same ``out`` again, they continue from their checkpoint.
+The stream queries run the live consumers on the archived messages, until none are left or as
+``limits`` say, and return what those have written. Given the same ``out`` again, they continue from
+their checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,29 +40,35 @@ def out_of_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.arrival_disorder(frame_archive(spark, data_dir).read())
 
 
-def frame_stream_to_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_stream_to_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """The counts table that the stream fills, without the repeats inside each ten seconds."""
     out = out or run_folder(spark, "frame-counts")
     table = FolderTable(spark, f"{out}/counts", VEHICLE_COUNTS)
-    frames.store_counts(frame_archive(spark, data_dir), table, f"{out}/checkpoint", BACKLOG)
+    frames.store_counts(frame_archive(spark, data_dir), table, f"{out}/checkpoint", limits)
     return table.read()
 
 
-def frame_stream_batch_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_stream_batch_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """The log kept while the counts table is filled: vehicles and removed repeats per ten seconds."""
     out = out or run_folder(spark, "frame-batches")
     table = FolderTable(spark, f"{out}/counts", VEHICLE_COUNTS)
     batch_log = FolderTable(spark, f"{out}/batch_log", frames.BATCH_LOG)
-    frames.store_counts(frame_archive(spark, data_dir), table, f"{out}/checkpoint", BACKLOG, batch_log)
+    frames.store_counts(frame_archive(spark, data_dir), table, f"{out}/checkpoint", limits, batch_log)
     return frames.batch_totals(batch_log)
 
 
-def frame_stream_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_stream_dedup(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """Each video frame once, from its first arrival, however much later it comes again."""
     out = out or run_folder(spark, "frame-dedup")
     table = FolderTable(spark, f"{out}/frames", frames.DISTINCT_FRAMES)
     quarantine = FolderTable(spark, f"{out}/quarantine", MESSAGES)
-    frames.store_distinct_frames(frame_archive(spark, data_dir), table, quarantine, f"{out}/checkpoint", BACKLOG)
+    frames.store_distinct_frames(frame_archive(spark, data_dir), table, quarantine, f"{out}/checkpoint", limits)
     return table.read()
 
 
@@ -76,29 +83,35 @@ def frame_stream_restart(spark: SparkSession, data_dir: str, out: str | None = N
     return table.read()
 
 
-def frame_stream_merge_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_stream_merge_sources(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """Live totals per video over two streams, shard 0 and the other shards."""
     out = out or run_folder(spark, "frame-totals")
     archive = frame_archive(spark, data_dir)
     table = frames.video_totals_table(spark, f"{out}/totals")
-    streams = [archive.stream().where("shard = 0"), archive.stream().where("shard <> 0")]
-    frames.keep_video_totals(streams, table, f"{out}/checkpoint", BACKLOG)
+    streams = [archive.stream(limits.batch_limit).where(shards) for shards in ("shard = 0", "shard <> 0")]
+    frames.keep_video_totals(streams, table, f"{out}/checkpoint", limits)
     return table.read()
 
 
-def frame_stream_minute_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_stream_minute_windows(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """Vehicles per video and minute of capture, with frames over ten minutes late set aside."""
     out = out or run_folder(spark, "frame-minutes")
     tables = frames.MinuteTables(spark, out)
-    frames.count_minutes(frame_archive(spark, data_dir), tables, f"{out}/checkpoint", BACKLOG)
+    frames.count_minutes(frame_archive(spark, data_dir), tables, f"{out}/checkpoint", limits)
     return tables.totals.read()
 
 
-def frame_stream_latest_per_video(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_stream_latest_per_video(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """Each video's newest frame with its picture, for a live wall of cameras."""
     out = out or run_folder(spark, "frame-latest")
     table = frames.latest_frames_table(spark, f"{out}/latest")
-    frames.keep_latest_frames(frame_archive(spark, data_dir), table, f"{out}/checkpoint", BACKLOG)
+    frames.keep_latest_frames(frame_archive(spark, data_dir), table, f"{out}/checkpoint", limits)
     return table.read()
 
 

@@ -25,7 +25,8 @@ frames AS MATERIALIZED (
          {json_value("body", "$.video_id", "VARCHAR")} AS video_id,
          {json_value("body", "$.frame_number", "INTEGER")} AS frame_number,
          {json_value("body", "$.timestamp", "DOUBLE")} AS epoch_seconds,
-         to_timestamp(trunc(epoch_seconds)) AS capture_time,
+         CASE WHEN epoch_seconds BETWEEN epoch(DATE '0001-01-01') AND epoch(TIMESTAMP '9999-12-31 23:59:59')
+              THEN to_timestamp(trunc(epoch_seconds)) END AS capture_time,
          {json_value("body", "$.vehicle_counts.car", "INTEGER")} AS car_count,
          {json_value("body", "$.vehicle_counts.bus", "INTEGER")} AS bus_count,
          {json_value("body", "$.vehicle_counts.truck", "INTEGER")} AS truck_count,

@@ -1,6 +1,8 @@
-"""Queries over review files, review messages and the stored sentiment results."""
+"""Queries over review files, review messages and the stored sentiment results.
 
-from dataclasses import replace
+The stream queries run the live consumers on the archived messages, until none are left or as
+``limits`` say. Given the same ``out`` again, they continue from their checkpoint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,21 @@ from tallyline.models.store import ModelStore
 from tallyline.operators import scoring, sentiment_reports
 from tallyline.operators.messages import parse_reviews
 from tallyline.operators.metrics import confusion_matrix
+from tallyline.plugins.encoders import Encoder
 from tallyline.schemas import SCORED_REVIEWS
 from tallyline.sources.catalog import load_table, table_path
 from tallyline.sources.tables import FolderTable, save_table
 from tallyline.sources.topics import FolderTopic, MessageArchive
 from tallyline.streaming import reviews
-from tallyline.streaming.runner import BACKLOG
+from tallyline.streaming.runner import BACKLOG, RunLimits
 
 
-def review_csv_to_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def review_csv_to_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None, first_rows: int | None = None
+) -> DataFrame:
     """Publish a numbered message for every record of the uploaded CSV files, and return the records."""
     topic = FolderTopic(spark, out or run_folder(spark, "review-topic"))
-    return publish_reviews(load_table(spark, data_dir, "review_files"), topic)
+    return publish_reviews(load_table(spark, data_dir, "review_files"), topic, first_rows)
 
 
 def review_run_end_to_end(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -46,45 +51,61 @@ def parse_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _messages(spark, data_dir).select("message_id", "readable", "id", "text")
 
 
-def review_stream_to_sentiment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def review_stream_to_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    limits: RunLimits = BACKLOG,
+    encoder: Encoder | None = None,
+) -> DataFrame:
     """The results table that the stream fills: every message with the current model's eight labels."""
     out = out or run_folder(spark, "review-sentiment")
     table = FolderTable(spark, f"{out}/results", SCORED_REVIEWS)
-    reviews.score_reviews(_archive(spark, data_dir), ModelStore(spark, data_dir), table, f"{out}/checkpoint", BACKLOG)
+    store = ModelStore(spark, data_dir, f"{out}/models", encoder)
+    reviews.score_reviews(_archive(spark, data_dir), store, table, f"{out}/checkpoint", limits)
     return table.read()
 
 
-def review_stream_model_reload(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def review_stream_model_reload(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """Every message with the labels of the model that was in service when it arrived."""
     out = out or run_folder(spark, "review-reload")
     table = FolderTable(spark, f"{out}/results", reviews.TIMED_REVIEWS)
-    store = ModelStore(spark, data_dir)
-    reviews.score_reviews_as_of_arrival(_archive(spark, data_dir), store, table, f"{out}/checkpoint", BACKLOG)
+    store = ModelStore(spark, data_dir, f"{out}/models")
+    reviews.score_reviews_as_of_arrival(_archive(spark, data_dir), store, table, f"{out}/checkpoint", limits)
     return table.read().select("message_id", "batch_end", "model_id", *ASPECTS)
 
 
-def review_stream_sentiment_trend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def review_stream_sentiment_trend(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
     """Sentiment counts per hour and aspect, kept up to date from the stream."""
     out = out or run_folder(spark, "review-trend")
     table = reviews.trend_table(spark, f"{out}/trend")
-    reviews.keep_trend(_archive(spark, data_dir), ModelStore(spark, data_dir), table, f"{out}/checkpoint", BACKLOG)
+    store = ModelStore(spark, data_dir, f"{out}/models")
+    reviews.keep_trend(_archive(spark, data_dir), store, table, f"{out}/checkpoint", limits)
     return reviews.read_trend(table)
 
 
 def review_stream_idle_stop(
-    spark: SparkSession, data_dir: str, out: str | None = None, idle_seconds: int = reviews.IDLE_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    idle_seconds: int = reviews.IDLE_SECONDS,
+    trigger_seconds: float | None = None,
 ) -> DataFrame:
     """The stream's bursts: what a consumer that stops after ``idle_seconds`` of silence handles in one run."""
     out = out or run_folder(spark, "review-bursts")
     table = reviews.activity_table(spark, f"{out}/activity")
-    limits = replace(BACKLOG, idle_seconds=idle_seconds)
+    limits = RunLimits(trigger_seconds, idle_seconds=idle_seconds)
     reviews.keep_activity(_archive(spark, data_dir), table, f"{out}/checkpoint", limits, idle_seconds)
     return reviews.read_bursts(table, idle_seconds)
 
 
-def encode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_reviews(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Every message's feature vector, with its number of tokens and of unknown ones."""
-    encoder = ModelStore(spark, data_dir).encoder()
+    encoder = encoder or ModelStore(spark, data_dir).encoder()
     return scoring.encode_text(_messages(spark, data_dir), encoder).selectExpr(
         "message_id",
         "size(token_ids) AS tokens",

@@ -5,23 +5,28 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import FRAME_KEY, FRAME_STEP, VEHICLE_TYPES
 from tallyline.execution import run_folder
-from tallyline.jobs.videos import publish_detections, publish_videos, run_video_application
+from tallyline.jobs.videos import GREY_FOOTAGE, VideoSettings, publish_detections, publish_videos, run_video_application
 from tallyline.operators import detections, frames
 from tallyline.operators.messages import flatten_counts, with_body
 from tallyline.operators.tracking import link_tracks
 from tallyline.operators.vehicle_reports import video_stats
+from tallyline.plugins.decoders import VideoDecoder, decode_y4m
+from tallyline.plugins.detectors import Detector, detect_grey_levels
+from tallyline.plugins.images import ImageCodec, encode_png
 from tallyline.schemas import FRAME_PAYLOAD, VEHICLE_COUNTS, subset
 from tallyline.sources.catalog import load_table
 from tallyline.sources.tables import FolderTable, save_table
 from tallyline.sources.topics import FolderTopic
 
 
-def video_to_frame_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def video_to_frame_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: VideoSettings = GREY_FOOTAGE
+) -> DataFrame:
     """Publish a message for every fifth frame of every video, and return the counts and detections they carry."""
     out = out or run_folder(spark, "publish-videos")
     topic = FolderTopic(spark, f"{out}/topic")
     topic.clear()
-    publish_videos(load_table(spark, data_dir, "video_files"), topic, f"{out}/problems")
+    publish_videos(load_table(spark, data_dir, "video_files"), topic, f"{out}/problems", settings)
     fields = subset(FRAME_PAYLOAD, *FRAME_KEY, "vehicle_counts", "total_vehicles", "detections")
     counts = (f"vehicle_counts['{vehicle}'] AS {vehicle}_count" for vehicle in VEHICLE_TYPES)
     published = with_body(topic.read(), fields).select("body.*")
@@ -45,9 +50,11 @@ def detections_to_video_stats(spark: SparkSession, data_dir: str, out: str | Non
     return video_stats(table.read())
 
 
-def extract_video_frames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def extract_video_frames(
+    spark: SparkSession, data_dir: str, out: str | None = None, decoder: VideoDecoder = decode_y4m
+) -> DataFrame:
     """Decode all videos into a table of frames, and return each frame's size and the MD5 of its pixels."""
-    decoded = frames.extract_frames(load_table(spark, data_dir, "video_files"))
+    decoded = frames.extract_frames(load_table(spark, data_dir, "video_files"), decoder)
     stored = save_table(decoded.withColumn("pixels_md5", F.md5("pixels")), out or run_folder(spark, "frames"))
     return stored.drop("pixels")
 
@@ -60,15 +67,18 @@ def video_decode_report(spark: SparkSession, data_dir: str, out: str | None = No
     return report
 
 
-def detect_frame_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_frame_objects(spark: SparkSession, data_dir: str, detector: Detector = detect_grey_levels) -> DataFrame:
     """Every object in every frame, one row per box."""
-    return frames.box_rows(frames.detect_objects(frames.extract_frames(load_table(spark, data_dir, "video_files"))))
+    decoded = frames.extract_frames(load_table(spark, data_dir, "video_files"))
+    return frames.box_rows(frames.detect_objects(decoded, detector))
 
 
-def frame_thumbnails(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def frame_thumbnails(
+    spark: SparkSession, data_dir: str, out: str | None = None, codec: ImageCodec = encode_png
+) -> DataFrame:
     """Write a thumbnail of every fifth frame, and return each one's source size and middle row."""
     sampled = frames.extract_frames(load_table(spark, data_dir, "video_files"), every=FRAME_STEP)
-    thumbnails = frames.make_thumbnails(sampled).selectExpr(
+    thumbnails = frames.make_thumbnails(sampled, codec).selectExpr(
         *FRAME_KEY, "width AS source_width", "height AS source_height", "middle_row", "frame_base64"
     )
     return save_table(thumbnails, out or run_folder(spark, "thumbnails")).drop("frame_base64")

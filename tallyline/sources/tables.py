@@ -118,7 +118,7 @@ class FolderTable:
         return self.spark.read.load(paths, self._format, self.schema, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.to(self.schema).write.save(path, self._format, **JSON_MICROSECONDS)
+        rows.select(*self.schema.names).to(self.schema).write.save(path, self._format, **JSON_MICROSECONDS)
 
 
 class SqlTable:
@@ -128,7 +128,10 @@ class SqlTable:
     ``numPartitions`` for the number of connections.
 
     With ``load_column`` each row is stored with a number that stands for its load; index that column.
-    Without it a repeated load is stored again. A table that exists already is used with the columns it has.
+    Without it a repeated load is stored again. If there is a column ``row_key``, it identifies the rows
+    of a repeated load even when their other values have changed, as after a change of model.
+
+    A table that exists already is used with the columns it has.
     """
 
     def __init__(
@@ -139,11 +142,13 @@ class SqlTable:
         schema: StructType,
         options: Mapping[str, str] | None = None,
         load_column: str | None = "load_id",
+        row_key: str = "message_id",
     ):
         self.spark = spark
         self.schema = schema
         self._options = {**(options or {}), "url": url, "dbtable": name}
         self._load_column = load_column
+        self._row_key = row_key
         self._stored_schema = record(schema, **{load_column: LONG}) if load_column else schema
 
     def exists(self) -> bool:
@@ -185,9 +190,11 @@ class SqlTable:
     def _missing_part(self, rows: DataFrame, load: str) -> DataFrame:
         """Each task commits on its own, so an interrupted load may be stored in part."""
         number = int.from_bytes(hashlib.sha256(load.encode()).digest()[:8], "big", signed=True)
-        stored = self._reader().load().where(F.col(self._load_column) == number).to(rows.schema)
+        stored = self._reader().load().where(F.col(self._load_column) == number).to(self.schema)
         if not stored.isEmpty():
-            rows = materialize(rows.exceptAll(stored), "rest-of-load")
+            keyed = self._row_key in rows.columns
+            rest = rows.join(stored, self._row_key, "left_anti") if keyed else rows.exceptAll(stored[rows.columns])
+            rows = materialize(rest, "rest-of-load")
         return rows.withColumn(self._load_column, F.lit(number).cast("long"))
 
     def _ranges(self) -> dict[str, str]:

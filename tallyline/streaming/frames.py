@@ -61,11 +61,13 @@ def store_counts(
     checkpoint: str,
     limits: RunLimits = LIVE,
     batch_log: ResultTable | None = None,
+    fallback: FolderTable | None = None,
 ) -> int:
     """Append the first arrival of each frame in each ten seconds of arrival time to the counts table.
 
     ``processed_at`` is the end of those ten seconds. When they are spread over two reads, the table's
     own rows of that time tell the second read what to skip, so the job keeps no state that could grow.
+    A ``fallback`` takes the messages of a batch that cannot be written.
     """
     keys = ("processed_at", *FRAME_KEY)
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("rows_received", *_LOGGED_SUMS)]
@@ -88,7 +90,7 @@ def store_counts(
             table.append(frames.where("is_new").select(*keys, "first.*"), load, newest)
 
     table.create()
-    return run_stream(source.stream(limits.batch_limit), write, checkpoint, limits)
+    return run_stream(source.stream(limits.batch_limit), with_fallback(write, fallback), checkpoint, limits)
 
 
 def batch_totals(batch_log: ResultTable) -> DataFrame:
@@ -110,15 +112,14 @@ def store_every_message(
 ) -> int:
     """Append one row per message. A failed write fails the stream, unless there is a ``fallback`` to take the batch."""
     table.create()
-    sink = with_fallback(table.append, fallback) if fallback else table.append
     frames = flatten_counts(source.stream(limits.batch_limit)).select(*RECEIVED_FRAMES.names)
-    return run_stream(frames, sink, checkpoint, limits)
+    return run_stream(frames, with_fallback(table.append, fallback), checkpoint, limits)
 
 
-def recovery_report(table: ResultTable, fallback: ResultTable) -> DataFrame:
-    """Per video: the messages and vehicles in the table, and how many messages went through the fallback."""
+def recovery_report(table: ResultTable, recovered: DataFrame) -> DataFrame:
+    """Per video: the messages and vehicles in the table, and how many of them were ``recovered``."""
     stored = table.read().selectExpr("video_id", "total_vehicles", "false AS diverted")
-    diverted = fallback.read().selectExpr("video_id", "true AS diverted")
+    diverted = recovered.selectExpr("video_id", "true AS diverted")
     videos = stored.unionByName(diverted, allowMissingColumns=True).groupBy("video_id")
     return videos.agg(
         F.expr("count_if(NOT diverted) AS messages"),

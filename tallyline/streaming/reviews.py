@@ -8,11 +8,11 @@ from tallyline.functions.times import HOUR, interval_end, interval_start
 from tallyline.models.store import ModelStore
 from tallyline.operators.messages import parse_reviews
 from tallyline.schemas import LONG, SCORED_REVIEWS, STRING, TIMESTAMP, record
-from tallyline.sources.tables import ResultTable
+from tallyline.sources.tables import FolderTable, ResultTable
 from tallyline.sources.topics import MessageSource
 from tallyline.streaming.runner import RunLimits, run_stream
 from tallyline.streaming.serving import ServingModels
-from tallyline.streaming.sinks import TallyTable, UpsertTable
+from tallyline.streaming.sinks import TallyTable, UpsertTable, with_fallback
 
 BATCH_SECONDS = 5
 IDLE_SECONDS = 120
@@ -24,16 +24,24 @@ _TREND_COLUMNS = dict(zip(SENTIMENTS, ("negative", "neutral", "positive"), stric
 
 
 def score_reviews(
-    source: MessageSource, store: ModelStore, table: ResultTable, checkpoint: str, limits: RunLimits = LIVE
+    source: MessageSource,
+    store: ModelStore,
+    table: ResultTable,
+    checkpoint: str,
+    limits: RunLimits = LIVE,
+    fallback: FolderTable | None = None,
 ) -> int:
-    """Label every message with the model in service when its batch begins, and append it to the results table."""
+    """Label every message with the model in service when its batch begins, and append it to the results table.
+
+    A ``fallback`` takes the messages of a batch that cannot be written.
+    """
     models = ServingModels(store)
 
     def write(batch: DataFrame, load: str) -> None:
         table.append(models.label_now(parse_reviews(batch)), load)
 
     table.create()
-    return run_stream(source.stream(limits.batch_limit), write, checkpoint, limits)
+    return run_stream(source.stream(limits.batch_limit), with_fallback(write, fallback), checkpoint, limits)
 
 
 def score_reviews_as_of_arrival(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyline.functions.numbers import sums_or_zero
 from tallyline.operators.ordering import first_per_key
 from tallyline.schemas import INT, record
-from tallyline.sources.tables import FolderTable, ResultTable
+from tallyline.sources.tables import FolderTable
 from tallyline.streaming.runner import Sink
 
 log = logging.getLogger(__name__)
@@ -65,8 +65,14 @@ class TallyTable(KeyedTable):
         return changes.groupBy(*self._keys).agg(*sums_or_zero(values))
 
 
-def with_fallback(sink: Sink, fallback: FolderTable) -> Sink:
-    """A sink that puts a batch it cannot write into a fallback table and lets the stream carry on."""
+def with_fallback(sink: Sink, fallback: FolderTable | None) -> Sink:
+    """A sink that puts a batch it cannot write into a fallback table and lets the stream carry on.
+
+    What earlier runs left there is delivered first. Without a fallback table, a failed write fails the stream.
+    """
+    if fallback is None:
+        return sink
+    recover_fallback(fallback, sink)
 
     def write(batch: DataFrame, load: str) -> None:
         try:
@@ -78,7 +84,15 @@ def with_fallback(sink: Sink, fallback: FolderTable) -> Sink:
     return write
 
 
-def recover_fallback(fallback: FolderTable, table: ResultTable) -> None:
-    """Deliver the loads of a fallback table. They keep their names, so none is stored twice however often this runs."""
-    for load in fallback.loads():
-        table.append(fallback.read_load(load), load)
+def recover_fallback(fallback: FolderTable, sink: Sink) -> DataFrame:
+    """Deliver the loads of a fallback table, empty it and return their rows.
+
+    The loads keep their names, so none is stored twice if this is stopped and run again.
+    """
+    rows, loads = fallback.read(), fallback.loads()
+    for load in sorted(loads, key=lambda name: (len(name), name)):
+        sink(fallback.read_load(load), load)
+    if loads:
+        fallback.clear()
+        log.info("recovered %d loads from the fallback table", len(loads))
+    return rows

@@ -155,7 +155,7 @@ def _frame_messages() -> list:
         (29, frame_payload("c", 15, vehicle_counts=[1], detections={"type": "car"})),
         (30, frame_payload("c", 20, vehicle_counts={"car": 2**31 - 1, "van": 2**31 - 1}, detections=boxes)),
         (31, frame_payload("far", 2**31 - 1, sender="edge")),
-        (32, frame_payload("far", -(2**31))),
+        (32, frame_payload("far", -(2**31), timestamp=2**40)),
         (45, b"{}"),
         *((50 + place, payload) for place, payload in enumerate(UNREADABLE)),
     ]

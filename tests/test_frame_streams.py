@@ -112,10 +112,18 @@ def test_a_failed_write_is_kept_and_recovered_once(spark, awkward, backlog, out,
     assert "could not be written" in caplog.text
     assert table.read().count() == backlog.read().count() - 10
 
-    recover_fallback(fallback, table)
-    recover_fallback(fallback, table)
+    recovered = recover_fallback(fallback, table.append)
+    assert recover_fallback(fallback, table.append).isEmpty()
     assert_matches_sql(table.read(), awkward, frames_sql.EVERY_MESSAGE_SQL)
-    assert sum(row.recovered for row in frames.recovery_report(table, fallback).collect()) == 10
+    assert sum(row.recovered for row in frames.recovery_report(table, recovered).collect()) == 10
+
+
+def test_the_next_run_of_the_counts_consumer_makes_up_for_a_failed_write(spark, awkward, backlog, out):
+    table = FlakyTable(spark, f"{out}/counts", VEHICLE_COUNTS, failing={3})
+    fallback = FolderTable(spark, f"{out}/fallback", MESSAGES)
+    for batches in (3, 0):
+        assert frames.store_counts(backlog, table, f"{out}/checkpoint", ONE_FILE_AT_A_TIME, None, fallback) == batches
+    assert_matches_sql(table.read(), awkward, frames_sql.STREAMED_COUNTS_SQL)
 
 
 def test_without_a_fallback_a_failed_write_fails_the_stream_and_loses_nothing(spark, awkward, backlog, out):

@@ -70,6 +70,13 @@ def test_a_sql_load_that_was_stored_in_part_is_completed(spark):
     assert_rows(table.read(), ROWS)
 
 
+def test_rows_of_a_repeated_sql_load_are_recognised_by_their_key(spark):
+    table = SqlTable(spark, database(), "results", PAIRS, row_key="amount")
+    table.append(frame(spark, PAIRS, [("old model", 1)]), "first")
+    table.append(frame(spark, PAIRS, [("new model", 1), ("new model", 2)]), "first")
+    assert_rows(table.read(), [("old model", 1), ("new model", 2)])
+
+
 def test_an_existing_sql_table_with_fewer_columns_is_used_as_it_is(spark):
     url = database()
     SqlTable(spark, url, "results", record(name=STRING), load_column=None).append(frame(spark, PAIRS, ROWS))
