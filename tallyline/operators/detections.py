@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import FRAME_KEY, FRAME_STEP, TYPE_COUNTS, VEHICLE_CLASSES, VEHICLE_TYPES
 from tallyline.functions.numbers import all_finite
-from tallyline.operators.ordering import sort_prefix
 
 THRESHOLD_PERCENTS = tuple(range(25, 100, 5))
 COMPARED_FRAME_STEPS = (1, 5, 10, 25)
 
-# A box is one bit of a 64-bit word. OR-ing the bits drops repeats before the shuffle and sends
-# about one row per frame instead of one per box.
-_BOX_WORD = "shiftright(box_index, 6)"
-_BOX_BIT = "shiftleft(1L, box_index & 63)"
-
+_IS_EARLY = "box_index >= 0 AND box_index < 64"
 _CLASS_OF = {vehicle: class_id for class_id, vehicle in VEHICLE_CLASSES.items()}
 
 
@@ -41,13 +36,15 @@ def filter_vehicles(boxes: DataFrame) -> DataFrame:
 
 def count_per_frame(frames: DataFrame, boxes: DataFrame) -> DataFrame:
     """The five counts of every distinct frame, with zeros if it has no vehicle. Boxes of other frames are ignored."""
-    bits = (
-        f"bit_count(bit_or(IF(class_id = {_CLASS_OF[vehicle]}, {_BOX_BIT}, 0L))) AS {vehicle}_count"
-        for vehicle in VEHICLE_TYPES
-    )
-    counted = filter_vehicles(boxes).groupBy(*FRAME_KEY, F.expr(_BOX_WORD).alias("word")).agg(*map(F.expr, bits))
-    sums = (F.expr(f"CAST(coalesce(sum({name}), 0) AS INT) AS {name}") for name in TYPE_COUNTS)
-    return _with_total(_per_logged_frame(frames.select(*FRAME_KEY), counted, *sums))
+
+    def count(vehicle: str) -> Column:
+        of_type = f"class_id = {_CLASS_OF[vehicle]}"
+        total = f"{_count_early(of_type)} + count_if({of_type} AND NOT ({_IS_EARLY}))"
+        return F.expr(f"CAST({total} AS INT) AS {vehicle}_count")
+
+    vehicles = filter_vehicles(boxes).select(*FRAME_KEY, "box_index", "class_id")
+    countable = vehicles.where(_IS_EARLY).unionByName(_later_boxes(vehicles))
+    return _with_total(_per_logged_frame(frames.select(*FRAME_KEY), countable, *map(count, VEHICLE_TYPES)))
 
 
 def collect_detections(frames: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -84,23 +81,23 @@ def count_detections(frames: DataFrame) -> DataFrame:
 
 def sweep_thresholds(boxes: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
     """Per vehicle type and confidence threshold: the boxes that pass, their frames and their share of all boxes."""
-    passed = {
-        percent: f"confidence >= {percent / 100!r}D AND NOT isnan(confidence)" for percent in dict.fromkeys(percents)
-    }
-    per_word = filter_vehicles(boxes).groupBy("class_id", *FRAME_KEY, F.expr(_BOX_WORD).alias("word")).agg(
-        F.expr(f"bit_count(bit_or({_BOX_BIT})) AS seen"),
-        *(F.expr(f"bit_count(bit_or(IF({test}, {_BOX_BIT}, 0L))) AS boxes_{at}") for at, test in passed.items()),
-    )
-    per_frame = per_word.groupBy("class_id", *FRAME_KEY).agg(
-        F.expr("sum(seen) AS seen"), *(F.expr(f"sum(boxes_{at}) AS boxes_{at}") for at in passed)
+    # Spark ranks NaN above every number, but here it must pass no threshold.
+    score = F.nanvl("confidence", F.lit(None)).alias("score")
+    vehicles = filter_vehicles(boxes).select(*FRAME_KEY, "box_index", "class_id", score)
+    passes = {percent: f">= {percent / 100!r}D" for percent in percents}
+    tests = {"seen": "true", **{f"boxes_{percent}": f"score {test}" for percent, test in passes.items()}}
+    per_frame = vehicles.groupBy("class_id", *FRAME_KEY).agg(
+        F.max("score").alias("best"), *(F.expr(f"{_count_early(test)} AS {name}") for name, test in tests.items())
     )
+    later = _later_boxes(vehicles).selectExpr("class_id", *(f"int({test}) AS {name}" for name, test in tests.items()))
     every_type = boxes.sparkSession.sql(f"SELECT explode(array{tuple(VEHICLE_CLASSES)}) AS class_id")
     cells = ", ".join(
-        f"struct({at} AS threshold_percent, coalesce(sum(boxes_{at}), 0) AS boxes, count_if(boxes_{at} > 0) AS frames)"
-        for at in passed
+        f"struct({at} AS threshold_percent, coalesce(sum(boxes_{at}), 0) AS boxes, count_if(best {test}) AS frames)"
+        for at, test in passes.items()
     )
     return (
-        per_frame.unionByName(every_type, allowMissingColumns=True)
+        per_frame.unionByName(later, allowMissingColumns=True)
+        .unionByName(every_type, allowMissingColumns=True)
         .groupBy("class_id")
         .agg(F.expr("sum(seen) AS seen"), F.expr(f"array({cells}) AS cells"))
         .select(vehicle_type(F.col("class_id")).alias("vehicle_type"), F.inline("cells"), "seen")
@@ -133,13 +130,26 @@ def confidence_spread(boxes: DataFrame, accuracy: int = 1000) -> DataFrame:
     return (
         rated.select(*FRAME_KEY, "box_index", "class_id", "confidence")
         .distinct()
-        .groupBy(sort_prefix("video_id", "class_id"), "class_id", "video_id")
+        .groupBy("video_id", "class_id")
         .agg(F.count("*").alias("boxes"), quantiles.alias("q"))
         .withColumn("vehicle_type", vehicle_type(F.col("class_id")))
         .selectExpr("video_id", "vehicle_type", "boxes", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
     )
 
 
+def _count_early(condition: str) -> str:
+    """SQL that counts those of a frame's first 64 boxes that meet a condition.
+
+    Each box is one bit of a word. Its repeats vanish when the bits are OR-ed, before the shuffle.
+    """
+    return f"bit_count(bit_or(IF({_IS_EARLY} AND {condition}, shiftleft(1L, box_index), 0L)))"
+
+
+def _later_boxes(boxes: DataFrame) -> DataFrame:
+    """The distinct boxes that ``_count_early`` leaves out. They are rare, so the scan skips nearly all of the table."""
+    return boxes.where(f"NOT ({_IS_EARLY})").distinct()
+
+
 def _per_logged_frame(frames: DataFrame, details: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate frames with their details. One shuffle of the union stands in for a distinct, a grouping and a join."""
     both = frames.withColumn("logged", F.lit(True)).unionByName(details, allowMissingColumns=True)

@@ -5,7 +5,6 @@ in labels or predictions.
 """
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -92,9 +91,9 @@ def bootstrap_f1_gain(
     kinds = materialize(kinds, "sample-kinds")
     share_sizes = dict(kinds.groupBy("share").sum("samples").collect())
 
-    redraw = partial(_redraw_share, list(tallies), share_sizes, replicates, seed)
     drawn = kinds.groupBy("share").applyInArrow(
-        lambda share: redraw(share), record(replicate=LONG, **dict.fromkeys(tallies, LONG))
+        lambda share: _redraw_share(list(tallies), share_sizes, replicates, seed, share),
+        record(replicate=LONG, **dict.fromkeys(tallies, LONG)),
     )
     old_f1, new_f1 = (
         _macro_f1([f"sum({model}_hits_{c})" for c in _CLASSES], [f"sum({model}_mentions_{c})" for c in _CLASSES])
