@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyline.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
@@ -36,14 +38,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A path in the shared folder for the output of a run that was given none. No other run uses it."""
     return f"{shared_folder(spark)}/tallyline/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that a lost executor repeats none of their work."""
+    """Write rows to the shared folder and read them back, so that a lost executor repeats none of their work.
+
+    The files last as long as the application.
+    """
     spark = rows.sparkSession
-    path = run_folder(spark, purpose)
+    path = Folder(spark, f"{shared_folder(spark)}/tallyline").make_scratch(purpose).child("rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

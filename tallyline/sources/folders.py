@@ -39,6 +39,9 @@ class Folder:
     def make(self) -> None:
         self._files.mkdirs(self._location)
 
+    def is_empty(self) -> bool:
+        return not self._files.listStatusIterator(self._location).hasNext()
+
     def names(self) -> list[str]:
         """The names of the entries in sorted order; none if the folder is missing."""
         if not self.exists():
@@ -59,6 +62,13 @@ class Folder:
             self._files.delete(draft._location, True)
             raise
 
+    def make_scratch(self, purpose: str) -> "Folder":
+        """Make a subfolder under a new name, to be removed when the Spark application ends."""
+        scratch = self.child(f"{purpose}-{uuid.uuid4().hex}")
+        scratch.make()
+        self._files.deleteOnExit(scratch._location)
+        return scratch
+
     def write_json(self, name: str, value: Any) -> None:
         """Save a small record, such as a manifest or a summary, as one JSON document."""
         stream = self._files.create(self.child(name)._location, False)

@@ -102,12 +102,13 @@ class FolderTable:
     def _paths(self, since: int | None) -> list[str]:
         """Loads are shelved by the hour of their newest row, so a look at recent rows lists only recent files."""
         version = self._versions.current()
-        names = version.names() if version else []
-        if names and since is None:
+        if version is None or version.is_empty():
+            return []
+        if since is None:
             return [version.path]
         return [
             f"{version.path}/{name}"
-            for name in names
+            for name in version.names()
             if not name.startswith("_")
             and (not name.startswith("hour-") or int(name.removeprefix("hour-")) >= since // HOUR)
         ]

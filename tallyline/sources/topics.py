@@ -92,7 +92,9 @@ class MessageArchive:
         if Folder(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, so spell the file as a pattern that only it matches.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self.spark.readStream.schema(MESSAGES).options(**_file_limit(batch_limit)).parquet(path)
+        # By default Spark would pass over a file that is added with a date a week older than the newest one's.
+        options = {"maxFileAge": "36500d", **_file_limit(batch_limit)}
+        return self.spark.readStream.schema(MESSAGES).options(**options).parquet(path)
 
     def in_batches(self, batches: int, spare_path: str) -> tuple["MessageArchive", int]:
         """An archive of these messages, and the batch limit under which it streams in about that many batches.

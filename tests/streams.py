@@ -21,8 +21,8 @@ class Feed:
         self._clock = time.time() - 1000
         os.makedirs(self.archive.path)
 
-    def send(self, messages) -> None:
-        self._clock += 1
+    def send(self, messages, seconds_later: float = 1) -> None:
+        self._clock += seconds_later
         hidden = f"{self.archive.path}/_next"
         write_parquet(hidden, self._schema, messages)
         os.utime(hidden, (self._clock, self._clock))

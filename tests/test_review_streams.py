@@ -106,6 +106,12 @@ def test_empty_batches_are_skipped_and_only_the_deadline_ends_the_wait_for_a_fir
     assert not spark.streams.active
 
 
+def test_an_archive_file_that_is_added_with_an_old_date_is_read(feed, out):
+    for seconds_later in (1, -30 * 86_400):
+        feed.send(message(1), seconds_later)
+        assert run_stream(feed.archive.stream(), lambda *_: None, out, BACKLOG) == 1
+
+
 def test_after_discarding_the_checkpoint_all_is_read_again_under_new_load_names(spark, feed, out):
     feed.send(message(1))
     loads = []
