@@ -1,10 +1,13 @@
 """The review application: from CSV files to messages, sentiment results and a retrained model."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tallyline.jobs.retraining import run_cycle
 from tallyline.jobs.upkeep import reset_table
 from tallyline.models.store import ModelStore
+from tallyline.models.training import NoSamplesError
 from tallyline.operators.messages import to_review_messages
 from tallyline.operators.reviews import csv_reviews
 from tallyline.operators.sentiment_reports import sentiment_grid
@@ -13,6 +16,8 @@ from tallyline.sources.topics import Topic
 from tallyline.streaming.reviews import score_reviews
 from tallyline.streaming.runner import BACKLOG
 
+log = logging.getLogger(__name__)
+
 
 def publish_reviews(files: DataFrame, topic: Topic, first_rows: int | None = None) -> DataFrame:
     """Publish one message per CSV record, or only for each file's ``first_rows``, and return those reviews."""
@@ -30,5 +35,8 @@ def run_review_application(
     topic.clear()
     publish_reviews(files, topic)
     score_reviews(topic, store, table, checkpoint, BACKLOG)
-    run_cycle(store, labeled)
+    try:
+        run_cycle(store, labeled)
+    except NoSamplesError as error:
+        log.warning("the reviews are stored, but the model was not retrained: %s", error)
     return sentiment_grid(table.read())

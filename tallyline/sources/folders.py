@@ -39,9 +39,6 @@ class Folder:
     def make(self) -> None:
         self._files.mkdirs(self._location)
 
-    def is_empty(self) -> bool:
-        return not self._files.listStatusIterator(self._location).hasNext()
-
     def names(self) -> list[str]:
         """The names of the entries in sorted order; none if the folder is missing."""
         if not self.exists():

@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from tallyline.execution import materialize, small_frame
 from tallyline.functions.times import HOUR, JSON_MICROSECONDS
 from tallyline.schemas import LONG, TIMESTAMP, record
-from tallyline.sources.folders import VersionedFolder
+from tallyline.sources.folders import Folder, VersionedFolder
+
+_LAYOUT_FILE = "_table.json"
 
 # The SQL states for a missing table: PostgreSQL, MySQL and H2, SQL Server, Db2, and Derby's table and schema.
 _MISSING_TABLE_STATES = {"42P01", "42S02", "S0002", "42704", "42X05", "42Y07"}
@@ -56,7 +58,7 @@ class FolderTable:
     """A table of Parquet or JSON Lines files. Every change becomes visible at once or not at all.
 
     The rows are all files below the highest-numbered version, so any Spark job can read them with
-    ``recursiveFileLookup``.
+    ``recursiveFileLookup``. Each version also holds its schema, which an empty table has no file to show.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
@@ -65,11 +67,21 @@ class FolderTable:
         self._format = file_format
         self._versions = VersionedFolder(spark, path)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "FolderTable":
+        """The table at ``path``, with the schema and format it was written in."""
+        version = VersionedFolder(spark, path).current()
+        if version is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        layout = version.read_json(_LAYOUT_FILE)
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["format"])
+
     def exists(self) -> bool:
         return self._versions.current() is not None
 
     def create(self) -> None:
-        self._versions.open()
+        if not self.exists():
+            self.clear()
 
     def read(self, since: int | None = None) -> DataFrame:
         return self._read(self._paths(since))
@@ -86,6 +98,7 @@ class FolderTable:
     def append(self, rows: DataFrame, load: str | None = None, newest: int | None = None) -> None:
         if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {load!r}")
+        self.create()
         name = f"load-{load or uuid.uuid4().hex}"
         target = self._versions.open().child(name if newest is None else f"hour-{newest // HOUR}/{name}")
         if not target.exists():
@@ -94,15 +107,20 @@ class FolderTable:
 
     def replace(self, rows: DataFrame) -> None:
         with self._versions.new_version() as draft:
+            self._describe(draft)
             self._write(rows, f"{draft.path}/base")
 
     def clear(self) -> None:
-        self._versions.start_afresh()
+        with self._versions.new_version() as draft:
+            self._describe(draft)
+
+    def _describe(self, version: Folder) -> None:
+        version.write_json(_LAYOUT_FILE, {"format": self._format, "schema": self.schema.jsonValue()})
 
     def _paths(self, since: int | None) -> list[str]:
         """Loads are shelved by the hour of their newest row, so a look at recent rows lists only recent files."""
         version = self._versions.current()
-        if version is None or version.is_empty():
+        if version is None:
             return []
         if since is None:
             return [version.path]

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from tallyline.execution import small_frame
 from tallyline.schemas import INPUT_TABLES
 from tallyline.sources.catalog import table_path
-from tallyline.sources.folders import VersionedFolder
+from tallyline.sources.tables import FolderTable
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
@@ -51,8 +51,7 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def stored(spark, path: str) -> DataFrame:
-    """The rows of a folder table, as a reader that does not know its schema finds them."""
-    return spark.read.parquet(VersionedFolder(spark, path).current().path, recursiveFileLookup=True)
+    return FolderTable.existing(spark, path).read()
 
 
 @contextmanager

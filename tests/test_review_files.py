@@ -122,3 +122,8 @@ def test_a_run_scores_every_record_afresh_and_then_retrains(spark, awkward, out)
         expected = [(aspect, sentiment, cells[aspect, sentiment]) for aspect in ASPECTS for sentiment in SENTIMENTS]
         assert_rows(review_run_end_to_end(spark, awkward, out), expected)
         assert store.history.read().count() == run
+
+
+def test_a_run_without_records_or_labels_gives_no_rows_and_a_warning(spark, empty, caplog):
+    assert review_run_end_to_end(spark, empty).isEmpty()
+    assert "not retrained" in caplog.text

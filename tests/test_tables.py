@@ -111,6 +111,16 @@ def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, out, change):
     assert_rows(table.read(), ROWS)
 
 
+def test_an_emptied_folder_table_keeps_its_schema(spark, out):
+    with pytest.raises(FileNotFoundError):
+        FolderTable.existing(spark, out)
+    FolderTable(spark, out, PAIRS, "json").append(frame(spark, PAIRS, ROWS))
+    assert_rows(FolderTable.existing(spark, out).read(), ROWS)
+    FolderTable.existing(spark, out).clear()
+    emptied = FolderTable.existing(spark, out).read()
+    assert (emptied.schema, emptied.count()) == (PAIRS, 0)
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, out):
     table = FolderTable(spark, out, PAIRS)
     table.append(frame(spark, PAIRS, ROWS))
