@@ -83,6 +83,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_SETTING)), cores)
 
 
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """Merge a scan's partitions, without a shuffle, to a few per core.
+
+    For work in which every task sends a sizeable summary to the same place, such as its best rows, a
+    sketch or a gradient: their number then follows the size of the cluster and not that of the table.
+    """
+    return rows.coalesce(2 * shuffle_width(rows.sparkSession))
+
+
 def one_cell_could_dominate(table: DataFrame) -> bool:
     """Whether a table is so small that one cell might exceed a core's share. If not, measuring cells is a waste."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.execution import run_together, small_frame
+from tallyline.execution import in_few_partitions, run_together, small_frame
 from tallyline.operators import sentiment_reports, vehicle_reports
 from tallyline.schemas import SENTIMENT_RESULTS
 from tallyline.sources.folders import VersionedFolder
@@ -49,7 +49,7 @@ def refresh_sentiment_dashboard(spark: SparkSession, read: Callable[[], DataFram
     data_sets = {
         "grid": lambda: grid,
         "shares": lambda: sentiment_reports.sentiment_shares(grid),
-        "preview": lambda: results.orderBy(F.rand()).limit(sentiment_reports.PREVIEW_ROWS),
+        "preview": lambda: in_few_partitions(results).orderBy(F.rand()).limit(sentiment_reports.PREVIEW_ROWS),
     }
     return _publish(spark, data_sets, out)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.arrays import list_lengths
 from tallyline.domain import ASPECTS, SENTIMENTS
-from tallyline.execution import cached, shuffle_width
+from tallyline.execution import cached, in_few_partitions
 from tallyline.models.model import LinearHead
 from tallyline.operators.scoring import encode_text
 from tallyline.plugins.encoders import Encoder, embedding_rows, sum_embeddings
@@ -87,9 +87,8 @@ def deal_batches(
     inputs = encode_text(samples, encoder).select(
         draw.alias("draw"), *ASPECTS, F.col("token_ids" if as_tokens else "feature").alias("inputs")
     )
-    # Every step starts a task per partition and gets a gradient back from each, so keep the partitions few.
-    inputs = inputs.coalesce(shuffle_width(samples.sparkSession))
-    blocks = inputs.mapInArrow(partial(_pack_blocks, steps, encoder.shared if as_tokens else None), _BLOCKS)
+    pack = partial(_pack_blocks, steps, encoder.shared if as_tokens else None)
+    blocks = in_few_partitions(inputs).mapInArrow(pack, _BLOCKS)
     # In step order, the cache's own statistics let a step skip the blocks of all others.
     with cached(blocks.sortWithinPartitions("step") if steps > 1 else blocks) as blocks:
         yield MiniBatches(blocks)

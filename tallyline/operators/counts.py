@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.domain import ALL_COUNTS, FRAME_KEY, FRAME_STEP
+from tallyline.execution import in_few_partitions
 from tallyline.functions.times import date_at, seconds_between
 from tallyline.operators.ordering import first_per_key, nulls_last
 from tallyline.schemas import VEHICLE_COUNTS
@@ -91,7 +92,7 @@ def ingest_lag(counts: DataFrame, accuracy: int = 5000) -> DataFrame:
     lag = seconds_between(F.col("capture_time"), F.col("processed_at"))
     quantiles = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (
-        counts.where("capture_time IS NOT NULL")
+        in_few_partitions(counts.where("capture_time IS NOT NULL"))
         .groupBy(date_at(F.col("processed_at")).alias("processed_date"))
         .agg(F.count("*").alias("frames"), F.max(lag).alias("max_lag"), quantiles.alias("q"))
         .selectExpr("processed_date", "frames", "max_lag", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
@@ -104,7 +105,7 @@ def estimate_distinct(counts: DataFrame) -> DataFrame:
     The table is read once: the figures for ``all`` come from merging the days' HyperLogLog sketches.
     """
     frame = "IF(video_id IS NULL OR frame_number IS NULL, NULL, xxhash64(video_id, frame_number))"
-    days = counts.groupBy(date_at(F.col("processed_at")).alias("day")).agg(
+    days = in_few_partitions(counts).groupBy(date_at(F.col("processed_at")).alias("day")).agg(
         F.expr("count(*) AS stored_rows"),
         F.expr(f"hll_sketch_agg(IF(video_id IS NULL, NULL, xxhash64(video_id)), {_SKETCH_BITS}) AS videos"),
         F.expr(f"hll_sketch_agg({frame}, {_SKETCH_BITS}) AS frames"),
