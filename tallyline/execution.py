@@ -92,6 +92,12 @@ def in_few_partitions(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2 * shuffle_width(rows.sparkSession))
 
 
+def over_idle_cores(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle a scan into up to ``tasks`` partitions if it would leave cores idle, as well compressed files can."""
+    tasks = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
+
+
 def one_cell_could_dominate(table: DataFrame) -> bool:
     """Whether a table is so small that one cell might exceed a core's share. If not, measuring cells is a waste."""
     cores = table.sparkSession.sparkContext.defaultParallelism

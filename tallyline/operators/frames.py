@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyline.arrays import from_tensor, to_lists
 from tallyline.domain import FRAME_KEY, FRAME_STEP
-from tallyline.execution import one_cell_could_dominate, shuffle_width
+from tallyline.execution import one_cell_could_dominate, over_idle_cores, shuffle_width
 from tallyline.functions.payloads import encode_base64
 from tallyline.plugins.decoders import VideoDecoder, decode_y4m
 from tallyline.plugins.detectors import Detector, detect_grey_levels
@@ -63,9 +63,7 @@ def scan_videos_evenly(videos: DataFrame, decoder: VideoDecoder = decode_y4m, ev
     fair_share = math.ceil(total / tasks)
 
     ordinary = videos if largest <= fair_share else videos.where(size <= fair_share)
-    if videos.rdd.getNumPartitions() < min(tasks, videos.sparkSession.sparkContext.defaultParallelism):
-        ordinary = ordinary.repartition(tasks, "video_id")
-    scanned = scan_videos(ordinary, decoder, every)
+    scanned = scan_videos(over_idle_cores(ordinary, tasks, "video_id"), decoder, every)
     if largest <= fair_share:
         return scanned
     outsized = scan_videos(videos.where(size > fair_share), decoder, every)

@@ -30,10 +30,10 @@ def is_promotion() -> Column:
     return F.col("status") == PROMOTED
 
 
-def read_metrics(metric_files: DataFrame) -> DataFrame:
-    """Cycles with their metrics as the maps ``old`` and ``new``, null if unreadable, and whether they ``had_old``."""
-    parsed = parse_json(metric_files, "old_metrics", METRICS_BY_ASPECT, "old")
-    parsed = parse_json(parsed, "new_metrics", METRICS_BY_ASPECT, "new")
+def read_metrics(metric_files: DataFrame, overall_f1_only: bool = False) -> DataFrame:
+    """Cycles with their metrics as ``old`` and ``new``, null if unreadable, and whether they ``had_old``."""
+    fields = record(**{OVERALL: record(f1=DOUBLE)}) if overall_f1_only else METRICS_BY_ASPECT
+    parsed = parse_json(parse_json(metric_files, "old_metrics", fields, "old"), "new_metrics", fields, "new")
     return parsed.select(*CYCLE.names, F.isnotnull("old_metrics").alias("had_old"), "old", "new")
 
 

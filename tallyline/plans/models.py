@@ -76,5 +76,5 @@ def metric_changes_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_model_periods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write which model served each deployment from when to when, and return that history."""
-    decisions = promotion.decide(promotion.read_metrics(load_table(spark, data_dir, "metric_files")))
-    return save_table(promotion.service_periods(decisions), out or run_folder(spark, "serving-periods"))
+    cycles = promotion.read_metrics(load_table(spark, data_dir, "metric_files"), overall_f1_only=True)
+    return save_table(promotion.service_periods(promotion.decide(cycles)), out or run_folder(spark, "serving-periods"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.arrays import from_tensor, list_lengths, to_matrix
 from tallyline.domain import FEATURE_WIDTH, MAX_TOKENS
+from tallyline.execution import shuffle_width
 from tallyline.operators.lookup import look_up_each
 from tallyline.plugins.networks import OnnxNetwork
 from tallyline.plugins.tokenizers import JoinTokenizer, Tokenizer, WordTokenizer
@@ -92,7 +93,8 @@ class TransformerEncoder:
             states = [network.run(ids[part], mask[part].astype(np.int64))[:, 0].astype(np.float64) for part in parts]
             return from_tensor(np.concatenate(states))
 
-        return tokenized.withColumn("feature", feature("token_ids"))
+        # A network costs far more per row than a shuffle, and a stream's batch may be a single file.
+        return tokenized.repartition(shuffle_width(tokenized.sparkSession)).withColumn("feature", feature("token_ids"))
 
 
 def load_encoder(

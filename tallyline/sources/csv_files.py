@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.execution import materialize, one_cell_could_dominate, shuffle_width
+from tallyline.execution import materialize, one_cell_could_dominate, over_idle_cores, shuffle_width
 
 # The spellings of a missing value that spreadsheets and pandas write.
 MISSING_MARKERS = (
@@ -24,6 +24,9 @@ MISSING_MARKERS = (
 MAX_WHOLE_FILE_BYTES = 4 * 1024 * 1024
 PART_RECORDS = 2_000
 
+# Less text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 1024 * 1024
+
 # A quote opens a cell only at its start. Possessive repeats keep matching linear in the length of the file.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -71,19 +74,24 @@ def read_columns(files: DataFrame, names: Sequence[str], numbers: Sequence[Colum
 def spread_large_files(
     files: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES, part_records: int = PART_RECORDS
 ) -> DataFrame:
-    """Cut the large ones among loaded files into parts and spread those over the cluster; the rest stay in place."""
-    files, is_large = _as_parts(files), F.length("file_bytes") > max_whole_bytes
-    if not one_cell_could_dominate(files) or not files.agg(F.bool_or(is_large)).first()[0]:
+    """Cut the large ones among loaded files into parts, and spread the text evenly over the cluster."""
+    files, size = _as_parts(files), F.length("file_bytes")
+    if not one_cell_could_dominate(files):
         return files
+    total, largest = (value or 0 for value in files.agg(F.sum(size), F.max(size)).first())
+    small = files if largest <= max_whole_bytes else files.where(size <= max_whole_bytes)
+    small = over_idle_cores(small, total // _MIN_TASK_BYTES, "file_name", "first_position")
+    if largest <= max_whole_bytes:
+        return small
     content = F.col("file_bytes").cast("string")
     runs = F.regexp_extract_all(content, F.lit(rf"\G(?:{_LINE_ENDS}{_CELLS_IN_FILE}){{1,{part_records}}}+"), 0)
     cut = (
-        files.where(is_large)
+        files.where(size > max_whole_bytes)
         .withColumn("heading", F.regexp_extract(content, _RECORD, 0))
         .select("file_name", "first_position", "heading", F.posexplode(runs).alias("part", "text"))
         .repartition(shuffle_width(files.sparkSession), "file_name", "first_position", "part")
     )
-    return files.where(~is_large).unionByName(_headed_parts(cut, part_records))
+    return small.unionByName(_headed_parts(cut, part_records))
 
 
 def parts_from_lines(lines: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
