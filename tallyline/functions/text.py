@@ -25,7 +25,7 @@ def text_or_empty(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space."""
-    return F.ltrim(text_or_empty(text), F.lit(WHITE_SPACE)) == ""
+    return ~text_or_empty(text).rlike(f"[^{WHITE_SPACE}]")
 
 
 def words(text: Column) -> Column:

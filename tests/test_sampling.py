@@ -27,9 +27,9 @@ def test_the_sample_is_the_lowest_hashes_however_the_input_is_divided(spark, sor
     assert_rows(sample_exact(spark.range(50_000).repartition(5), "id", 0.1, 7, sortable_rows), expected)
 
 
-def test_training_rows_are_drawn_evenly(spark, small):
-    ids, texts, _ = brute_force.samples(small, "train")
-    drawn = dict(tuples(sample_training_rows(spark, small)))
+def test_training_rows_are_drawn_evenly(spark, any_data):
+    ids, texts, _ = brute_force.samples(any_data, "train")
+    drawn = dict(tuples(sample_training_rows(spark, any_data)))
     assert len(drawn) == len(ids) // 10
     assert drawn.items() <= dict(zip(ids, texts, strict=True)).items()
     for tenth in np.array_split(sorted(ids), 10):

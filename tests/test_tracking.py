@@ -1,10 +1,12 @@
 import random
+from itertools import pairwise
 
 import pytest
 
+from tallyline.operators.components import lowest_connected
 from tallyline.operators.tracking import link_tracks
 from tallyline.plans.videos import track_vehicles
-from tallyline.schemas import DETECTOR_BOXES
+from tallyline.schemas import DETECTOR_BOXES, LONG, record
 from tests import brute_force
 from tests.support import assert_rows, frame, session_setting, table_rows
 
@@ -60,6 +62,13 @@ def test_a_parked_vehicle_is_one_track_however_long_it_stays(spark):
     assert_rows(link_tracks(boxes), [("v", -9, 3, "truck", 199_999, 100_005)])
 
 
+def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark):
+    chain = random.Random(0).sample(range(200), 200)
+    edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 999)), (-1, -2), (-2, -3), (-3, -1), (-1, -3)]
+    roots = {**dict.fromkeys(chain, 0), **dict.fromkeys(range(500, 1_000), 500), **dict.fromkeys((-1, -2, -3), -3)}
+    assert_rows(lowest_connected(frame(spark, record(one=LONG, other=LONG), edges)), roots.items())
+
+
 def test_spans_too_short_to_hold_a_link_are_refused(spark):
     with pytest.raises(ValueError, match="span_frames"):
         link_tracks(frame(spark, DETECTOR_BOXES, []), span_frames=2)

@@ -1,3 +1,5 @@
+import math
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +11,8 @@ from tallyline.models.training import FINE_TUNING, NoSamplesError, TrainingSetti
 from tallyline.plans import training
 from tallyline.plans.datasets import load_samples
 from tests import brute_force
-from tests.support import assert_rows, tuples
+from tests.awkward import awkward_tables, model_row
+from tests.support import assert_rows, tuples, write_tables
 
 
 def training_set(data_dir: str, dataset: str = "train") -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +124,33 @@ def test_a_retrained_head_is_accurate_on_held_out_reviews_and_keeps_the_rest_of_
     assert (saved.mention.matrix == current.mention.matrix).all()
 
 
+def learnable_tables(folder, mislabel_validation: bool = False) -> str:
+    """Made-up reviews in which three words decide all labels, among odd texts, with a model that knows nothing."""
+    chance, rows = random.Random(0), []
+    for number in range(1_500):
+        said = [word for word in ("giao", "Giá", "10") if chance.random() < 0.5]
+        labels = [-float("giao" in said), 1.9 * ("Giá" in said), 2.0 * ("10" in said), 7.0] * 2
+        dataset = "val" if number % 5 == 0 else "train"
+        rows.append((number, dataset, f" 😀{', '.join(said)}\n", *labels))
+        if dataset == "val" and mislabel_validation:
+            rows[-1] = (*rows[-1][:3], *[1.0] * 8)
+    rows += [(-1, "val", None, *[0.0] * 8), (-2, "train", "giao", *[math.nan] * 8)]
+    blank_model = model_row(1, 0, 1, sentiment_weight=[[0.0] * 32] * 24, sentiment_bias=[0.0] * 24)
+    vectors = awkward_tables()["token_vectors"]
+    return write_tables(folder, labeled_reviews=rows, model_versions=[blank_model], token_vectors=vectors)
+
+
+def test_a_simple_rule_is_learned_and_validation_labels_have_no_say(spark, tmp_path):
+    data_dir, mislabeled = learnable_tables(tmp_path / "right"), learnable_tables(tmp_path / "wrong", True)
+    ids, _, labels = brute_force.samples(data_dir, "val")
+    expected = [(review_id, *classes) for review_id, classes in zip(ids, labels.tolist(), strict=True)]
+    assert_rows(training.train_sentiment_model(spark, mislabeled), expected)
+    assert training.train_sentiment_head(spark, data_dir).where("label_class = predicted_class").count() == labels.size
+    cycle = training.retrain_cycle(spark, data_dir).first()
+    assert (cycle.train_samples, cycle.val_samples, cycle.status) == (120, 300, "UPDATED")
+    assert cycle.new_f1 >= 0.9
+
+
 @pytest.mark.parametrize(
     "query",
     [
