@@ -119,29 +119,42 @@ def _merge_pieces(span_frames: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _link(moment: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
     """Label each box with a row of its piece. Frames n apart in one span are n apart in ``moment``.
 
-    Boxes that share half of their union hold each other's centre. So, with the boxes sorted by moment
-    and centre, the only candidates for a link are one short run per later frame, found by bisection.
+    Boxes of one frame with the same corners have the same links, so one stands in for all on that *spot*.
     """
+    order = np.lexsort((y2, y1, x1, x1 / 2 + x2 / 2, moment))
+    columns = np.stack([moment, x1, y1, x2, y2])[:, order]
+    begins_spot = np.concatenate([[True], (columns[:, 1:] != columns[:, :-1]).any(axis=0)])
+    spot_pieces = _link_sorted(*columns[:, begins_spot])
+    pieces = spot_pieces[np.cumsum(begins_spot) - 1]
+    labels = np.empty_like(order)
+    labels[order] = np.where(np.bincount(spot_pieces)[pieces] > 1, order[begins_spot][pieces], order)
+    return labels
+
+
+def _link_sorted(moment: np.ndarray, x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
+    """With boxes sorted by moment and centre, a box's candidates are one run per later frame, found by bisection."""
 
     def sort_keys(moments: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """NumPy orders complex numbers by their real part and then by their imaginary part."""
         return np.stack([moments, positions], axis=1).view(np.complex128).ravel()
 
     centres = sort_keys(moment, x1 / 2 + x2 / 2)
-    by_centre = np.argsort(centres)
-    centres = centres[by_centre]
     area, margin = (x2 - x1) * (y2 - y1), (x2 - x1) / 1024
     piece = np.arange(len(moment))
     for gap in range(1, MAX_FRAME_GAP + 1):
         first = np.searchsorted(centres, sort_keys(moment + gap, x1 - margin), "left")
         counts = np.searchsorted(centres, sort_keys(moment + gap, x2 + margin), "right") - first
         ends = np.cumsum(counts)
+        offsets = first + counts - ends
         for start in range(0, ends[-1], _CANDIDATES_AT_ONCE):
             candidate = np.arange(start, min(start + _CANDIDATES_AT_ONCE, ends[-1]))
             a = np.searchsorted(ends, candidate, "right")
-            b = by_centre[first[a] + counts[a] + candidate - ends[a]]
-            across = np.minimum(x2[a], x2[b]) - np.maximum(x1[a], x1[b])
+            b = candidate + offsets[a]
             down = np.minimum(y2[a], y2[b]) - np.maximum(y1[a], y1[b])
-            linked = (across > 0) & (down > 0) & (2 * across * down >= area[a] + area[b] - across * down)
+            level = down > 0
+            a, b, down = a[level], b[level], down[level]
+            shared = (np.minimum(x2[a], x2[b]) - np.maximum(x1[a], x1[b])) * down
+            linked = 2 * shared >= area[a] + area[b] - shared
             piece = _unite(piece, a[linked], b[linked])
     return piece
 

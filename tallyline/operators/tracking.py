@@ -18,6 +18,7 @@ from tallyline.operators.track_spans import span_number, tracks_by_spans
 # The most boxes that one task links in memory: about 800 of one class in each of 128 frames.
 MAX_SPAN_BOXES = 100_000
 
+_SPAN_SHORTENING = 16
 _CORNERS = ("x1", "y1", "x2", "y2")
 _SERIES = ("video_id", "class_id")
 
@@ -31,27 +32,12 @@ def link_tracks(
     """One row per track, with its first box, vehicle type, last frame and number of boxes.
 
     Boxes without a finite, positive area are left out and a repeated box counts once. No task sees a
-    whole video: tracks are found in spans of frames and then merged. Where even a span is too crowded
-    for one task, that video's class is tracked by joins instead. No setting changes the result.
+    whole video: tracks are found in spans of frames and then merged. A video's class that is too crowded
+    for that gets shorter spans, and failing those is tracked by joins. No setting changes the result.
     """
     if span_frames <= MAX_FRAME_GAP or fan_in < 2:
         raise ValueError(f"span_frames must exceed {MAX_FRAME_GAP} and fan_in must be at least 2")
-    vehicles = filter_vehicles(boxes)
-    # Repeats inflate a span's rows, but it holds no more boxes than its frames have box indexes.
-    most_boxes = F.expr(f"least(count(*), {span_frames} * (1L + max(box_index) - min(box_index))) AS boxes")
-    spans = vehicles.groupBy(*_SERIES, span_number(span_frames)).agg(F.expr("count(*) AS rows"), most_boxes)
-    fullest = spans.selectExpr("coalesce(max(rows), 0) AS rows", "coalesce(max(boxes), 0) AS boxes").first()
-
-    numbered = _numbered(vehicles)
-    # The tasks drop repeats themselves; a shuffle for that pays only if there are too many to send to one task.
-    if fullest.rows > max_span_boxes:
-        numbered = numbered.distinct()
-    if fullest.boxes <= max_span_boxes:
-        tracks = tracks_by_spans(numbered, span_frames, fan_in)
-    else:
-        crowded = materialize(spans.where(F.col("boxes") > max_span_boxes).select(*_SERIES).distinct(), "crowded")
-        sparse, dense = (numbered.join(crowded, list(_SERIES), how) for how in ("left_anti", "left_semi"))
-        tracks = tracks_by_spans(sparse, span_frames, fan_in).unionByName(_tracks_by_joins(dense))
+    tracks = _tracks(filter_vehicles(boxes), span_frames, fan_in, max_span_boxes)
     return tracks.select(
         "video_id",
         F.expr("CAST(shiftright(first_box, 32) AS INT) AS first_frame"),
@@ -62,6 +48,28 @@ def link_tracks(
     )
 
 
+def _tracks(vehicles: DataFrame, span_frames: int, fan_in: int, max_span_boxes: int) -> DataFrame:
+    if span_frames <= MAX_FRAME_GAP:
+        return _tracks_by_joins(_numbered(vehicles).distinct())
+
+    # Repeats inflate a span's rows, but it holds no more boxes than its frames have box indexes.
+    most_boxes = F.expr(f"least(count(*), {span_frames} * (1L + max(box_index) - min(box_index))) AS boxes")
+    spans = vehicles.groupBy(*_SERIES, span_number(span_frames)).agg(F.expr("count(*) AS rows"), most_boxes)
+    fullest = spans.selectExpr("coalesce(max(rows), 0) AS rows", "coalesce(max(boxes), 0) AS boxes").first()
+
+    def in_spans(rows: DataFrame) -> DataFrame:
+        # The tasks drop repeats themselves; a shuffle for that pays only if there are too many to send to one task.
+        numbered = _numbered(rows).distinct() if fullest.rows > max_span_boxes else _numbered(rows)
+        return tracks_by_spans(numbered, span_frames, fan_in)
+
+    if fullest.boxes <= max_span_boxes:
+        return in_spans(vehicles)
+    crowded = materialize(spans.where(F.col("boxes") > max_span_boxes).select(*_SERIES).distinct(), "crowded")
+    sparse, dense = (vehicles.join(crowded, list(_SERIES), how) for how in ("left_anti", "left_semi"))
+    shorter = (span_frames // _SPAN_SHORTENING, max(fan_in // _SPAN_SHORTENING, 2))
+    return in_spans(sparse).unionByName(_tracks(dense, *shorter, max_span_boxes))
+
+
 def _numbered(vehicles: DataFrame) -> DataFrame:
     usable = vehicles.where(all_finite(*_CORNERS) & F.expr("x2 > x1 AND y2 > y1"))
     return usable.selectExpr(*_SERIES, "CAST(frame_number AS BIGINT)", f"{_BOX_NUMBER} AS box", *_CORNERS)

@@ -32,15 +32,18 @@ def test_crowded_videos_are_tracked_by_joins_with_the_same_result(spark, request
     assert_rows(link_tracks(frame(spark, DETECTOR_BOXES, boxes), max_span_boxes=1), brute_force.tracks(boxes))
 
 
-def test_stacks_of_equal_boxes_are_not_compared_pair_by_pair(spark):
+@pytest.mark.parametrize("count", [90_000, 240_000])
+def test_stacks_of_equal_boxes_are_not_compared_pair_by_pair(spark, count):
     corners = ("0D AS x1", "0D AS y1", "9D AS x2", "9D AS y2")
-    boxes = spark.range(240_000).selectExpr(
+    boxes = spark.range(count).selectExpr(
         "'v' AS video_id", "int(id % 2 + 1) AS frame_number", "int(id) AS box_index", "2 AS class_id", *corners
     )
-    assert_rows(link_tracks(boxes), [("v", 1, 0, "car", 2, 240_000)])
+    assert_rows(link_tracks(boxes), [("v", 1, 0, "car", 2, count)])
 
 
-@pytest.mark.parametrize(("span_frames", "fan_in", "max_span_boxes"), [(3, 4, 999), (4, 2, 999), (17, 256, 0)])
+@pytest.mark.parametrize(
+    ("span_frames", "fan_in", "max_span_boxes"), [(3, 4, 999), (4, 2, 999), (128, 256, 100), (17, 256, 0)]
+)
 def test_tangled_tracks_do_not_depend_on_how_the_work_is_cut(spark, span_frames, fan_in, max_span_boxes):
     chance = random.Random(span_frames)
     boxes = [
