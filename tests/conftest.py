@@ -2,6 +2,7 @@ import pytest
 
 from tallyline.session import build_session
 from tests.awkward import awkward_tables
+from tests.scrambled import scrambled_tables
 from tests.support import data_folder, write_tables
 
 
@@ -38,6 +39,11 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def scrambled(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("scrambled"), **scrambled_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """A model and its vocabulary, but no rows in any other table."""

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state gives that result: on the sample tables, on odd rows and on no rows."""
+"""Every query whose result SQL can state gives that result: on sample tables, odd rows, random rows and no rows."""
 
 from functools import partial
 
@@ -86,8 +86,8 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_gives_what_its_sql_gives(spark, small, awkward, empty, query):
+def test_query_gives_what_its_sql_gives(spark, small, awkward, scrambled, empty, query):
     def check(data_dir: str) -> None:
         assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
 
-    run_together(spark, *(partial(check, data_dir) for data_dir in (small, awkward, empty)))
+    run_together(spark, *(partial(check, data_dir) for data_dir in (small, awkward, scrambled, empty)))
