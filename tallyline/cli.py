@@ -6,6 +6,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.domain import FRAME_STEP, SAMPLE_RATE, SEED
+from tallyline.execution import materialize
 from tallyline.jobs import dashboards, datasets, evaluation, promotion, retraining, reviews, upkeep, videos
 from tallyline.models.store import ModelStore
 from tallyline.models.training import FINE_TUNING, HEAD_ONLY, TrainingSettings, fit_model
@@ -28,6 +30,7 @@ from tallyline.plugins.tokenizers import SubwordTokenizer
 from tallyline.schemas import MESSAGES, SCORED_REVIEWS, SENTIMENT_RESULTS, VEHICLE_COUNTS
 from tallyline.session import build_session
 from tallyline.sources.catalog import load_table
+from tallyline.sources.folders import VersionedFolder
 from tallyline.sources.samples import read_samples
 from tallyline.sources.tables import FolderTable, ResultTable, open_table, save_table
 from tallyline.sources.topics import open_source, open_topic
@@ -210,7 +213,7 @@ _LABELED = _group(
 )
 _SAMPLES = _group(
     _LABELED,
-    _option("--samples", "prepared JSON samples to use instead of labelled reviews"),
+    _option("--samples", "the output of prepare, or other JSON samples, to use instead of labelled reviews"),
     _option("--layout", "how those samples are stored", choices=("lines", "array"), default="lines"),
 )
 _TRAINING = _group(
@@ -319,7 +322,8 @@ def _labeled(spark: SparkSession, args: Namespace) -> DataFrame:
     paths = {TRAIN: args.train_csv, VALIDATION: args.val_csv}
     sets = [csv_dataset(read_review_files(spark, path), name) for name, path in paths.items() if path]
     if sets:
-        return sets[0] if len(sets) == 1 else sets[0].unionByName(sets[1])
+        # The jobs scan their input several times, and the files should be parsed only once.
+        return materialize(reduce(DataFrame.unionByName, sets), "labeled-reviews")
     if not args.data:
         raise SystemExit("give --data, or --train-csv and --val-csv")
     return load_table(spark, args.data, "labeled_reviews")
@@ -328,5 +332,7 @@ def _labeled(spark: SparkSession, args: Namespace) -> DataFrame:
 def _samples(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame:
     if not args.samples:
         return in_dataset(to_samples(_labeled(spark, args)), dataset)
-    stored = read_samples(spark, args.samples, args.layout).fillna(dataset, ["dataset"])
+    prepared = VersionedFolder(spark, args.samples).current()
+    path = f"{prepared.path}/samples" if prepared else args.samples
+    stored = read_samples(spark, path, args.layout).fillna(dataset, ["dataset"])
     return in_dataset(stored, dataset).withColumn("review_id", F.monotonically_increasing_id())

@@ -90,6 +90,7 @@ def recover_fallback(fallback: FolderTable, sink: Sink) -> DataFrame:
     The loads keep their names, so none is stored twice if this is stopped and run again.
     """
     rows, loads = fallback.read(), fallback.loads()
+    # The names end in their batch number, so shorter names come first.
     for load in sorted(loads, key=lambda name: (len(name), name)):
         sink(fallback.read_load(load), load)
     if loads:

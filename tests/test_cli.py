@@ -3,9 +3,9 @@ import json
 import pytest
 
 from tallyline.cli import COMMANDS, main
+from tallyline.domain import ASPECTS
 from tallyline.models.store import ModelStore
 from tallyline.operators.reviews import LABELED_HEADER
-from tallyline.sources.folders import VersionedFolder
 from tests import brute_force
 from tests.support import assert_rows, stored, table_rows
 
@@ -64,7 +64,7 @@ def test_a_model_is_retrained_from_csv_files_step_by_step(spark, run, awkward, t
     assert (manifest["train_samples"], manifest["val_samples"]) == (10, 20)
 
     store = f"--data {awkward} --models {out}/models"
-    samples = f"--samples {VersionedFolder(spark, f'{out}/data').current().path}/samples"
+    samples = f"--samples {out}/data"
     summary = json.loads(run(f"train {store} {samples} --batch-size 4"))
     assert (summary["model_id"], summary["train_samples"]) == (13, 10)
     assert "overall" in run(f"evaluate {store} {samples} --model 13 --out {out}/metrics")
@@ -73,6 +73,12 @@ def test_a_model_is_retrained_from_csv_files_step_by_step(spark, run, awkward, t
     assert "|2 " in run(f"retrain {store} {files} --batch-size 2 --encoder-rate 0.001")
 
 
+def test_a_model_is_evaluated_on_a_json_array_file(run, awkward, tmp_path, out):
+    (tmp_path / "val.json").write_text(json.dumps([{"text": "x", **dict.fromkeys(ASPECTS, 1)}] * 3))
+    samples = f"--samples {tmp_path}/val.json --layout array"
+    assert "|24 " in run(f"evaluate --data {awkward} --models {out}/models {samples} --out {out}/metrics")
+
+
 def test_a_ready_made_query_is_saved_as_a_table(spark, run, awkward, out):
     assert "Motorbikes" in run(f"query counts.vehicle_distribution --data {awkward} --out {out}")
     assert stored(spark, out).count() == 4

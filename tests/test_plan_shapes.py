@@ -59,6 +59,11 @@ def test_repeats_and_beaten_minutes_are_dropped_before_the_shuffle(spark, tiny,
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(ranked, capsys))
 
 
+@pytest.mark.parametrize("query", [counts.vehicle_timeline, frames.out_of_order_frames])
+def test_block_bounds_are_constants_and_not_parsed_per_row(spark, tiny, capsys, query):
+    assert not re.search("from_json|sort_array", physical_plan(query(spark, tiny), capsys))
+
+
 def test_counting_reads_neither_corners_nor_other_classes(spark, tiny, capsys):
     plan = physical_plan(videos.count_vehicles_per_frame(spark, tiny), capsys)
     assert "In(class_id, [2,3,5,7])" in plan
