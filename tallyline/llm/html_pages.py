@@ -54,7 +54,6 @@ class Element:
     parent: "Element | None"
     role: int
     named: bool = True
-    furniture: bool = False
     first: int = 0
     last: int = 0
     unnamed_children: int = 0
@@ -164,13 +163,12 @@ class _Reader:
             label += str(parent.unnamed_children)
         marks = _FURNITURE_WORDS.intersection(names) | _FURNITURE & {tag}
         heads_article = marks == {"header"} and self._open_tags["article"]
-        furniture = hidden or bool(marks) and not heads_article
 
-        self._inside = Element(tag, parent, _key(parent.role, label), bool(names), furniture, len(self._tokens))
+        self._inside = Element(tag, parent, _key(parent.role, label), bool(names), len(self._tokens))
         self._tokens.append(Token(self._inside.role, self._inside))
         self._open_tags[tag] += 1
         parent.has_children = True
-        if furniture:
+        if hidden or marks and not heads_article:
             self._furniture.append(self._inside)
 
     def _close(self) -> None:
@@ -189,15 +187,25 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
     def _furniture_flags(self) -> list[bool]:
-        """An element with the page's heading and most of its prose is a wrapper, whatever its name suggests."""
+        """Whatever its name, a container with a title and more prose than would be left is only a wrapper."""
+        flags = self._covered(self._furniture)
+        left = sum(token.prose for token, covered in zip(self._tokens, flags, strict=True) if not covered)
+        titled = {element for token in self._tokens if token.inside.tag == "h1" for element in token.inside.lineage()}
+        wrappers = {
+            element
+            for element in titled.intersection(self._furniture)
+            if (element.tag in _CONTAINERS or element.tag == "form") and self._prose_below_title(element) > left
+        }
+        return self._covered([element for element in self._furniture if element not in wrappers]) if wrappers else flags
+
+    def _prose_below_title(self, element: Element) -> int:
+        return sum(token.prose for token in self._tokens[element.first : element.last] if token.inside.tag != "h1")
+
+    def _covered(self, elements: list[Element]) -> list[bool]:
         flags = [False] * len(self._tokens)
-        half = sum(token.prose for token in self._tokens) / 2
-        for element in self._furniture:
-            if flags[element.first]:
-                continue
-            held = self._tokens[element.first : element.last]
-            if sum(token.prose for token in held) <= half or all(token.inside.tag != "h1" for token in held):
-                flags[element.first : element.last] = [True] * len(held)
+        for element in elements:
+            if not flags[element.first]:
+                flags[element.first : element.last] = [True] * (element.last - element.first)
         return flags
 
 
