@@ -19,6 +19,7 @@ from tallyline.operators.components import lowest_connected
 
 ALLOW, BLOCK = "allow", "block"
 
+_ENTRY_BYTES = 32
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TRACKING_PARAMETER = r"^(?:utm_[a-z]+|fbclid|gclid)="
@@ -74,7 +75,8 @@ def filter_urls(
     inherited = groups.join(materialize(blocked_groups, "blocked-groups"), "group").drop("group")
     causes = blocked.union(inherited).groupBy("address").agg(F.min("rule").alias("rule"))
 
-    pages, cause = Lookup(causes, max_broadcast).attach(judged(pages), address("url"))
+    entries = 1 + (F.octet_length("address") + F.octet_length("rule")) / _ENTRY_BYTES
+    pages, cause = Lookup(causes, max_broadcast, entries).attach(judged(pages), address("url"))
     blocked_by = F.when(F.col("verdict").isNull(), F.col(cause)).when(F.col("verdict") == BLOCK, F.col("rule"))
     verdict = F.when(blocked_by.isNull(), ALLOW).otherwise(BLOCK)
     return pages.withColumns({"verdict": verdict, "blocked_by": blocked_by}).drop(cause)
