@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import MAX_BROADCAST_ENTRIES, Lookup, by_slices, text_of, with_fields
-from tallyline.llm.html_pages import TEXT_LEVEL, Element, Page, read_page
+from tallyline.llm.html_pages import TEXT_LEVEL, Element, Page, Token, read_page
 from tallyline.llm.html_templates import deduce_templates, host_key
 
 # A slot belongs to the article if it holds this share of the prose of the richest one.
 _RICH_SHARE = 0.5
 
+# Separators between links make up less than this share of a menu.
+_MIN_PROSE_SHARE = 0.35
+
 
 def extract_main_text(
     pages: DataFrame, templates: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_ENTRIES
@@ -86,8 +89,15 @@ def _article(page: Page, prose: Counter[Element], template: Mapping[int, float])
         if token.text and not page.furniture[place] and token.key not in template
     ]
     body = [token for place, token in blocks if place > region.first]
+    if region.tag != "article":
+        body = [token for token in body if not _is_menu_entry(token)]
     # The title often stands just before the element that holds the paragraphs.
     titles = [token for place, token in blocks if place < region.first and token.inside.tag == "h1"]
     if body and all(token.inside.tag != "h1" for token in body):
         body = titles[-1:] + body
     return "\n".join(token.text for token in body)
+
+
+def _is_menu_entry(token: Token) -> bool:
+    """Whether a block outside any paragraph or heading is nearly all links."""
+    return token.inside.tag in ("li", "div", "td", "") and token.prose < _MIN_PROSE_SHARE * len(token.text)

@@ -88,6 +88,7 @@ def test_pages_without_a_template(spark):
         ("<script>'</p><p>no'</script><style>no</style><!-- <p>no --><p hidden>no<p>yes</div></p><!-- no", "yes"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"&#{'9' * 5000};", "\ufffd"),
+        ("<ul><li><a href=/>Home</a></ul><p><a href=/x>Linked</a><p>prose</p><a href=/>Top</a>", "Linked\nprose"),
         ("<nav>only a menu</nav>", ""),
         *((text, " ".join((text or "").split())) for text in ODD_TEXTS),
     ]
