@@ -1,26 +1,28 @@
 """Reading and writing the JSON of messages and metrics files."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from tallyline.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
+from tallyline.schemas import STRING, record
 
-# The kinds of JSON value, as a variant names them, that a field of each type accepts.
-_ACCEPTED_KINDS = {
-    BOOLEAN: "BOOLEAN",
-    INT: "BIGINT",
-    LONG: "BIGINT",
-    DOUBLE: "BIGINT|DECIMAL|DOUBLE",
-    STRING: "BIGINT|DECIMAL|DOUBLE|STRING",
-}
+# Marks that no payload can know: the keys before and after it in its envelope, and the start of a quoted number.
+_OPENING, _CLOSING, _NUMBER_MARK = (uuid.uuid4().hex[:12] for _ in range(3))
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 )
 
-# Everything from the previous match up to the next NaN outside a string.
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+# Everything from the previous match up to the next number or NaN that is a value, and then that value.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"N\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(NaN|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+)
+
+# How ``from_json`` spells those numbers in a string field whose digits it may have changed.
+_RESPELLED_NUMBER = r'^(?:-?\d+\.\d|-0$|"-?Infinity)'
 
 
 def parse_json(rows: DataFrame, source: str, schema: StructType | MapType, name: str) -> DataFrame:
@@ -30,16 +32,16 @@ def parse_json(rows: DataFrame, source: str, schema: StructType | MapType, name:
     A number in a string field reads as its digits.
 
     ``from_json`` alone is not that exact: it overlooks text after the object, takes anything for a
-    string and gives up a whole list over one bad entry. So the text is put in an envelope whose last
-    field shows that all of it was read, and the few rows that ``from_json`` has doubts about are read
-    again as a variant, which is slower but shows the kind of every value.
+    string and gives up a whole list over one bad entry. So the text is put in an envelope that is intact
+    only if the text is one value, and the few rows that ``from_json`` has doubts about are read again as
+    a variant, which is slower but shows the kind of every value. There numbers are quoted, to keep their digits.
     """
-    envelope = record(body=ArrayType(schema), closed=BOOLEAN)
-    text = f"""concat('{{"body":[', CAST(`{source}` AS STRING), '],"closed":true}}')"""
+    envelope = record(parts=MapType(STRING, ArrayType(schema)))
+    text = f"""concat('{{"parts":{{"{_OPENING}":[', CAST(`{source}` AS STRING), '],"{_CLOSING}":[]}}}}')"""
     quick = f"from_json({text}, '{record(envelope, flaw=STRING).simpleString()}', {_STRICT_OPTIONS})"
-    variant = f"try_parse_json(regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'))"
+    variant = f"""try_parse_json(regexp_replace({text}, r'{_UP_TO_NUMBER}', '$1"{_NUMBER_MARK}$2"'))"""
     careful = _let("tree", variant, _let("exact", _from_variant("tree", envelope), _content("exact")))
-    doubtful = f"_json.flaw IS NOT NULL OR {_may_hold_raw_json('get(_json.body, 0)', schema) or 'false'}"
+    doubtful = f"_json.flaw IS NOT NULL OR {_may_hold_raw_json(_enclosed('_json'), schema) or 'false'}"
     parsed = rows.withColumn("_json", F.expr(quick))
     parsed = parsed.withColumn("_json", F.expr(f"IF({doubtful}, {careful}, {_content('_json')})"))
     # Spark would push a later filter through these projections by copying the parser into it; a generator stops that.
@@ -51,8 +53,14 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _enclosed(envelope: str) -> str:
+    return f"get({envelope}.parts['{_OPENING}'], 0)"
+
+
 def _content(envelope: str) -> str:
-    return f"IF({envelope}.closed AND size({envelope}.body) = 1, get({envelope}.body, 0), NULL)"
+    parts = f"{envelope}.parts"
+    intact = f"size({parts}) = 2 AND size({parts}['{_OPENING}']) = 1 AND {parts}['{_CLOSING}'] IS NOT NULL"
+    return f"IF({intact}, {_enclosed(envelope)}, NULL)"
 
 
 def _from_variant(value: str, kind: DataType, depth: int = 0) -> str:
@@ -69,12 +77,14 @@ def _from_variant(value: str, kind: DataType, depth: int = 0) -> str:
             f"'{field.name}', " + _from_variant(f"{item}['{field.name}']", field.dataType, depth + 1) for field in kind
         )
         return _let(item, entries, f"IF({item} IS NULL, NULL, named_struct({fields}))")
-    fits = f"schema_of_variant({value}) RLIKE '^({_ACCEPTED_KINDS[kind]})'"
-    return f"IF({fits}, try_cast({value} AS {kind.simpleString()}), NULL)"
+    text = f"try_cast({value} AS STRING)"
+    number = f"try_cast(nullif(substr({text}, {len(_NUMBER_MARK) + 1}), 'NaN') AS {kind.simpleString()})"
+    string = f"IF(schema_of_variant({value}) = 'STRING', {text}, NULL)" if kind == STRING else "NULL"
+    return f"IF(startswith({text}, '{_NUMBER_MARK}'), {number}, {string})"
 
 
 def _may_hold_raw_json(value: str, kind: DataType, depth: int = 0) -> str:
-    """SQL that tells whether a string in ``value`` may have been an object, list or boolean; empty without strings."""
+    """SQL that tells whether a string in ``value`` may have been another kind of value; empty without strings."""
     if isinstance(kind, StructType):
         checks = (_may_hold_raw_json(f"{value}.{field.name}", field.dataType, depth) for field in kind)
         return " OR ".join(filter(None, checks))
@@ -84,7 +94,8 @@ def _may_hold_raw_json(value: str, kind: DataType, depth: int = 0) -> str:
         check = _may_hold_raw_json(f"item{depth}", kind.elementType, depth + 1)
         return check and f"exists({value}, item{depth} -> {check})"
     if kind == STRING:
-        return f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false')"
+        number = f"octet_length({value}) < 32 AND {value} RLIKE r'{_RESPELLED_NUMBER}'"
+        return f"startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false') OR {number}"
     return ""
 
 

@@ -25,6 +25,15 @@ PAYLOADS = {
     '{"whole": 99999999999, "real": "NaN", "text": {"a": 1}}': {},
     '{"text": "{x}", "list": [1, "a", NaN]}': {"text": "{x}", "list": [1.0, None, None]},
     '{"counts": {"x": 1, "y": "b"}, "list": {"a": 1}}': {"counts": [("x", 1), ("y", None)]},
+    '{"text": 5.0}': {"text": "5.0"},
+    '{"text": 5.0, "whole": "x"}': {"text": "5.0"},
+    '{"text": -1.50e3, "real": -0.25}': {"text": "-1.50e3", "real": -0.25},
+    '{"text": "1.50", "whole": -7}': {"text": "1.50", "whole": -7},
+    '{"whole": 1}],"x":[1': None,
+    '{"whole": 1}]},"parts":{"x":[{"whole": 2}': None,
+    '{"whole": NaN}],"x":[1': None,
+    '{"whole": NaN, 1: 2}': None,
+    '{"whole": 01}': None,
     '{"whole": 1} x': None,
     '{"whole": 1},{"whole": 2}': None,
     '{"whole": tru, "text": "x"}': None,
