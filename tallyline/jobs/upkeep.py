@@ -11,7 +11,7 @@ from tallyline.operators.messages import find_problems, flatten_counts, has_fram
 from tallyline.operators.vehicle_reports import video_summary
 from tallyline.sources.folders import VersionedFolder
 from tallyline.sources.tables import ResultTable, save_table
-from tallyline.streaming.runner import discard_checkpoint
+from tallyline.streaming.runner import begin_reset, prepare_table
 
 log = logging.getLogger(__name__)
 
@@ -19,11 +19,12 @@ log = logging.getLogger(__name__)
 def reset_table(spark: SparkSession, table: ResultTable, checkpoint: str) -> int:
     """Empty a result table, creating it if need be, and return the number of rows it held.
 
-    The checkpoint of the stream that fills it goes too, or that stream would skip what it had read.
+    The checkpoint of the stream that fills it goes too, or that stream would skip what it had read. One commit
+    decides both: if the job stops after it, the stream empties the table before it starts.
     """
     removed = table.read().count() if table.exists() else 0
-    table.clear()
-    discard_checkpoint(spark, checkpoint)
+    begin_reset(spark, checkpoint)
+    prepare_table(table, checkpoint)
     log.info("removed %d rows from the result table", removed)
     return removed
 
@@ -61,9 +62,8 @@ def audit_messages(messages: DataFrame, out: str) -> tuple[DataFrame, DataFrame]
     One pass writes both, as ``verdict=sound`` and ``verdict=quarantine``, so each message is in exactly one.
     """
     checked = find_problems(messages).withColumn("verdict", F.expr("IF(size(problems) = 0, 'sound', 'quarantine')"))
-    audits = VersionedFolder(messages.sparkSession, out)
-    with audits.new_version() as draft:
-        checked.write.partitionBy("verdict").parquet(draft.path)
-    written = messages.sparkSession.read.schema(checked.schema).parquet(audits.current().path)
+    with VersionedFolder(messages.sparkSession, out).new_version() as draft:
+        checked.write.partitionBy("verdict").parquet(draft.path, "append")
+    written = messages.sparkSession.read.schema(checked.schema).parquet(draft.path)
     sound = written.where("verdict = 'sound'").select(*messages.columns)
     return sound, written.where("verdict = 'quarantine'").drop("verdict")

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyline.execution import small_frame
 from tallyline.schemas import INPUT_TABLES
@@ -26,3 +27,13 @@ def load_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
         return load_table(spark, data_dir, name)
     log.warning("table %s is missing from %s", name, data_dir)
     return small_frame(spark, [], INPUT_TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Stream a Parquet file, or the files that are and will be below a folder."""
+    if Folder(spark, path).is_file():
+        # A file stream takes a folder or a pattern, so spell the file as a pattern that only it matches.
+        path = f"{path[:-1]}[{path[-1]}]"
+    # By default Spark would pass over a file that is added with a date a week older than the newest one's.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True, **options)
+    return reader.parquet(path)

@@ -1,18 +1,22 @@
 """Folders on any file system that Spark can reach, and all-or-nothing publication into them.
 
-Output is written under a hidden name and renamed when it is complete, so a reader or a restarted
-job sees all of it or none. Like Spark's streaming checkpoints, this needs an atomic rename.
+Output is written in place, in a folder of its own, and put in force by an empty marker file beside it, so a
+reader or a restarted job sees all of it or none. No data is renamed, which an object store would do by copying.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The marker of the folder ``<name>~<attempt>``. Spark's readers pass over names that start with an underscore.
+_MARKER = re.compile(r"_((.+)~[0-9a-f]+)")
+
 
 class Folder:
     """A path, which need not exist yet."""
@@ -20,8 +24,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -45,19 +55,32 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The address and size of every file at or below this path, hidden and empty ones included."""
+        listing = self._files.listFiles(self._location, True)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.getLen()
+
+    def published(self) -> dict[str, "Folder"]:
+        """The subfolders that are in force, by the names they were published under."""
+        markers = filter(None, map(_MARKER.fullmatch, self.names()))
+        return {marker[2]: self.child(marker[1]) for marker in markers}
+
     @contextmanager
-    def publishing(self) -> Iterator["Folder"]:
-        """Give a hidden folder to write into, which takes this path if the block succeeds."""
-        parent = self.address().rpartition("/")[0]
-        draft = Folder(self.spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+    def publishing(self, name: str) -> Iterator["Folder"]:
+        """Give a new subfolder to write into, which is published under ``name`` if the block succeeds."""
+        attempt = f"{name}~{uuid.uuid4().hex[:12]}"
+        draft = self.child(attempt)
         try:
-            yield draft
             draft.make()
-            if self.exists() or not self._files.rename(draft._location, self._location):
-                raise FileExistsError(f"another writer has published {self.path}")
+            yield draft
+            if name in self.published():
+                raise FileExistsError(f"another writer has published {name} in {self.path}")
         except BaseException:
             self._files.delete(draft._location, True)
             raise
+        self._files.create(self.child(f"_{attempt}")._location, False).close()
 
     def make_scratch(self, purpose: str) -> "Folder":
         """Make a subfolder under a new name, to be removed when the Spark application ends."""
@@ -83,7 +106,7 @@ class Folder:
 
 
 class VersionedFolder:
-    """Numbered subfolders ``v000001``, ``v000002``, ... of which the highest is in force.
+    """Subfolders published as ``v000001``, ``v000002``, ... of which the highest is in force.
 
     Replacing or emptying the content adds a version and removes nothing: a running reader keeps its
     files and a stopped writer leaves the previous version in force. One job writes at a time.
@@ -93,8 +116,8 @@ class VersionedFolder:
         self._root = Folder(spark, path)
 
     def current(self) -> Folder | None:
-        numbers = self._numbers()
-        return self._version(max(numbers)) if numbers else None
+        versions = self._versions()
+        return versions[max(versions)] if versions else None
 
     def open(self) -> Folder:
         """The version in force, which starts out empty if there is none."""
@@ -102,25 +125,18 @@ class VersionedFolder:
 
     def start_afresh(self) -> Folder:
         """Put an empty version in force."""
-        version = self._next()
-        version.make()
-        return version
+        with self.new_version() as version:
+            return version
 
-    @contextmanager
-    def new_version(self) -> Iterator[Folder]:
-        """Give a folder to write into, which comes into force if the block succeeds."""
-        with self._next().publishing() as draft:
-            yield draft
+    def new_version(self) -> AbstractContextManager[Folder]:
+        """Give a folder to write into, which comes into force if the ``with`` block succeeds."""
+        return self._root.publishing(f"v{max(self._versions(), default=0) + 1:06d}")
 
     def superseded(self) -> list[str]:
         """The paths of the versions no longer in force, oldest first, for a retention policy to expire."""
-        return [self._version(number).path for number in sorted(self._numbers())[:-1]]
-
-    def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._root.names() if re.fullmatch(r"v[0-9]{6,}", name)]
-
-    def _next(self) -> Folder:
-        return self._version(max(self._numbers(), default=0) + 1)
+        versions = self._versions()
+        return [versions[number].path for number in sorted(versions)[:-1] if versions[number].exists()]
 
-    def _version(self, number: int) -> Folder:
-        return self._root.child(f"v{number:06d}")
+    def _versions(self) -> dict[int, Folder]:
+        published = self._root.published().items()
+        return {int(name[1:]): version for name, version in published if re.fullmatch(r"v[0-9]{6,}", name)}

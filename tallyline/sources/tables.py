@@ -7,7 +7,8 @@ adds nothing, which makes it safe to repeat any job after a failure.
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -17,10 +18,13 @@ from pyspark.sql.types import StructType
 
 from tallyline.execution import materialize, small_frame
 from tallyline.functions.times import HOUR, JSON_MICROSECONDS
-from tallyline.schemas import LONG, TIMESTAMP, record
+from tallyline.operators.ordering import first_per_key
+from tallyline.schemas import INT, LONG, STRING, TIMESTAMP, record
 from tallyline.sources.folders import Folder, VersionedFolder
 
 _LAYOUT_FILE = "_table.json"
+_KEYS_FILE = "_keys.json"
+_CORRECTIONS = "_corrections"
 
 # The SQL states for a missing table: PostgreSQL, MySQL and H2, SQL Server, Db2, and Derby's table and schema.
 _MISSING_TABLE_STATES = {"42P01", "42S02", "S0002", "42704", "42X05", "42Y07"}
@@ -31,6 +35,7 @@ _READ_CONNECTIONS = 16
 class ResultTable(Protocol):
     """What jobs need from a table that they write."""
 
+    spark: SparkSession
     schema: StructType
 
     def exists(self) -> bool: ...
@@ -44,9 +49,15 @@ class ResultTable(Protocol):
         With ``since``, in epoch seconds, loads whose ``newest`` is earlier may be left out.
         """
 
+    def read_latest(self, column: str, count: int) -> DataFrame:
+        """Stored rows among which are the ``count`` with the highest ``column``, and all that tie with those."""
+
     def append(self, rows: DataFrame, load: str | None = None, newest: int | None = None) -> None:
         """Add rows, unless the named load is stored already. ``newest`` is the latest time they concern."""
 
+    def correct(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put each row, all at once, in the place of the stored ones with its keys. Null keys count as equal."""
+
     def replace(self, rows: DataFrame) -> None:
         """Swap the content for these rows, which may be computed from the table itself."""
 
@@ -57,8 +68,9 @@ class ResultTable(Protocol):
 class FolderTable:
     """A table of Parquet or JSON Lines files. Every change becomes visible at once or not at all.
 
-    The rows are all files below the highest-numbered version, so any Spark job can read them with
-    ``recursiveFileLookup``. Each version also holds its schema, which an empty table has no file to show.
+    The rows are the base and the published loads of the version in force. Corrections are kept beside them and
+    applied on reading, until the table is next replaced. Each version also holds its schema, which an empty table
+    has no file to show.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
@@ -84,31 +96,52 @@ class FolderTable:
             self.clear()
 
     def read(self, since: int | None = None) -> DataFrame:
-        return self._read(self._paths(since))
+        version = self._versions.current()
+        if version is None:
+            return self._read([], self.schema)
+        rows = self._read(self._paths(version, since), self.schema)
+        corrections = list(version.child(_CORRECTIONS).published().values())
+        if not corrections:
+            return rows
+        keys = corrections[0].read_json(_KEYS_FILE)
+        revised = self._read([folder.path for folder in corrections], record(self.schema, _revision=INT))
+        latest = first_per_key(revised, keys, [F.desc("_revision")]).drop("_revision")
+        replaced = latest.select(F.struct(*keys).alias("_replaced"))
+        return rows.join(replaced, F.struct(*keys) == F.col("_replaced"), "left_anti").unionByName(latest)
+
+    def read_latest(self, column: str, count: int) -> DataFrame:
+        return self.read()
 
     def loads(self) -> list[str]:
         """The names of the loads appended, without ``newest``, since the table was last replaced or cleared."""
         version = self._versions.current()
-        names = version.names() if version else []
-        return [name.removeprefix("load-") for name in names if name.startswith("load-")]
+        return [name.removeprefix("load-") for name in version.published()] if version else []
 
     def read_load(self, load: str) -> DataFrame:
-        return self._read([f"{self._versions.open().path}/load-{load}"])
+        return self._read([self._versions.open().published()[f"load-{load}"].path], self.schema)
 
     def append(self, rows: DataFrame, load: str | None = None, newest: int | None = None) -> None:
         if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {load!r}")
         self.create()
-        name = f"load-{load or uuid.uuid4().hex}"
-        target = self._versions.open().child(name if newest is None else f"hour-{newest // HOUR}/{name}")
-        if not target.exists():
-            with target.publishing() as draft:
-                self._write(rows, draft.path)
+        name, version = f"load-{load or uuid.uuid4().hex}", self._versions.open()
+        shelf = version if newest is None else version.child(f"hour-{newest // HOUR}")
+        if name not in shelf.published():
+            with shelf.publishing(name) as draft:
+                self._write(rows, draft.path, self.schema)
+
+    def correct(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.create()
+        corrections = self._versions.open().child(_CORRECTIONS)
+        revision = len(corrections.published()) + 1
+        with corrections.publishing(f"revision-{revision}") as draft:
+            draft.write_json(_KEYS_FILE, list(keys))
+            self._write(rows.withColumn("_revision", F.lit(revision)), draft.path, record(self.schema, _revision=INT))
 
     def replace(self, rows: DataFrame) -> None:
         with self._versions.new_version() as draft:
             self._describe(draft)
-            self._write(rows, f"{draft.path}/base")
+            self._write(rows, f"{draft.path}/base", self.schema)
 
     def clear(self) -> None:
         with self._versions.new_version() as draft:
@@ -117,27 +150,22 @@ class FolderTable:
     def _describe(self, version: Folder) -> None:
         version.write_json(_LAYOUT_FILE, {"format": self._format, "schema": self.schema.jsonValue()})
 
-    def _paths(self, since: int | None) -> list[str]:
+    @staticmethod
+    def _paths(version: Folder, since: int | None) -> list[str]:
         """Loads are shelved by the hour of their newest row, so a look at recent rows lists only recent files."""
-        version = self._versions.current()
-        if version is None:
-            return []
-        if since is None:
-            return [version.path]
-        return [
-            f"{version.path}/{name}"
-            for name in version.names()
-            if not name.startswith("_")
-            and (not name.startswith("hour-") or int(name.removeprefix("hour-")) >= since // HOUR)
-        ]
+        folders = list(version.published().values())
+        for name in version.names():
+            if name == "base":
+                folders.append(version.child(name))
+            elif name.startswith("hour-") and (since is None or int(name.removeprefix("hour-")) >= since // HOUR):
+                folders += version.child(name).published().values()
+        return [folder.path for folder in folders]
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.load(paths, self._format, self.schema, recursiveFileLookup=True)
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(paths, self._format, schema) if paths else small_frame(self.spark, [], schema)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.select(*self.schema.names).to(self.schema).write.save(path, self._format, **JSON_MICROSECONDS)
+    def _write(self, rows: DataFrame, path: str, schema: StructType) -> None:
+        rows.select(*schema.names).to(schema).write.save(path, self._format, "append", **JSON_MICROSECONDS)
 
 
 class SqlTable:
@@ -188,14 +216,47 @@ class SqlTable:
         ranges = self._ranges() if since is None and "partitionColumn" not in self._options else {}
         return self._reader().load(**ranges).to(self.schema)
 
+    def read_latest(self, column: str, count: int) -> DataFrame:
+        """The database finds the rows, by its index on the column if there is one."""
+        if not self.exists():
+            return self.read()
+        table, time = self._options["dbtable"], self._quoted(column)
+        limit = f"LIMIT {count:d}" if self._is("mysql", "mariadb") else f"OFFSET 0 ROWS FETCH NEXT {count:d} ROWS ONLY"
+        times = f"SELECT {time} FROM {table} WHERE {time} IS NOT NULL ORDER BY {time} DESC {limit}"
+        rows = f"SELECT * FROM {table} WHERE {time} IS NULL OR {time} >= (SELECT min({time}) FROM ({times}) times)"
+        return self._reader().load(dbtable=f"({rows}) latest").to(self.schema)
+
     def append(self, rows: DataFrame, load: str | None = None, newest: int | None = None) -> None:
         self.create()
-        present = [name.lower() for name in self._reader().load().columns]
+        present = self._columns()
         rows = rows.to(self.schema).select(*(name for name in self.schema.names if name in present))
         if self._load_column in present and load is not None:
             rows = self._missing_part(rows, load)
         self._writer(rows).save(mode="append")
 
+    def correct(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """The executors write the rows to a table of their own, and one transaction swaps them in."""
+        table, present = self._options["dbtable"], self._columns()
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        rows = rows.to(self.schema).select(*(present[name] for name in self.schema.names if name in present))
+        self._writer(rows).save(dbtable=staging)
+
+        def same(key: str) -> str:
+            old, new = (f"{name}.{self._quoted(present[key])}" for name in (table, staging))
+            # These databases store text as large objects, which they cannot compare.
+            if self.schema[key].dataType == STRING and self._is("derby", "db2"):
+                old, new = (f"CAST({side} AS VARCHAR(32672))" for side in (old, new))
+            return f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)"
+
+        columns = ", ".join(map(self._quoted, rows.columns))
+        try:
+            self._transact(
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {' AND '.join(map(same, keys))})",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+            )
+        finally:
+            self._transact(f"DROP TABLE {staging}")
+
     def replace(self, rows: DataFrame) -> None:
         """Unlike a folder table, this one is empty or partly filled while it is being replaced."""
         rows = materialize(rows, "replacement")
@@ -221,8 +282,7 @@ class SqlTable:
         columns = [field.name for field in self._reader().load().schema if field.dataType in (TIMESTAMP, LONG)]
         if not columns:
             return {}
-        quote = "`" if self._options["url"].startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        column = f"{quote}{columns[-1]}{quote}"
+        column = self._quoted(columns[-1])
         extremes = f"(SELECT min({column}) AS low, max({column}) AS high FROM {self._options['dbtable']}) extremes"
         low, high = self._reader().load(dbtable=extremes).selectExpr("string(low)", "string(high)").first()
         if low == high:
@@ -230,6 +290,29 @@ class SqlTable:
         tasks = self._options.get("numPartitions", str(_READ_CONNECTIONS))
         return {"partitionColumn": columns[-1], "lowerBound": low, "upperBound": high, "numPartitions": tasks}
 
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.update(self._options)
+        with closing(java.sql.DriverManager.getConnection(self._options["url"], settings)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _columns(self) -> dict[str, str]:
+        """The table's columns as the database spells them, by their names in lower case."""
+        return {name.lower(): name for name in self._reader().load().columns}
+
+    def _is(self, *databases: str) -> bool:
+        return self._options["url"].split(":")[1] in databases
+
+    def _quoted(self, name: str) -> str:
+        return f"`{name}`" if self._is("mysql", "mariadb") else f'"{name}"'
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self._stored_schema)
 

@@ -7,18 +7,29 @@ earliest message, and publish the ``payload`` column of a DataFrame. A failed pu
 import math
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyline.schemas import MESSAGES
+from tallyline.sources.catalog import stream_parquet
 from tallyline.sources.folders import Folder, VersionedFolder
 
 MAX_MESSAGE_BYTES = 10 * 1024 * 1024
 
+# A folder topic begins a new file at about this size.
+FILE_BYTES = 16 * 1024 * 1024
+
+# Unless it is given a limit, a batch holds at most this much for each core, so that it ends within seconds.
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+BATCH_MESSAGES_PER_CORE = 10_000
+
 # A Kafka message is identified by its offset, with its partition in these low bits.
 _PARTITION_BITS = 16
 
@@ -28,7 +39,7 @@ class MessageSource(Protocol):
         """All messages so far."""
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        """The messages as a stream, with at most ``batch_limit`` files or broker messages per batch."""
+        """The messages in batches of at most ``batch_limit`` files or broker messages, or as suits the cluster."""
 
 
 class Topic(MessageSource, Protocol):
@@ -42,8 +53,8 @@ class Topic(MessageSource, Protocol):
 class FolderTopic:
     """A folder of text files with one message per line.
 
-    A message arrives when its file is written. Lines have no offsets, so ``message_id`` is a hash of
-    the file and the payload: stable between reads, but shared by identical lines of one file.
+    A message arrives when its file is written, and its ``message_id`` is a hash of the file's path and the line's
+    number. To number the lines a task reads a file whole, so files are kept small, as other producers must too.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,33 +62,35 @@ class FolderTopic:
         self._versions = VersionedFolder(spark, path)
 
     def publish(self, messages: DataFrame) -> None:
-        with self._versions.open().child(f"sent-{uuid.uuid4().hex}").publishing() as draft:
-            messages.select(F.col("payload").cast("string")).write.text(draft.path)
+        lines = messages.select(F.col("payload").cast("string")).dropna()
+        files = lines.mapInArrow(_join_into_files, lines.schema)
+        files.write.option("maxRecordsPerFile", 1).text(f"{self._versions.open().path}/sent-{uuid.uuid4().hex}")
 
     def clear(self) -> None:
         self._versions.start_afresh()
 
     def read(self) -> DataFrame:
-        return self._as_messages(self.spark.read.text(self._versions.open().path, recursiveFileLookup=True))
+        return self._messages_from(self.spark.read)
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.options(**_file_limit(batch_limit))
-        return self._as_messages(reader.text(self._versions.open().path, recursiveFileLookup=True))
-
-    @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.selectExpr(
-            "xxhash64(_metadata.file_path, value) AS message_id",
+        return self._messages_from(self.spark.readStream.options(**_file_limit(self.spark, batch_limit)))
+
+    def _messages_from(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.text(self._versions.open().path, wholetext=True, recursiveFileLookup=True)
+        numbered = F.posexplode(F.split("value", "\n")).alias("number", "line")
+        lines = files.select("_metadata.file_path", "_metadata.file_modification_time", numbered)
+        return lines.where("line != ''").selectExpr(
+            "xxhash64(file_path, number) AS message_id",
             "0 AS shard",
-            "_metadata.file_modification_time AS arrived_at",
-            "CAST(value AS BINARY) AS payload",
+            "file_modification_time AS arrived_at",
+            "CAST(line AS BINARY) AS payload",
         )
 
 
 class MessageArchive:
     """Received messages with their ids and arrival times, in a Parquet file or a folder of them.
 
-    It is streamed in place. With a batch limit its files are read in the order they were written.
+    It is streamed in place, its files in the order they were written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -88,13 +101,7 @@ class MessageArchive:
         return self.spark.read.schema(MESSAGES).parquet(self.path)
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        path = self.path
-        if Folder(self.spark, path).is_file():
-            # A file stream takes a folder or a pattern, so spell the file as a pattern that only it matches.
-            path = f"{path[:-1]}[{path[-1]}]"
-        # By default Spark would pass over a file that is added with a date a week older than the newest one's.
-        options = {"maxFileAge": "36500d", **_file_limit(batch_limit)}
-        return self.spark.readStream.schema(MESSAGES).options(**options).parquet(path)
+        return stream_parquet(self.spark, self.path, MESSAGES, **_file_limit(self.spark, batch_limit))
 
     def in_batches(self, batches: int, spare_path: str) -> tuple["MessageArchive", int]:
         """An archive of these messages, and the batch limit under which it streams in about that many batches.
@@ -103,11 +110,12 @@ class MessageArchive:
         """
         archive, messages = self, self.read()
         if len(messages.inputFiles()) < batches:
-            archive, copy = MessageArchive(self.spark, spare_path), Folder(self.spark, spare_path)
-            if not copy.exists():
-                with copy.publishing() as draft:
+            copies = VersionedFolder(self.spark, spare_path)
+            if not copies.current():
+                with copies.new_version() as draft:
                     per_file = math.ceil(messages.count() / batches)
-                    messages.write.option("maxRecordsPerFile", per_file).parquet(draft.path)
+                    messages.write.option("maxRecordsPerFile", per_file).parquet(draft.path, "append")
+            archive = MessageArchive(self.spark, copies.current().path)
         return archive, max(math.ceil(len(archive.read().inputFiles()) / batches), 1)
 
 
@@ -121,10 +129,10 @@ class KafkaTopic:
         self._start = {"startingOffsets": "earliest"}
 
     def reader_options(self, batch_limit: int | None = None) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = {"maxOffsetsPerTrigger": str(batch_limit or BATCH_MESSAGES_PER_CORE * cores)}
         # Without a minimum, each of the topic's partitions would be read and scored by a single task.
-        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
-        return {"subscribe": self.name, **self._start, **limit, **tasks, **self._options}
+        return {"subscribe": self.name, **self._start, **limit, "minPartitions": str(cores), **self._options}
 
     def writer_options(self) -> dict[str, str]:
         durable = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.request.size": str(MAX_MESSAGE_BYTES)}
@@ -155,8 +163,28 @@ class KafkaTopic:
         )
 
 
-def _file_limit(batch_limit: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+def _file_limit(spark: SparkSession, batch_limit: int | None) -> dict[str, int]:
+    if batch_limit:
+        return {"maxFilesPerTrigger": batch_limit}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
+def _join_into_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of a partition into one row per file."""
+
+    def file(held: list[pa.Array]) -> pa.RecordBatch:
+        lines = pa.concat_arrays(held)
+        content = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("\n", lines.type))
+        return pa.record_batch({"payload": content})
+
+    held = []
+    for batch in batches:
+        held.append(batch["payload"])
+        if sum(lines.nbytes for lines in held) >= FILE_BYTES:
+            yield file(held)
+            held = []
+    if held:
+        yield file(held)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.execution import SHUFFLE_SETTING, cached, session_defaults, shuffle_width
 from tallyline.sources.folders import Folder, VersionedFolder
+from tallyline.sources.tables import ResultTable
 
 # A sink gets each non-empty batch and the name of its load, which is the same when the batch is replayed.
 Sink = Callable[[DataFrame, str], None]
 
+_RESET_BEGUN, _RESET_DONE = "reset-begun", "reset-done"
+
 _POLL_SECONDS = 0.1
 _STOP_GRACE_MILLIS = 3000
 
@@ -28,8 +31,9 @@ class RunLimits:
     """How a stream is paced and when it stops. It stops only between batches and can resume from there.
 
     Without ``trigger_seconds`` it works off the messages already there and ends. ``batch_limit`` caps
-    the files or broker messages of a batch. ``idle_seconds`` count from the end of the last non-empty
-    batch, so a stream that has yet to receive anything keeps waiting.
+    the files or broker messages of a batch; without it a topic takes what the cluster can finish in seconds.
+    ``idle_seconds`` count from the end of the last non-empty batch, so a stream that has yet to receive
+    anything keeps waiting.
     """
 
     trigger_seconds: float | None = None
@@ -86,9 +90,19 @@ def run_stream(
     return pace.batches
 
 
-def discard_checkpoint(spark: SparkSession, checkpoint: str) -> None:
-    """Make the next run of a stream start from the earliest message, without its state."""
-    VersionedFolder(spark, checkpoint).start_afresh()
+def begin_reset(spark: SparkSession, checkpoint: str) -> None:
+    """Make the next run of a stream start from the earliest message, without its state and with an empty table."""
+    with VersionedFolder(spark, checkpoint).new_version() as version:
+        version.child(_RESET_BEGUN).make()
+
+
+def prepare_table(table: ResultTable, checkpoint: str) -> None:
+    """Create a stream's table if it is missing, and empty it if a reset has yet to do so."""
+    version = VersionedFolder(table.spark, checkpoint).open()
+    if version.child(_RESET_BEGUN).exists() and not version.child(_RESET_DONE).exists():
+        table.clear()
+        version.child(_RESET_DONE).make()
+    table.create()
 
 
 class _Pace:

@@ -1,6 +1,7 @@
 """Result tables and topics. SQL tables are tested on Derby embedded in Spark's own process; no server runs."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from tallyline.sources.folders import VersionedFolder
 from tallyline.sources.tables import FolderTable, SqlTable, open_table
 from tallyline.sources.topics import FolderTopic, KafkaTopic, MessageArchive, open_source, open_topic
 from tallyline.streaming.frames import store_counts
-from tallyline.streaming.runner import BACKLOG
+from tallyline.streaming.runner import BACKLOG, begin_reset, prepare_table
 from tallyline.streaming.sinks import TallyTable, UpsertTable
 from tests.streams import Feed, forget_last_commit, in_arrival_order
-from tests.support import START, assert_matches_sql, assert_rows, frame
+from tests.support import START, assert_matches_sql, assert_rows, frame, session_setting
 
 PAIRS = record(name=STRING, amount=LONG)
 ROWS = [("giá", 1), ("giá", 1), (None, None)]
@@ -63,6 +64,41 @@ def test_a_reset_table_is_empty_and_takes_the_same_loads_again(spark, table, tmp
     assert_rows(table.read(), ROWS)
 
 
+def test_a_reset_that_was_stopped_is_completed_before_the_stream_starts(spark, table, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+    begin_reset(spark, checkpoint)
+    for rows_left in ([], ROWS):
+        table.append(frame(spark, PAIRS, ROWS))
+        prepare_table(table, checkpoint)
+        assert_rows(table.read(), rows_left)
+
+
+def test_the_last_correction_of_a_key_takes_the_place_of_its_rows(spark, table):
+    table.append(frame(spark, PAIRS, [*ROWS, ("other", 5)]))
+    for corrections in ([("giá", 2), (None, 3)], [("giá", 1)]):
+        table.correct(frame(spark, PAIRS, corrections), ["name"])
+    assert_rows(table.read(), [("giá", 1), (None, 3), ("other", 5)])
+
+
+def test_the_database_picks_the_latest_rows_with_their_ties(spark):
+    table = SqlTable(spark, database(), "results", PAIRS)
+    table.append(frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", 2), ("d", 3)]))
+    assert_rows(table.read_latest("amount", 2), [("b", 2), ("c", 2), ("d", 3)])
+
+
+def test_files_stay_where_they_were_written_and_count_only_with_their_marker(spark, out):
+    table = FolderTable(spark, out, PAIRS)
+    table.append(frame(spark, PAIRS, ROWS), "first")
+    # Without its marker the load is as a writer would leave it that was killed at the last moment.
+    next(Path(out).glob("*/_load-first*")).unlink()
+    assert table.read().isEmpty()
+    table.append(frame(spark, PAIRS, ROWS), "first")
+    assert_rows(table.read(), ROWS)
+    with VersionedFolder(spark, out).new_version() as draft:
+        assert_rows(table.read(), ROWS)
+    assert VersionedFolder(spark, out).current().path == draft.path
+
+
 def test_a_sql_load_that_was_stored_in_part_is_completed(spark):
     table = SqlTable(spark, database(), "results", PAIRS)
     table.append(frame(spark, PAIRS, ROWS[:1]), "first")
@@ -127,7 +163,8 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, out):
     before = table.read()
     table.clear()
     assert_rows(before, ROWS)
-    assert VersionedFolder(spark, out).superseded() == [f"{out}/v000001"]
+    [superseded] = VersionedFolder(spark, out).superseded()
+    assert superseded.startswith(f"{out}/v000001") and all(superseded in file for file in before.inputFiles())
 
 
 def test_reading_recent_loads_skips_the_files_of_older_ones(spark, out):
@@ -163,6 +200,15 @@ def test_a_folder_topic_delivers_what_was_published_since_it_was_cleared(spark,
     assert_rows(topic.read().select("payload"), [('{"review": "giá 😀"}'.encode(),)] * 2)
 
 
+def test_equal_lines_of_a_folder_topic_have_distinct_and_stable_ids(spark, out):
+    topic = FolderTopic(spark, out)
+    topic.publish(spark.range(3_000, numPartitions=2).select(F.lit("{}").alias("payload")))
+    ids = topic.read().select("message_id").distinct().collect()
+    assert len(ids) == 3_000
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        assert_rows(topic.read().select("message_id"), ids)
+
+
 def test_addresses_choose_the_kind_of_topic(spark, out):
     assert isinstance(open_source(spark, out), FolderTopic)
     assert isinstance(open_source(spark, f"{out}.parquet"), MessageArchive)
@@ -175,6 +221,7 @@ def test_addresses_choose_the_kind_of_topic(spark, out):
         "minPartitions": str(spark.sparkContext.defaultParallelism),
         "failOnDataLoss": "false",
     }
+    assert "maxOffsetsPerTrigger" in topic.reader_options()
     assert topic.writer_options()["kafka.acks"] == "all"
     topic.clear()
     assert "startingOffsets" not in topic.reader_options()
