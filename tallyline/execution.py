@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,9 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 # A cell holds at most 2 GB, as much as this many input partitions of the usual 128 MB.
 _PARTITIONS_PER_LARGEST_CELL = 16
 
+_BATCH_BYTES = 16 * 1024 * 1024
+_ROW_BYTES = 256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
@@ -75,6 +79,24 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:
+    """Turn each of a few heavy rows, such as files, into any number of rows, which leave the task in small batches."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for made in (made for batch in batches for row in batch.to_pylist() for made in expand(row)):
+            held.append(made)
+            size += _ROW_BYTES + sum(len(value) for value in made.values() if isinstance(value, bytes))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions to spread heavy work over. On a single machine, Spark's default of 200 does not count."""
     cores = spark.sparkContext.defaultParallelism
@@ -83,13 +105,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_SETTING)), cores)
 
 
-def in_few_partitions(rows: DataFrame) -> DataFrame:
-    """Merge a scan's partitions, without a shuffle, to a few per core.
+def has_many_partitions(scan: DataFrame) -> bool:
+    """Whether one place should not receive a sizeable summary, such as a sketch, from each of a scan's tasks."""
+    return scan.rdd.getNumPartitions() > 2 * shuffle_width(scan.sparkSession)
 
-    For work in which every task sends a sizeable summary to the same place, such as its best rows, a
-    sketch or a gradient: their number then follows the size of the cluster and not that of the table.
-    """
-    return rows.coalesce(2 * shuffle_width(rows.sparkSession))
+
+def merge_group(spark: SparkSession) -> Column:
+    """Deals tasks into as many groups as suit the cluster, in which their summaries can be merged first."""
+    return F.spark_partition_id() % shuffle_width(spark)
 
 
 def over_idle_cores(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The data sets behind the two dashboards. A refresh publishes all of them together, as one new version."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -9,63 +10,75 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.execution import in_few_partitions, run_together, small_frame
+from tallyline.execution import cached, run_together, small_frame
 from tallyline.operators import sentiment_reports, vehicle_reports
+from tallyline.operators.ordering import top_rows
 from tallyline.schemas import SENTIMENT_RESULTS
-from tallyline.sources.folders import VersionedFolder
+from tallyline.sources.folders import Folder, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 # How many stored rows the vehicle dashboard lists.
 RAW_VIEW_ROWS = 100
 
+# How Spark and Parquet name input that is missing or corrupt, as opposed to a failure of the job that reads it.
+_BAD_INPUT = re.compile(
+    "PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|CANNOT_MERGE_SCHEMAS|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+    "|is not a Parquet file|corrupted file|can not read class org.apache.parquet|ParquetDecodingException"
+)
+
 
 def refresh_vehicle_dashboard(counts: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write the vehicle dashboard's data sets and return them by name."""
-    data_sets = {
-        "totals": lambda: vehicle_reports.headline_totals(counts),
-        "distribution": lambda: vehicle_reports.type_distribution(counts),
-        "timeline": lambda: vehicle_reports.count_series(counts),
-        "videos": lambda: vehicle_reports.video_stats(counts),
-        "latest": lambda: vehicle_reports.latest_rows(counts, RAW_VIEW_ROWS),
-    }
-    return _publish(counts.sparkSession, data_sets, out)
+    """Publish the vehicle dashboard's data sets and return them by name."""
+    with VersionedFolder(counts.sparkSession, out).new_version() as draft:
+        return write_vehicle_data_sets(counts, draft)
+
+
+def write_vehicle_data_sets(counts: DataFrame, folder: Folder) -> dict[str, DataFrame]:
+    """Write the vehicle dashboard's data sets, three of them from one aggregation, and return them by name."""
+    with cached(vehicle_reports.video_subtotals(counts)) as subtotals:
+        data_sets = {
+            "totals": lambda: vehicle_reports.sum_subtotals(subtotals),
+            "distribution": lambda: vehicle_reports.type_distribution(subtotals),
+            "timeline": lambda: vehicle_reports.count_series(counts),
+            "videos": lambda: subtotals.where("video_id IS NOT NULL").drop("records", "last_update"),
+            "latest": lambda: vehicle_reports.latest_rows(counts, RAW_VIEW_ROWS),
+        }
+        return _write_all(data_sets, folder)
 
 
 def refresh_sentiment_dashboard(spark: SparkSession, read: Callable[[], DataFrame], out: str) -> dict[str, DataFrame]:
-    """Write the sentiment dashboard's data sets and return them by name.
+    """Publish the sentiment dashboard's data sets and return them by name.
 
-    If ``read`` cannot deliver the results table, the dashboard is empty and a warning says why.
+    If the table that ``read`` gives is missing or corrupt, the dashboard is empty and a warning says why. Any other
+    failure is raised and leaves the previous dashboard in force.
     """
     try:
         results = read()
         grid = sentiment_reports.sentiment_grid(results)
         cells = [cell.asDict() for cell in grid.collect()]
     except (Py4JJavaError, PySparkException) as error:
+        if not _BAD_INPUT.search(str(error)):
+            raise
         log.warning("the sentiment results cannot be read, so the report is empty: %s", error)
         results, cells = small_frame(spark, [], SENTIMENT_RESULTS), []
         grid = sentiment_reports.sentiment_grid(results)
     grid = small_frame(spark, cells, grid.schema).coalesce(1)
+    shuffled = results.withColumn("_draw", F.rand())
     data_sets = {
         "grid": lambda: grid,
         "shares": lambda: sentiment_reports.sentiment_shares(grid),
-        "preview": lambda: in_few_partitions(results).orderBy(F.rand()).limit(sentiment_reports.PREVIEW_ROWS),
+        "preview": lambda: top_rows(shuffled, ["_draw"], sentiment_reports.PREVIEW_ROWS).drop("position", "_draw"),
     }
-    return _publish(spark, data_sets, out)
+    with VersionedFolder(spark, out).new_version() as draft:
+        return _write_all(data_sets, draft)
 
 
-def _publish(spark: SparkSession, data_sets: Mapping[str, Callable[[], DataFrame]], out: str) -> dict[str, DataFrame]:
-    def write(build: Callable[[], DataFrame], path: str) -> DataFrame:
-        rows = build()
+def _write_all(data_sets: Mapping[str, Callable[[], DataFrame]], folder: Folder) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        rows, path = data_sets[name](), folder.child(name).path
         rows.write.parquet(path)
-        return rows
-
-    dashboard = VersionedFolder(spark, out)
-    with dashboard.new_version() as draft:
-        writes = (partial(write, build, f"{draft.path}/{name}") for name, build in data_sets.items())
-        built = run_together(spark, *writes)
-    folder = dashboard.current().path
-    return {
-        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-        for name, rows in zip(data_sets, built, strict=True)
-    }
+        return folder.spark.read.schema(rows.schema).parquet(path)
+
+    written = run_together(folder.spark, *(partial(write, name) for name in data_sets))
+    return dict(zip(data_sets, written, strict=True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.domain import ALL_COUNTS, FRAME_KEY, FRAME_STEP
-from tallyline.execution import in_few_partitions
+from tallyline.execution import has_many_partitions, merge_group, shuffle_width
 from tallyline.functions.times import date_at, seconds_between
 from tallyline.operators.ordering import first_per_key, nulls_last
 from tallyline.schemas import VEHICLE_COUNTS
@@ -90,11 +90,15 @@ def missing_runs(counts: DataFrame, every: int = FRAME_STEP) -> DataFrame:
 def ingest_lag(counts: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Per UTC day: the seconds from capture to storage, as a maximum and as quantiles to 1/accuracy in rank."""
     lag = seconds_between(F.col("capture_time"), F.col("processed_at"))
-    quantiles = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    day = date_at(F.col("processed_at"))
+    lags = counts.where("capture_time IS NOT NULL").select(day.alias("processed_date"), lag.alias("lag"))
+    # These sketches cannot be merged in stages, so the two columns of a large scan go to fewer tasks instead.
+    if has_many_partitions(counts):
+        lags = lags.repartition(shuffle_width(counts.sparkSession), merge_group(counts.sparkSession))
+    quantiles = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (
-        in_few_partitions(counts.where("capture_time IS NOT NULL"))
-        .groupBy(date_at(F.col("processed_at")).alias("processed_date"))
-        .agg(F.count("*").alias("frames"), F.max(lag).alias("max_lag"), quantiles.alias("q"))
+        lags.groupBy("processed_date")
+        .agg(F.count("*").alias("frames"), F.max("lag").alias("max_lag"), quantiles.alias("q"))
         .selectExpr("processed_date", "frames", "max_lag", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
     )
 
@@ -102,10 +106,11 @@ def ingest_lag(counts: DataFrame, accuracy: int = 5000) -> DataFrame:
 def estimate_distinct(counts: DataFrame) -> DataFrame:
     """Rows, and estimates of distinct videos and frames, per UTC day and for the period ``all``.
 
-    The table is read once: the figures for ``all`` come from merging the days' HyperLogLog sketches.
+    The table is read once: all figures come from merging HyperLogLog sketches, one per day and group of tasks.
     """
     frame = "IF(video_id IS NULL OR frame_number IS NULL, NULL, xxhash64(video_id, frame_number))"
-    days = in_few_partitions(counts).groupBy(date_at(F.col("processed_at")).alias("day")).agg(
+    grouped = counts.withColumn("tasks", merge_group(counts.sparkSession))
+    days = grouped.groupBy(date_at(F.col("processed_at")).alias("day"), "tasks").agg(
         F.expr("count(*) AS stored_rows"),
         F.expr(f"hll_sketch_agg(IF(video_id IS NULL, NULL, xxhash64(video_id)), {_SKETCH_BITS}) AS videos"),
         F.expr(f"hll_sketch_agg({frame}, {_SKETCH_BITS}) AS frames"),

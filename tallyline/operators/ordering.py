@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyline.domain import SEED
-from tallyline.execution import in_few_partitions, materialize, shuffle_width
+from tallyline.execution import has_many_partitions, materialize, merge_group, shuffle_width
 from tallyline.functions.times import JSON_MICROSECONDS
 
 # The most blocks to aim for. Chance may double that, which bounds the rows that are broadcast between blocks.
@@ -44,8 +44,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows with their ``position`` from 1. Each partition sends only its own best rows."""
-    best = in_few_partitions(rows).orderBy(*order).limit(count)
+    """The first ``count`` rows with their ``position`` from 1. Each partition sends only its own best rows.
+
+    Those of a large scan compete in groups first, so the last task gets as many as for a small one.
+    """
+    if has_many_partitions(rows):
+        rank = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+        ranked = rows.withColumn("_group", merge_group(rows.sparkSession)).withColumn("_rank", rank)
+        rows = ranked.where(F.col("_rank") <= count).drop("_group", "_rank")
+    best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 

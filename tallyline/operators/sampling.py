@@ -1,18 +1,25 @@
 """Random samples of an exact size that depend only on the rows and the seed, not on order or partitioning."""
 
 import math
+import random
+from bisect import bisect_right
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.domain import SAMPLE_RATE, SEED
-from tallyline.operators.ordering import top_rows
+from tallyline.execution import small_frame
+from tallyline.schemas import INT, LONG, record
 
 # Each search pass splits a range of hashes into 2**12 buckets, until the last one is small enough to sort.
 _BUCKET_BITS = 12
 _SORTABLE_ROWS = 100_000
 
+# A draw of 300 rows looks into under 2 % of this many buckets.
+_DRAW_BUCKET_BITS = 14
+
 
 def sample_size(rows: int, rate: float) -> int:
     """``rows`` times ``rate``, rounded down, reading the rate as the decimal it is written as."""
@@ -56,22 +63,23 @@ def sample_exact(
 def random_rows(rows: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     """``count`` rows, or all if there are fewer, each equally likely, with their ``position`` in random order.
 
-    The table needs no key. Every row is given an exponentially distributed waiting time and the
-    earliest win. Copies of a row cannot be told apart, but need not be: the wait for the next of n
-    remaining copies is exponential with rate n. So only fingerprints and their counts are shuffled.
+    The table needs no key. Its rows are thought of as sorted by a fingerprint, and ranks in that order are drawn.
+    Counting fingerprints per bucket tells which buckets hold those ranks, and only their rows are shuffled, with
+    the copies of a row as one.
     """
     null_pattern = F.expr("array({})".format(", ".join(f"`{name}` IS NULL" for name in rows.columns)))
-    marked = rows.withColumn("_print", F.xxhash64(null_pattern, *rows.columns))
+    marked = rows.select(F.struct("*").alias("row"), F.xxhash64(null_pattern, *rows.columns).alias("print"))
+    marked = marked.withColumn("bucket", F.shiftrightunsigned("print", 64 - _DRAW_BUCKET_BITS))
+    buckets, sizes = marked.groupBy("bucket").count().toArrow().sort_by("bucket").to_pydict().values()
+    starts = list(accumulate(sizes, initial=0))
 
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_print", copy), 12) + 0.5) / 2**52
-        return -F.log(uniform) / (F.col("count") - copy)
+    draws = []
+    for position, rank in enumerate(random.Random(seed).sample(range(starts[-1]), min(count, starts[-1])), 1):
+        at = bisect_right(starts, rank) - 1
+        draws.append({"position": position, "bucket": buckets[at], "rank": rank - starts[at]})
+    draws = F.broadcast(small_frame(rows.sparkSession, draws, record(position=INT, bucket=LONG, rank=LONG)))
 
-    contenders = marked.groupBy("_print").count().orderBy(wait(F.lit(0)), "_print").limit(count)
-    last_copy = F.least("count", F.lit(count)).cast("int") - 1
-    copies = contenders.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
-    timed = copies.withColumn("time", F.sum(wait(F.col("copy"))).over(Window.partitionBy("_print").orderBy("copy")))
-    winners = top_rows(timed, ["time", "_print", "copy"], count)
-    places = winners.groupBy("_print").agg(F.collect_list("position").alias("_positions"))
-    drawn = marked.join(F.broadcast(places), "_print").dropDuplicates(["_print"])
-    return drawn.select(F.explode("_positions").alias("position"), *rows.columns)
+    distinct = marked.join(draws, "bucket", "left_semi").groupBy("bucket", "print")
+    distinct = distinct.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    ranked = distinct.withColumn("end", F.sum("copies").over(Window.partitionBy("bucket").orderBy("print")))
+    return ranked.join(draws, "bucket").where("rank BETWEEN end - copies AND end - 1").select("position", "row.*")

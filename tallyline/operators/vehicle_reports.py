@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import ALL_COUNTS, LOCAL_UTC_OFFSET_HOURS, TYPE_COUNTS, VEHICLE_TYPES
 from tallyline.functions.numbers import sums_or_zero
-from tallyline.functions.times import MINUTE, date_at, hour_at, interval_start
+from tallyline.functions.times import MINUTE, date_at, hour_at, interval_end, interval_start
 from tallyline.operators.ordering import nulls_last, number_rows, sort_evenly, top_rows
 from tallyline.schemas import FRAME_COUNTS
 
 # The live view covers this many of the latest rows.
 LIVE_ROWS = 500
 
+_VIEWS_PER_BLOCK = 100
 _CHART_NAMES = tuple(VEHICLE_TYPES.values())
 
 
@@ -35,6 +36,17 @@ def video_stats(counts: DataFrame, *more: Column) -> DataFrame:
     return videos.agg(*sums_or_zero(ALL_COUNTS), F.expr("count(frame_number) AS frames_processed"), *more)
 
 
+def video_subtotals(counts: DataFrame) -> DataFrame:
+    """Per video, the null one included, all that the headline totals, the distribution and ``video_stats`` need."""
+    figures = F.expr("count(frame_number) AS frames_processed"), F.expr("count(*) AS records"), _last_update()
+    return counts.groupBy("video_id").agg(*sums_or_zero(ALL_COUNTS), *figures)
+
+
+def sum_subtotals(subtotals: DataFrame) -> DataFrame:
+    """``headline_totals`` from ``video_subtotals``."""
+    return subtotals.agg(*sums_or_zero([*ALL_COUNTS, "records"]), F.expr("max(last_update) AS last_update"))
+
+
 def video_type_counts(counts: DataFrame) -> DataFrame:
     """Vehicles per named video and type, in long form."""
     return video_stats(counts).select("video_id", _row_per_type(TYPE_COUNTS))
@@ -60,7 +72,32 @@ def timeline(counts: DataFrame) -> DataFrame:
 
 def latest_rows(counts: DataFrame, rows: int = LIVE_ROWS) -> DataFrame:
     """The most recently stored rows, numbered. The rows of a batch share their time, so their values break ties."""
-    return top_rows(counts, [F.desc("processed_at"), *nulls_last(*FRAME_COUNTS.names)], rows)
+    return top_rows(counts, _latest_first(), rows)
+
+
+def refresh_leaders(counts: DataFrame, seconds: int, rows: int = LIVE_ROWS) -> DataFrame:
+    """The latest ``rows`` of each interval of processing time, which are all that any refresh can show of it."""
+    timed = counts.withColumn("refreshed_at", interval_end(F.col("processed_at"), seconds))
+    place = F.row_number().over(Window.partitionBy("refreshed_at").orderBy(*_latest_first()))
+    return timed.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+
+
+def totals_per_refresh(leaders: DataFrame, rows: int = LIVE_ROWS) -> DataFrame:
+    """For each ``refreshed_at``, the ``headline_totals`` of the latest ``rows`` before it.
+
+    In the order of ``latest_rows``, a refresh shows the rows from the first of its interval on. The numbered rows
+    are cut into overlapping blocks, and in a block each such stretch is the difference of two running sums.
+    """
+    numbered = number_rows(leaders, _latest_first(), ["refreshed_at", "processed_at", *ALL_COUNTS])
+    size = _VIEWS_PER_BLOCK * rows
+    blocks = F.expr(f"sequence(greatest(position - {rows}, 0) DIV {size}, position DIV {size})")
+    copies = numbered.fillna(0, list(ALL_COUNTS)).withColumn("records", F.lit(1)).withColumn("block", F.explode(blocks))
+
+    figures, oldest_first = [*ALL_COUNTS, "records"], Window.partitionBy("block").orderBy(F.desc("position"))
+    running = copies.withColumns({name: F.sum(name).over(oldest_first) for name in figures})
+    views = running.withColumns({name: F.col(name) - F.lag(name, rows, 0).over(oldest_first) for name in figures})
+    refreshes = views.where(f"block = position DIV {size}").groupBy("refreshed_at")
+    return refreshes.agg(*(F.min_by(name, "position").alias(name) for name in figures), _last_update())
 
 
 def live_video_stats(counts: DataFrame, rows: int = LIVE_ROWS) -> DataFrame:
@@ -101,5 +138,9 @@ def _row_per_type(names: Sequence[str]) -> Column:
     return F.expr(f"stack({len(TYPE_COUNTS)}, {pairs}) AS (vehicle_type, vehicles)")
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc("processed_at"), *nulls_last(*FRAME_COUNTS.names)]
+
+
 def _last_update() -> Column:
     return F.expr("max(processed_at) AS last_update")

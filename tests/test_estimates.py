@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 
 from tallyline.models.store import ModelStore
+from tallyline.operators.counts import estimate_distinct, ingest_lag
 from tallyline.plans.counts import distinct_frames_estimate, ingest_lag_quantiles
 from tallyline.plans.models import f1_gain_interval
 from tallyline.plans.videos import confidence_quantiles
 from tallyline.plans.videos_sql import WITH_VEHICLES
+from tallyline.sources.catalog import load_table
 from tests import brute_force
-from tests.support import run_sql, tuples
+from tests.support import assert_rows, run_sql, tuples
 
 
 def assert_quantiles(values: list[float], estimates: dict[float, float], rank_error: float) -> None:
@@ -50,6 +52,12 @@ def test_distinct_videos_and_frames(spark, any_data):
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize("estimate", [ingest_lag, estimate_distinct])
+def test_sketches_of_many_partitions_give_the_same_estimates(spark, awkward, estimate):
+    counts = load_table(spark, awkward, "vehicle_counts")
+    assert_rows(estimate(counts.repartition(200)), estimate(counts))
+
+
 @pytest.mark.parametrize("data", ["small", "awkward"])
 def test_the_gain_interval_matches_a_plain_bootstrap(spark, request, data):
     data_dir = request.getfixturevalue(data)

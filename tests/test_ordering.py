@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordering import aggregate_preceding, block_number, number_rows, sort_evenly
-from tests.support import assert_rows
+from tallyline.operators.ordering import aggregate_preceding, block_number, number_rows, sort_evenly, top_rows
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -38,3 +38,10 @@ def test_identical_rows_are_sorted_by_several_tasks_and_numbered_without_gaps(sp
     assert per_task.agg(F.max("count")).first()[0] < 2_500
     numbered = number_rows(rows, ["value"], ["value"])
     assert_rows(numbered, enumerate(sorted(row.value for row in rows.collect()), 1))
+
+
+def test_the_top_rows_of_many_partitions_are_found_without_narrowing_the_scan(spark, capsys):
+    best = top_rows(spark.range(5_000, numPartitions=300), [F.desc("id")], 3)
+    assert_rows(best, [(1, 4_999), (2, 4_998), (3, 4_997)])
+    plan = physical_plan(best, capsys)
+    assert "WindowGroupLimit" in plan and "Coalesce" not in plan
