@@ -1,5 +1,6 @@
 """The retraining cycle: prepare, train, evaluate, decide."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,15 +12,16 @@ from tallyline.jobs.datasets import prepare_data
 from tallyline.jobs.promotion import challenge
 from tallyline.models.store import ModelStore
 from tallyline.models.training import (
+    FINE_TUNING,
     HEAD_ONLY,
     NoSamplesError,
     TrainingSettings,
     fit_full_batch,
     fit_model,
-    held_out_losses,
+    mean_losses,
 )
 from tallyline.operators.reviews import TRAIN, VALIDATION, in_dataset
-from tallyline.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
+from tallyline.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, VECTOR, record
 from tallyline.sources.folders import VersionedFolder
 
 SEARCHED_RATES = (0.00002, 0.002, 0.02, 0.2)
@@ -27,6 +29,10 @@ SEARCHED_RATES = (0.00002, 0.002, 0.02, 0.2)
 _CYCLE_REPORT = record(
     cycle=INT, train_samples=LONG, val_samples=LONG, old_f1=DOUBLE, new_f1=DOUBLE, improvement=DOUBLE, status=STRING
 )
+_RUN_REPORT = record(
+    record(epochs=INT, batch_size=LONG, learning_rate=DOUBLE, train_samples=LONG),
+    record(avg_loss=DOUBLE, step_losses=VECTOR, start_loss=DOUBLE, end_loss=DOUBLE),
+)
 _TRIAL_REPORT = record(trial=INT, learning_rate=DOUBLE, train_loss=DOUBLE, val_loss=DOUBLE, chosen=BOOLEAN)
 
 
@@ -66,12 +72,28 @@ def cycle_report(store: ModelStore, first: int, last: int) -> DataFrame:
     return small_frame(store.spark, sorted(rows, key=lambda row: row["cycle"]), _CYCLE_REPORT)
 
 
+def train_with_report(store: ModelStore, samples: DataFrame, settings: TrainingSettings = FINE_TUNING) -> DataFrame:
+    """Train the serving model in batches of a fixed size and save it, without putting it into service.
+
+    Returns the summary and the step losses as they were saved, with the loss on all samples before and after.
+    """
+    batch_size = settings.batch_size or max(math.ceil(samples.count() / settings.steps_per_epoch), 1)
+    run = fit_model(samples, store.current(), replace(settings, batch_size=batch_size))
+    saved = store.reports("training", store.save(run).model_id).current()
+    losses = {
+        "step_losses": [step["loss"] for step in saved.read_json("steps.json")],
+        "start_loss": mean_losses(samples, [run.start])[0],
+        "end_loss": mean_losses(samples, [run.model])[0],
+    }
+    return small_frame(store.spark, [saved.read_json("summary.json") | losses], _RUN_REPORT)
+
+
 def search_learning_rate(
     store: ModelStore, samples: DataFrame, rates: Sequence[float] = SEARCHED_RATES, steps: int = 10
 ) -> DataFrame:
     """Train the current head under each rate, save the one with the lowest validation loss and report all trials."""
     trials = fit_full_batch(in_dataset(samples, TRAIN), store.current(), rates, steps)
-    losses = held_out_losses(in_dataset(samples, VALIDATION), [run for run, _ in trials])
+    losses = mean_losses(in_dataset(samples, VALIDATION), [run.model for run, _ in trials])
     best = losses.index(min(losses))
     store.save(trials[best][0])
     rows = (

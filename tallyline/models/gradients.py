@@ -2,10 +2,10 @@
 
 Samples are tokenized once and cached as *blocks*: rows that each hold the packed arrays of many
 samples of one mini-batch. A training step then reads only its own blocks, every executor takes part
-in it, nothing is shuffled but gradients, and only their sum is collected.
+in it, and a task sends on only its sums: those for the heads, and one row for each token that it met.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -13,44 +13,56 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from tallyline.arrays import list_lengths
+from tallyline.arrays import from_tensor, list_lengths, to_matrix
 from tallyline.domain import ASPECTS, SENTIMENTS
-from tallyline.execution import cached, in_few_partitions
+from tallyline.execution import cached, has_many_partitions, materialize, shuffle_width
 from tallyline.models.model import LinearHead
+from tallyline.operators.lookup import look_up_each
+from tallyline.operators.ordering import number_rows
 from tallyline.operators.scoring import encode_text
-from tallyline.plugins.encoders import Encoder, embedding_rows, sum_embeddings
-from tallyline.schemas import BINARY, LONG, record
+from tallyline.plugins.encoders import EmbeddingEncoder, Encoder, JoinEncoder, embedding_rows, sum_embeddings
+from tallyline.schemas import BINARY, LONG, VECTOR, record
 
-# If the tasks' partial sums could exceed this, the executors add them up first, piece by piece.
+# If the tasks' sums could exceed this together, the executors add them up by token first.
 MAX_COLLECTED_BYTES = 64 * 1024 * 1024
-_PIECE_VALUES = 4096
 
 # Small enough for a block's arrays to stay in the processor's cache.
 _BLOCK_SAMPLES = 1024
 
-# ``inputs`` holds features or, with ``lengths``, the tokens' rows in the embedding matrix.
-_BLOCKS = record(step=LONG, draws=BINARY, labels=BINARY, inputs=BINARY, lengths=BINARY)
-_PIECES = record(start=LONG, values=BINARY)
+# A task adds up what it holds beyond this many blocks or rows, and sends the rows on if too many remain.
+_HELD_BLOCKS, _HELD_ROWS = 32, 100_000
+
+# ``inputs`` holds features or, with ``lengths``, the place of each token among the block's distinct ``tokens``.
+_BLOCKS = record(step=LONG, draws=BINARY, labels=BINARY, inputs=BINARY, lengths=BINARY, tokens=ArrayType(LONG))
+
+# The row without a token holds the number of samples, the losses and the heads' gradients.
+_SUMS = record(token_id=LONG, values=VECTOR)
 
 
 @dataclass(frozen=True, eq=False)
 class Gradients:
-    """Mean cross-entropy over ``samples`` and aspects for each head, and its gradients."""
+    """Mean cross-entropy over ``samples`` and aspects for each head, and its gradients.
+
+    ``embeddings`` has ``token_id`` and ``values`` for the tokens of the samples. It is collected only for an encoder
+    whose embeddings fit in memory.
+    """
 
     samples: int
     losses: np.ndarray
     heads: np.ndarray
-    embeddings: np.ndarray | None
+    embeddings: pa.Table | DataFrame
 
 
 class MiniBatches:
-    """Cached samples, dealt at random into mini-batches."""
+    """Cached samples, dealt at random into ``steps`` mini-batches."""
 
-    def __init__(self, blocks: DataFrame):
+    def __init__(self, blocks: DataFrame, steps: int):
+        self.steps = steps
         self._blocks = blocks
         self._partitions = blocks.rdd.getNumPartitions()
 
@@ -58,60 +70,95 @@ class MiniBatches:
         self,
         heads: Sequence[LinearHead],
         step: int = 0,
-        embeddings: np.ndarray | None = None,
+        encoder: EmbeddingEncoder | JoinEncoder | None = None,
         dropout: float = 0.0,
         max_collected_bytes: int = MAX_COLLECTED_BYTES,
     ) -> Gradients:
-        """One Spark job over one mini-batch. Batches dealt ``as_tokens`` need the ``embeddings``."""
-        matrices = np.stack([head.matrix for head in heads])
-        sizes = [1, len(heads), matrices.size, 0 if embeddings is None else embeddings.size]
-        sums = partial(_sums_of_block, matrices, embeddings, dropout)
-        pieces = self._blocks.where(f"step = {step}").mapInArrow(partial(_sum_partition, sums, sum(sizes)), _PIECES)
-        if self._partitions * sum(sizes) * 8 > max_collected_bytes:
-            pieces = pieces.repartition("start").mapInArrow(partial(_merge_pieces, sum(sizes)), _PIECES)
-        total = _assemble(pieces.collect(), sum(sizes))
-        _, losses, of_heads, of_embeddings = np.split(total / (max(total[0], 1) * len(ASPECTS)), np.cumsum(sizes[:-1]))
-        of_embeddings = None if embeddings is None else of_embeddings.reshape(embeddings.shape)
-        return Gradients(int(total[0]), losses, of_heads.reshape(matrices.shape), of_embeddings)
+        """One pass over one mini-batch. Batches dealt ``as_tokens`` need the ``encoder`` as it is by now."""
+        matrices, width = np.stack([head.matrix for head in heads]), heads[0].width
+        blocks, joined = self._blocks.where(f"step = {step}"), isinstance(encoder, JoinEncoder)
+        if joined:
+            blocks = look_up_each(blocks, F.col("tokens"), encoder.table(), "vectors")
+        shared = encoder.shared if encoder and not joined else None
+        sums_of_block = partial(_sums_of_block, matrices, shared, dropout)
+        sums = blocks.mapInArrow(partial(_sum_partition, width, sums_of_block), _SUMS)
+        task_bytes = matrices.nbytes + (encoder.vectors.nbytes if shared else 0)
+        if joined or self._partitions * task_bytes > max_collected_bytes:
+            sums = sums.repartition("token_id").sortWithinPartitions("token_id")
+            sums = sums.mapInArrow(partial(_add_up_sorted, width), _SUMS)
+        if joined:
+            sums = materialize(sums, "gradients")
+
+        collected = _added_up(width, (sums.where("token_id IS NULL") if joined else sums).toArrow())
+        total = np.array(collected["values"][0].values) if len(collected) else np.zeros(1 + len(heads) + matrices.size)
+        tokens = collected.drop_null()
+        terms = float(max(total[0], 1) * len(ASPECTS))
+        if joined:
+            means = F.transform("values", lambda value: value / terms)
+            tokens = sums.where("token_id IS NOT NULL").withColumn("values", means)
+        else:
+            tokens = _token_rows(tokens["token_id"], to_matrix(tokens["values"].combine_chunks(), width) / terms)
+        losses, of_heads = np.split(total[1:] / terms, [len(heads)])
+        return Gradients(int(total[0]), losses, of_heads.reshape(matrices.shape), tokens)
 
 
 @contextmanager
 def deal_batches(
-    samples: DataFrame, encoder: Encoder, steps: int = 1, seed: int = 0, epoch: int = 0, as_tokens: bool = False
+    samples: DataFrame,
+    encoder: Encoder,
+    steps: int = 1,
+    seed: int = 0,
+    epoch: int = 0,
+    as_tokens: bool = False,
+    batch_size: int | None = None,
 ) -> Iterator[MiniBatches]:
-    """Deal samples into ``steps`` mini-batches by a seeded hash of ``review_id``, and cache them for the block.
+    """Deal samples into mini-batches by a seeded hash of ``review_id``, and cache them for the block.
 
-    The same hash drives dropout, so neither partitioning nor a lost executor changes what a step sees.
+    There are ``steps`` batches of about equal size or, at the price of sorting the hashes, as many as hold exactly
+    ``batch_size`` samples. The same hash drives dropout, so neither partitioning nor a lost executor changes what a
+    step sees.
     """
-    draw = F.xxhash64(F.lit(seed), F.lit(epoch), "review_id")
-    inputs = encode_text(samples, encoder).select(
-        draw.alias("draw"), *ASPECTS, F.col("token_ids" if as_tokens else "feature").alias("inputs")
-    )
-    pack = partial(_pack_blocks, steps, encoder.shared if as_tokens else None)
-    blocks = in_few_partitions(inputs).mapInArrow(pack, _BLOCKS)
+    draw = F.xxhash64(F.lit(seed), F.lit(epoch), "review_id").alias("draw")
+    first_draws = _first_draws(samples, draw, batch_size) if batch_size else None
+    steps = steps if first_draws is None else len(first_draws)
+
+    def step_of(draws: np.ndarray) -> np.ndarray:
+        return draws % steps if first_draws is None else np.searchsorted(first_draws, draws, "right") - 1
+
+    prepared = encoder.tokenizer.tokenize(samples) if as_tokens else encode_text(samples, encoder)
+    inputs = prepared.select(draw, *ASPECTS, F.col("token_ids" if as_tokens else "feature").alias("inputs"))
+    blocks = inputs.mapInArrow(partial(_pack_blocks, step_of, as_tokens), _BLOCKS)
+    # Every partition sends its sums at every step, so the packed blocks of a large scan are gathered into fewer.
+    if has_many_partitions(samples):
+        blocks = blocks.repartition(shuffle_width(samples.sparkSession))
     # In step order, the cache's own statistics let a step skip the blocks of all others.
     with cached(blocks.sortWithinPartitions("step") if steps > 1 else blocks) as blocks:
-        yield MiniBatches(blocks)
+        yield MiniBatches(blocks, steps)
+
+
+def _first_draws(samples: DataFrame, draw: Column, batch_size: int) -> np.ndarray:
+    numbered = number_rows(samples.select(draw), ["draw"], ["draw"])
+    return np.sort(numbered.where(f"(position - 1) % {batch_size} = 0").toArrow()["draw"].to_numpy())
 
 
 def _pack_blocks(
-    steps: int, vocabulary: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    step_of: Callable[[np.ndarray], np.ndarray], as_tokens: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def block(step: int, samples: pa.RecordBatch) -> dict:
-        inputs = samples["inputs"]
+        tokens, values = None, samples["inputs"].flatten().to_numpy()
         arrays = {
             "draws": samples["draw"].to_numpy(),
             "labels": np.stack([samples[aspect].to_numpy() for aspect in ASPECTS]).astype(np.int8),
         }
-        if vocabulary is None:
-            arrays["inputs"] = inputs.flatten().to_numpy().astype(np.float32)
+        if as_tokens:
+            tokens, places = np.unique(values, return_inverse=True)
+            arrays |= {"inputs": places.astype(np.int32), "lengths": list_lengths(samples["inputs"]).astype(np.int32)}
         else:
-            arrays["inputs"] = embedding_rows(vocabulary.value[0], inputs).astype(np.int32)
-            arrays["lengths"] = list_lengths(inputs).astype(np.int32)
-        return {"step": step, **{name: array.tobytes() for name, array in arrays.items()}}
+            arrays["inputs"] = values.astype(np.float32)
+        return {"step": step, "tokens": tokens, **{name: array.tobytes() for name, array in arrays.items()}}
 
     for batch in batches:
-        step_of_row = batch["draw"].to_numpy() % steps
+        step_of_row = step_of(batch["draw"].to_numpy())
         ordered = batch.take(np.argsort(step_of_row, kind="stable"))
         present, counts = np.unique(step_of_row, return_counts=True)
         parts = zip(present.tolist(), np.cumsum(counts) - counts, counts, strict=True)
@@ -123,17 +170,22 @@ def _pack_blocks(
         yield pa.RecordBatch.from_pylist(blocks, to_arrow_schema(_BLOCKS))
 
 
-def _sums_of_block(
-    matrices: np.ndarray, embeddings: np.ndarray | None, dropout: float, block: dict, total: np.ndarray
-) -> None:
-    """Add a block's sample count, losses, head gradients and embedding gradient, in that order, to ``total``."""
+def _sums_of_block(matrices: np.ndarray, shared: Broadcast | None, dropout: float, row: pa.RecordBatch) -> pa.Table:
+    """The rows of sums for one block, whose embeddings are either ``shared`` or joined to it as ``vectors``."""
+    block = {name: row[name][0].as_py() for name in ("draws", "labels", "inputs", "lengths")}
     labels = np.frombuffer(block["labels"], np.int8).reshape(len(ASPECTS), 1, -1)
-    count = labels.shape[-1]
-    if embeddings is None:
-        features = np.frombuffer(block["inputs"], np.float32).reshape(count, -1)
+    count, as_tokens = labels.shape[-1], block["lengths"] is not None
+    if as_tokens:
+        tokens = row["tokens"].flatten()
+        if shared:
+            ids, embeddings = shared.value
+            vectors = embeddings[embedding_rows(ids, row["tokens"])]
+        else:
+            vectors = to_matrix(row["vectors"].flatten(), matrices.shape[-1] - 1)
+        places, lengths = np.frombuffer(block["inputs"], np.int32), np.frombuffer(block["lengths"], np.int32)
+        features = sum_embeddings(vectors, places, lengths)
     else:
-        rows, lengths = np.frombuffer(block["inputs"], np.int32), np.frombuffer(block["lengths"], np.int32)
-        features = sum_embeddings(embeddings, rows, lengths)
+        features = np.frombuffer(block["inputs"], np.float32).reshape(count, -1)
     kept = _dropout_scale(np.frombuffer(block["draws"], np.uint64), features.shape[1], dropout) if dropout else 1.0
     inputs = np.ones((count, features.shape[1] + 1))
     np.multiply(features, kept, out=inputs[:, :-1])
@@ -150,13 +202,12 @@ def _sums_of_block(
     errors -= is_label
     errors = errors.reshape(-1, count)
 
-    sums = np.concatenate([[count], losses, (errors @ inputs).ravel()])
-    total[: len(sums)] += sums
-    if embeddings is not None:
-        of_features = errors.T @ stacked[:, :-1] * kept
-        touched, slots = np.unique(rows, return_inverse=True)
-        columns = [np.bincount(slots, np.repeat(column, lengths), len(touched)) for column in of_features.T]
-        total[len(sums) :].reshape(embeddings.shape)[touched] += np.column_stack(columns)
+    sums = _head_row(np.concatenate([[count], losses, (errors @ inputs).ravel()]))
+    if not as_tokens:
+        return sums
+    of_features = errors.T @ stacked[:, :-1] * kept
+    columns = [np.bincount(places, np.repeat(column, lengths), len(tokens)) for column in of_features.T]
+    return pa.concat_tables([sums, _token_rows(tokens, np.column_stack(columns))])
 
 
 def _dropout_scale(draws: np.ndarray, width: int, dropout: float) -> np.ndarray:
@@ -168,28 +219,42 @@ def _dropout_scale(draws: np.ndarray, width: int, dropout: float) -> np.ndarray:
 
 
 def _sum_partition(
-    add_block: Callable[[dict, np.ndarray], None], size: int, batches: Iterator[pa.RecordBatch]
+    width: int, sums_of_block: Callable[[pa.RecordBatch], pa.Table], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(size)
+    held = to_arrow_schema(_SUMS).empty_table()
+    for batch in batches:
+        for at in range(len(batch)):
+            held = pa.concat_tables([held, sums_of_block(batch.slice(at, 1))])
+            if len(held) > _HELD_ROWS or held["token_id"].null_count > _HELD_BLOCKS:
+                held = _added_up(width, held)
+            if len(held) > _HELD_ROWS:
+                yield from held.to_batches()
+                held = held.slice(0, 0)
+    yield from _added_up(width, held).to_batches()
+
+
+def _add_up_sorted(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last token of a batch may go on in the next, so it is held back."""
+    last = to_arrow_schema(_SUMS).empty_table()
     for batch in batches:
-        for block in batch.to_pylist():
-            add_block(block, total)
-    yield _cut_into_pieces(total)
+        sums = _added_up(width, pa.concat_tables([last, pa.table(batch).cast(last.schema)]))
+        yield from sums[:-1].to_batches()
+        last = sums[-1:]
+    yield from last.to_batches()
 
 
-def _merge_pieces(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _cut_into_pieces(_assemble((piece for batch in batches for piece in batch.to_pylist()), size))
+def _added_up(width: int, sums: pa.Table) -> pa.Table:
+    """At most one row without a token, and then one per token in rising order."""
+    tokens = sums.drop_null().sort_by("token_id")
+    ids, starts = np.unique(tokens["token_id"].to_numpy(), return_index=True)
+    added = _token_rows(ids, np.add.reduceat(to_matrix(tokens["values"].combine_chunks(), width), starts))
+    heads = sums.filter(sums["token_id"].is_null())["values"].combine_chunks()
+    return pa.concat_tables([_head_row(to_matrix(heads, len(heads[0])).sum(axis=0)), added]) if len(heads) else added
 
 
-def _cut_into_pieces(total: np.ndarray) -> pa.RecordBatch:
-    """Pieces that are all zero, such as those of tokens a task never saw, are not sent."""
-    pieces = ((start, total[start : start + _PIECE_VALUES]) for start in range(0, len(total), _PIECE_VALUES))
-    rows = [{"start": start, "values": values.tobytes()} for start, values in pieces if values.any()]
-    return pa.RecordBatch.from_pylist(rows, to_arrow_schema(_PIECES))
+def _head_row(values: np.ndarray) -> pa.Table:
+    return _token_rows([None], values[None])
 
 
-def _assemble(pieces: Iterable, size: int) -> np.ndarray:
-    total = np.zeros(size)
-    for piece in pieces:
-        total[piece["start"] : piece["start"] + _PIECE_VALUES] += np.frombuffer(piece["values"])
-    return total
+def _token_rows(ids: Sequence, values: np.ndarray) -> pa.Table:
+    return pa.table([ids, from_tensor(values)], schema=to_arrow_schema(_SUMS))

@@ -19,10 +19,16 @@ class AdamW:
 
     def step(self, parameters: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """The parameters after one step; those given stay as they are."""
-        first, second = self.betas
         self._steps += 1
-        self._mean = first * self._mean + (1 - first) * gradient
-        self._mean_square = second * self._mean_square + (1 - second) * gradient**2
-        direction = self._mean / (1 - first**self._steps)
-        scale = np.sqrt(self._mean_square / (1 - second**self._steps)) + self.epsilon
-        return parameters * (1 - self.rate * self.decay) - self.rate * direction / scale
+        stepped = self.update(parameters, gradient, self._mean, self._mean_square, self._steps)
+        parameters, self._mean, self._mean_square = stepped
+        return parameters
+
+    def update(self, parameters, gradient, mean, mean_square, step: int) -> tuple:
+        """The parameters and both moments after the given step, counted from 1. Takes arrays or columns."""
+        first, second = self.betas
+        mean = first * mean + (1 - first) * gradient
+        mean_square = second * mean_square + (1 - second) * gradient**2
+        direction = mean / (1 - first**step)
+        scale = (mean_square / (1 - second**step)) ** 0.5 + self.epsilon
+        return parameters * (1 - self.rate * self.decay) - self.rate * direction / scale, mean, mean_square

@@ -5,11 +5,9 @@ from collections.abc import Iterator
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.arrays import from_tensor
 from tallyline.domain import FEATURE_WIDTH, PROMOTED
 from tallyline.execution import run_folder, small_frame
 from tallyline.models.model import LinearHead, SentimentModel
@@ -133,8 +131,7 @@ class ModelStore:
             "sentiment_bias": model.sentiment.bias.tolist(),
         }
         if model.encoder is not run.start.encoder:
-            vectors = pa.table({"token_id": model.encoder.ids, "embedding": from_tensor(model.encoder.vectors)})
-            self._embeddings(model.model_id).replace(self.spark.createDataFrame(vectors).coalesce(1))
+            self._embeddings(model.model_id).replace(model.encoder.table())
             self._remember(model.model_id, model.encoder)
             changes["encoder_id"] = model.model_id
         with self.reports("training", model.model_id).new_version() as draft:

@@ -14,7 +14,7 @@ from tallyline.domain import SEED
 from tallyline.models.gradients import deal_batches
 from tallyline.models.model import LinearHead, SentimentModel
 from tallyline.models.optimizer import AdamW
-from tallyline.plugins.encoders import EmbeddingEncoder
+from tallyline.models.tuning import tuner_for
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,8 @@ class NoSamplesError(ValueError):
 class TrainingSettings:
     """Every step is a Spark job, so by default an epoch is a fixed number of steps and the batches grow with the data.
 
-    ``batch_size`` overrides that; it is the mean size, since samples are dealt at random. With an
-    ``encoder_rate`` above 0 the token embeddings are trained along with the head.
+    ``batch_size`` overrides that with batches of exactly this size, but for the last. With an
+    ``encoder_rate`` above 0 the token embeddings are trained along with the head, however many there are.
     """
 
     epochs: int = 1
@@ -68,14 +68,18 @@ class TrainingRun:
     model: SentimentModel
     learning_rate: float
     steps: list[Step]
+    batch_size: int | None = None
 
     def summary(self) -> dict:
-        """The run's settings and ``avg_loss``: the mean over epochs of the mean step loss."""
+        """The run's settings and ``avg_loss``: the mean over epochs of the mean step loss.
+
+        Unless it was fixed, the batch size is the mean one.
+        """
         epochs = [list(steps) for _, steps in groupby(self.steps, key=lambda step: step.epoch)]
         samples = sum(step.samples for step in epochs[0])
         return {
             "epochs": len(epochs),
-            "batch_size": math.ceil(samples / len(epochs[0])),
+            "batch_size": self.batch_size or math.ceil(samples / len(epochs[0])),
             "learning_rate": self.learning_rate,
             "train_samples": samples,
             "avg_loss": fmean(fmean(step.loss for step in steps) for steps in epochs),
@@ -84,34 +88,24 @@ class TrainingRun:
 
 def fit_model(samples: DataFrame, start: SentimentModel, settings: TrainingSettings = HEAD_ONLY) -> TrainingRun:
     """Continue training ``start`` in shuffled mini-batches. It stays unchanged, and so does the mention head."""
-    encoder, head = start.encoder, start.sentiment
-    tuning = settings.encoder_rate > 0
-    if tuning and not isinstance(encoder, EmbeddingEncoder):
-        raise ValueError(f"a {type(encoder).__name__} cannot be fine-tuned; train the head alone")
-    embeddings = encoder.vectors if tuning else None
-    count = settings.steps_per_epoch
-    if settings.batch_size:
-        count = max(math.ceil(samples.count() / settings.batch_size), 1)
-
-    head_optimizer, encoder_optimizer = AdamW(settings.learning_rate), AdamW(settings.encoder_rate)
-    steps = []
+    tuner = tuner_for(samples.sparkSession, start.encoder, settings.encoder_rate) if settings.encoder_rate > 0 else None
+    head, optimizer, steps = start.sentiment, AdamW(settings.learning_rate), []
     for epoch in range(1, settings.epochs + 1):
-        with deal_batches(samples, encoder, count, settings.seed, epoch, as_tokens=tuning) as batches:
-            for number in range(count):
-                found = batches.gradients([head], number, embeddings, settings.dropout)
+        dealing = settings.steps_per_epoch, settings.seed, epoch, tuner is not None, settings.batch_size
+        with deal_batches(samples, start.encoder, *dealing) as batches:
+            for number in range(batches.steps):
+                found = batches.gradients([head], number, tuner and tuner.encoder, settings.dropout)
                 if not found.samples:
                     continue
                 steps.append(_observe(epoch, found.samples, found.losses[0], head))
-                log.info("epoch %d, step %d of %d: loss %.4f", epoch, number + 1, count, steps[-1].loss)
-                head = LinearHead(head_optimizer.step(head.matrix, found.heads[0]))
-                if tuning:
-                    embeddings = encoder_optimizer.step(embeddings, found.embeddings)
+                log.info("epoch %d, step %d of %d: loss %.4f", epoch, number + 1, batches.steps, steps[-1].loss)
+                head = LinearHead(optimizer.step(head.matrix, found.heads[0]))
+                if tuner:
+                    tuner.step(found.embeddings)
         if not steps:
             raise NoSamplesError("there are no training samples")
-    if tuning:
-        encoder = EmbeddingEncoder(samples.sparkSession, encoder.tokenizer, encoder.ids, embeddings)
-    trained = replace(start, model_id=None, encoder=encoder, sentiment=head)
-    return TrainingRun(start, trained, settings.learning_rate, steps)
+    trained = replace(start, model_id=None, encoder=tuner.encoder if tuner else start.encoder, sentiment=head)
+    return TrainingRun(start, trained, settings.learning_rate, steps, settings.batch_size)
 
 
 def fit_full_batch(
@@ -140,12 +134,12 @@ def fit_full_batch(
     ]
 
 
-def held_out_losses(samples: DataFrame, runs: Sequence[TrainingRun]) -> list[float]:
-    """The loss of heads that were trained over one encoder, in a single pass."""
-    with deal_batches(samples, runs[0].model.encoder) as batches:
-        found = batches.gradients([run.model.sentiment for run in runs])
+def mean_losses(samples: DataFrame, models: Sequence[SentimentModel]) -> list[float]:
+    """The loss, without dropout, of models that share an encoder, in a single pass."""
+    with deal_batches(samples, models[0].encoder) as batches:
+        found = batches.gradients([model.sentiment for model in models])
     if not found.samples:
-        raise NoSamplesError("there are no validation samples")
+        raise NoSamplesError("there are no samples to measure the loss on")
     return found.losses.tolist()
 
 

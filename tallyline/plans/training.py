@@ -5,26 +5,38 @@ from pyspark.sql import functions as F
 
 from tallyline.domain import ASPECTS
 from tallyline.execution import small_frame
-from tallyline.jobs.retraining import cycle_report, run_cycle, run_cycles, search_learning_rate
+from tallyline.jobs.retraining import cycle_report, run_cycle, run_cycles, search_learning_rate, train_with_report
 from tallyline.models.store import ModelStore
 from tallyline.models.training import FINE_TUNING, HEAD_ONLY, TrainingSettings, fit_full_batch, fit_model
 from tallyline.operators import scoring
 from tallyline.operators.reviews import TRAIN, VALIDATION, label_vector
 from tallyline.plans.datasets import load_samples
+from tallyline.plugins.encoders import Encoder
 from tallyline.schemas import DOUBLE, INT, record
 from tallyline.sources.catalog import load_table
 
 
 def train_sentiment_model(
-    spark: SparkSession, data_dir: str, out: str | None = None, settings: TrainingSettings = FINE_TUNING
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    settings: TrainingSettings = FINE_TUNING,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Fine-tune embeddings and head together, save the new version and return its classes for the validation set."""
-    store = ModelStore(spark, data_dir, out)
+    store = ModelStore(spark, data_dir, out, encoder)
     model = store.save(fit_model(load_samples(spark, data_dir, TRAIN), store.current(), settings))
     classes = (f"CAST(predicted[0][{at}] AS INT) AS {aspect}" for at, aspect in enumerate(ASPECTS))
     return scoring.predict_classes(load_samples(spark, data_dir, VALIDATION), [model]).selectExpr("review_id", *classes)
 
 
+def training_summary(
+    spark: SparkSession, data_dir: str, out: str | None = None, settings: TrainingSettings = FINE_TUNING
+) -> DataFrame:
+    """Fine-tune the current model, save it and return the run's settings and losses."""
+    return train_with_report(ModelStore(spark, data_dir, out), load_samples(spark, data_dir, TRAIN), settings)
+
+
 def train_sentiment_head(
     spark: SparkSession, data_dir: str, out: str | None = None, settings: TrainingSettings = HEAD_ONLY
 ) -> DataFrame:

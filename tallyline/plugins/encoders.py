@@ -35,7 +35,7 @@ class Encoder(Protocol):
 
 
 class EmbeddingEncoder:
-    """The sum of the tokens' embeddings, which are broadcast. This is the encoder that can be fine-tuned."""
+    """The sum of the tokens' embeddings, which are broadcast. ``ids`` are in rising order."""
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer, ids: np.ndarray, vectors: np.ndarray):
         self.tokenizer = tokenizer
@@ -43,6 +43,12 @@ class EmbeddingEncoder:
         self.vectors = vectors
         self.width = vectors.shape[1]
         self.shared = spark.sparkContext.broadcast((ids, vectors))
+        self._spark = spark
+
+    def table(self) -> DataFrame:
+        """``token_id`` and ``embedding``."""
+        vectors = pa.table({"token_id": self.ids, "embedding": from_tensor(self.vectors)})
+        return self._spark.createDataFrame(vectors).coalesce(1)
 
     def encode(self, tokenized: DataFrame) -> DataFrame:
         shared = self.shared
@@ -63,6 +69,10 @@ class JoinEncoder:
         self.width = width
         self._embeddings = embeddings.select("token_id", "embedding")
 
+    def table(self) -> DataFrame:
+        """``token_id`` and ``embedding``."""
+        return self._embeddings
+
     def encode(self, tokenized: DataFrame) -> DataFrame:
         found = look_up_each(tokenized, F.col("token_ids"), self._embeddings, "feature")
         total = f"aggregate(feature, array_repeat(0D, {self.width}), (sum, one) -> zip_with(sum, one, (a, b) -> a + b))"
@@ -105,12 +115,14 @@ def load_encoder(
 ) -> EmbeddingEncoder | JoinEncoder:
     """The encoder for a table of embeddings, with a word tokenizer over its tokens unless one is given."""
     spark = token_vectors.sparkSession
-    if token_vectors.count() * (8 * width + _TOKEN_BYTES) > max_broadcast_bytes:
+    misfits = F.count_if(~F.array_size("embedding").eqNullSafe(width))
+    tokens, wrong = token_vectors.agg(F.count("*"), misfits).first()
+    if wrong:
+        raise ValueError(f"every embedding must have {width} values")
+    if tokens * (8 * width + _TOKEN_BYTES) > max_broadcast_bytes:
         return JoinEncoder(tokenizer or JoinTokenizer(token_vectors), token_vectors, width)
     table = token_vectors.toArrow().sort_by("token_id")
     ids, embeddings = table["token_id"].to_numpy(), table["embedding"].combine_chunks()
-    if (list_lengths(embeddings) != width).any():
-        raise ValueError(f"every embedding must have {width} values")
     tokenizer = tokenizer or WordTokenizer(spark, table["token"].combine_chunks(), ids)
     return EmbeddingEncoder(spark, tokenizer, ids, to_matrix(embeddings, width))
 

@@ -8,11 +8,14 @@ import pytest
 from tallyline.models.gradients import deal_batches
 from tallyline.models.store import ModelStore
 from tallyline.models.training import FINE_TUNING, NoSamplesError, TrainingSettings, fit_model
+from tallyline.models.tuning import dense_gradient
 from tallyline.plans import training
 from tallyline.plans.datasets import load_samples
+from tallyline.plugins.encoders import EmbeddingEncoder, load_encoder
+from tallyline.sources.catalog import load_table
 from tests import brute_force
 from tests.awkward import awkward_tables, model_row
-from tests.support import assert_rows, tuples, write_tables
+from tests.support import assert_rows, data_folder, tuples, write_tables
 
 
 def training_set(data_dir: str, dataset: str = "train") -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +60,9 @@ def test_gradients_match_finite_differences(spark, awkward, max_collected_bytes)
     _, texts, labels = brute_force.samples(awkward, "train")
     counts, vectors = brute_force.token_counts(awkward, texts)
     with deal_batches(load_samples(spark, awkward, "train").repartition(3), model.encoder, as_tokens=True) as batches:
-        found = batches.gradients([model.sentiment], embeddings=vectors, max_collected_bytes=max_collected_bytes)
+        found = batches.gradients([model.sentiment], encoder=model.encoder, max_collected_bytes=max_collected_bytes)
+    of_vectors = dense_gradient(model.encoder, found.embeddings)
+    assert found.embeddings["token_id"].to_pylist() == model.encoder.ids[counts.any(axis=0)].tolist()
 
     def loss(head_shift, vector_shift) -> float:
         head, features = model.sentiment.matrix + head_shift, counts @ (vectors + vector_shift)
@@ -68,24 +73,26 @@ def test_gradients_match_finite_differences(spark, awkward, max_collected_bytes)
     for _ in range(5):
         a, b = chance.normal(0, 1e-7, (24, 33)), chance.normal(0, 1e-7, vectors.shape)
         assert (found.heads[0] * a).sum() == pytest.approx((loss(a, 0) - loss(-a, 0)) / 2, rel=1e-5)
-        assert (found.embeddings * b).sum() == pytest.approx((loss(0, b) - loss(0, -b)) / 2, rel=1e-5)
+        assert (of_vectors * b).sum() == pytest.approx((loss(0, b) - loss(0, -b)) / 2, rel=1e-5)
 
 
 def test_gradients_under_dropout_are_those_of_the_loss_under_the_same_dropout(spark, awkward):
     model = ModelStore(spark, awkward).current()
     vectors = model.encoder.vectors
     shift = np.random.default_rng(0).normal(0, 1e-7, vectors.shape)
+    shifted = (EmbeddingEncoder(spark, None, model.encoder.ids, vectors + k * shift) for k in (-1, 0, 1))
     with deal_batches(load_samples(spark, awkward, "train"), model.encoder, as_tokens=True) as batches:
-        plain = batches.gradients([model.sentiment], embeddings=vectors)
-        low, found, high = (batches.gradients([model.sentiment], 0, vectors + k * shift, 0.1) for k in (-1, 0, 1))
+        plain = batches.gradients([model.sentiment], encoder=model.encoder)
+        low, found, high = (batches.gradients([model.sentiment], 0, encoder, 0.1) for encoder in shifted)
     assert found.losses[0] != plain.losses[0]
-    assert (found.embeddings * shift).sum() == pytest.approx((high.losses[0] - low.losses[0]) / 2, rel=1e-5)
+    change = (dense_gradient(model.encoder, found.embeddings) * shift).sum()
+    assert change == pytest.approx((high.losses[0] - low.losses[0]) / 2, rel=1e-5)
 
 
 def test_each_epoch_sees_every_sample_once_and_partitioning_changes_nothing(spark, awkward):
     start, samples = ModelStore(spark, awkward).current(), load_samples(spark, awkward, "train")
-    settings = replace(FINE_TUNING, epochs=2, batch_size=12)
-    one, other = (fit_model(samples.repartition(partitions), start, settings) for partitions in (1, 5))
+    settings = replace(FINE_TUNING, epochs=2, steps_per_epoch=3)
+    one, other = (fit_model(samples.repartition(partitions), start, settings) for partitions in (1, 40))
     sizes = [[step.samples for step in one.steps if step.epoch == epoch] for epoch in (1, 2)]
     assert [sum(epoch) for epoch in sizes] == [samples.count()] * 2
     assert len(sizes[0]) == 3
@@ -94,6 +101,45 @@ def test_each_epoch_sees_every_sample_once_and_partitioning_changes_nothing(spar
     assert one.model.encoder.vectors == pytest.approx(other.model.encoder.vectors, abs=1e-6)
 
 
+def test_embeddings_too_large_to_broadcast_are_tuned_to_the_same_weights(spark, awkward, tmp_path):
+    vectors, settings = load_table(spark, awkward, "token_vectors"), replace(FINE_TUNING, steps_per_epoch=3)
+    results, saved = [], []
+    for limit in (0, 2**30):
+        encoder, out = load_encoder(vectors, max_broadcast_bytes=limit), f"{tmp_path}/{limit}"
+        results.append(training.train_sentiment_model(spark, awkward, out, settings, encoder))
+        saved.append(ModelStore(spark, awkward, out).candidate())
+        with pytest.raises(ValueError, match="31 values"):
+            load_encoder(vectors, width=31, max_broadcast_bytes=limit)
+    assert_rows(*results)
+    assert saved[0].sentiment.matrix == pytest.approx(saved[1].sentiment.matrix, abs=1e-6)
+    assert saved[0].encoder.vectors == pytest.approx(saved[1].encoder.vectors, abs=1e-6)
+
+
+@pytest.mark.parametrize("data", ["small", "awkward"])
+def test_the_summary_of_a_run_tells_its_batches_and_losses(spark, request, out, data):
+    data_dir = request.getfixturevalue(data)
+    summary = training.training_summary(spark, data_dir, out).first()
+    _, texts, labels = brute_force.samples(data_dir, "train")
+    assert summary[:4] == (1, math.ceil(len(texts) / 12), 0.2, len(texts))
+    assert summary.avg_loss == pytest.approx(np.mean(summary.step_losses))
+
+    store, (counts, _) = ModelStore(spark, data_dir, out), brute_force.token_counts(data_dir, texts)
+    for model, loss in ((store.current(), summary.start_loss), (store.candidate(), summary.end_loss)):
+        features = counts @ model.encoder.vectors
+        assert loss == pytest.approx(brute_force.loss_and_gradient(model.sentiment.matrix, features, labels)[0])
+    assert len(texts) < 1_000 or summary.end_loss <= 0.75 * summary.start_loss
+    *full, last = (step["samples"] for step in store.reports("training", model.model_id).open().read_json("steps.json"))
+    assert set(full) == {summary.batch_size} and sum(full) + last == len(texts)
+    assert len(summary.step_losses) == math.ceil(len(texts) / summary.batch_size)
+
+
+def test_retraining_on_a_thousand_samples_is_accurate(spark, out):
+    data_dir = data_folder("sf0.1")
+    cycle = training.retrain_cycle(spark, data_dir, out).first()
+    assert cycle.train_samples >= 1_000 and cycle.new_f1 >= 0.8
+    assert max(row.new_f1 for row in training.repeated_retraining(spark, data_dir, out, cycles=2).collect()) >= 0.8
+
+
 def test_fine_tuning_is_accurate_on_held_out_reviews_and_the_saved_version_predicts_the_same(spark, small, out):
     ids, texts, labels = brute_force.samples(small, "val")
     counts, vectors = brute_force.token_counts(small, texts)
@@ -155,6 +201,7 @@ def test_a_simple_rule_is_learned_and_validation_labels_have_no_say(spark, tmp_p
     "query",
     [
         training.train_sentiment_model,
+        training.training_summary,
         training.train_sentiment_head,
         training.train_head_full_batch,
         training.learning_rate_search,
