@@ -20,11 +20,6 @@ def capture_time(epoch_seconds: Column) -> Column:
     return F.when(epoch_seconds.between(*_CALENDAR), F.timestamp_seconds(epoch_seconds.try_cast("long")))
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Seconds since the epoch, with their fraction."""
-    return F.unix_micros(time) / MICROS
-
-
 def seconds_between(earlier: Column, later: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.domain import FRAME_KEY, FRAME_STEP
-from tallyline.execution import cached
-from tallyline.functions.times import epoch_seconds
+from tallyline.execution import materialize
 from tallyline.jobs.upkeep import monitor_counts, reset_table
 from tallyline.operators.detections import collect_detections, count_detections, sample_frames, vehicle_detections
-from tallyline.operators.frames import COMPLETE, detect_objects, make_thumbnails, scan_videos_evenly
+from tallyline.operators.frames import COMPLETE, detect_objects, make_thumbnails, scan_videos
 from tallyline.operators.messages import to_frame_messages
 from tallyline.plugins.decoders import VideoDecoder, decode_y4m
 from tallyline.plugins.detectors import Detector, detect_grey_levels
@@ -46,17 +45,17 @@ def publish_videos(videos: DataFrame, topic: Topic, report: str, settings: Video
     Returns, and writes to ``report``, what was left out: files that are ``unreadable`` or ``damaged``
     and messages that are ``too_large``. None of these stops the job.
     """
-    scanned = scan_videos_evenly(videos, settings.decoder, settings.frame_step)
+    scanned = scan_videos(videos, settings.decoder, settings.frame_step)
     analysed = make_thumbnails(detect_objects(scanned, settings.detector), settings.codec)
     counted = count_detections(analysed.withColumn("detections", vehicle_detections(F.col("boxes"))))
     problem = (
         f"CASE WHEN frame_number IS NULL THEN status"
         f" WHEN octet_length(payload) > {settings.max_message_bytes} THEN 'too_large' END AS problem"
     )
-    messages = to_frame_messages(counted, epoch_seconds(F.current_timestamp()))
-    with cached(messages.selectExpr(*FRAME_KEY, problem, "payload")) as outbox:
-        topic.publish(outbox.where("problem IS NULL"))
-        problems = save_table(outbox.where(F.col("problem") != COMPLETE).drop("payload"), report)
+    messages = to_frame_messages(counted, F.col("detected_epoch"))
+    outbox = materialize(messages.selectExpr(*FRAME_KEY, problem, "payload"), "outbox")
+    topic.publish(outbox.where("problem IS NULL"))
+    problems = save_table(outbox.where(F.col("problem") != COMPLETE).drop("payload"), report)
     if found := dict(problems.groupBy("problem").count().collect()):
         log.warning("left out, as listed in %s: %s", report, found)
     return problems

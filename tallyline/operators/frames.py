@@ -1,29 +1,26 @@
 """From video files to frames, and from frames to boxes and thumbnails."""
 
 import io
-import math
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from tallyline.arrays import from_tensor, to_lists
 from tallyline.domain import FRAME_KEY, FRAME_STEP
-from tallyline.execution import one_cell_could_dominate, over_idle_cores, shuffle_width
+from tallyline.execution import expand_rows, one_cell_could_dominate, shuffle_width
 from tallyline.functions.payloads import encode_base64
+from tallyline.operators.clips import cut_loaded_videos, cut_stored_videos, open_clip
 from tallyline.plugins.decoders import VideoDecoder, decode_y4m
 from tallyline.plugins.detectors import Detector, detect_grey_levels
 from tallyline.plugins.images import ImageCodec, bilinear_resizer, encode_png
-from tallyline.schemas import BINARY, BOX, DECODED_FRAMES, INT, LONG, STRING, record
+from tallyline.schemas import BINARY, BOX, DECODED_FRAMES, DOUBLE, INT, LONG, STRING, record
 
 THUMBNAIL_SIZE = (320, 240)
 THUMBNAIL_QUALITY = 70
@@ -32,47 +29,39 @@ COMPLETE, DAMAGED, UNREADABLE = "complete", "damaged", "unreadable"
 
 _SCANNED = record(DECODED_FRAMES, status=STRING, frames=INT, unread_bytes=LONG)
 
-# Decoded frames leave a task in batches of about this size, however long the video is.
-_BATCH_BYTES = 16 * 1024 * 1024
-_ROW_BYTES = 256
-
-# Less video than this is not worth a task of its own.
-_MIN_TASK_BYTES = 4 * 1024 * 1024
-
 
 def scan_videos(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every: int | None = 1) -> DataFrame:
-    """Decode each video where it is read, giving a row for every nth frame and one closing row.
+    """Decode each video, giving a row for every nth frame and one closing row.
 
     Frames are numbered from 1 up to the first bad one; ``every=None`` keeps none. The closing row has
     no frame number but the file's ``status``, its number of ``frames`` and its ``unread_bytes``.
+
+    A video is either loaded, in ``file_bytes``, or stored at ``file_path``. The loaded videos of a large table are
+    decoded where they are read. Any others could keep one task busy for long, so they are cut into clips that many
+    tasks decode or, if their format does not allow that, their frames are spread out after decoding.
     """
-    columns = [name for name in ("video_id", "file_bytes", "file_path") if name in videos.columns]
-    return videos.select(*columns).mapInArrow(partial(_scan_batches, decoder, every), _SCANNED)
+    tasks = shuffle_width(videos.sparkSession)
 
+    def decoded(rows: DataFrame) -> DataFrame:
+        return expand_rows(rows, partial(_scan_clip, decoder, every), _SCANNED)
 
-def scan_videos_evenly(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every: int = 1) -> DataFrame:
-    """``scan_videos`` with the frames spread evenly over the cluster, for costly work per frame.
+    def spread(rows: DataFrame, cut: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        if decoder is decode_y4m:
+            return decoded(cut(rows, tasks))
+        return decoded(rows.repartition(tasks, "video_id")).repartition(tasks, *FRAME_KEY)
 
-    Pixels are shuffled only for videos larger than one task's fair share of all the footage.
-    """
-    if "file_size" not in videos.columns and not one_cell_could_dominate(videos):
-        return scan_videos(videos, decoder, every)
-    size = F.col("file_size") if "file_size" in videos.columns else F.length("file_bytes")
-    total, largest = (value or 0 for value in videos.agg(F.sum(size), F.max(size)).first())
-    tasks = max(min(shuffle_width(videos.sparkSession), math.ceil(total / _MIN_TASK_BYTES)), 1)
-    fair_share = math.ceil(total / tasks)
-
-    ordinary = videos if largest <= fair_share else videos.where(size <= fair_share)
-    scanned = scan_videos(over_idle_cores(ordinary, tasks, "video_id"), decoder, every)
-    if largest <= fair_share:
+    has_stored = "file_path" in videos.columns
+    loaded = (videos.where("file_path IS NULL") if has_stored else videos).select("video_id", "file_bytes")
+    scanned = spread(loaded, cut_loaded_videos) if every and one_cell_could_dominate(loaded) else decoded(loaded)
+    if not has_stored:
         return scanned
-    outsized = scan_videos(videos.where(size > fair_share), decoder, every)
-    return scanned.unionByName(outsized.repartition(tasks, *FRAME_KEY))
+    stored = videos.where("file_path IS NOT NULL").select("video_id", "file_path")
+    return scanned.unionByName(spread(stored, cut_stored_videos))
 
 
 def extract_frames(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every: int = 1) -> DataFrame:
     """Every nth frame of each video with its size and pixels. An unreadable file gives none."""
-    return scan_videos_evenly(videos, decoder, every).where("frame_number IS NOT NULL").select(*DECODED_FRAMES.names)
+    return scan_videos(videos, decoder, every).where("frame_number IS NOT NULL").select(*DECODED_FRAMES.names)
 
 
 def inspect_videos(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every: int = FRAME_STEP) -> DataFrame:
@@ -83,20 +72,23 @@ def inspect_videos(videos: DataFrame, decoder: VideoDecoder = decode_y4m, every:
 
 
 def detect_objects(frames: DataFrame, detector: Detector = detect_grey_levels) -> DataFrame:
-    """Add ``boxes``: everything the detector finds in the frame, in its order."""
+    """Add ``boxes``: everything the detector finds in the frame, in its order, and the time as ``detected_epoch``."""
 
-    @F.arrow_udf(ArrayType(BOX))
-    def boxes(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
-        found = [np.empty((0, 1 + len(BOX)))]
+    @F.arrow_udf(record(boxes=ArrayType(BOX), detected_epoch=DOUBLE))
+    def detection(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
+        found, times = [np.empty((0, 1 + len(BOX)))], np.full(len(pixels), time.time())
         for rows, pictures in _picture_stacks(heights, widths, pixels):
             objects = detector(pictures)
+            times[rows] = time.time()
             found.append(np.column_stack([rows[objects[:, 0].astype(np.intp)], objects[:, 1:]]))
         found = np.concatenate(found)
         rows, classes, *measures = found[np.argsort(found[:, 0], kind="stable")].T
         entries = pa.StructArray.from_arrays([classes.astype(np.int32), *measures], BOX.names)
-        return to_lists(entries, np.bincount(rows.astype(np.intp), minlength=len(pixels)))
+        boxes = to_lists(entries, np.bincount(rows.astype(np.intp), minlength=len(pixels)))
+        return pa.StructArray.from_arrays([boxes, times], ["boxes", "detected_epoch"])
 
-    return frames.withColumn("boxes", boxes("height", "width", "pixels"))
+    detected = frames.withColumn("_detection", detection("height", "width", "pixels"))
+    return detected.select(*frames.columns, "_detection.*")
 
 
 def box_rows(detected: DataFrame) -> DataFrame:
@@ -132,28 +124,12 @@ def make_thumbnails(
     return made.withColumns(parts).drop("_thumbnail")
 
 
-def _scan_batches(
-    decoder: VideoDecoder, every: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_SCANNED)
-    rows, size = [], 0
-    for batch in batches:
-        for video in batch.to_pylist():
-            for row in _scan_video(decoder, every, video):
-                rows.append(row)
-                size += len(row.get("pixels", b"")) + _ROW_BYTES
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _scan_video(decoder: VideoDecoder, every: int | None, video: dict) -> Iterator[dict]:
-    video_id, number, refused = video["video_id"], 0, False
-    with _open_video(video) as stream:
+def _scan_clip(decoder: VideoDecoder, every: int | None, clip: dict) -> Iterator[dict]:
+    """The rows of a clip, or of a whole video."""
+    video_id, number, refused = clip["video_id"], clip.get("frames_before", 0), False
+    with open_clip(clip) as stream:
         try:
-            for number, picture in enumerate(decoder(stream), 1):
+            for number, picture in enumerate(decoder(stream), number + 1):
                 if every and number % every == 0:
                     values = (video_id, number, *picture.shape[:2], picture.tobytes())
                     yield dict(zip(DECODED_FRAMES.names, values, strict=True))
@@ -162,15 +138,10 @@ def _scan_video(decoder: VideoDecoder, every: int | None, video: dict) -> Iterat
         unreadable = refused and number == 0
         used = 0 if unreadable else stream.tell()
         unread = stream.seek(0, io.SEEK_END) - used
-    status = UNREADABLE if unreadable else DAMAGED if refused or unread else COMPLETE
-    yield {"video_id": video_id, "status": status, "frames": number, "unread_bytes": unread}
-
-
-def _open_video(video: dict) -> BinaryIO:
-    if video["file_bytes"] is not None:
-        return io.BytesIO(video["file_bytes"])
-    files, path = pyarrow.fs.FileSystem.from_uri(quote(video["file_path"], safe="/:@"))
-    return io.BufferedReader(files.open_input_file(path), _BATCH_BYTES)
+    bytes_after = clip.get("bytes_after", 0)
+    if unreadable or unread or not bytes_after:
+        status = UNREADABLE if unreadable else DAMAGED if refused or unread else COMPLETE
+        yield {"video_id": video_id, "status": status, "frames": number, "unread_bytes": unread + bytes_after}
 
 
 def _picture_stacks(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -15,24 +15,29 @@ import numpy as np
 VideoDecoder = Callable[[BinaryIO], Iterator[np.ndarray]]
 
 _Y4M_HEADER = re.compile(rb"YUV4MPEG2 W0*([1-9][0-9]*) H0*([1-9][0-9]*)[^\n]*\n")
-_Y4M_FRAME_LINE = b"FRAME\n"
+Y4M_FRAME_LINE = b"FRAME\n"
+
+
+def read_y4m_header(stream: BinaryIO) -> tuple[bytes, int, int]:
+    """The first line of a YUV4MPEG2 file, and the width and height that it gives."""
+    header = _Y4M_HEADER.fullmatch(stream.readline())
+    if not header:
+        raise ValueError("not a YUV4MPEG2 file")
+    return header[0], int(header[1]), int(header[2])
 
 
 def decode_y4m(stream: BinaryIO) -> Iterator[np.ndarray]:
     """Uncompressed grey YUV4MPEG2."""
     file_size = stream.seek(0, io.SEEK_END)
     stream.seek(0)
-    header = _Y4M_HEADER.fullmatch(stream.readline())
-    if not header:
-        raise ValueError("not a YUV4MPEG2 file")
-    width, height = map(int, header.groups())
-    frame_size = len(_Y4M_FRAME_LINE) + width * height
+    _, width, height = read_y4m_header(stream)
+    frame_size = len(Y4M_FRAME_LINE) + width * height
     for _ in range((file_size - stream.tell()) // frame_size):
         frame = stream.read(frame_size)
-        if not frame.startswith(_Y4M_FRAME_LINE):
+        if not frame.startswith(Y4M_FRAME_LINE):
             stream.seek(-frame_size, io.SEEK_CUR)
             return
-        yield np.frombuffer(frame, np.uint8, offset=len(_Y4M_FRAME_LINE)).reshape(height, width)
+        yield np.frombuffer(frame, np.uint8, offset=len(Y4M_FRAME_LINE)).reshape(height, width)
 
 
 def decode_compressed(stream: BinaryIO) -> Iterator[np.ndarray]:

@@ -29,11 +29,12 @@ _MIN_TASK_BYTES = 1024 * 1024
 
 # A quote opens a cell only at its start. Possessive repeats keep matching linear in the length of the file.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_CELLS_IN_FILE = rf"(?!\z){_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+"
+_CELL_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_CELLS_IN_FILE = rf"(?!\r?\z){_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+"
 _LINE_ENDS = r"(?:\A\x{FEFF})?+(?:\r?\n)*+"
 _RECORD = rf"\G{_LINE_ENDS}({_CELLS_IN_FILE})"
 _CELL_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -98,31 +99,30 @@ def parts_from_lines(lines: DataFrame, part_records: int = PART_RECORDS) -> Data
     """Parts of files of any size, from their lines as many tasks have read them.
 
     ``lines`` has ``file_name``, the ``split`` of the file that a task read, the ``place`` that orders
-    that task's lines, and the ``line`` without its line feed. A line begins a record if an even
-    number of quotes precedes it, so here a quote must not stand in an unquoted cell. Each split counts
-    its records for both cases, and one row per split then settles which case holds.
+    that task's lines, and the ``line`` without its line feed. A line begins a record unless it begins inside
+    a quoted cell. Each split counts its records both for beginning outside and inside one, and one row per
+    split then settles which case holds. All that follows a quote that is never closed stays in one part.
     """
     split_key = ["file_name", "split"]
+    ends = {
+        "from_outside": F.col("line").rlike(_ENDS_IN_QUOTES),
+        "from_inside": F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES),
+    }
     so_far = Window.partitionBy(*split_key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.expr("""octet_length(line) - octet_length(replace(line, '"'))""")
     filled = ~F.col("line").isin("", "\r")
-    counted = lines.withColumn("odd", (F.sum(quotes).over(so_far) - quotes) % 2 == 1).withColumns(
-        {
-            "if_even": F.count_if(filled & ~F.col("odd")).over(so_far),
-            "if_odd": F.count_if(filled & F.col("odd")).over(so_far),
-            "quotes": quotes,
-        }
-    )
+    records = {f"records_{case}": F.count_if(filled & ~F.col(f"quoted_{case}")).over(so_far) for case in ends}
+    counted = _with_quote_states(lines.withColumns(ends), split_key, "place").withColumns(records)
     counted = materialize(counted, "csv-lines")
 
-    earlier = "OVER (PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    splits = (
-        counted.groupBy(*split_key)
-        .agg(F.sum("quotes").alias("quotes"), F.max("if_even").alias("if_even"), F.max("if_odd").alias("if_odd"))
-        .withColumn("quoted", F.expr(f"coalesce(sum(quotes) {earlier}, 0) % 2 = 1"))
-        .selectExpr(*split_key, "quoted", f"coalesce(sum(IF(quoted, if_odd, if_even)) {earlier}, 0) AS before")
+    splits = counted.groupBy(*split_key).agg(
+        *(F.expr(f"max_by(IF(quoted_{case}, from_inside, from_outside), place) AS {case}") for case in ends),
+        *(F.max(name).alias(name) for name in records),
     )
-    numbered = counted.join(splits, split_key).withColumn("record", F.expr("before + IF(quoted, if_odd, if_even) - 1"))
+    own_records = "IF(quoted, records_from_inside, records_from_outside)"
+    earlier = "OVER (PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    splits = _with_quote_states(splits, ["file_name"], "split").withColumnRenamed("quoted_from_outside", "quoted")
+    splits = splits.selectExpr(*split_key, "quoted", f"coalesce(sum({own_records}) {earlier}, 0) AS before")
+    numbered = counted.join(splits, split_key).withColumn("record", F.expr(f"before + {own_records} - 1"))
     text = F.expr(r"concat('\n', array_join(sort_array(collect_list(struct(split, place, line))).line, '\n'), '\n')")
     headings = numbered.where("record = 0").groupBy("file_name").agg(text.alias("heading"))
     cut = numbered.groupBy("file_name", F.expr(f"record DIV {part_records} AS part")).agg(text.alias("text"))
@@ -133,6 +133,24 @@ def parts_from_lines(lines: DataFrame, part_records: int = PART_RECORDS) -> Data
     return materialize(parts, "csv-parts")
 
 
+def _with_quote_states(stretches: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Tell whether each stretch of text begins in quotes, for both ways in which its group may begin.
+
+    ``from_outside`` and ``from_inside`` say whether a stretch ends in quotes if it begins outside or inside them.
+    So it either keeps the state, flips it or sets it, and the state before it is the one last set, flipped as often
+    as it has been since. The results are ``quoted_from_outside`` and ``quoted_from_inside``.
+    """
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier) % 2 == 1
+    last_set = F.last(F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)"), True).over(earlier)
+    states = {
+        "quoted_from_outside": F.expr("coalesce(last_set, false) != flipped"),
+        "quoted_from_inside": F.expr("coalesce(last_set, true) != flipped"),
+    }
+    marked = stretches.withColumn("flipped", flipped).withColumn("last_set", last_set)
+    return marked.withColumns(states).drop("flipped", "last_set")
+
+
 def _as_parts(files: DataFrame) -> DataFrame:
     first = F.col("first_position") if "first_position" in files.columns else F.lit(0)
     return files.select("file_name", first.cast("long").alias("first_position"), "file_bytes")

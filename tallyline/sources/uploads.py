@@ -1,12 +1,23 @@
-"""Uploaded files, from a folder or from a Parquet table that holds one file per row."""
+"""Uploaded files, from a folder or from a Parquet table that holds one file per row.
 
+Every file below a folder counts, under its path below that folder. Spark's readers pass over empty files and over
+names that start with ``_`` or ``.``, so these are listed apart and opened by the tasks themselves.
+"""
+
+import codecs
+import io
 import logging
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.execution import small_frame
-from tallyline.schemas import BINARY, LONG, REVIEW_FILES, STRING, TIMESTAMP, VIDEO_FILES, record
+from tallyline.execution import expand_rows, shuffle_width, small_frame
+from tallyline.schemas import BINARY, LONG, REVIEW_FILES, STRING, VIDEO_FILES, record
 from tallyline.sources.csv_files import parts_from_lines
 from tallyline.sources.folders import Folder
 
@@ -15,59 +26,98 @@ log = logging.getLogger(__name__)
 # A larger file is not loaded into a cell: a video is decoded from its path and a CSV file is read in splits.
 MAX_INLINE_BYTES = 64 * 1024 * 1024
 
-_LISTING = record(name=STRING, path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+_BUFFER_BYTES = 1024 * 1024
+_HIDDEN = r"(?:^|/)[_.]|\._COPYING_(?:/|$)"
+_LISTING = record(name=STRING, path=STRING, length=LONG, content=BINARY)
+_LINES = record(file_name=STRING, split=LONG, place=LONG, line=BINARY)
 
 
 def read_videos(spark: SparkSession, source: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """One row per video. In a folder, ``video_id`` is the file's path below it, without the extension."""
+    """One row per video: its ``video_id`` and either its ``file_bytes`` or its ``file_path``."""
     if _is_table(source):
         return spark.read.schema(VIDEO_FILES).parquet(source)
-    files = _files_in(spark, source)
-    about = [
-        F.regexp_replace("name", r"\.[^./]*\z", "").alias("video_id"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("path").alias("file_path"),
-        F.col("length").alias("file_size"),
-    ]
-    small = files.where(F.col("length") <= max_inline_bytes).select(*about, F.col("content").alias("file_bytes"))
-    large = files.where(F.col("length") > max_inline_bytes).select(*about)
-    return small.unionByName(large, allowMissingColumns=True)
+    visible, overlooked = _files_in(Folder(spark, source))
+    small = visible.where(F.col("length") <= max_inline_bytes).unionByName(overlooked.where("length = 0"))
+    large = visible.where(F.col("length") > max_inline_bytes).unionByName(overlooked.where("length > 0"))
+    loaded = small.selectExpr("name AS video_id", "content AS file_bytes")
+    return loaded.unionByName(large.selectExpr("name AS video_id", "path AS file_path"), allowMissingColumns=True)
 
 
 def read_review_files(spark: SparkSession, source: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """One row per CSV file, or per part of a large one. In a folder, ``file_name`` is the file's path below it."""
-    if _is_table(source) and Folder(spark, source).exists():
+    """One row per CSV file, or per part of a large one."""
+    folder = Folder(spark, source)
+    if _is_table(source) and folder.exists():
         return spark.read.schema(REVIEW_FILES).parquet(source)
-    files, is_large = _files_in(spark, source), F.col("length") > max_inline_bytes
-    small = files.where(~is_large).selectExpr("name AS file_name", "0L AS first_position", "content AS file_bytes")
-    if not files.agg(F.bool_or(is_large)).first()[0]:
-        return small
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    visible, overlooked = _files_in(folder)
+    small = visible.where(F.col("length") <= max_inline_bytes).unionByName(overlooked.where("length = 0"))
+    parts = small.selectExpr("name AS file_name", "0L AS first_position", "content AS file_bytes")
+    if visible.where(F.col("length") > max_inline_bytes).count():
+        parts = parts.unionByName(parts_from_lines(_lines_of_large_files(folder, max_inline_bytes)))
+    if not (hidden := overlooked.where("length > 0")).isEmpty():
+        parts = parts.unionByName(parts_from_lines(_lines_by_path(hidden, max(max_inline_bytes, 1))))
+    return parts
+
+
+def open_file(address: str) -> BinaryIO:
+    """Open a file inside a task, on any file system that Arrow can reach."""
+    files, path = pyarrow.fs.FileSystem.from_uri(quote(address, safe="/:@"))
+    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
+
+
+def _is_table(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
+def _files_in(source: Folder) -> tuple[DataFrame, DataFrame]:
+    """The files that Spark reads and, without content, all others. A missing source gives none and a warning."""
+    spark = source.spark
+    visible, overlooked = small_frame(spark, [], _LISTING), []
+    if not source.exists():
+        log.warning("input %s is missing", source.path)
+        return visible, visible
+    start, any_visible = _start_of_names(source), False
+    for path, length in source.files():
+        if length and not re.search(_HIDDEN, path[start:]):
+            any_visible = True
+        else:
+            overlooked.append({"name": path[start:], "path": path, "length": length, "content": b""})
+    if any_visible:
+        files = spark.read.load(source.path, "binaryFile", recursiveFileLookup=True).where("length > 0")
+        named = files.withColumn("name", F.substr("path", F.lit(start + 1)))
+        visible = named.where(~F.col("name").rlike(_HIDDEN)).select(*_LISTING.names)
+    return visible, small_frame(spark, overlooked, _LISTING)
+
+
+def _start_of_names(source: Folder) -> int:
+    """Where, in the address of a file, its path below the source begins."""
+    return len(source.address().rpartition("/")[0] if source.is_file() else source.address()) + 1
+
+
+def _lines_of_large_files(source: Folder, max_inline_bytes: int) -> DataFrame:
+    text = source.spark.read.text(source.path, lineSep="\n", recursiveFileLookup=True)
     # Here Spark gives the path as a URI, in which a plus sign is itself and not a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = text.where(F.col("_metadata.file_size") > max_inline_bytes).select(
-        _name_below(Folder(spark, source), path).alias("file_name"),
+        F.substr(path, F.lit(_start_of_names(source) + 1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    return small.unionByName(parts_from_lines(lines))
-
-
-def _is_table(source: str) -> bool:
-    return source.rstrip("/").endswith(".parquet")
-
-
-def _files_in(spark: SparkSession, source: str) -> DataFrame:
-    """The non-empty files below a folder, or a single file; a missing source gives none and a warning."""
-    folder = Folder(spark, source)
-    if not folder.exists():
-        log.warning("input %s is missing", source)
-        return small_frame(spark, [], _LISTING)
-    files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-    return files.withColumn("name", _name_below(folder, F.col("path")))
-
-
-def _name_below(source: Folder, path: Column) -> Column:
-    root = source.address().rpartition("/")[0] if source.is_file() else source.address()
-    return F.substr(path, F.lit(len(root) + 2))
+    return lines.where(~F.col("file_name").rlike(_HIDDEN))
+
+
+def _lines_by_path(files: DataFrame, split_bytes: int) -> DataFrame:
+    def lines_starting_in(split: dict) -> Iterator[dict]:
+        with open_file(split["path"]) as stream:
+            if start := split["start"]:
+                stream.seek(start - 1)
+                stream.readline()
+            place = stream.tell()
+            while place < start + split_bytes and (line := stream.readline()):
+                text = (line if place else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n")
+                yield {"file_name": split["name"], "split": start, "place": place, "line": text}
+                place += len(line)
+
+    splits = files.withColumn("start", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")))
+    lines = expand_rows(splits.repartition(shuffle_width(files.sparkSession)), lines_starting_in, _LINES)
+    return lines.withColumn("line", F.col("line").cast("string"))

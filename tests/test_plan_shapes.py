@@ -6,8 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from tallyline.execution import shared_folder
+from tallyline.operators import frames as frame_operators
+from tallyline.operators import ordering
 from tallyline.operators.counts import dedup_frames
 from tallyline.operators.messages import flatten_counts, has_frame_key
+from tallyline.operators.reviews import csv_reviews
 from tallyline.plans import counts, datasets, frames, models, reviews, videos
 from tallyline.sources.catalog import load_table
 from tests.support import physical_plan
@@ -16,7 +19,6 @@ from tests.support import physical_plan
 COSTS = {
     frames.parse_frame_messages: (0, 0),
     frames.unpack_message_detections: (0, 0),
-    reviews.review_csv_to_messages: (0, 0),
     reviews.parse_review_messages: (0, 0),
     reviews.encode_reviews: (0, 1),
     reviews.sentiment_probabilities: (0, 1),
@@ -29,12 +31,11 @@ COSTS = {
     models.confusion_counts: (2, 1),
     models.validation_loss: (2, 1),
     models.metric_changes_by_aspect: (0, 0),
-    videos.detect_frame_objects: (0, 2),
+    videos.detect_frame_objects: (1, 3),
     videos.count_vehicles_per_frame: (2, 0),
     videos.collect_frame_detections: (1, 0),
     counts.vehicle_distribution: (1, 0),
     counts.latest_vehicle_rows: (0, 0),
-    counts.vehicle_timeline: (0, 0),
     counts.missing_frame_gaps: (2, 0),
 }
 
@@ -46,6 +47,24 @@ def test_no_shuffle_or_python_call_is_repeated(spark, tiny, capsys, query):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_the_timeline_is_sorted_by_one_range_shuffle(spark, tiny, capsys, monkeypatch):
+    written = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows, _: written.append(rows) or rows)
+    counts.vehicle_timeline(spark, tiny)
+    assert re.findall(r"Exchange (\w+)", physical_plan(*written, capsys)) == ["rangepartitioning"]
+
+
+def test_csv_files_are_parsed_where_they_are_read(spark, tiny, capsys):
+    plan = physical_plan(csv_reviews(load_table(spark, tiny, "review_files")), capsys)
+    assert not re.search("Exchange|Python|Arrow", plan)
+
+
+def test_a_large_table_of_videos_is_read_once_and_no_pixel_is_shuffled(spark, tiny, capsys, monkeypatch):
+    monkeypatch.setattr(frame_operators, "one_cell_could_dominate", lambda _: False)
+    plan = physical_plan(videos.detect_frame_objects(spark, tiny), capsys)
+    assert re.findall("Exchange|ArrowEvalPython|MapInArrow|Scan", plan) == ["ArrowEvalPython", "MapInArrow", "Scan"]
+
+
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, tiny, capsys):
     keyed = flatten_counts(load_table(spark, tiny, "frame_messages")).where(has_frame_key()).where("shard = 1")
     plan = physical_plan(keyed, capsys)

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.domain import VEHICLE_TYPES
-from tallyline.jobs.videos import VideoSettings, publish_videos
-from tallyline.operators import frames
+from tallyline.execution import shuffle_width
+from tallyline.jobs.videos import VideoSettings, publish_videos, run_video_application
+from tallyline.operators import clips, frames
 from tallyline.plans import videos
 from tallyline.plugins.images import encode_png
-from tallyline.schemas import DECODED_FRAMES, FRAME_PAYLOAD, VIDEO_FILES
+from tallyline.schemas import DECODED_FRAMES, FRAME_PAYLOAD, VEHICLE_COUNTS, VIDEO_FILES
 from tallyline.sources.tables import FolderTable
 from tallyline.sources.topics import FolderTopic
 from tallyline.sources.uploads import read_videos
@@ -140,10 +141,52 @@ def test_large_files_in_a_folder_are_read_from_their_path(spark, tmp_path):
     (folder / "short.y4m").write_bytes(y4m(np.zeros((2, 2, 2))))
     (folder / "cầu #2" / "long.day.y4m").write_bytes(y4m(np.zeros((11, 9, 9))) + b"xy")
     uploads = read_videos(spark, str(folder), max_inline_bytes=100)
-    assert_rows(uploads.select("video_id", F.isnull("file_bytes")), [("short", False), ("cầu #2/long.day", True)])
-    expected = [("short", "complete", 2, 0, 0), ("cầu #2/long.day", "damaged", 11, 2, 2)]
+    short, long = "short.y4m", "cầu #2/long.day.y4m"
+    assert_rows(uploads.select("video_id", F.isnull("file_bytes")), [(short, False), (long, True)])
+    expected = [(short, "complete", 2, 0, 0), (long, "damaged", 11, 2, 2)]
     assert_rows(frames.inspect_videos(uploads), expected)
-    assert_rows(read_videos(spark, str(folder / "short.y4m")).select("video_id"), [("short",)])
+    assert_rows(read_videos(spark, str(folder / short)).select("video_id"), [(short,)])
+
+
+def test_every_file_of_a_folder_is_stored_or_reported(spark, tmp_path, out):
+    folder, names = tmp_path / "footage", ["cam.001", "cam.002", "_DSC0001.y4m", ".card/clip.y4m"]
+    (folder / ".card").mkdir(parents=True)
+    (folder / "empty.y4m").touch()
+    for name in names:
+        (folder / name).write_bytes(y4m(np.zeros((10, 2, 2))))
+    topic, table = FolderTopic(spark, f"{out}/topic"), FolderTable(spark, f"{out}/counts", VEHICLE_COUNTS)
+    report = run_video_application(read_videos(spark, str(folder)), topic, table, out)
+    assert_rows(report.select("video_id", "frames"), [(name, 2) for name in names])
+    assert_rows(stored(spark, f"{out}/problems"), [("empty.y4m", None, "unreadable")])
+
+
+@pytest.mark.parametrize("max_inline_bytes", [0, 2**30])
+def test_many_tasks_decode_one_video_up_to_its_first_bad_frame(spark, tmp_path, monkeypatch, max_inline_bytes):
+    monkeypatch.setattr(clips, "CLIP_BYTES", 100)
+    content = bytearray(y4m(np.arange(200).repeat(4).reshape(200, 2, 2)))
+    for frames_left in (77, 20):
+        content[-10 * frames_left] = 0
+    (tmp_path / "long").write_bytes(content)
+    scanned = frames.scan_videos(read_videos(spark, str(tmp_path), max_inline_bytes))
+    closing, *rows = sorted(scanned.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row[1] or 0)
+    assert [(row.frame_number, row.pixels) for row in rows] == [(at + 1, bytes([at] * 4)) for at in range(123)]
+    assert (closing.status, closing.frames, closing.unread_bytes) == ("damaged", 123, 770)
+    assert len({row.task for row in rows}) >= 4
+
+
+def test_frames_are_stamped_as_they_are_detected(spark, out):
+    def slow_detector(pictures):
+        time.sleep(0.3)
+        return np.empty((0, 7))
+
+    def ever_larger_frames(stream):
+        return (np.zeros((side, side), np.uint8) for side in stream.read())
+
+    topic, settings = FolderTopic(spark, f"{out}/topic"), VideoSettings(ever_larger_frames, slow_detector, frame_step=1)
+    sides = bytes(range(1, shuffle_width(spark) + 2))
+    publish_videos(frame(spark, VIDEO_FILES, [("v", START, sides)]), topic, f"{out}/report", settings)
+    stamps = [json.loads(row.payload)["timestamp"] for row in topic.read().collect()]
+    assert max(stamps) - min(stamps) >= 0.3
 
 
 def test_the_frames_of_an_outsized_video_are_spread_over_tasks(spark):
