@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.domain import ALL_COUNTS, ARRIVAL_ORDER, FRAME_KEY
@@ -16,21 +16,22 @@ from tallyline.execution import cached, run_together
 from tallyline.functions.numbers import sums_or_zero
 from tallyline.functions.times import MINUTE, interval_end, interval_start, seconds_between
 from tallyline.operators.messages import flatten_counts, has_frame_key
-from tallyline.operators.ordering import first_per_key
 from tallyline.schemas import (
     COUNT_SUMS,
     FRAME_COUNTS,
     FRAME_ID,
     INT,
     LONG,
-    MESSAGES,
     STRING,
     TIMESTAMP,
+    VEHICLE_COUNTS,
     record,
+    subset,
 )
 from tallyline.sources.tables import FolderTable, ResultTable
 from tallyline.sources.topics import MessageSource
-from tallyline.streaming.runner import RunLimits, run_stream
+from tallyline.streaming.arrivals import ArrivalLedger
+from tallyline.streaming.runner import RunLimits, prepare_table, run_stream
 from tallyline.streaming.sinks import TallyTable, UpsertTable, with_fallback
 
 log = logging.getLogger(__name__)
@@ -65,31 +66,36 @@ def store_counts(
 ) -> int:
     """Append the first arrival of each frame in each ten seconds of arrival time to the counts table.
 
-    ``processed_at`` is the end of those ten seconds. When they are spread over two reads, the table's
-    own rows of that time tell the second read what to skip, so the job keeps no state that could grow.
+    ``processed_at`` is the end of those ten seconds. When they are spread over several reads, the table's own rows
+    of that time tell a read what is stored, and an earlier arrival that is read later corrects the stored row.
     A ``fallback`` takes the messages of a batch that cannot be written.
     """
-    keys = ("processed_at", *FRAME_KEY)
+    prepare_table(table, checkpoint)
+    ledger = ArrivalLedger(table.spark, checkpoint, subset(VEHICLE_COUNTS, "processed_at", *FRAME_KEY))
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("rows_received", *_LOGGED_SUMS)]
     figures = [*sums, F.expr("count_if(is_new) AS rows_unique")]
 
     def write(batch: DataFrame, load: str) -> None:
         timed = batch.withColumn("processed_at", interval_end(F.col("arrived_at"), BATCH_SECONDS))
-        collapsed = flatten_counts(timed).groupBy(*keys).agg(
-            F.min(F.struct(*ARRIVAL_ORDER, *_FRAME_VALUES)).alias("first"),
+        firsts = flatten_counts(timed).groupBy(*ledger.keys).agg(
+            _first_arrival(),
             F.expr("count(*) AS rows_received"),
             *(F.expr(f"sum({count}) AS {name}") for name, count in _LOGGED_SUMS.items()),
         )
-        with cached(collapsed):
-            frames, newest = _mark_new(collapsed, table, keys)
-            totals = frames.agg(*figures).first().asDict()
+        with ledger.comparing(firsts, load) as read:
+            key = F.struct(*ledger.keys)
+            stored = table.read(since=read.oldest).where(read.span).select(key.alias("stored")).distinct()
+            frames = read.rows.join(stored, key == F.col("stored"), "left")
+            frames = frames.withColumn("is_new", F.expr("stored IS NULL AND previous IS NULL"))
+            totals = frames.agg(*figures, F.count_if("supersedes").alias("rows_corrected")).first().asDict()
             log.info("load %s: %s, %d repeats removed", load, totals, totals["rows_received"] - totals["rows_unique"])
             # The log goes first: once the rows are stored, a replay could no longer tell which were new.
             if batch_log:
                 batch_log.append(frames.groupBy(F.col("processed_at").alias("batch_end")).agg(*figures), load)
-            table.append(frames.where("is_new").select(*keys, "first.*"), load, newest)
+            if totals["rows_corrected"]:
+                table.correct(read.rows.where("supersedes").select(*ledger.keys, "first.*"), ledger.keys)
+            table.append(frames.where("is_new").select(*ledger.keys, "first.*"), load, read.newest)
 
-    table.create()
     return run_stream(source.stream(limits.batch_limit), with_fallback(write, fallback), checkpoint, limits)
 
 
@@ -111,7 +117,7 @@ def store_every_message(
     fallback: FolderTable | None = None,
 ) -> int:
     """Append one row per message. A failed write fails the stream, unless there is a ``fallback`` to take the batch."""
-    table.create()
+    prepare_table(table, checkpoint)
     frames = flatten_counts(source.stream(limits.batch_limit)).select(*RECEIVED_FRAMES.names)
     return run_stream(frames, with_fallback(table.append, fallback), checkpoint, limits)
 
@@ -133,34 +139,29 @@ def store_distinct_frames(
 ) -> int:
     """Append each video frame once, from its first arrival, and quarantine the messages without a full key.
 
-    A frame may come again at any time, so the state has an entry per frame and is kept on disk.
-    ``dropDuplicates`` would keep any arrival of a batch; an aggregation keeps the first, and a frame
-    is new as long as all its arrivals carry the same batch time.
+    A frame may come again at any time, so its key and arrival are remembered for good. An earlier arrival that is
+    read later corrects the stored row.
     """
-    messages = flatten_counts(source.stream(limits.batch_limit))
-    firsts = (
-        messages.where(has_frame_key())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*FRAME_KEY)
-        .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, *_FRAME_VALUES)).alias("first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .select(*FRAME_KEY, "first.*")
-    )
-    keyless = messages.where(~has_frame_key()).select(*MESSAGES.names)
+    prepare_table(table, checkpoint)
+    ledger = ArrivalLedger(table.spark, checkpoint, FRAME_ID)
+
+    def store(frames: DataFrame, load: str) -> None:
+        with ledger.comparing(frames.groupBy(*FRAME_KEY).agg(_first_arrival()), load) as read:
+            superseding = read.rows.where("supersedes").select(*FRAME_KEY, "first.*")
+            if not superseding.isEmpty():
+                table.correct(superseding, FRAME_KEY)
+            table.append(read.rows.where("previous IS NULL").select(*FRAME_KEY, "first.*"), load)
 
     def write(batch: DataFrame, load: str) -> None:
-        run_together(
-            batch.sparkSession,
-            lambda: table.append(batch.where(has_frame_key()), load),
-            lambda: quarantine.append(batch.where(~has_frame_key()), load),
-        )
+        only_if_keyless = F.when(~has_frame_key(), F.col("payload"))
+        with cached(flatten_counts(batch).withColumn("payload", only_if_keyless)) as messages:
+            run_together(
+                batch.sparkSession,
+                lambda: store(messages.where(has_frame_key()), load),
+                lambda: quarantine.append(messages.where(~has_frame_key()), load),
+            )
 
-    table.create()
-    rows = firsts.unionByName(keyless, allowMissingColumns=True)
-    return run_stream(rows, write, checkpoint, limits, stateful=True, large_state=True)
+    return run_stream(source.stream(limits.batch_limit), write, checkpoint, limits)
 
 
 def video_totals_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -194,13 +195,12 @@ def keep_latest_frames(source: MessageSource, table: UpsertTable, checkpoint: st
 
 
 class MinuteTables:
-    """What ``count_minutes`` writes: the ``totals``, the ``late`` messages and the frames already ``counted``."""
+    """What ``count_minutes`` writes: the ``totals`` and the ``late`` messages."""
 
     def __init__(self, spark: SparkSession, path: str):
         totals = record(record(video_id=STRING, minute_start=TIMESTAMP, frames=LONG), COUNT_SUMS)
         self.totals = TallyTable(spark, f"{path}/minutes", totals, ["video_id", "minute_start"])
         self.late = FolderTable(spark, f"{path}/late", LATE_FRAMES)
-        self.counted = FolderTable(spark, f"{path}/counted", record(FRAME_ID, minute_start=TIMESTAMP))
 
 
 def count_minutes(
@@ -212,9 +212,12 @@ def count_minutes(
 ) -> int:
     """Sum vehicles per video and minute of capture, counting a frame once per minute.
 
-    A message that arrives more than ``late_seconds`` after its own capture goes to the side table.
+    A message that arrives more than ``late_seconds`` after its own capture goes to the side table. An earlier
+    arrival that is read later adds the difference to what was counted.
     """
-    keys = ("minute_start", *FRAME_KEY)
+    keys = record(record(minute_start=TIMESTAMP), FRAME_ID)
+    ledger = ArrivalLedger(tables.late.spark, checkpoint, keys, subset(FRAME_COUNTS, *ALL_COUNTS))
+    changes = [F.expr(f"sum(nvl(first.{name}, 0L) - nvl(previous.{name}, 0L)) AS {name}") for name in ALL_COUNTS]
     timing = {
         "minute_start": interval_start(F.col("capture_time"), MINUTE),
         "late": seconds_between(F.col("capture_time"), F.col("arrived_at")) > late_seconds,
@@ -222,13 +225,9 @@ def count_minutes(
     frames = flatten_counts(source.stream(limits.batch_limit)).where(has_frame_key() & F.isnotnull("capture_time"))
 
     def count(on_time: DataFrame, load: str) -> None:
-        with cached(first_per_key(on_time, keys, ARRIVAL_ORDER)) as firsts:
-            marked, newest = _mark_new(firsts, tables.counted, keys)
-            new = marked.where("is_new")
-            minutes = new.groupBy("video_id", "minute_start")
-            # The totals go first: once the frames are noted as counted, a replay would find nothing to add.
-            tables.totals.write(minutes.agg(F.expr("count(*) AS frames"), *sums_or_zero(ALL_COUNTS)), load)
-            tables.counted.append(new, load, newest)
+        with ledger.comparing(on_time.groupBy(*ledger.keys).agg(_first_arrival()), load) as read:
+            minutes = read.rows.where("previous IS NULL OR supersedes").groupBy("video_id", "minute_start")
+            tables.totals.write(minutes.agg(F.expr("count_if(previous IS NULL) AS frames"), *changes), load)
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch):
@@ -241,14 +240,5 @@ def count_minutes(
     return run_stream(frames.select(*LATE_FRAMES.names).withColumns(timing), write, checkpoint, limits)
 
 
-def _mark_new(rows: DataFrame, table: ResultTable, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``is_new``, true if the table lacks the row's keys, and give the rows' latest time in epoch seconds.
-
-    The first key is a time, and only the stored rows within the rows' own span of it are read.
-    """
-    seconds = F.unix_seconds(keys[0])
-    oldest, newest = (value or 0 for value in rows.agg(F.min(seconds), F.max(seconds)).first())
-    span = F.col(keys[0]).between(F.timestamp_seconds(F.lit(oldest)), F.timestamp_seconds(F.lit(newest)))
-    stored = table.read(since=oldest).where(span).select(F.struct(*keys).alias("stored")).distinct()
-    matched = rows.join(stored, F.struct(*keys) == F.col("stored"), "left")
-    return matched.withColumn("is_new", F.isnull("stored")).drop("stored"), newest
+def _first_arrival() -> Column:
+    return F.min(F.struct(*ARRIVAL_ORDER, *_FRAME_VALUES)).alias("first")

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tallyline.plans import frames as queries
 from tallyline.plans import frames_sql
 from tallyline.schemas import MESSAGES, VEHICLE_COUNTS
+from tallyline.sources import topics
 from tallyline.sources.tables import FolderTable
 from tallyline.streaming import frames
 from tallyline.streaming.runner import BACKLOG, RunLimits
@@ -51,6 +52,24 @@ def test_cuts_restarts_and_replays_change_nothing(spark, awkward, feed, out, que
     assert_matches_sql(query(spark, feed.data_dir, out), awkward, CONSUMERS[query])
 
 
+@pytest.mark.parametrize("query", list(CONSUMERS)[:3] + [queries.frame_stream_minute_windows])
+def test_the_first_arrival_wins_in_whatever_order_the_files_are_read(spark, awkward, feed, out, query):
+    messages = in_arrival_order(awkward, "frame_messages")
+    for part, (arrival, cars) in enumerate([(3, 7), (2, 9), (1, 7)]):
+        again = (1000 + arrival, part % 2, at(arrival), frame_payload("sent thrice", 5, cars=cars))
+        feed.send([*messages[2 - part :: 3], again])
+    query(spark, feed.data_dir, out, ONE_FILE_AT_A_TIME)
+    forget_last_commit(f"{out}/checkpoint")
+    assert_matches_sql(query(spark, feed.data_dir, out), feed.data_dir, CONSUMERS[query])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_by_default(spark, awkward, backlog, out, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    table = FolderTable(spark, f"{out}/frames", frames.RECEIVED_FRAMES)
+    assert frames.store_every_message(backlog, table, f"{out}/checkpoint", BACKLOG) == 3
+    assert_matches_sql(table.read(), awkward, frames_sql.EVERY_MESSAGE_SQL)
+
+
 def test_a_repeat_is_recognised_even_if_it_is_read_days_out_of_order(spark, feed, out):
     for message_id, time in ((1, 1), (2, 500_000), (3, 2)):
         feed.send([(message_id, 0, at(time), frame_payload("a", 5, cars=message_id))])
@@ -89,9 +108,16 @@ def test_keyless_and_late_messages_are_set_aside(spark, awkward, out):
     assert_rows(stored(spark, f"{out}/minutes/late").select("arrived_at"), [(at(600.000001),), (at(90_000),)])
 
 
-def test_the_frames_seen_are_kept_on_disk_without_changing_the_session(spark, awkward, out):
+def test_of_the_frames_seen_only_key_and_arrival_are_remembered(spark, awkward, out):
+    stored_frames = queries.frame_stream_dedup(spark, awkward, out).count()
+    seen = stored(spark, str(next(Path(out).glob("checkpoint/*/arrivals"))))
+    assert seen.columns == ["video_id", "frame_number", "arrived_at", "message_id", "load"]
+    assert seen.count() == stored_frames
+
+
+def test_large_state_is_kept_on_disk_without_changing_the_session(spark, awkward, out):
     settings = spark.conf.getAll
-    queries.frame_stream_dedup(spark, awkward, out)
+    queries.frame_stream_latest_per_video(spark, awkward, out)
     assert "RocksDB" in next(Path(out).glob("checkpoint/*/*/offsets/0")).read_text()
     assert spark.conf.getAll == settings
 
