@@ -11,6 +11,7 @@ from tallyline.models.training import NoSamplesError
 from tallyline.operators.messages import to_review_messages
 from tallyline.operators.reviews import csv_reviews
 from tallyline.operators.sentiment_reports import sentiment_grid
+from tallyline.sources.folders import VersionedFolder
 from tallyline.sources.tables import ResultTable
 from tallyline.sources.topics import Topic
 from tallyline.streaming.reviews import score_reviews
@@ -19,24 +20,28 @@ from tallyline.streaming.runner import BACKLOG
 log = logging.getLogger(__name__)
 
 
-def publish_reviews(files: DataFrame, topic: Topic, first_rows: int | None = None) -> DataFrame:
-    """Publish one message per CSV record, or only for each file's ``first_rows``, and return those reviews."""
-    reviews = csv_reviews(files, first_rows)
-    topic.publish(to_review_messages(reviews))
-    return reviews
+def publish_reviews(files: DataFrame, topic: Topic, first_rows: int | None = None) -> None:
+    """Publish one message per CSV record, or only for each file's ``first_rows``."""
+    topic.publish(to_review_messages(csv_reviews(files, first_rows)))
 
 
 def run_review_application(
     files: DataFrame, labeled: DataFrame, store: ModelStore, topic: Topic, table: ResultTable, work: str
 ) -> DataFrame:
-    """Reset the table, publish and score all reviews, run one retraining cycle and return the stored rows' grid."""
+    """Reset the table, publish and score all reviews, run one retraining cycle and return the stored rows' grid.
+
+    ``retraining`` under ``work`` records the number of that cycle, or why it had to be skipped.
+    """
     checkpoint = f"{work}/checkpoint"
     reset_table(store.spark, table, checkpoint)
     topic.clear()
     publish_reviews(files, topic)
     score_reviews(topic, store, table, checkpoint, BACKLOG)
     try:
-        run_cycle(store, labeled)
+        outcome = {"cycle": run_cycle(store, labeled)}
     except NoSamplesError as error:
         log.warning("the reviews are stored, but the model was not retrained: %s", error)
+        outcome = {"skipped": str(error)}
+    with VersionedFolder(store.spark, f"{work}/retraining").new_version() as draft:
+        draft.write_json("outcome.json", outcome)
     return sentiment_grid(table.read())

@@ -1,6 +1,7 @@
 """Applying sentiment models to rows with a ``text``. One row comes out per row in, without a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -61,6 +62,18 @@ def label_reviews(rows: DataFrame, model: SentimentModel, names: Sequence[str] =
     return with_labels(predicted, F.col("predicted")[0], names).drop("predicted")
 
 
+def label_by_turn(rows: DataFrame, models: Sequence[SentimentModel], turn: Column) -> DataFrame:
+    """``label_reviews`` with, for each row, the model that ``turn`` numbers from 0. Each encoder takes one pass."""
+    rows = rows.withColumn("_turn", turn)
+    rows = rows.withColumn("model_id", F.get(F.lit([model.model_id for model in models]), "_turn").cast("long"))
+    passes = []
+    for encoder in dict.fromkeys(model.encoder for model in models):
+        heads = {number: model.sentiment for number, model in enumerate(models) if model.encoder is encoder}
+        encoded = encode_text(rows.where(F.col("_turn").isin(*heads)), encoder)
+        passes.append(with_labels(encoded, _best_classes_by_turn(heads, encoder.width)))
+    return reduce(DataFrame.unionByName, passes).drop("_turn", "token_ids", "feature")
+
+
 def relabel_results(results: DataFrame, model: SentimentModel) -> DataFrame:
     """Stored results with the model's labels, and ``changed_labels``: how many are not exactly what was stored."""
     stored = results.select(text_or_empty(F.col("text")).alias("text"), F.struct(*ASPECTS).alias("stored"))
@@ -112,3 +125,17 @@ def _best_classes(heads: Sequence[LinearHead]) -> Column:
         return from_tensor(logits.argmax(axis=-1).astype(np.int8))
 
     return best_classes("feature")
+
+
+def _best_classes_by_turn(heads: Mapping[int, LinearHead], width: int) -> Column:
+    @F.arrow_udf(ArrayType(ByteType()))
+    def best_classes(features: pa.Array, turns: pa.Array) -> pa.Array:
+        matrix, turn_of_row = to_matrix(features, width), turns.to_numpy()
+        classes = np.empty((len(features), len(ASPECTS)), np.int8)
+        for turn in np.unique(turn_of_row).tolist():
+            served = turn_of_row == turn
+            logits = heads[turn].apply(matrix[served])
+            classes[served] = logits.reshape(-1, len(ASPECTS), len(SENTIMENTS)).argmax(axis=-1)
+        return from_tensor(classes)
+
+    return best_classes("feature", "_turn")

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.domain import ASPECTS
-from tallyline.execution import run_folder
+from tallyline.execution import materialize, run_folder
 from tallyline.functions.numbers import decode_label
 from tallyline.jobs.dashboards import refresh_sentiment_dashboard
-from tallyline.jobs.reviews import publish_reviews, run_review_application
+from tallyline.jobs.reviews import run_review_application
 from tallyline.models.store import ModelStore
 from tallyline.operators import scoring, sentiment_reports
-from tallyline.operators.messages import parse_reviews
+from tallyline.operators.messages import parse_reviews, to_review_messages
 from tallyline.operators.metrics import confusion_matrix
+from tallyline.operators.reviews import csv_reviews
 from tallyline.plugins.encoders import Encoder
 from tallyline.schemas import SCORED_REVIEWS
 from tallyline.sources.catalog import load_table, table_path
@@ -29,8 +30,9 @@ def review_csv_to_messages(
     spark: SparkSession, data_dir: str, out: str | None = None, first_rows: int | None = None
 ) -> DataFrame:
     """Publish a numbered message for every record of the uploaded CSV files, and return the records."""
-    topic = FolderTopic(spark, out or run_folder(spark, "review-topic"))
-    return publish_reviews(load_table(spark, data_dir, "review_files"), topic, first_rows)
+    records = materialize(csv_reviews(load_table(spark, data_dir, "review_files"), first_rows), "reviews")
+    FolderTopic(spark, out or run_folder(spark, "review-topic")).publish(to_review_messages(records))
+    return records
 
 
 def review_run_end_to_end(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -66,6 +68,18 @@ def review_stream_to_sentiment(
     return table.read()
 
 
+def review_stream_batch_log(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
+    """The log kept while the results table is filled: rows received and written, and a preview, per five seconds."""
+    out = out or run_folder(spark, "review-batches")
+    table = FolderTable(spark, f"{out}/results", SCORED_REVIEWS)
+    batch_log = FolderTable(spark, f"{out}/batch_log", reviews.BATCH_LOG)
+    store = ModelStore(spark, data_dir, f"{out}/models")
+    reviews.score_reviews(_archive(spark, data_dir), store, table, f"{out}/checkpoint", limits, batch_log=batch_log)
+    return reviews.read_batch_log(batch_log)
+
+
 def review_stream_model_reload(
     spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
 ) -> DataFrame:
@@ -150,7 +164,7 @@ def rescore_stored_results(spark: SparkSession, data_dir: str, out: str | None =
 def sentiment_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh the sentiment dashboard's data sets, and return the grid. The table may lack some aspects."""
     path, out = table_path(data_dir, "sentiment_results"), out or run_folder(spark, "sentiment-dashboard")
-    return refresh_sentiment_dashboard(spark, lambda: spark.read.parquet(path), out)["grid"]
+    return refresh_sentiment_dashboard(spark, lambda: spark.read.parquet(path, mergeSchema=True), out)["grid"]
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:

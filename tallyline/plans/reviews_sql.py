@@ -121,3 +121,9 @@ SELECT aspect, (row_number() OVER (PARTITION BY aspect
        word, negative_reviews, other_reviews, negative_reviews / negatives - other_reviews / rest AS gap
 FROM mentions JOIN totals USING (aspect) WHERE negative_reviews > 0 QUALIFY place <= 20
 """
+
+BATCH_LOG_SQL = f"""{_WITH_REVIEWS}, {scores_of("reviews")}, {_LABELS}
+SELECT batch_end, count(*) AS rows_received, count(*) AS rows_written,
+       list(struct_pack(message_id, text, labels := [{ASPECT_COLUMNS}]) ORDER BY arrived_at, message_id)[:5] AS preview
+FROM reviews JOIN labels USING (text) GROUP BY batch_end
+"""

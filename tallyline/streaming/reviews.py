@@ -1,25 +1,36 @@
 """Consumers of the review stream. Scoring happens on the executors; no review text is collected."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyline.domain import ASPECTS, SENTIMENTS
+from tallyline.domain import ARRIVAL_ORDER, ASPECTS, SENTIMENTS
+from tallyline.execution import cached
+from tallyline.functions.numbers import sums_or_zero
 from tallyline.functions.times import HOUR, interval_end, interval_start
 from tallyline.models.store import ModelStore
 from tallyline.operators.messages import parse_reviews
 from tallyline.schemas import LONG, SCORED_REVIEWS, STRING, TIMESTAMP, record
 from tallyline.sources.tables import FolderTable, ResultTable
 from tallyline.sources.topics import MessageSource
-from tallyline.streaming.runner import RunLimits, run_stream
+from tallyline.streaming.runner import RunLimits, prepare_table, run_stream
 from tallyline.streaming.serving import ServingModels
 from tallyline.streaming.sinks import TallyTable, UpsertTable, with_fallback
 
+log = logging.getLogger(__name__)
+
+PREVIEW_ROWS = 5
 BATCH_SECONDS = 5
 IDLE_SECONDS = 120
 LIVE = RunLimits(trigger_seconds=BATCH_SECONDS, idle_seconds=IDLE_SECONDS)
 
 TIMED_REVIEWS = record(SCORED_REVIEWS, batch_end=TIMESTAMP)
 
+_PREVIEW_ENTRY = record(arrived_at=TIMESTAMP, message_id=LONG, text=STRING, labels=ArrayType(STRING))
+BATCH_LOG = record(batch_end=TIMESTAMP, rows_received=LONG, rows_written=LONG, preview=ArrayType(_PREVIEW_ENTRY))
+
 _TREND_COLUMNS = dict(zip(SENTIMENTS, ("negative", "neutral", "positive"), strict=True))
 
 
@@ -30,20 +41,41 @@ def score_reviews(
     checkpoint: str,
     limits: RunLimits = LIVE,
     fallback: FolderTable | None = None,
+    batch_log: FolderTable | None = None,
 ) -> int:
     """Label every message with the model in service when its batch begins, and append it to the results table.
 
-    A ``fallback`` takes the messages of a batch that cannot be written.
+    A ``fallback`` takes the messages of a batch that cannot be written. A ``batch_log`` is told of the rows received
+    before each write, and of the rows written only after it.
     """
     models = ServingModels(store)
 
     def write(batch: DataFrame, load: str) -> None:
-        table.append(models.label_now(parse_reviews(batch)), load)
-
-    table.create()
+        rows = batch.count()
+        log.info("load %s: %d rows received", load, rows)
+        timed = batch.withColumn("batch_end", interval_end(F.col("arrived_at"), BATCH_SECONDS))
+        scored = models.label_now(parse_reviews(timed)).drop("payload")
+        if batch_log is None:
+            table.append(scored, load)
+        else:
+            received = timed.groupBy("batch_end").agg(F.expr("count(*) AS rows_received"))
+            batch_log.append(received.to(BATCH_LOG), f"{load}-received")
+            with cached(scored):
+                table.append(scored, load)
+                batch_log.append(_written_per_batch(scored).to(BATCH_LOG), f"{load}-written")
+        log.info("load %s: %d rows written", load, rows)
+
+    prepare_table(table, checkpoint)
     return run_stream(source.stream(limits.batch_limit), with_fallback(write, fallback), checkpoint, limits)
 
 
+def read_batch_log(batch_log: FolderTable) -> DataFrame:
+    """One row per five seconds of arrival time from the log of ``score_reviews``, in however many reads they came."""
+    first_arrivals = F.slice(F.sort_array(F.flatten(F.collect_list("preview"))), 1, PREVIEW_ROWS)
+    preview = F.transform(first_arrivals, lambda entry: entry.dropFields("arrived_at")).alias("preview")
+    return batch_log.read().groupBy("batch_end").agg(*sums_or_zero(["rows_received", "rows_written"]), preview)
+
+
 def score_reviews_as_of_arrival(
     source: MessageSource, store: ModelStore, table: ResultTable, checkpoint: str, limits: RunLimits = LIVE
 ) -> int:
@@ -55,7 +87,7 @@ def score_reviews_as_of_arrival(
         span = timed.selectExpr("unix_micros(min(batch_end))", "unix_micros(max(batch_end))").first()
         table.append(models.label_as_of(parse_reviews(timed), "batch_end", *span), load)
 
-    table.create()
+    prepare_table(table, checkpoint)
     return run_stream(source.stream(limits.batch_limit), write, checkpoint, limits)
 
 
@@ -126,3 +158,11 @@ def read_bursts(table: UpsertTable, gap_seconds: int = IDLE_SECONDS) -> DataFram
         F.expr("sum(empty_texts) AS empty_texts"),
     )
     return bursts.drop("session_window")
+
+
+def _written_per_batch(scored: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("batch_end").orderBy(*ARRIVAL_ORDER))
+    firsts = scored.withColumn("place", place).where(F.col("place") <= PREVIEW_ROWS)
+    entry = F.struct(*ARRIVAL_ORDER, "text", F.array(*ASPECTS).alias("labels"))
+    previews = firsts.groupBy("batch_end").agg(F.collect_list(entry).alias("preview"))
+    return scored.groupBy("batch_end").agg(F.expr("count(*) AS rows_written")).join(previews, "batch_end")

@@ -3,19 +3,17 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.models.model import SentimentModel
 from tallyline.models.store import ModelError, ModelStore
-from tallyline.operators.scoring import label_reviews, predict_classes, with_labels
+from tallyline.operators.scoring import label_by_turn, label_reviews
 
 log = logging.getLogger(__name__)
 
-# How many models one pass over a batch applies side by side.
-MODELS_PER_PASS = 8
+_MODELS_PER_LOAD = 64
 
 
 @dataclass(frozen=True)
@@ -29,9 +27,8 @@ class _Term:
 class ServingModels:
     """Labels batches of reviews, asking the store anew for each. While it is out of reach, the last model stays."""
 
-    def __init__(self, store: ModelStore, models_per_pass: int = MODELS_PER_PASS):
+    def __init__(self, store: ModelStore):
         self._store = store
-        self._models_per_pass = models_per_pass
         self._terms: list[_Term] = []
 
     def label_now(self, reviews: DataFrame) -> DataFrame:
@@ -48,14 +45,7 @@ class ServingModels:
         self._refresh(lambda: self._terms_between(earliest, latest))
         passed = ", ".join(f"unix_micros({time}) > {term.since}L" for term in self._terms[1:])
         term = F.expr(f"array_size(array_remove(array({passed or 'false'}), false))")
-        passes = []
-        for first in range(0, len(self._terms), self._models_per_pass):
-            models = [term.model for term in self._terms[first : first + self._models_per_pass]]
-            served = reviews.withColumn("_turn", term - first).where(F.col("_turn").between(0, len(models) - 1))
-            model_id = F.get(F.lit([model.model_id for model in models]), "_turn").cast("long")
-            predicted = predict_classes(served, models).withColumn("model_id", model_id)
-            passes.append(with_labels(predicted, F.expr("predicted[_turn]")).drop("predicted", "_turn"))
-        return reduce(DataFrame.unionByName, passes)
+        return label_by_turn(reviews, [term.model for term in self._terms], term)
 
     def _refresh(self, look_up: Callable[[], list[_Term]]) -> None:
         try:
@@ -76,6 +66,6 @@ class ServingModels:
 
         models = {term.model.model_id: term.model for term in self._terms}
         if missing := [model_id for _, model_id in wanted if model_id not in models]:
-            for group in self._store.load_in_groups(promoted.where(F.col("model_id").isin(missing)), MODELS_PER_PASS):
+            for group in self._store.load_in_groups(promoted.where(F.col("model_id").isin(missing)), _MODELS_PER_LOAD):
                 models.update((model.model_id, model) for model in group)
         return [_Term(since, models[model_id]) for since, model_id in wanted]

@@ -17,6 +17,7 @@ from tallyline.plans.datasets import import_labeled_csv
 from tallyline.plans.reviews import review_csv_to_messages, review_run_end_to_end
 from tallyline.schemas import REVIEW_FILES
 from tallyline.sources.csv_files import MISSING_MARKERS, spread_large_files
+from tallyline.sources.folders import VersionedFolder
 from tallyline.sources.topics import FolderTopic
 from tallyline.sources.uploads import read_review_files
 from tests import brute_force
@@ -73,6 +74,21 @@ def test_a_large_file_in_a_folder_is_read_by_many_tasks_with_the_same_records(sp
     assert_rows(csv_reviews(parts), brute_force.csv_reviews(files))
 
 
+@pytest.mark.parametrize("route", ["whole", "cut", "split", "hidden"])
+def test_every_route_reads_bare_quotes_quoted_line_breaks_and_empty_lines_alike(spark, tmp_path, route):
+    # Made-up records, with quotes that open no cell and lines that read differently inside and outside quotes.
+    records = ['6" tall,x', '"two\nlines",5"', '"a\n""\n,""b""\n",x', '"x","\n","\r\n\n"', "plain", "", '"",a"b"c"']
+    content = ("\ufefftext,b,c\n" + "\r\n".join(random.Random(0).choices(records, k=5_000)) + "\nlast\r").encode()
+    name = "_export.csv" if route == "hidden" else "export.csv"
+    (tmp_path / name).write_bytes(content)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        parts = read_review_files(spark, str(tmp_path), 3_000 if route in ("split", "hidden") else len(content))
+    if route == "cut":
+        parts = spread_large_files(parts, max_whole_bytes=10)
+    assert parts.count() == (1 if route == "whole" else 3)
+    assert_rows(csv_reviews(parts), brute_force.csv_reviews([{"file_name": name, "file_bytes": content}]))
+
+
 def test_labelled_files_are_imported_and_the_others_listed(spark, any_data, out):
     def number(cell):
         return float(cell) if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", cell or "") else None
@@ -100,8 +116,11 @@ def test_each_file_of_a_folder_has_its_own_header_and_row_limit(spark, tmp_path,
     (tmp_path / "in" / "march").mkdir(parents=True)
     (tmp_path / "in" / "a.csv").write_text('stars,text\n1,5" tall\n2,two\n3,three\n')
     (tmp_path / "in" / "march" / "a.csv").write_text("comment,stars\nfirst,1\n")
-    reviews = publish_reviews(read_review_files(spark, str(tmp_path / "in")), FolderTopic(spark, out), first_rows=2)
-    assert_rows(reviews, [("a.csv", 0, '5" tall'), ("a.csv", 1, "two"), ("march/a.csv", 0, "first")])
+    files, topic = read_review_files(spark, str(tmp_path / "in")), FolderTopic(spark, out)
+    expected = [("a.csv", 0, '5" tall'), ("a.csv", 1, "two"), ("march/a.csv", 0, "first")]
+    assert_rows(csv_reviews(files, first_rows=2), expected)
+    publish_reviews(files, topic, first_rows=2)
+    assert_rows([json.loads(row.payload).values() for row in topic.read().collect()], [row[1:] for row in expected])
 
 
 def test_a_failed_publish_fails_the_job_and_sends_nothing(spark, out):
@@ -124,6 +143,7 @@ def test_a_run_scores_every_record_afresh_and_then_retrains(spark, awkward, out)
         assert store.history.read().count() == run
 
 
-def test_a_run_without_records_or_labels_gives_no_rows_and_a_warning(spark, empty, caplog):
-    assert review_run_end_to_end(spark, empty).isEmpty()
+def test_a_run_without_records_or_labels_gives_no_rows_and_says_why(spark, empty, out, caplog):
+    assert review_run_end_to_end(spark, empty, out).isEmpty()
+    assert "samples" in VersionedFolder(spark, f"{out}/retraining").current().read_json("outcome.json")["skipped"]
     assert "not retrained" in caplog.text

@@ -1,26 +1,29 @@
+import logging
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.domain import ASPECTS
-from tallyline.functions.times import interval_end
 from tallyline.models.store import ModelStore
 from tallyline.operators.messages import parse_reviews
+from tallyline.operators.scoring import label_by_turn, label_reviews
 from tallyline.plans import reviews as queries
 from tallyline.plans import reviews_sql
-from tallyline.schemas import SCORED_REVIEWS
+from tallyline.plugins.encoders import EmbeddingEncoder
+from tallyline.schemas import MESSAGES, SCORED_REVIEWS
 from tallyline.sources.catalog import load_table
 from tallyline.sources.tables import FolderTable
 from tallyline.streaming import reviews
-from tallyline.streaming.runner import BACKLOG, RunLimits, discard_checkpoint, run_stream
-from tallyline.streaming.serving import ServingModels
+from tallyline.streaming.runner import BACKLOG, RunLimits, begin_reset, run_stream
 from tests.awkward import review_payload
-from tests.streams import Feed, forget_last_commit, in_arrival_order
+from tests.streams import Feed, FlakyTable, forget_last_commit, in_arrival_order
 from tests.support import assert_matches_sql, assert_rows, at, table_rows, write_tables
 
 CONSUMERS = {
     queries.review_stream_to_sentiment: reviews_sql.LABELED_MESSAGES_SQL,
+    queries.review_stream_batch_log: reviews_sql.BATCH_LOG_SQL,
     queries.review_stream_model_reload: reviews_sql.LABELS_AS_OF_ARRIVAL_SQL,
     queries.review_stream_sentiment_trend: reviews_sql.HOURLY_SENTIMENT_SQL,
     queries.review_stream_idle_stop: reviews_sql.BURSTS_SQL,
@@ -72,12 +75,31 @@ def test_a_running_stream_follows_a_promotion_and_outlasts_the_store(spark, feed
     assert "keeping model 8" in caplog.text
 
 
-def test_more_models_than_fit_one_pass_give_the_same_labels(spark, awkward):
-    messages = parse_reviews(load_table(spark, awkward, "review_messages"))
-    timed = messages.withColumn("batch_end", interval_end(F.col("arrived_at"), 5))
-    labeled = ServingModels(ModelStore(spark, awkward), models_per_pass=3).label_as_of(timed, "batch_end", 0, 2**62)
-    result = labeled.select("message_id", "batch_end", "model_id", *ASPECTS)
-    assert_matches_sql(result, awkward, reviews_sql.LABELS_AS_OF_ARRIVAL_SQL)
+def test_each_row_gets_the_labels_of_its_own_head_and_encoder(spark, awkward):
+    store = ModelStore(spark, awkward)
+    current, encoder = store.current(), store.encoder()
+    opposite = EmbeddingEncoder(spark, encoder.tokenizer, encoder.ids, -encoder.vectors)
+    models = [current, replace(current, model_id=99, encoder=opposite), store.candidate()]
+    messages, turn = parse_reviews(load_table(spark, awkward, "review_messages")), F.expr("int(pmod(message_id, 3))")
+    columns = ("message_id", "model_id", *ASPECTS)
+    alone = (label_reviews(messages.where(turn == number), model) for number, model in enumerate(models))
+    expected = [row for labeled in alone for row in labeled.select(*columns).collect()]
+    assert_rows(label_by_turn(messages, models, turn).select(*columns), expected)
+
+
+def test_rows_are_logged_as_written_only_once_they_are(spark, feed, out, caplog):
+    feed.send(message(1) + message(2))
+    table = FlakyTable(spark, f"{out}/results", SCORED_REVIEWS, failing={1})
+    fallback = FolderTable(spark, f"{out}/fallback", MESSAGES)
+    batch_log = FolderTable(spark, f"{out}/log", reviews.BATCH_LOG)
+    store = ModelStore(spark, feed.data_dir)
+    for written in (0, 2):
+        with caplog.at_level(logging.INFO, "tallyline"):
+            reviews.score_reviews(feed.archive, store, table, f"{out}/checkpoint", BACKLOG, fallback, batch_log)
+        [entry] = reviews.read_batch_log(batch_log).collect()
+        assert (entry.rows_received, entry.rows_written, len(entry.preview)) == (2, written, written)
+        assert "2 rows received" in caplog.text
+        assert ("2 rows written" in caplog.text) == bool(written)
 
 
 def test_idle_time_does_not_count_during_a_batch(feed, out):
@@ -117,5 +139,5 @@ def test_after_discarding_the_checkpoint_all_is_read_again_under_new_load_names(
     loads = []
     for _ in range(2):
         run_stream(feed.archive.stream(), lambda _, load: loads.append(load), out, BACKLOG)
-        discard_checkpoint(spark, out)
+        begin_reset(spark, out)
     assert len(set(loads)) == 2
