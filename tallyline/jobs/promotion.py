@@ -22,7 +22,7 @@ _CANDIDATE_REPORT = record(
 
 
 def promote_from_files(metric_files: DataFrame, out: str) -> DataFrame:
-    """Decide every cycle of every deployment from its two metrics files, and return the history entries.
+    """Decide every cycle of every deployment from its two metrics files, and return their history as written.
 
     Under ``out``, ``history`` gains a JSON line for each decision it lacks, ``deployments`` holds each
     one's latest promoted model with its metrics, and ``failed_cycles`` lists what could not be decided.
@@ -42,7 +42,7 @@ def promote_from_files(metric_files: DataFrame, out: str) -> DataFrame:
     )
     if failed:
         log.warning("%d cycles have no usable metrics; they are listed in %s/failed_cycles", failed, out)
-    return entries
+    return history.read().join(cycles, "cycle_id", "left_semi")
 
 
 def challenge(

@@ -81,6 +81,15 @@ def metrics_summary(metrics: Column) -> Column:
     return F.coalesce(aspects, F.create_map().cast(METRICS_BY_ASPECT))
 
 
+def summary_list(summary: Column) -> Column:
+    """A summary as a list of ``aspect``, ``accuracy`` and ``f1``, in order of aspect."""
+
+    def flattened(entry: Column) -> Column:
+        return F.struct(entry.key.alias("aspect"), *(entry.value[name].alias(name) for name in ("accuracy", "f1")))
+
+    return F.sort_array(F.transform(F.map_entries(summary), flattened))
+
+
 def latest_per_deployment(cycles: DataFrame) -> DataFrame:
     return first_per_key(cycles, ["deployment"], [F.desc(name) for name in CYCLE_ORDER])
 

@@ -69,6 +69,18 @@ def compare_and_promote(spark: SparkSession, data_dir: str, out: str | None = No
     return entries.select("cycle_id", "deployment", *scores, "status", "backup_number", "backup_name")
 
 
+def promotion_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Log every past decision and read the history back, with both models' metrics for each aspect."""
+    entries = promote_from_files(load_table(spark, data_dir, "metric_files"), out or run_folder(spark, "promotions"))
+    return entries.select(
+        "cycle_id",
+        "deployment",
+        F.col("timestamp").alias("time_stamp"),
+        *("old_f1", "new_f1", "improvement", "status", "backup_name"),
+        *(promotion.summary_list(F.col(f"{side}_metrics_summary")).alias(f"{side}_summary") for side in ("old", "new")),
+    )
+
+
 def metric_changes_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the new model of each cycle gained or lost on each aspect."""
     return promotion.aspect_changes(promotion.read_metrics(load_table(spark, data_dir, "metric_files")))

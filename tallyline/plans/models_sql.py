@@ -106,15 +106,33 @@ cycles AS (
   FROM documents)
 """
 
-DECISIONS_SQL = f"""{_WITH_CYCLES},
+_WITH_DECISIONS = f"""{_WITH_CYCLES},
 numbered AS (
   SELECT *, if(better, row_number() OVER (PARTITION BY deployment, better ORDER BY compared_at, cycle_id), NULL) AS n,
          strftime(make_timestamp(epoch_us(compared_at)) + INTERVAL 7 HOUR, '%Y%m%d_%H%M%S') AS stamp
-  FROM cycles WHERE better IS NOT NULL)
-SELECT cycle_id, deployment, old_f1, new_f1, new_f1 - old_f1 AS improvement,
-       if(better, 'UPDATED', 'SKIPPED_WORSE') AS status, n AS backup_number,
-       printf('%s_%s_%02d', deployment, stamp, n) AS backup_name
-FROM numbered
+  FROM cycles WHERE better IS NOT NULL),
+decisions AS (
+  SELECT *, new_f1 - old_f1 AS improvement, if(better, 'UPDATED', 'SKIPPED_WORSE') AS status,
+         printf('%s_%s_%02d', deployment, stamp, n) AS backup_name
+  FROM numbered)
+"""
+
+DECISIONS_SQL = f"""{_WITH_DECISIONS}
+SELECT cycle_id, deployment, old_f1, new_f1, improvement, status, n AS backup_number, backup_name FROM decisions
+"""
+
+
+def _summary_of(document: str) -> str:
+    entry = f"json_extract({document}, '/' || name)"
+    metrics = ", ".join(f"{metric} := {json_value(entry, f'$.{metric}', 'DOUBLE')}" for metric in ("accuracy", "f1"))
+    names = f"list_sort(coalesce(json_keys({document}), []))"
+    return f"[struct_pack(aspect := name, {metrics}) FOR name IN {names} IF name <> 'overall']"
+
+
+HISTORY_SQL = f"""{_WITH_DECISIONS}
+SELECT cycle_id, deployment, stamp AS time_stamp, old_f1, new_f1, improvement, status, backup_name,
+       {_summary_of("old_json")} AS old_summary, {_summary_of("new_json")} AS new_summary
+FROM decisions
 """
 
 SERVICE_PERIODS_SQL = f"""{_WITH_CYCLES}

@@ -11,7 +11,7 @@ from tallyline.plans import models, training
 from tallyline.plans.reviews import candidate_label_changes, mention_logits
 from tallyline.sources.folders import VersionedFolder
 from tests.awkward import model_row
-from tests.support import assert_rows, stored, table_rows, tuples, write_tables
+from tests.support import START, assert_rows, stored, table_rows, tuples, write_tables
 
 
 def scores(f1: float) -> dict:
@@ -112,6 +112,17 @@ def test_deciding_from_files_logs_each_cycle_once_and_tracks_deployments(spark,
     assert_rows(failed, [("new_metrics", 4), ("old_metrics", 2)])
 
 
+def test_the_history_is_read_back_with_its_summaries(spark, tmp_path):
+    new = '{"size": {"f1": 0.25, "accuracy": "x"}, "overall": {"f1": 0.5}, "Price": 3}'
+    cycles = [(1, "shop", START, 1, None, new), (2, "shop", START, 2, new, '{"overall": {"f1": 0.5}}')]
+    summary = [{"aspect": "Price", "accuracy": None, "f1": None}, {"aspect": "size", "accuracy": None, "f1": 0.25}]
+    expected = [
+        (1, "shop", "20250310_070000", 0.0, 0.5, 0.5, "UPDATED", "shop_20250310_070000_01", [], summary),
+        (2, "shop", "20250310_070000", 0.5, 0.5, 0.0, "SKIPPED_WORSE", None, summary, []),
+    ]
+    assert_rows(models.promotion_history(spark, write_tables(tmp_path, metric_files=cycles)), expected)
+
+
 def test_a_cycle_promotes_a_better_model_and_leaves_its_records(spark, small, out):
     before = models.evaluate_current_model(spark, small).where("aspect = 'overall'").first()
     result = training.retrain_cycle(spark, small, out).first()
