@@ -36,6 +36,7 @@ from tallyline.sources.tables import FolderTable, ResultTable, open_table, save_
 from tallyline.sources.topics import open_source, open_topic
 from tallyline.sources.uploads import read_review_files, read_videos
 from tallyline.streaming import frames as frame_stream
+from tallyline.streaming import live_view
 from tallyline.streaming import reviews as review_stream
 from tallyline.streaming.runner import RunLimits
 
@@ -75,12 +76,22 @@ def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def vehicle_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the data sets of the vehicle dashboard."""
-    counts = _stored_rows(spark, args, VEHICLE_COUNTS)
+    if args.latest and not _is_plain(args.table):
+        counts = _table(spark, args, VEHICLE_COUNTS).read_latest("processed_at", args.latest)
+    else:
+        counts = _stored_rows(spark, args, VEHICLE_COUNTS)
     if args.latest:
-        counts = latest_rows(counts, args.latest).drop("position")
+        counts = materialize(latest_rows(counts, args.latest).drop("position"), "latest-rows")
     return dashboards.refresh_vehicle_dashboard(counts, args.out)["totals"]
 
 
+def follow_counts(spark: SparkSession, args: Namespace) -> None:
+    """Keep the vehicle dashboard on the latest rows of a growing folder of counts."""
+    version = VersionedFolder(spark, args.table).current()
+    files = version.path if version else args.table
+    live_view.LiveView(spark, args.out).follow(files, args.checkpoint, _limits(args, live_view.LIVE))
+
+
 def reset(spark: SparkSession, args: Namespace) -> dict:
     """Empty a result table and discard the checkpoint of its stream."""
     return {"rows_removed": upkeep.reset_table(spark, _table(spark, args, RESULT_SCHEMAS[args.kind]), args.checkpoint)}
@@ -194,10 +205,10 @@ _VIDEOS = _group(
     _option("--detector", "ONNX file of a detection network; without it, objects are marked by grey level"),
     _option("--codec", "format of the thumbnails", choices=CODECS, default="png"),
 )
+_FALLBACK = _option("--fallback", "folder that keeps batches whose write fails until the next run, instead of failing")
 _CONSUMER = _group(
-    _option("--fallback", "folder that keeps batches whose write fails until the next run, instead of failing"),
     _option("--backlog", "work off the messages already there, then stop", action="store_true"),
-    _option("--batch-limit", "most files or broker messages per batch", type=int),
+    _option("--batch-limit", "most files or broker messages per batch; by default as suits the cluster", type=int),
     _option("--trigger-seconds", "time between batches", type=float),
     _option("--deadline-seconds", "stop after this long; inf never stops", type=float),
     _option("--idle-seconds", "stop after this long without messages; inf never stops", type=float),
@@ -226,13 +237,14 @@ _TRAINING = _group(
 
 COMMANDS = {
     publish_videos: (_VIDEOS, _TOPIC, _OUT),
-    consume_frames: (_TOPIC, _TABLE, _CHECKPOINT, _CONSUMER),
+    consume_frames: (_TOPIC, _TABLE, _CHECKPOINT, _FALLBACK, _CONSUMER),
     run_videos: (_VIDEOS, _TOPIC, _TABLE, _OUT),
     monitor: (_TABLE,),
     vehicle_dashboard: (_TABLE, _OUT, _option("--latest", "cover only this many of the latest rows", type=int)),
+    follow_counts: (_option("--table", "a table folder or Parquet files", required=True), _OUT, _CHECKPOINT, _CONSUMER),
     reset: (_TABLE, _CHECKPOINT, _option("--kind", "what the table holds", choices=RESULT_SCHEMAS, required=True)),
     publish_reviews: (_FILES, _TOPIC, _option("--first-rows", "publish only this many records per file", type=int)),
-    consume_reviews: (_TOPIC, _STORE, _TABLE, _CHECKPOINT, _CONSUMER),
+    consume_reviews: (_TOPIC, _STORE, _TABLE, _CHECKPOINT, _FALLBACK, _CONSUMER),
     run_reviews: (_FILES, _TOPIC, _STORE, _LABELED, _TABLE, _OUT),
     sentiment_dashboard: (_TABLE, _OUT, _SEED, _option("--sample", "cover only this many random rows", type=int)),
     rescore: (_TABLE, _STORE, _OUT),
@@ -288,8 +300,13 @@ def _table(spark: SparkSession, args: Namespace, schema: StructType) -> ResultTa
 
 
 def _stored_rows(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
-    is_plain = args.table.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(args.table) if is_plain else _table(spark, args, schema).read()
+    if _is_plain(args.table):
+        return spark.read.parquet(args.table, mergeSchema=True)
+    return _table(spark, args, schema).read()
+
+
+def _is_plain(table: str) -> bool:
+    return table.rstrip("/").endswith(".parquet")
 
 
 def _limits(args: Namespace, live: RunLimits) -> RunLimits:

@@ -6,8 +6,10 @@ from tallyline.execution import run_folder
 from tallyline.jobs.dashboards import refresh_vehicle_dashboard
 from tallyline.jobs.upkeep import merge_messages, monitor_counts
 from tallyline.operators import counts, vehicle_reports
-from tallyline.sources.catalog import load_table, load_table_or_empty
+from tallyline.sources.catalog import load_table, load_table_or_empty, table_path
 from tallyline.sources.tables import save_table
+from tallyline.streaming.live_view import LiveView
+from tallyline.streaming.runner import BACKLOG, RunLimits
 
 
 def vehicle_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -15,6 +17,16 @@ def vehicle_report_refresh(spark: SparkSession, data_dir: str, out: str | None =
     return refresh_vehicle_dashboard(_stored(spark, data_dir), out or run_folder(spark, "vehicle-dashboard"))["videos"]
 
 
+def vehicle_live_view_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, limits: RunLimits = BACKLOG
+) -> DataFrame:
+    """Keep the dashboard on the latest 500 rows while the table grows, and return the totals of every refresh."""
+    out = out or run_folder(spark, "live-view")
+    view = LiveView(spark, out)
+    view.follow(table_path(data_dir, "vehicle_counts"), f"{out}/checkpoint", limits)
+    return view.refreshes.read()
+
+
 def vehicle_table_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and vehicles per video, to see that data has arrived; warns if the table is empty or missing."""
     return monitor_counts(load_table_or_empty(spark, data_dir, "vehicle_counts"))

@@ -102,3 +102,16 @@ SELECT *, 'updated' AS action FROM arrived SEMI JOIN kept USING (video_id, frame
 UNION ALL SELECT *, 'inserted' FROM arrived ANTI JOIN kept USING (video_id, frame_number)
 UNION ALL SELECT *, 'kept' FROM kept ANTI JOIN arrived USING (video_id, frame_number)
 """
+
+# A row can be in a view only if fewer than 500 rows were processed between it and the refresh.
+REFRESH_TOTALS_SQL = f"""
+WITH timed AS (SELECT *, to_timestamp(floor(epoch_us(processed_at) / 5000000) * 5 + 5) AS until FROM vehicle_counts),
+intervals AS (SELECT until, sum(count(*)) OVER (ORDER BY until) AS so_far FROM timed GROUP BY until),
+views AS (
+  SELECT now.until AS refreshed_at, timed.*
+  FROM intervals now JOIN intervals own ON own.so_far BETWEEN now.so_far - 499 AND now.so_far
+  JOIN timed ON timed.until = own.until
+  QUALIFY row_number() OVER (PARTITION BY refreshed_at ORDER BY processed_at DESC, {_VALUES}) <= 500)
+SELECT refreshed_at, {COUNT_SUMS}, count(*) AS records, max(processed_at) AS last_update
+FROM views GROUP BY refreshed_at
+"""

@@ -37,6 +37,8 @@ def test_videos_go_to_the_dashboard_step_by_step(spark, run, awkward, out):
     assert_rows(stored(spark, f"{out}/counts").select("video_id", "frame_number"), expected)
     assert f"|{len(expected)} " in run(f"vehicle-dashboard --table {out}/counts --out {out}/dashboard")
     assert "|4 " in run(f"vehicle-dashboard --table {out}/counts --out {out}/dashboard --latest 4")
+    run(f"follow-counts --table {out}/counts --out {out}/live --checkpoint {out}/live-checkpoint --backlog")
+    assert max(row.records for row in stored(spark, f"{out}/live/refreshes").collect()) == len(expected)
 
 
 def test_the_video_application_fills_a_sql_table(run, awkward, out):
@@ -44,6 +46,7 @@ def test_the_video_application_fills_a_sql_table(run, awkward, out):
     report = run(f"run-videos --videos {awkward}/video_files.parquet --topic {out}/topic {table} --out {out}")
     assert "one pixel" in report
     assert sorted(run(f"monitor {table}").splitlines()) == sorted(report.splitlines())
+    assert "|2 " in run(f"vehicle-dashboard {table} --out {out}/dashboard --latest 2")
 
 
 def test_reviews_go_to_the_dashboard_step_by_step(spark, run, awkward, out):

@@ -5,12 +5,15 @@ import pytest
 from tallyline.jobs.dashboards import refresh_sentiment_dashboard, refresh_vehicle_dashboard
 from tallyline.jobs.upkeep import audit_messages, merge_messages
 from tallyline.operators.counts import dedup_frames
+from tallyline.operators.vehicle_reports import refresh_leaders, totals_per_refresh
 from tallyline.plans import counts_sql, reviews_sql
-from tallyline.plans.counts import vehicle_table_monitor
+from tallyline.plans.counts import vehicle_live_view_stream, vehicle_table_monitor
 from tallyline.plans.reviews import sentiment_report_refresh
-from tallyline.schemas import STRING, record
+from tallyline.schemas import SENTIMENT_RESULTS, STRING, VEHICLE_COUNTS, record
 from tallyline.sources.catalog import load_table, table_path
-from tests.support import assert_matches_sql, assert_rows, write_parquet
+from tallyline.sources.folders import VersionedFolder
+from tests.streams import Feed, forget_last_commit
+from tests.support import assert_matches_sql, assert_rows, at, frame, table_rows, write_parquet
 
 
 def test_the_vehicle_dashboard_holds_all_its_data_sets(spark, tiny, out):
@@ -50,6 +53,48 @@ def test_missing_or_unreadable_results_give_an_empty_report_and_a_warning(spark,
     assert "cannot be read" in caplog.text
 
 
+def test_files_with_different_aspects_all_count(spark, tmp_path):
+    folder = table_path(tmp_path, "sentiment_results")
+    write_parquet(f"{folder}/a.parquet", record(size=STRING), [("POS",)])
+    write_parquet(f"{folder}/b.parquet", SENTIMENT_RESULTS, [("text", *["POS"] * 8)])
+    grid = {row[:2]: row.reviews for row in sentiment_report_refresh(spark, str(tmp_path)).collect()}
+    assert (len(grid), grid["size", "POS"], grid["price", "POS"]) == (24, 2, 1)
+
+
+def test_a_failed_job_leaves_the_previous_dashboard_in_force(spark, tiny, out):
+    results = load_table(spark, tiny, "sentiment_results")
+    refresh_sentiment_dashboard(spark, lambda: results, out)
+    with pytest.raises(Exception, match="executor lost"):
+        refresh_sentiment_dashboard(spark, lambda: results.where("assert_true(false, 'executor lost') IS NULL"), out)
+    assert VersionedFolder(spark, out).superseded() == []
+
+
+def test_the_live_view_is_the_same_after_cuts_restarts_and_replays(spark, tiny, tmp_path, out):
+    rows = sorted(table_rows(tiny, "vehicle_counts"), key=lambda row: row["processed_at"])
+    feed = Feed(spark, tmp_path, "vehicle_counts")
+    for part in (rows[:3], rows[3:701], rows[701:]):
+        feed.send(part)
+        refreshes = vehicle_live_view_stream(spark, feed.data_dir, out)
+        forget_last_commit(f"{out}/checkpoint")
+    assert_matches_sql(refreshes, tiny, counts_sql.REFRESH_TOTALS_SQL)
+    view = VersionedFolder(spark, f"{out}/dashboard").current()
+    assert {"totals", "distribution", "timeline", "videos", "latest"} < set(view.names())
+    assert_matches_sql(spark.read.parquet(f"{view.path}/totals"), tiny, counts_sql.LIVE_TOTALS_SQL)
+
+
+def test_views_that_cross_blocks_and_crowded_intervals(spark):
+    seconds = [second for second in range(0, 2_000, 5) for _ in range(second % 7)]
+    counts = frame(spark, VEHICLE_COUNTS, [{"car_count": n, "processed_at": at(s)} for n, s in enumerate(seconds)])
+    latest_first = sorted(range(len(seconds)), key=lambda n: -seconds[n])
+    expected = [(at(now + 5), sum([n for n in latest_first if seconds[n] <= now][:4])) for now in set(seconds)]
+    assert_rows(totals_per_refresh(refresh_leaders(counts, 5, 4), 4).select("refreshed_at", "car_count"), expected)
+
+
+def test_the_live_view_warns_about_an_empty_table(spark, empty, caplog):
+    assert vehicle_live_view_stream(spark, empty).isEmpty()
+    assert "is empty" in caplog.text
+
+
 def test_the_monitor_warns_about_a_missing_table(spark, tmp_path, caplog):
     assert vehicle_table_monitor(spark, str(tmp_path)).isEmpty()
     assert "is missing" in caplog.text
