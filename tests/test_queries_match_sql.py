@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     frames.frame_stream_minute_windows: frames_sql.MINUTE_TOTALS_SQL,
     frames.frame_stream_latest_per_video: frames_sql.LATEST_FRAMES_SQL,
     counts.vehicle_report_refresh: counts_sql.VIDEO_STATS_SQL,
+    counts.vehicle_live_view_stream: counts_sql.REFRESH_TOTALS_SQL,
     counts.vehicle_table_monitor: counts_sql.TABLE_MONITOR_SQL,
     counts.vehicle_totals: counts_sql.HEADLINE_TOTALS_SQL,
     counts.vehicle_distribution: counts_sql.TYPE_DISTRIBUTION_SQL,
@@ -59,6 +60,7 @@ STATED_IN_SQL = {
     reviews.review_stream_model_reload: reviews_sql.LABELS_AS_OF_ARRIVAL_SQL,
     reviews.review_stream_sentiment_trend: reviews_sql.HOURLY_SENTIMENT_SQL,
     reviews.review_stream_idle_stop: reviews_sql.BURSTS_SQL,
+    reviews.review_stream_batch_log: reviews_sql.BATCH_LOG_SQL,
     reviews.encode_reviews: reviews_sql.FEATURES_SQL,
     reviews.sentiment_probabilities: reviews_sql.PROBABILITIES_SQL,
     reviews.mention_logits: reviews_sql.MENTION_SCORES_SQL,
@@ -80,6 +82,7 @@ STATED_IN_SQL = {
     models.validation_loss: models_sql.LOSS_SQL,
     models.candidate_promotion_check: models_sql.CANDIDATE_COMPARISON_SQL,
     models.compare_and_promote: models_sql.DECISIONS_SQL,
+    models.promotion_history: models_sql.HISTORY_SQL,
     models.metric_changes_by_aspect: models_sql.ASPECT_CHANGES_SQL,
     models.serving_model_periods: models_sql.SERVICE_PERIODS_SQL,
 }
