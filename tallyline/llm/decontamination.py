@@ -1,20 +1,33 @@
 """Finding the documents that contain passages of a benchmark, verbatim or lightly edited."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tallyline.execution import materialize
-from tallyline.llm.columns import MAX_BROADCAST_ENTRIES, Lookup, by_slices, once_per_worker, slices, text_of
+from pyspark.sql.types import StructType
+
+from tallyline.execution import materialize, small_frame
+from tallyline.llm.columns import (
+    MAX_BROADCAST_ENTRIES,
+    Lookup,
+    by_slices,
+    once_per_worker,
+    slices,
+    text_of,
+    with_fields,
+)
 from tallyline.llm.qgram_search import Folded, PassageIndex
 from tallyline.llm.texts import folding
 
 _MATCH_COLUMNS = "doc_id long, text_hash long, item_id long, start long, end long, edits long"
 
+# Gives a task the index of some of the passages, and the item of each.
+_Block = Callable[[], tuple[PassageIndex, pa.Array]]
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -49,16 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     passages in the text, and the ``edits`` of the closest one. A passage that several items share counts for the
     lowest id. Null and empty texts match nothing, null ids are reported as null, and repeated rows count once.
     """
-    passages = materialize(_distinct_passages(benchmark, search), "passages")
-    blocks = -(-passages.count() // search.block_passages)
-    texts = docs.select(_identity().alias("identity"), text_of().alias("text")).select("identity.*", "text")
-    found = [docs.sparkSession.createDataFrame([], _MATCH_COLUMNS).limit(0)]
-    for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == number).toArrow()
-        if len(block):
-            found.append(materialize(_search_block(texts, block, search), "leaks"))
-    matches = reduce(DataFrame.union, found).groupBy("doc_id", "text_hash", "item_id")
-    return matches.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+    return _leaks(docs, _indexed_blocks(benchmark, search))
 
 
 def flag_contaminated(
@@ -70,8 +74,16 @@ def flag_contaminated(
     """Add ``contaminated``, the number ``n_items`` of benchmark items found, and ``min_edits`` (null if none).
 
     A row is judged by its own text, also if its id is null or repeated. An empty benchmark flags nothing.
+
+    A benchmark of one block is searched as the rows go by, so the corpus is read once and not shuffled. The leaks of
+    a larger one are gathered first and then joined to the rows, with the same result.
     """
-    leaks = find_leaks(docs, benchmark, search).groupBy(F.struct("doc_id", "text_hash").alias("identity"))
+    blocks = _indexed_blocks(benchmark, search)
+    if len(blocks) == 1:
+        fields = "contaminated boolean, n_items long, min_edits long"
+        return with_fields(docs, by_slices(partial(_flag_slice, blocks[0]), fields, text_of()))
+
+    leaks = _leaks(docs, blocks).groupBy(F.struct("doc_id", "text_hash").alias("identity"))
     summary = F.struct(F.count("*").alias("n_items"), F.min("edits").alias("min_edits"))
     docs, leak = Lookup(leaks.agg(summary.alias("leak")), max_broadcast).attach(docs, _identity())
     flags = {
@@ -97,20 +109,45 @@ def _distinct_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
 
 
-def _search_block(texts: DataFrame, block: pa.Table, search: LeakSearch) -> DataFrame:
-    def build(passages: pa.Table) -> tuple[PassageIndex, pa.Array]:
-        index = PassageIndex(passages["passage"].to_pylist(), search.q, search.error_rate)
-        return index, passages["item_id"].combine_chunks()
+def _indexed_blocks(benchmark: DataFrame, search: LeakSearch) -> list[_Block]:
+    def build(block: pa.Table) -> tuple[PassageIndex, pa.Array]:
+        index = PassageIndex(block["passage"].to_pylist(), search.q, search.error_rate)
+        return index, block["item_id"].combine_chunks()
 
-    indexed = once_per_worker(texts.sparkSession, build, block)
+    passages = materialize(_distinct_passages(benchmark, search), "passages")
+    count = math.ceil(passages.count() / search.block_passages)
+    blocks = (passages.where(F.pmod(F.xxhash64("passage"), F.lit(count)) == at).toArrow() for at in range(count))
+    return [once_per_worker(benchmark.sparkSession, build, block) for block in blocks if len(block)]
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, item_ids = indexed()
-            for rows in slices(batch["text"]):
-                for found in index.search(batch["text"][rows]):
-                    document = batch[rows].drop_columns("text").take(found.pop("text"))
-                    item = item_ids.take(found.pop("passage"))
-                    yield pa.record_batch({"doc_id": document[0], "text_hash": document[1], "item_id": item, **found})
 
-    return texts.mapInArrow(match, _MATCH_COLUMNS)
+def _leaks(docs: DataFrame, blocks: list[_Block]) -> DataFrame:
+    texts = docs.select(_identity().alias("identity"), text_of().alias("text")).select("identity.*", "text")
+    matches = small_frame(docs.sparkSession, [], StructType.fromDDL(_MATCH_COLUMNS))
+    for block in blocks:
+        matches = matches.union(materialize(texts.mapInArrow(partial(_match_batches, block), _MATCH_COLUMNS), "leaks"))
+    leaks = matches.groupBy("doc_id", "text_hash", "item_id")
+    return leaks.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+
+
+def _match_batches(block: _Block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        index, item_ids = block()
+        for rows in slices(batch["text"]):
+            for found in index.search(batch["text"][rows]):
+                document = batch[rows].drop_columns("text").take(found.pop("text"))
+                item = item_ids.take(found.pop("passage"))
+                yield pa.record_batch({"doc_id": document[0], "text_hash": document[1], "item_id": item, **found})
+
+
+def _flag_slice(block: _Block, texts: pa.Array) -> dict:
+    index, item_ids = block()
+    edits_by_item: list[dict] = [{} for _ in range(len(texts))]
+    for found in index.search(texts):
+        items = item_ids.take(found["passage"]).to_pylist()
+        for text, item, edits in zip(found["text"].tolist(), items, found["edits"].tolist(), strict=True):
+            edits_by_item[text][item] = min(edits, edits_by_item[text].get(item, edits))
+    return {
+        "contaminated": list(map(bool, edits_by_item)),
+        "n_items": list(map(len, edits_by_item)),
+        "min_edits": [min(own.values(), default=None) for own in edits_by_item],
+    }

@@ -74,12 +74,13 @@ def test_whole_partial_and_edited_items_are_found(spark, block_passages):
     assert [by_document[doc].edits for doc in range(4)] == [0, 0, 5, 0]
 
 
-@pytest.mark.parametrize("max_broadcast", [1000, 0])
-def test_each_row_is_judged_by_its_own_text(spark, max_broadcast):
+@pytest.mark.parametrize(("block_passages", "max_broadcast"), [(1000, 1000), (2, 1000), (2, 0)])
+def test_each_row_is_judged_by_its_own_text(spark, block_passages, max_broadcast):
     item = prose(20, "item")
     rows = [(None, item), (None, "clean"), (1, item), (1, item), (1, "clean"), *((2, text) for text in ODD_TEXTS)]
     docs = with_clashes(table(spark, DOCUMENTS, rows), "contaminated", "item_id", "text_hash")
-    flagged = flag_contaminated(docs, table(spark, BENCHMARK, [(None, item)]), max_broadcast=max_broadcast)
+    benchmark = table(spark, BENCHMARK, [(None, item)])
+    flagged = flag_contaminated(docs.coalesce(2), benchmark, LeakSearch(block_passages=block_passages), max_broadcast)
     expected = [(*row, True, 1, 0) if row[1] == item else (*row, False, 0, None) for row in rows]
     assert_rows(flagged.select("doc_id", "text", "contaminated", "n_items", "min_edits"), expected)
     assert_clashes_survive(flagged)
