@@ -103,5 +103,6 @@ class Lookup:
     def attach(self, rows: DataFrame, key: Column) -> tuple[DataFrame, str]:
         """The rows with the value of their key, null if it has none, and the name of that new column."""
         key_name, value_name = spare_name(rows, "key"), spare_name(rows, "value")
-        joined = rows.join(self._table.toDF(key_name, value_name), key == F.col(key_name), "left")
+        # As a column the key is computed before a shuffle, which then carries a text only if something else needs it.
+        joined = rows.withColumn(key_name, key).join(self._table.toDF(key_name, value_name), key_name, "left")
         return joined.drop(key_name), value_name
