@@ -5,6 +5,7 @@
    the members of all buckets with one pivot form its circle. Every candidate pair lies in some circle.
 3. Each node is compared with one pivot. That connects a large family of copies in linear time.
 4. Where a circle still has unconnected members, they are compared with the rest of it in tiles of bounded size.
+   In a crowded circle, the shingles that a member alone has first rule out most comparisons.
 5. The links are closed into connected components.
 
 All comparisons are on whole shingle sets. No step lists the pairs of a bucket, and none caps it.
@@ -26,6 +27,10 @@ from tallyline.operators.ordering import first_per_key
 BLOCK_SHINGLES = 200_000
 _SET_OVERHEAD = 100
 
+# Beyond this many blocks of unconnected members, counting their shingles costs less than the tiles it can save.
+_CROWDED_BLOCKS = 4
+_UNLINKABLE = -1
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -102,7 +107,7 @@ def _linked_texts(
     circles = _circles(_table_keys(texts))
     sets = _shingle_sets(docs, texts.join(circles, "node", "left_semi"), similarity, max_broadcast)
     stars = _links_to_pivots(circles, sets, similarity)
-    tiles = _tiles(circles.join(stars, "node", "left").join(sets.select("node", "size"), "node"), block_shingles)
+    tiles = _tiles(circles.join(stars, "node", "left"), sets, similarity, block_shingles)
     roots = lowest_connected(stars.union(_links_in_tiles(tiles, sets, similarity)))
     members = materialize(roots.join(texts.select("node", "first_id"), "node"), "members")
     lowest = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
@@ -161,32 +166,60 @@ def _links_to_pivots(circles: DataFrame, sets: DataFrame, similarity: Similarity
     return materialize(linked.select("node", "label"), "stars")
 
 
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """The tiles (``pivot``, ``left``, ``right``) in which each member of an unconnected circle takes part.
 
-    The members with a circle's heaviest label need no comparison among themselves. The others are dealt into the
-    first ``loose`` blocks, and each of these blocks meets itself and all later ones.
+    The members of a ``party`` need no comparison among themselves, as is the case for those with one label. All but
+    a circle's heaviest party are dealt into the first ``loose`` blocks, and each of these blocks meets itself and
+    all later ones.
     """
-    load = (F.col("size") + _SET_OVERHEAD) / block_shingles
-    members = members.select("pivot", "node", F.coalesce("label", "node").alias("label"), load.alias("load"))
-    members = materialize(members, "labels")
-    labels = members.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
-    plans = labels.groupBy("pivot").agg(
-        F.max_by("label", "load").alias("heaviest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("loose"),
-        F.ceil(F.max("load")).alias("settled"),
-    )
-    members = members.join(materialize(plans.where("loose > 0"), "plans"), "pivot")
+    label, load = F.coalesce("label", "node"), (F.col("size") + _SET_OVERHEAD) / block_shingles
+    members = members.join(sets, "node").withColumns({"label": label, "party": label, "load": load})
+    members = materialize(members.select("pivot", "node", "label", "party", "load"), "members")
+    plans = _block_plans(members)
+    crowded = plans.where(F.col("loose") > _CROWDED_BLOCKS).select("pivot")
+    if not crowded.isEmpty():
+        thinned = _thin_out(members.join(crowded, "pivot"), sets, similarity)
+        members = materialize(members.join(crowded, "pivot", "left_anti").unionByName(thinned), "members")
+        plans = _block_plans(members)
+    members = members.join(plans, "pivot")
 
     dealt = F.xxhash64("node")
     settled_block = F.col("loose") + F.pmod(dealt, "settled")
-    block = F.when(F.col("label") == F.col("heaviest"), settled_block).otherwise(F.pmod(dealt, "loose"))
+    block = F.when(F.col("party") == F.col("heaviest"), settled_block).otherwise(F.pmod(dealt, "loose"))
     partners = F.when(F.col("block") < F.col("loose"), F.col("loose") + F.col("settled")).otherwise(F.col("loose"))
     met = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     left, right = F.least("block", "partner"), F.greatest("block", "partner")
     return met.select("pivot", left.alias("left"), right.alias("right"), "block", "node", "label")
 
 
+def _block_plans(members: DataFrame) -> DataFrame:
+    """For each circle of several parties: the ``heaviest``, its ``settled`` blocks and the others' ``loose`` ones."""
+    parties = members.groupBy("pivot", "party").agg(F.sum("load").alias("load"))
+    plans = parties.groupBy("pivot").agg(
+        F.max_by("party", "load").alias("heaviest"),
+        F.ceil(F.sum("load") - F.max("load")).alias("loose"),
+        F.ceil(F.max("load")).alias("settled"),
+    )
+    return materialize(plans.where("loose > 0"), "plans")
+
+
+def _thin_out(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Use that a set can have in common with another only those shingles that are not its alone.
+
+    Texts that merely fill in one template crowd into the same buckets. One that could not even be linked to a set
+    of just its shared shingles leaves. Those that could not be linked to a text with as many of its own cannot be
+    linked to each other either, and form one party.
+    """
+    sets = sets.join(members, "node", "left_semi")
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
+    size, shared = F.col("size"), F.col("size") - F.coalesce("count", F.lit(0))
+    counted = members.join(sets.select("node", "size"), "node").join(alone, "node", "left")
+    party = F.when(similarity.links(shared, size, size), F.col("party")).otherwise(_UNLINKABLE)
+    return counted.where(similarity.links(shared, size, shared)).withColumn("party", party).select(*members.columns)
+
+
 def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         block, left, right, labels = (tile[name].to_numpy() for name in ("block", "left", "right", "label"))

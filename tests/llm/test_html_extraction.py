@@ -25,8 +25,8 @@ LAYOUTS = {
     "classes": """<body class="has-sidebar"><div class="cookie-notice">{aside}</div><div class="page with-sidebar">
         <div class="post-17"><h1>{title}</h1><div class="entry">{body}<div class="adSlot">{aside}</div></div></div>
         <div class="sidebar"><p>{aside}</p></div></div><ol class="comment-list"><li>{comment}</ol>""",
-    "bare": """<div>Welcome to our site</div><div>{menu}</div><div><h1>{title}</h1>{body}<h4>Tell your friends</h4></div>
-        <div><p>{aside}</p></div><div>All rights reserved</div>""",
+    "bare": """<div>Welcome to our site</div><div>{menu}</div><div><h1>{title}</h1>{body}
+        <h4>Tell your friends</h4></div><div><p>{aside}</p></div><div>All rights reserved</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<center>Printed from our site</center>
         <td><p>{aside}</table>""",
 }

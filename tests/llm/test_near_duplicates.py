@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyline.llm import near_duplicates
 from tallyline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tallyline.llm.queries import duplicate_components
 from tallyline.llm.shingles import Similarity, minhash_collections, shingle_sets
@@ -56,6 +57,23 @@ def test_crowded_buckets_lose_no_link_in_tiles_or_joins(spark):
     assert_rows(components(grouped), expected)
 
 
+def test_texts_that_fill_in_one_template_are_not_all_compared(spark, monkeypatch):
+    template = prose(100, "template")
+    fillings = [prose(3 if at < 3 else 18 if at < 60 else 30, at) for at in range(300)]
+    texts = [f"{template} {filling}" for filling in fillings] + [f"{template} {fillings[-1]} again"]
+    compare, tile_rows = near_duplicates._links_in_tiles, []
+
+    def counting(tiles, *others):
+        tile_rows.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
+    grouped = group_near_duplicates(documents(spark, texts), block_shingles=1000)
+    assert_rows(components(grouped), plain_components(list(enumerate(texts)), 5))
+    # With four texts to a block, comparing everything would send each text to some 70 tiles.
+    assert tile_rows[0] < 10 * len(texts)
+
+
 def test_collections_agree_as_often_as_theory_says():
     pairs = [" ".join(part) for seed in range(400) for part in (words(100, seed)[:90], words(100, seed)[10:])]
     collections = minhash_collections(*shingle_sets(pa.array(pairs), 1), Similarity())
