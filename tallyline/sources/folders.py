@@ -80,7 +80,14 @@ class Folder:
         except BaseException:
             self._files.delete(draft._location, True)
             raise
-        self._files.create(self.child(f"_{attempt}")._location, False).close()
+        self._mark(attempt)
+
+    def publish_empty(self, name: str) -> "Folder":
+        """Publish an empty subfolder. Jobs that do so at the same time all get the same one."""
+        folder = self.child(f"{name}~0")
+        folder.make()
+        self._mark(f"{name}~0")
+        return folder
 
     def make_scratch(self, purpose: str) -> "Folder":
         """Make a subfolder under a new name, to be removed when the Spark application ends."""
@@ -104,6 +111,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _mark(self, subfolder: str) -> None:
+        self._files.create(self.child(f"_{subfolder}")._location).close()
+
 
 class VersionedFolder:
     """Subfolders published as ``v000001``, ``v000002``, ... of which the highest is in force.
@@ -121,16 +131,15 @@ class VersionedFolder:
 
     def open(self) -> Folder:
         """The version in force, which starts out empty if there is none."""
-        return self.current() or self.start_afresh()
+        return self.current() or self._root.publish_empty(self._name_after({}))
 
     def start_afresh(self) -> Folder:
         """Put an empty version in force."""
-        with self.new_version() as version:
-            return version
+        return self._root.publish_empty(self._name_after(self._versions()))
 
     def new_version(self) -> AbstractContextManager[Folder]:
         """Give a folder to write into, which comes into force if the ``with`` block succeeds."""
-        return self._root.publishing(f"v{max(self._versions(), default=0) + 1:06d}")
+        return self._root.publishing(self._name_after(self._versions()))
 
     def superseded(self) -> list[str]:
         """The paths of the versions no longer in force, oldest first, for a retention policy to expire."""
@@ -140,3 +149,7 @@ class VersionedFolder:
     def _versions(self) -> dict[int, Folder]:
         published = self._root.published().items()
         return {int(name[1:]): version for name, version in published if re.fullmatch(r"v[0-9]{6,}", name)}
+
+    @staticmethod
+    def _name_after(versions: dict[int, Folder]) -> str:
+        return f"v{max(versions, default=0) + 1:06d}"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.execution import run_together
 from tallyline.jobs.upkeep import reset_table
 from tallyline.plans import frames_sql
 from tallyline.schemas import BINARY, INT, LONG, MESSAGES, STRING, TIMESTAMP, VEHICLE_COUNTS, record
@@ -200,6 +201,11 @@ def test_a_folder_topic_delivers_what_was_published_since_it_was_cleared(spark,
     assert_rows(topic.read().select("payload"), [('{"review": "giá 😀"}'.encode(),)] * 2)
 
 
+def test_producers_and_consumers_that_start_together_open_one_topic(spark, out):
+    opened = run_together(spark, *[lambda: VersionedFolder(spark, out).open().path] * 6)
+    assert set(opened) == {VersionedFolder(spark, out).current().path}
+
+
 def test_equal_lines_of_a_folder_topic_have_distinct_and_stable_ids(spark, out):
     topic = FolderTopic(spark, out)
     topic.publish(spark.range(3_000, numPartitions=2).select(F.lit("{}").alias("payload")))
