@@ -24,8 +24,9 @@ def extract_main_text(
     """Add the article of each ``html`` as ``text``, and ``templated``: whether its host's template located it.
 
     The article is the smallest container around the slots that hold most prose across the host's pages, less the
-    template's own text and whatever is marked as navigation, advert, form, comment or the like. Character
-    references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
+    template's own text, the boxes that such text labels, and whatever is marked as navigation, advert, form, comment
+    or the like. Character references are decoded, white space in a block becomes one space, and blocks are joined by
+    line feeds.
 
     ``templates`` may be a stored result of ``deduce_templates``; by default they are deduced from these pages. A
     page whose ``url`` is null, whose host has too few pages, or that leaves the slots empty is judged by its own
@@ -81,18 +82,25 @@ def _article(page: Page, prose: Counter[Element], template: Mapping[int, float])
     rich = [element for element, characters in prose.items() if characters >= enough]
     first, last = min(element.first for element in rich), max(element.last for element in rich)
     around = [element for element in rich[0].lineage() if element.first <= first and last <= element.last]
-    region = next((element for element in around if element.tag in ("article", "main")), around[0])
-
-    blocks = [
-        (place, token)
-        for place, token in enumerate(page.tokens[: region.last])
+    region = next((element for element in around if element.tag == "article"), around[0])
+
+    # A container with words of the template, such as "More stories", is a box of its own unless the prose is in it.
+    labelled = {_container(token.inside) for token in page.tokens if token.text and token.key in template}
+    boxes = labelled.difference(*(element.lineage() for element in rich))
+    body = [
+        token
+        for place, token in enumerate(page.tokens[region.first : region.last], region.first)
         if token.text and not page.furniture[place] and token.key not in template
+        if not boxes or boxes.isdisjoint(token.inside.lineage())
+        if region.tag == "article" or not _is_menu_entry(token)
+    ]
+    # The title often stands before the element with the paragraphs. In a header, only a template can tell it from
+    # the name of the site.
+    titles = [
+        token
+        for token, furniture in zip(page.tokens[: region.first], page.furniture, strict=False)
+        if token.text and token.inside.tag == "h1" and (token.key not in template if template else not furniture)
     ]
-    body = [token for place, token in blocks if place > region.first]
-    if region.tag != "article":
-        body = [token for token in body if not _is_menu_entry(token)]
-    # The title often stands just before the element that holds the paragraphs.
-    titles = [token for place, token in blocks if place < region.first and token.inside.tag == "h1"]
     if body and all(token.inside.tag != "h1" for token in body):
         body = titles[-1:] + body
     return "\n".join(token.text for token in body)

@@ -25,9 +25,10 @@ _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS - _EMBEDDED}
 
 # Words by which class names, ids and ARIA roles commonly mark what is not the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright feedback foot footer gdpr header login masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply responses
+    share sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 
 _MARKUP = re.compile(

@@ -27,6 +27,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{aside}</p></div></div><ol class="comment-list"><li>{comment}</ol>""",
     "bare": """<div>Welcome to our site</div><div>{menu}</div><div><h1>{title}</h1>{body}
         <h4>Tell your friends</h4></div><div><p>{aside}</p></div><div>All rights reserved</div>""",
+    "obscure": """<div class="post-header"><h1>{title}</h1></div><main><div class="a">{body}<div class="b">
+        <h3>What you think</h3><div class="c"><p>{comment}</p></div></div></div><div class="d">{aside}</div></main>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<center>Printed from our site</center>
         <td><p>{aside}</table>""",
 }
