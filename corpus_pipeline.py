@@ -15,23 +15,29 @@ from tallyline.llm.quality_rules import apply_quality_rules
 from tallyline.llm.queries import read_table
 from tallyline.llm.secret_scan import redact_secrets
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop texts that are null, too short, repetitive or depleted.
 
     Documents without a source count as one source. Repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     judged = apply_quality_rules(_wrapped(docs, "text", "source")).where("kept")
     return _recounted(_unwrapped(judged.withColumn("row", F.col("row").withField("text", F.col("text")))))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of each group of exact or near copies. Texts without words all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text holds a passage of the ``benchmark`` table, whatever their ids. Null texts stay."""
+    _use_small_batches(spark)
     flagged = flag_contaminated(_wrapped(docs, "doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
     return _unwrapped(flagged.where("NOT contaminated"))
 
@@ -46,6 +52,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end token alone.
     """
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 
@@ -66,6 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen otherwise, send texts to Python a few slices at a time.
+
+    By default a batch may hold dozens of megabytes, of which the JVM and the worker each keep copies off the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns beside the whole ``row``, where no column that an operator adds can replace one."""
     return docs.select(*needed, F.struct("*").alias("row"))
