@@ -87,18 +87,23 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-class Lookup:
-    """A stored table of two columns, a unique key and a value, to be joined to wide rows.
+def join_side(table: DataFrame, max_broadcast: int, entries: Column | None = None) -> DataFrame:
+    """Store a narrow table that is to be joined to a much larger one.
 
-    It is broadcast if it is found to hold at most ``max_broadcast`` entries, so that the rows stay where they are.
+    It is broadcast if it is found to hold at most ``max_broadcast`` entries, so that the other stays where it is.
     A larger one is joined by a shuffle, whose hot keys adaptive execution can split because the table is a plain
-    scan. ``entries`` tells how many entries a row counts for, if its value is a list.
+    scan. ``entries`` tells how many entries a row counts for, if its size varies.
     """
+    stored = materialize(table, "join-side")
+    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_broadcast else stored
+
+
+class Lookup:
+    """The ``join_side`` of a table of two columns, a unique key and a value."""
 
-    def __init__(self, table: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES, entries: Column | None = None):
-        stored = materialize(table, "lookup")
-        size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
-        self._table = F.broadcast(stored) if size <= max_broadcast else stored
+    def __init__(self, table: DataFrame, max_broadcast: int, entries: Column | None = None):
+        self._table = join_side(table, max_broadcast, entries)
 
     def attach(self, rows: DataFrame, key: Column) -> tuple[DataFrame, str]:
         """The rows with the value of their key, null if it has none, and the name of that new column."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyline.arrays import from_tensor, to_lists
 from tallyline.execution import materialize
-from tallyline.llm.columns import MAX_BROADCAST_ENTRIES, Lookup, by_slices, text_of
+from tallyline.llm.columns import MAX_BROADCAST_ENTRIES, Lookup, by_slices, join_side, text_of
 from tallyline.llm.shingles import Similarity, minhash_collections, shingle_sets, spanning_links
 from tallyline.operators.components import lowest_connected
 from tallyline.operators.ordering import first_per_key
@@ -104,17 +104,17 @@ def _linked_texts(
     docs: DataFrame, texts: DataFrame, similarity: Similarity, max_broadcast: int, block_shingles: int
 ) -> DataFrame:
     """For each ``node`` with a link, the ``root`` node and the ``component_id`` of its component."""
-    circles = _circles(_table_keys(texts))
+    circles = _circles(_table_keys(texts, max_broadcast), max_broadcast)
     sets = _shingle_sets(docs, texts.join(circles, "node", "left_semi"), similarity, max_broadcast)
-    stars = _links_to_pivots(circles, sets, similarity)
+    stars = _links_to_pivots(circles, sets, similarity, max_broadcast)
     tiles = _tiles(circles.join(stars, "node", "left"), sets, similarity, block_shingles)
-    roots = lowest_connected(stars.union(_links_in_tiles(tiles, sets, similarity)))
+    roots = lowest_connected(stars.union(_links_in_tiles(join_side(tiles, max_broadcast), sets, similarity)))
     members = materialize(roots.join(texts.select("node", "first_id"), "node"), "members")
     lowest = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
     return members.join(lowest, "root").drop("first_id")
 
 
-def _table_keys(texts: DataFrame) -> DataFrame:
+def _table_keys(texts: DataFrame, max_broadcast: int) -> DataFrame:
     """A row per ``node`` and table ``key`` that another node might have too, with how ``typical`` the node is.
 
     A key can only be shared if both of its collections are. Collections held by exactly the same nodes give the
@@ -124,7 +124,7 @@ def _table_keys(texts: DataFrame) -> DataFrame:
     holders = held.groupBy("collection").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("holders"))
     two = F.array_distinct(F.array(F.min("collection"), F.max("collection")))
     shared = holders.where("n > 1").groupBy("holders").agg(two.alias("two"), F.sum("n").alias("weight"))
-    shared = materialize(shared.select(F.explode("two").alias("collection"), "weight"), "collections")
+    shared = join_side(shared.select(F.explode("two").alias("collection"), "weight"), max_broadcast)
 
     tie_break = F.xxhash64("node") / 2.0**64
     nodes = held.join(shared, "collection").groupBy("node")
@@ -135,10 +135,10 @@ def _table_keys(texts: DataFrame) -> DataFrame:
     return pairs.select(F.xxhash64("first", "second").alias("key"), "node", "typical")
 
 
-def _circles(keys: DataFrame) -> DataFrame:
+def _circles(keys: DataFrame, max_broadcast: int) -> DataFrame:
     """Each ``node`` with the ``pivot`` of each of its buckets, and how ``typical`` that pivot is."""
     buckets = keys.groupBy("key").agg(F.max_by("node", "typical"), F.max("typical"), F.count("*"))
-    pivots = materialize(buckets.toDF("key", "pivot", "typical", "n").where("n > 1").drop("n"), "pivots")
+    pivots = join_side(buckets.toDF("key", "pivot", "typical", "n").where("n > 1").drop("n"), max_broadcast)
     return materialize(keys.drop("typical").join(pivots, "key").drop("key").distinct(), "circles")
 
 
@@ -157,10 +157,12 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity, ma
     return materialize(sets.withColumn("size", F.size("shingles").cast("long")), "shingles")
 
 
-def _links_to_pivots(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_pivots(circles: DataFrame, sets: DataFrame, similarity: Similarity, max_broadcast: int) -> DataFrame:
     """Each ``node`` that is linked to the most typical of its pivots, with that pivot as its ``label``."""
     best = circles.where("node != pivot").groupBy("node").agg(F.max_by("pivot", "typical").alias("label"))
-    pairs = best.join(sets, "node").join(sets.toDF("label", "other_shingles", "other_size"), "label")
+    best = join_side(best, max_broadcast)
+    pivot_sets = sets.toDF("label", "other_shingles", "other_size").join(best, "label", "left_semi")
+    pairs = sets.join(best, "node").join(pivot_sets, "label")
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     linked = pairs.where(similarity.links(common, F.col("size"), F.col("other_size")))
     return materialize(linked.select("node", "label"), "stars")
