@@ -1,5 +1,10 @@
 """Connected components of a graph of any shape, with no group held by one task."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +14,54 @@ from tallyline.execution import materialize
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for both ends of the edges in a two-column table.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which halve even a long chain in each pass. A step is an aggregation
-    and a join, so the edges of a node with very many neighbours are never gathered in a list.
+    Nodes are numbers or strings. Edges may repeat, and one with a null end is a loop. The result is a stored table.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), which halve even a long chain in each pass. The first is an aggregation and a join. The second
+    contracts one batch of edges at a time, before and after a shuffle by node, so a node with very many neighbours
+    sends only one edge per batch.
     """
-    edges = _stored(edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
-    while not _are_stars(edges):
-        both_ways = edges.selectExpr("stack(2, node, other, other, other) AS (node, other)")
-        lowest = _lowest_neighbour(both_ways).withColumnRenamed("node", "other")
-        edges = _stored(edges.join(lowest, "other").selectExpr("node", "lowest AS other"))
-        moved = edges.join(_lowest_neighbour(edges), "node")
-        edges = _stored(moved.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other"))
-    return edges.selectExpr("stack(2, node, other, other, other) AS (node, root)").distinct()
+    pointing = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    edges = materialize(pointing.where("node IS NOT NULL"), "edges")
+    while not (targets := _lowest_targets(edges)).where("torn").isEmpty():
+        jumped = edges.join(targets.selectExpr("node AS other", "root"), "other").selectExpr("node", "root AS other")
+        by_node = jumped.mapInArrow(_contract, jumped.schema).repartition("node").sortWithinPartitions("node")
+        edges = materialize(by_node.mapInArrow(_contract, jumped.schema), "edges")
+    return targets.drop("torn")
+
 
+def _lowest_targets(edges: DataFrame) -> DataFrame:
+    """The lowest node that each ``node`` points to as its ``root``, and whether it is ``torn`` between several.
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.distinct(), "edges")
+    A node that is pointed to counts as pointing to itself. The table is written out, because adaptive execution
+    splits a skewed join only if neither side ends in an aggregation.
+    """
+    targets = edges.selectExpr("stack(2, node, other, other, other) AS (node, other)").groupBy("node")
+    torn = F.min("other") < F.max("other")
+    return materialize(targets.agg(F.min("other").alias("root"), torn.alias("torn")), "targets")
 
 
-def _lowest_neighbour(edges: DataFrame) -> DataFrame:
-    """Written out, because adaptive execution splits a skewed join only if neither side ends in an aggregation."""
-    return materialize(edges.groupBy("node").agg(F.min("other").alias("lowest")), "neighbours")
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into stars. The edge of its last node moves on to the next, which may hold more of that node."""
+    carried = []
+    for batch in filter(len, batches):
+        stars = _stars(pa.Table.from_batches([*carried, batch]))
+        last = pc.equal(stars["node"], batch["node"][-1])
+        yield stars.filter(pc.invert(last))
+        carried = [stars.filter(last)]
+    yield from carried
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node points to one node only, counting a node that is pointed to as pointing to itself."""
-    targets = edges.selectExpr("stack(2, node, other, other, other) AS (node, other)").groupBy("node")
-    return targets.agg((F.min("other") < F.max("other")).alias("torn")).where("torn").isEmpty()
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """An edge from each node to the lowest that these edges connect it with. Only a node on its own keeps a loop."""
+    nodes = pa.chunked_array([*edges["node"].chunks, *edges["other"].chunks]).unique().sort()
+    one, other = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    roots = np.arange(len(nodes), dtype=one.dtype)
+    while len(one):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        apart = roots[one] != roots[other]
+        one, other = roots[one[apart]], roots[other[apart]]
+    without_followers = np.bincount(roots, minlength=len(nodes)) <= 1
+    return pa.record_batch([nodes, nodes.take(roots)], schema=edges.schema).filter(without_followers)
