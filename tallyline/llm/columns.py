@@ -94,7 +94,11 @@ def join_side(table: DataFrame, max_broadcast: int, entries: Column | None = Non
     A larger one is joined by a shuffle, whose hot keys adaptive execution can split because the table is a plain
     scan. ``entries`` tells how many entries a row counts for, if its size varies.
     """
-    stored = materialize(table, "join-side")
+    return broadcast_if_small(materialize(table, "join-side"), max_broadcast, entries)
+
+
+def broadcast_if_small(stored: DataFrame, max_broadcast: int, entries: Column | None = None) -> DataFrame:
+    """The ``join_side`` of a table that is stored already."""
     size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
     return F.broadcast(stored) if size <= max_broadcast else stored
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyline.arrays import from_tensor, to_lists
 from tallyline.execution import materialize
-from tallyline.llm.columns import MAX_BROADCAST_ENTRIES, Lookup, by_slices, join_side, text_of
+from tallyline.llm.columns import MAX_BROADCAST_ENTRIES, Lookup, broadcast_if_small, by_slices, join_side, text_of
 from tallyline.llm.shingles import Similarity, minhash_collections, shingle_sets, spanning_links
 from tallyline.operators.components import lowest_connected
 from tallyline.operators.ordering import first_per_key
@@ -31,6 +31,9 @@ _SET_OVERHEAD = 100
 _CROWDED_BLOCKS = 4
 _UNLINKABLE = -1
 
+# So many node numbers take the room of one entry of a broadcast.
+_NODES_PER_ENTRY = 4
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -44,10 +47,8 @@ def group_near_duplicates(
     texts alone: repeated rows get equal results, and equal ids link nothing. A null id is the ``component_id``
     only if its component has no other.
     """
-    texts = _distinct_texts(docs, similarity)
-    linked = _linked_texts(docs, texts, similarity, max_broadcast, block_shingles)
-    facts = F.struct("n_shingles", F.coalesce("component_id", "first_id").alias("component_id"))
-    by_digest = texts.join(linked, "node", "left").select("digest", facts.alias("facts"))
+    texts = _grouped_texts(docs, similarity, max_broadcast, block_shingles)
+    by_digest = texts.select("digest", F.struct("n_shingles", "component_id").alias("facts"))
     docs, found = Lookup(by_digest, max_broadcast=0).attach(docs, _digest())
     component = F.coalesce(F.col(found)["component_id"], "doc_id")
     results = {
@@ -68,13 +69,11 @@ def drop_near_duplicates(
 
     It is the row with the lowest ``doc_id``, nulls last, and then the lowest text. Rows without words all stay.
     """
-    texts = _distinct_texts(docs, similarity)
-    linked = _linked_texts(docs, texts, similarity, max_broadcast, block_shingles)
-    repeated = texts.join(linked, "node", "left").where("copies > 1 OR root IS NOT NULL")
-    facts = F.struct(F.coalesce("root", "node").alias("root"), F.coalesce("component_id", "first_id").alias("first_id"))
+    repeated = _grouped_texts(docs, similarity, max_broadcast, block_shingles).where("copies > 1 OR root IS NOT NULL")
+    facts = F.struct(F.coalesce("root", "node").alias("root"), "component_id")
     rows, found = Lookup(repeated.select("digest", facts.alias("facts")), max_broadcast).attach(docs, _digest())
 
-    firsts = rows.where(F.col(found).isNotNull() & F.col("doc_id").eqNullSafe(F.col(found)["first_id"]))
+    firsts = rows.where(F.col(found).isNotNull() & F.col("doc_id").eqNullSafe(F.col(found)["component_id"]))
     survivors = first_per_key(firsts.select(F.struct("*").alias("row")), [f"row.{found}.root"], ["row.text"])
     return rows.where(F.col(found).isNull()).union(survivors.select("row.*")).drop(found)
 
@@ -100,18 +99,20 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(texts.select(node, "digest", "first_id", "copies", "sketch.*"), "texts")
 
 
-def _linked_texts(
-    docs: DataFrame, texts: DataFrame, similarity: Similarity, max_broadcast: int, block_shingles: int
-) -> DataFrame:
-    """For each ``node`` with a link, the ``root`` node and the ``component_id`` of its component."""
+def _grouped_texts(docs: DataFrame, similarity: Similarity, max_broadcast: int, block_shingles: int) -> DataFrame:
+    """Each distinct text with its ``component_id`` and, if it has a link, the ``root`` node of its component."""
+    texts = _distinct_texts(docs, similarity)
     circles = _circles(_table_keys(texts, max_broadcast), max_broadcast)
-    sets = _shingle_sets(docs, texts.join(circles, "node", "left_semi"), similarity, max_broadcast)
-    stars = _links_to_pivots(circles, sets, similarity, max_broadcast)
-    tiles = _tiles(circles.join(stars, "node", "left"), sets, similarity, block_shingles)
-    roots = lowest_connected(stars.union(_links_in_tiles(join_side(tiles, max_broadcast), sets, similarity)))
-    members = materialize(roots.join(texts.select("node", "first_id"), "node"), "members")
-    lowest = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
-    return members.join(lowest, "root").drop("first_id")
+    sets = _shingle_sets(docs, texts.join(circles, "node"), similarity, max_broadcast)
+    labelled = _label_by_pivots(sets, similarity)
+    tiles = join_side(_tiles(labelled, sets, similarity, max_broadcast, block_shingles), max_broadcast)
+    stars = labelled.where("node != label").select("node", "label")
+    roots = lowest_connected(stars.union(_links_in_tiles(tiles, sets, similarity)))
+
+    members = texts.join(broadcast_if_small(roots, max_broadcast), "node")
+    lowest = join_side(members.groupBy("root").agg(F.min("first_id").alias("component_id")), max_broadcast)
+    linked = join_side(roots.join(lowest, "root"), max_broadcast)
+    return texts.join(linked, "node", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
 def _table_keys(texts: DataFrame, max_broadcast: int) -> DataFrame:
@@ -136,55 +137,67 @@ def _table_keys(texts: DataFrame, max_broadcast: int) -> DataFrame:
 
 
 def _circles(keys: DataFrame, max_broadcast: int) -> DataFrame:
-    """Each ``node`` with the ``pivot`` of each of its buckets, and how ``typical`` that pivot is."""
+    """Each ``node`` with the ``pivots`` of its buckets, at most one per table, and the ``best`` of them.
+
+    That is the most typical one other than the node itself, if there is any.
+    """
     buckets = keys.groupBy("key").agg(F.max_by("node", "typical"), F.max("typical"), F.count("*"))
     pivots = join_side(buckets.toDF("key", "pivot", "typical", "n").where("n > 1").drop("n"), max_broadcast)
-    return materialize(keys.drop("typical").join(pivots, "key").drop("key").distinct(), "circles")
+    best = F.coalesce(F.max_by("pivot", F.when(F.col("pivot") != F.col("node"), F.col("typical"))), "node")
+    nodes = keys.drop("typical").join(pivots, "key").groupBy("node")
+    circles = nodes.agg(F.collect_set("pivot").alias("pivots"), best.alias("best"))
+    return join_side(circles, max_broadcast, _entries("pivots"))
+
+
+def _entries(pivots: str) -> Column:
+    """What a row with this list of pivots counts for in a broadcast."""
+    return 1 + F.size(pivots) / _NODES_PER_ENTRY
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity, max_broadcast: int) -> DataFrame:
-    """``node``, ``shingles`` and ``size`` of the wanted texts. All sets would take more room than the corpus."""
+    """The circles of the wanted texts, with ``shingles`` and ``size``. All sets would outweigh the corpus."""
 
     def shingle(texts: pa.Array) -> dict:
         shingles, bounds = shingle_sets(texts, similarity.shingle_words)
         return {"shingles": to_lists(shingles, np.diff(bounds))}
 
-    nodes = Lookup(wanted.select("digest", F.struct("node", "first_id").alias("facts")), max_broadcast)
+    facts = F.struct("node", "first_id", "pivots", "best")
+    nodes = Lookup(wanted.select("digest", facts.alias("facts")), max_broadcast, _entries("facts.pivots"))
     rows, found = nodes.attach(docs.select("doc_id", "text"), _digest())
     rows = rows.select("doc_id", "text", f"{found}.*").where("node IS NOT NULL AND doc_id <=> first_id")
     shingles = by_slices(shingle, "shingles array<long>", text_of())["shingles"]
-    sets = rows.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
+    sets = rows.dropDuplicates(["node"]).select("node", "pivots", "best", shingles.alias("shingles"))
     return materialize(sets.withColumn("size", F.size("shingles").cast("long")), "shingles")
 
 
-def _links_to_pivots(circles: DataFrame, sets: DataFrame, similarity: Similarity, max_broadcast: int) -> DataFrame:
-    """Each ``node`` that is linked to the most typical of its pivots, with that pivot as its ``label``."""
-    best = circles.where("node != pivot").groupBy("node").agg(F.max_by("pivot", "typical").alias("label"))
-    best = join_side(best, max_broadcast)
-    pivot_sets = sets.toDF("label", "other_shingles", "other_size").join(best, "label", "left_semi")
-    pairs = sets.join(best, "node").join(pivot_sets, "label")
+def _label_by_pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node``, ``pivots``, ``size`` and ``label``: the node's best pivot if the two are linked, and else itself."""
+    pivot_sets = sets.where(F.array_contains("pivots", F.col("node"))).select("node", "shingles", "size")
+    pairs = sets.join(pivot_sets.toDF("best", "other_shingles", "other_size"), "best")
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    linked = pairs.where(similarity.links(common, F.col("size"), F.col("other_size")))
-    return materialize(linked.select("node", "label"), "stars")
+    linked = (F.col("best") != F.col("node")) & similarity.links(common, F.col("size"), F.col("other_size"))
+    label = F.when(linked, F.col("best")).otherwise(F.col("node"))
+    return materialize(pairs.select("node", "pivots", "size", label.alias("label")), "labels")
 
 
-def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _tiles(
+    labelled: DataFrame, sets: DataFrame, similarity: Similarity, max_broadcast: int, block_shingles: int
+) -> DataFrame:
     """The tiles (``pivot``, ``left``, ``right``) in which each member of an unconnected circle takes part.
 
     The members of a ``party`` need no comparison among themselves, as is the case for those with one label. All but
     a circle's heaviest party are dealt into the first ``loose`` blocks, and each of these blocks meets itself and
     all later ones.
     """
-    label, load = F.coalesce("label", "node"), (F.col("size") + _SET_OVERHEAD) / block_shingles
-    members = members.join(sets, "node").withColumns({"label": label, "party": label, "load": load})
-    members = materialize(members.select("pivot", "node", "label", "party", "load"), "members")
-    plans = _block_plans(members)
+    members = labelled.selectExpr("explode(pivots) AS pivot", "node", "label", "label AS party", "size")
+    plans = _block_plans(members, block_shingles)
     crowded = plans.where(F.col("loose") > _CROWDED_BLOCKS).select("pivot")
     if not crowded.isEmpty():
-        thinned = _thin_out(members.join(crowded, "pivot"), sets, similarity)
+        crowded = broadcast_if_small(crowded, max_broadcast)
+        thinned = _thin_out(members.join(crowded, "pivot"), sets, similarity, max_broadcast)
         members = materialize(members.join(crowded, "pivot", "left_anti").unionByName(thinned), "members")
-        plans = _block_plans(members)
-    members = members.join(plans, "pivot")
+        plans = _block_plans(members, block_shingles)
+    members = members.join(broadcast_if_small(plans, max_broadcast), "pivot")
 
     dealt = F.xxhash64("node")
     settled_block = F.col("loose") + F.pmod(dealt, "settled")
@@ -195,9 +208,10 @@ def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity, block_sh
     return met.select("pivot", left.alias("left"), right.alias("right"), "block", "node", "label")
 
 
-def _block_plans(members: DataFrame) -> DataFrame:
+def _block_plans(members: DataFrame, block_shingles: int) -> DataFrame:
     """For each circle of several parties: the ``heaviest``, its ``settled`` blocks and the others' ``loose`` ones."""
-    parties = members.groupBy("pivot", "party").agg(F.sum("load").alias("load"))
+    load = F.sum(F.col("size") + _SET_OVERHEAD) / block_shingles
+    parties = members.groupBy("pivot", "party").agg(load.alias("load"))
     plans = parties.groupBy("pivot").agg(
         F.max_by("party", "load").alias("heaviest"),
         F.ceil(F.sum("load") - F.max("load")).alias("loose"),
@@ -206,18 +220,18 @@ def _block_plans(members: DataFrame) -> DataFrame:
     return materialize(plans.where("loose > 0"), "plans")
 
 
-def _thin_out(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _thin_out(members: DataFrame, sets: DataFrame, similarity: Similarity, max_broadcast: int) -> DataFrame:
     """Use that a set can have in common with another only those shingles that are not its alone.
 
     Texts that merely fill in one template crowd into the same buckets. One that could not even be linked to a set
     of just its shared shingles leaves. Those that could not be linked to a text with as many of its own cannot be
     linked to each other either, and form one party.
     """
-    sets = sets.join(members, "node", "left_semi")
+    sets = sets.join(join_side(members.select("node"), max_broadcast), "node", "left_semi")
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
     size, shared = F.col("size"), F.col("size") - F.coalesce("count", F.lit(0))
-    counted = members.join(sets.select("node", "size"), "node").join(alone, "node", "left")
+    counted = members.join(alone, "node", "left")
     party = F.when(similarity.links(shared, size, size), F.col("party")).otherwise(_UNLINKABLE)
     return counted.where(similarity.links(shared, size, shared)).withColumn("party", party).select(*members.columns)
 
@@ -228,5 +242,5 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -
         links = spanning_links(tile["shingles"].combine_chunks(), labels, block == left, block == right, similarity)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "label"])
 
-    filled = tiles.join(sets, "node").drop("node", "size")
+    filled = tiles.join(sets.select("node", "shingles"), "node").drop("node")
     return filled.groupBy("pivot", "left", "right").applyInArrow(compare, "node long, label long")

@@ -27,7 +27,7 @@ class Similarity:
 
     def links(self, common, size, other_size):
         """Whether sets of these sizes with ``common`` shingles are linked, for numbers, arrays or columns."""
-        return 100 * common >= self.percent * (size + other_size - common)
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
