@@ -2,7 +2,8 @@
 
 import math
 import random
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import accumulate
 
@@ -17,8 +18,10 @@ from tallyline.schemas import INT, LONG, record
 _BUCKET_BITS = 12
 _SORTABLE_ROWS = 100_000
 
-# A draw of 300 rows looks into under 2 % of this many buckets.
+# A draw counts a table of up to 160 million rows once, and one of up to 160 billion twice.
 _DRAW_BUCKET_BITS = 14
+_DRAW_SPLIT_BITS = 10
+_DRAW_BUCKET_ROWS = 10_000
 
 
 def sample_size(rows: int, rate: float) -> int:
@@ -60,26 +63,39 @@ def sample_exact(
     return rows.where((draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key)))
 
 
-def random_rows(rows: DataFrame, count: int, seed: int = SEED) -> DataFrame:
+def random_rows(rows: DataFrame, count: int, seed: int = SEED, bucket_rows: int = _DRAW_BUCKET_ROWS) -> DataFrame:
     """``count`` rows, or all if there are fewer, each equally likely, with their ``position`` in random order.
 
     The table needs no key. Its rows are thought of as sorted by a fingerprint, and ranks in that order are drawn.
-    Counting fingerprints per bucket tells which buckets hold those ranks, and only their rows are shuffled, with
-    the copies of a row as one.
+    Counting fingerprints per bucket tells which buckets hold those ranks, and these are split until they average at
+    most ``bucket_rows`` distinct rows. Only their rows are shuffled, with the copies of a row as one. The result
+    does not depend on ``bucket_rows``.
     """
     null_pattern = F.expr("array({})".format(", ".join(f"`{name}` IS NULL" for name in rows.columns)))
     marked = rows.select(F.struct("*").alias("row"), F.xxhash64(null_pattern, *rows.columns).alias("print"))
-    marked = marked.withColumn("bucket", F.shiftrightunsigned("print", 64 - _DRAW_BUCKET_BITS))
-    buckets, sizes = marked.groupBy("bucket").count().toArrow().sort_by("bucket").to_pydict().values()
-    starts = list(accumulate(sizes, initial=0))
-
-    draws = []
-    for position, rank in enumerate(random.Random(seed).sample(range(starts[-1]), min(count, starts[-1])), 1):
-        at = bisect_right(starts, rank) - 1
-        draws.append({"position": position, "bucket": buckets[at], "rank": rank - starts[at]})
-    draws = F.broadcast(small_frame(rows.sparkSession, draws, record(position=INT, bucket=LONG, rank=LONG)))
+    bits, total = 0, None
+    while total is None or total >> bits > bucket_rows:
+        new_bits = _DRAW_SPLIT_BITS if bits else _DRAW_BUCKET_BITS
+        bits += new_bits
+        marked = marked.withColumn("bucket", F.shiftrightunsigned("print", 64 - bits))
+        buckets, sizes = marked.groupBy("bucket").count().toArrow().sort_by("bucket").to_pydict().values()
+        if total is None:
+            total = sum(sizes)
+            ranks = random.Random(seed).sample(range(total), min(count, total))
+            places = [{"position": position, "bucket": 0, "rank": rank} for position, rank in enumerate(ranks, 1)]
+        places = list(_in_finer_buckets(places, buckets, sizes, new_bits))
+        draws = F.broadcast(small_frame(rows.sparkSession, places, record(position=INT, bucket=LONG, rank=LONG)))
+        marked = marked.join(draws, "bucket", "left_semi")
 
-    distinct = marked.join(draws, "bucket", "left_semi").groupBy("bucket", "print")
-    distinct = distinct.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    distinct = marked.groupBy("bucket", "print").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
     ranked = distinct.withColumn("end", F.sum("copies").over(Window.partitionBy("bucket").orderBy("print")))
     return ranked.join(draws, "bucket").where("rank BETWEEN end - copies AND end - 1").select("position", "row.*")
+
+
+def _in_finer_buckets(places: list[dict], buckets: list[int], sizes: list[int], new_bits: int) -> Iterator[dict]:
+    """Move each ``rank`` in a ``bucket`` to the one of its parts, the sorted ``buckets``, that holds it."""
+    starts = list(accumulate(sizes, initial=0))
+    for place in places:
+        rank = starts[bisect_left(buckets, place["bucket"] << new_bits)] + place["rank"]
+        at = bisect_right(starts, rank) - 1
+        yield place | {"bucket": buckets[at], "rank": rank - starts[at]}

@@ -47,6 +47,11 @@ def test_copies_of_a_row_are_as_likely_as_any_other_row(spark):
     assert sorted(tuples(random_rows(rows, 900, seed=1))) != sorted(drawn)
 
 
+def test_splitting_the_drawn_buckets_gives_the_same_rows(spark):
+    rows = spark.range(200_000).selectExpr("IF(id % 3 = 0, -1, id) AS value")
+    assert_rows(random_rows(rows, 300, bucket_rows=1), tuples(random_rows(rows, 300)))
+
+
 def test_rows_that_differ_only_in_where_their_nulls_are_stay_apart(spark):
     rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), (NULL, NULL), (NULL, NULL)")
     assert_rows(random_rows(rows, 10).drop("position"), rows)
