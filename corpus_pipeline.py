@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return documents with the columns they were given. An empty table passes through every stage.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,14 @@ from tallyline.llm.packing import pack_documents
 from tallyline.llm.quality_rules import apply_quality_rules
 from tallyline.llm.queries import read_table
 from tallyline.llm.secret_scan import redact_secrets
+from tallyline.session import build_session
+from tallyline.sources.folders import Folder
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 2 * 1024 * 1024
 
+_STAGE_RECORD = "stage.json"
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop texts that are null, too short, repetitive or depleted.
@@ -73,6 +80,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, out: str) -> list[dict]:
+    """Like ``run``, but keep each result below ``out`` and pass over the stages that an earlier call finished there.
+
+    Returns for each ``stage`` the ``path`` of its Parquet table and its number of ``rows``. A stage that was cut
+    short is done again. The input must not have changed in between; another input folder raises ``ValueError``.
+    """
+    source, results = Folder(spark, sf_dir).address(), Folder(spark, out)
+    rows, report = read_table(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        if name not in results.published():
+            with results.publishing(name) as draft:
+                stage(spark, rows, sf_dir).write.parquet(draft.child("rows").path)
+                draft.write_json(_STAGE_RECORD, {"source": source})
+        result = results.published()[name]
+        if result.read_json(_STAGE_RECORD)["source"] != source:
+            raise ValueError(f"{out} holds the results of other tables than {sf_dir}")
+        path = result.child("rows").path
+        rows = spark.read.parquet(path)
+        report.append({"stage": name, "path": path, "rows": rows.count()})
+    return report
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results; give it again to resume")
+    arguments = parser.parse_args()
+    print(json.dumps(run_resumably(build_session("corpus-pipeline"), arguments.data, arguments.out), indent=2))
+
+
 def _use_small_batches(spark: SparkSession) -> None:
     """Unless the session has chosen otherwise, send texts to Python a few slices at a time.
 
@@ -93,3 +130,7 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
