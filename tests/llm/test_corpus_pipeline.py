@@ -2,8 +2,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_resumably
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_clashes_survive, prose, table, with_clashes
 from tests.support import assert_rows
 
@@ -42,6 +43,25 @@ def test_an_empty_table_passes_through(spark, folder):
     assert run(spark, folder).collect() == []
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, tmp_path_factory):
+    data, out = str(tmp_path), tmp_path_factory.mktemp("stages")
+    texts = [prose(50, 0), prose(50, 0), prose(50, 1), f"{prose(50, 2)} {ITEM}", "too short"]
+    table(spark, DOCUMENTS, list(enumerate(texts))).write.parquet(f"{data}/documents.parquet")
+    with pytest.raises(AnalysisException, match="benchmark"):
+        run_resumably(spark, data, str(out))
+    finished = {str(path) for path in out.glob("*/rows")}
+
+    table(spark, "item_id long, text string", [(0, ITEM)]).write.parquet(f"{data}/benchmark.parquet")
+    report = run_resumably(spark, data, str(out))
+    assert {entry["path"] for entry in report[:2]} == finished
+    assert [entry["rows"] for entry in report[:4]] == [4, 3, 2, 2]
+    assert_rows(spark.read.parquet(report[-1]["path"]).select("doc_id").distinct(), [(0,), (2,)])
+
+    table(spark, DOCUMENTS, []).write.parquet(f"{data}/other/documents.parquet")
+    with pytest.raises(ValueError, match="other tables"):
+        run_resumably(spark, f"{data}/other", str(out))
+
+
 GOOD = prose(30, "good")
 STAYING = {
     "quality_rules": [GOOD, GOOD],
