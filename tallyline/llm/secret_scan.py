@@ -57,11 +57,13 @@ def find_secrets(
     index: DataFrame | None = None,
     max_broadcast: int = MAX_BROADCAST_ENTRIES,
     name: str = "secrets",
+    in_bytes: bool = False,
 ) -> DataFrame:
     """Add column ``name``: a list of the ``kind``, ``start`` and ``end`` of the secrets in each ``text``.
 
-    Spans are in code points from 0 with the end excluded, ordered by start and then as the rules are. Those of
-    different rules may overlap. A null or empty text has an empty list, and ids and repeats do not matter.
+    Spans count code points, or UTF-8 bytes if ``in_bytes``, from 0 with the end excluded. They are ordered by start
+    and then as the rules are, and those of different rules may overlap. A null or empty text has an empty list, and
+    ids and repeats do not matter.
 
     ``index`` may be a stored result of ``build_index`` for these texts that covers the rules' trigrams.
     """
@@ -71,11 +73,12 @@ def find_secrets(
     docs, satisfied = Lookup(search_index(index, queries), max_broadcast).attach(docs, text_key())
 
     text = spare_name(docs, "text")
+    length = F.octet_length if in_bytes else F.length
     nothing = F.array().cast(_FOUND)
     found = [nothing]
     for number, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         candidate = F.col(satisfied)[number] if query else F.col(text).rlike(rule.pattern)
-        found.append(F.when(candidate, _matches(F.col(text), rule, number)).otherwise(nothing))
+        found.append(F.when(candidate, _matches(F.col(text), rule, number, length)).otherwise(nothing))
 
     kinds = F.array(*(F.lit(rule.kind) for rule in rules)).cast("array<string>")
     secrets = F.transform(
@@ -91,26 +94,27 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES,
     spans = F.col(name)
     # With starts and ends each in order, text is uncovered exactly between an end and the next start.
     froms = F.concat(F.array(F.lit(0).cast("long")), F.sort_array(spans["end"]))
-    untils = F.concat(spans["start"], F.array(F.length(text_of()).cast("long")))
+    untils = F.concat(spans["start"], F.array(F.octet_length(text_of()).cast("long")))
     gaps = F.zip_with(froms, untils, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
     gaps = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | at.isin(F.lit(0), F.size(spans)))
 
-    def uncovered(characters: Column) -> Column:
-        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap["start"] + 1, gap["length"]), ""))
+    def uncovered(encoded: Column) -> Column:
+        return F.transform(gaps, lambda gap: F.substring(encoded, gap["start"] + 1, gap["length"]).cast("string"))
 
-    redacted = F.array_join(_let(F.split(text_of(), ""), uncovered), mark)
+    # Cutting by code points would scan a long text from its start for each of its secrets.
+    redacted = F.array_join(_let(text_of().cast("binary"), uncovered), mark)
     text = F.when(F.size(spans) > 0, redacted).otherwise(F.col("text"))
-    return find_secrets(docs, rules, name=name).withColumn("text", text).drop(name)
+    return find_secrets(docs, rules, name=name, in_bytes=True).withColumn("text", text).drop(name)
 
 
-def _matches(text: Column, rule: SecretRule, number: int) -> Column:
+def _matches(text: Column, rule: SecretRule, number: int, length: Callable[[Column], Column]) -> Column:
     """The rule's spans. No built-in gives the places of all matches, so they are summed up from the parts' lengths."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, 0)
-    advances = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
+    advances = F.zip_with(F.split(text, pattern), matches, lambda gap, match: length(gap) + length(match))
 
     def span(end: Column, secret: Column) -> Column:
-        return F.struct((end - F.length(secret)).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+        return F.struct((end - length(secret)).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
 
     spans = F.zip_with(_running_sums(advances), F.regexp_extract_all(text, pattern, rule.group), span)
     return F.filter(spans, lambda found: found.end - found.start >= rule.min_chars).cast(_FOUND)

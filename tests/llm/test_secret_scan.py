@@ -124,6 +124,13 @@ def test_overlapping_secrets_are_redacted_once(spark):
     assert [row.text for row in in_order(redact_secrets(documents(spark, cases), mark="#"))] == list(cases.values())
 
 
+def test_a_long_text_of_wide_characters_keeps_all_but_its_secrets(spark):
+    between = "é語😀 " * 20
+    docs = documents(spark, [f"{between}token=madeup1 {between}x://u:mädeup😀@h {HEX} " * 5000])
+    assert redact_secrets(docs, mark="#").first().text == f"{between}token=# {between}x://u:#@h # " * 5000
+    assert find_secrets(documents(spark, [f"😀 {HEX}"]), in_bytes=True).first().secrets == [("hex", 5, 37)]
+
+
 def test_the_sample_corpus(spark, small):
     def report(doc: dict) -> tuple:
         spans = plain_secrets(doc["text"])
