@@ -63,9 +63,8 @@ def build_index(docs: DataFrame, trigrams: Sequence[str] | None = None) -> DataF
     places = F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1))))
     trigram = F.substring("bytes", F.col("place"), 3).cast("string")
     postings = texts.withColumn("place", places).select(trigram.alias("trigram"), "text_key")
-    if trigrams is None:
-        return postings.where(F.octet_length("trigram") == 3).distinct()
-    return postings.join(_numbered(docs, trigrams), "trigram", "left_semi").distinct()
+    wanted = F.octet_length("trigram") == 3 if trigrams is None else F.col("trigram").isin(*trigrams)
+    return postings.where(wanted).distinct()
 
 
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
