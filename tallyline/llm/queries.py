@@ -15,7 +15,7 @@ from tallyline.llm.near_duplicates import group_near_duplicates
 from tallyline.llm.packing import pack_documents
 from tallyline.llm.quality_classifier import add_features, fit_discriminant, score_quality
 from tallyline.llm.quality_rules import apply_quality_rules
-from tallyline.llm.secret_scan import BASE_RULES, find_secrets
+from tallyline.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from tallyline.llm.shingles import Similarity
 from tallyline.llm.token_counts import count_tokens
 from tallyline.llm.url_filter import ALLOW, BLOCK, UrlRule, declared_links, filter_urls
@@ -70,8 +70,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the counts and a digest of the secrets of the base rules, and the spans of all secrets."""
-    docs = find_secrets(read_table(spark, data_dir, "documents"))
+    """For each document, the counts and a digest of the secrets of the base rules, and the spans of all secrets.
+
+    The span of a base rule is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    docs = find_secrets(read_table(spark, data_dir, "documents"), rules)
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:

@@ -22,12 +22,14 @@ class SecretRule(NamedTuple):
     """A Java regular expression that cannot match the empty text. Its matches are leftmost and do not overlap.
 
     The secret is ``group``, which must end where the match ends; one shorter than ``min_chars`` is dropped.
+    With ``whole_match`` its span starts where the match does, and so includes a name that the secret is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -113,11 +115,13 @@ def _matches(text: Column, rule: SecretRule, number: int, length: Callable[[Colu
     matches = F.regexp_extract_all(text, pattern, 0)
     advances = F.zip_with(F.split(text, pattern), matches, lambda gap, match: length(gap) + length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct((end - length(secret)).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+    def span(end: Column, covered: Column) -> Column:
+        return F.struct((end - length(covered)).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
 
-    spans = F.zip_with(_running_sums(advances), F.regexp_extract_all(text, pattern, rule.group), span)
-    return F.filter(spans, lambda found: found.end - found.start >= rule.min_chars).cast(_FOUND)
+    secrets = F.regexp_extract_all(text, pattern, rule.group)
+    spans = F.zip_with(_running_sums(advances), matches if rule.whole_match else secrets, span)
+    long_enough = F.zip_with(spans, secrets, lambda found, secret: F.when(length(secret) >= rule.min_chars, found))
+    return F.array_compact(long_enough).cast(_FOUND)
 
 
 def _running_sums(values: Column) -> Column:

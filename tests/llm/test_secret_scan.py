@@ -37,9 +37,9 @@ FORMATS = {
 }
 
 
-def plain_secrets(text: str | None, rules=DEFAULT_RULES) -> list[tuple]:
+def plain_secrets(text: str | None, rules=DEFAULT_RULES, whole_kinds=()) -> list[tuple]:
     spans = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind in whole_kinds else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -131,10 +131,26 @@ def test_a_long_text_of_wide_characters_keeps_all_but_its_secrets(spark):
     assert find_secrets(documents(spark, [f"😀 {HEX}"]), in_bytes=True).first().secrets == [("hex", 5, 37)]
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    cases = [
+        (f'😀 token = "{HEX}"', 1, 0, 1, "assign:2:43,hex:11:43"),
+        (f"API_KEY:AKIA{'X' * 16}", 1, 1, 0, "assign:0:28,access:8:28"),
+        ("password=short passwd=madeup", 1, 0, 0, "assign:15:28"),
+        ("token:token:abcdefgh", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, *counts, spans) in enumerate(cases)
+    ]
+    assert_rows(secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_the_sample_corpus(spark, small):
     def report(doc: dict) -> tuple:
-        spans = plain_secrets(doc["text"])
-        base = ",".join("{}:{}:{}".format(*span) for span in plain_secrets(doc["text"], DEFAULT_RULES[:3]))
+        spans = plain_secrets(doc["text"], DEFAULT_RULES, ["assign"])
+        base = ",".join("{}:{}:{}".format(*span) for span in plain_secrets(doc["text"], DEFAULT_RULES[:3], ["assign"]))
         counts = ([kind for kind, *_ in spans].count(kind) for kind in ("assign", "access", "hex"))
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         return doc["doc_id"], *counts, hashlib.sha256(base.encode()).hexdigest(), listed
