@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from tempfile import mkdtemp
 from typing import Any
 
@@ -22,7 +22,10 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 # A cell holds at most 2 GB, as much as this many input partitions of the usual 128 MB.
 _PARTITIONS_PER_LARGEST_CELL = 16
 
-_BATCH_BYTES = 16 * 1024 * 1024
+# A Python worker holds a batch several times over, so heavy rows pass through it this much at a time.
+BATCH_BYTES = 2 * 1024 * 1024
+# Bounds what a batch can grow to, as when tiny frames become thumbnails.
+_BATCH_ROWS = 256
 _ROW_BYTES = 256
 
 
@@ -85,10 +88,11 @@ def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schem
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for made in (made for batch in batches for row in batch.to_pylist() for made in expand(row)):
+        one_by_one = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for made in (made for row in one_by_one for made in expand(row)):
             held.append(made)
             size += _ROW_BYTES + sum(len(value) for value in made.values() if isinstance(value, bytes))
-            if size >= _BATCH_BYTES:
+            if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, size = [], 0
         if held:
@@ -140,5 +144,11 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark hands rows to Python a few at a time, unless the session has its own limits."""
+    limits = {"maxBytesPerBatch": BATCH_BYTES, "maxRecordsPerBatch": _BATCH_ROWS}
+    return session_defaults(spark, {f"spark.sql.execution.arrow.{name}": str(most) for name, most in limits.items()})
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

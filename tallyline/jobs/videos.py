@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.domain import FRAME_KEY, FRAME_STEP
-from tallyline.execution import materialize
+from tallyline.execution import materialize, small_batches
 from tallyline.jobs.upkeep import monitor_counts, reset_table
 from tallyline.operators.detections import collect_detections, count_detections, sample_frames, vehicle_detections
 from tallyline.operators.frames import COMPLETE, detect_objects, make_thumbnails, scan_videos
@@ -53,7 +53,8 @@ def publish_videos(videos: DataFrame, topic: Topic, report: str, settings: Video
         f" WHEN octet_length(payload) > {settings.max_message_bytes} THEN 'too_large' END AS problem"
     )
     messages = to_frame_messages(counted, F.col("detected_epoch"))
-    outbox = materialize(messages.selectExpr(*FRAME_KEY, problem, "payload"), "outbox")
+    with small_batches(videos.sparkSession):
+        outbox = materialize(messages.selectExpr(*FRAME_KEY, problem, "payload"), "outbox")
     topic.publish(outbox.where("problem IS NULL"))
     problems = save_table(outbox.where(F.col("problem") != COMPLETE).drop("payload"), report)
     if found := dict(problems.groupBy("problem").count().collect()):

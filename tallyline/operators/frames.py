@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyline.arrays import from_tensor, to_lists
 from tallyline.domain import FRAME_KEY, FRAME_STEP
-from tallyline.execution import expand_rows, one_cell_could_dominate, shuffle_width
+from tallyline.execution import BATCH_BYTES, expand_rows, one_cell_could_dominate, shuffle_width
 from tallyline.functions.payloads import encode_base64
 from tallyline.operators.clips import cut_loaded_videos, cut_stored_videos, open_clip
 from tallyline.plugins.decoders import VideoDecoder, decode_y4m
@@ -145,12 +145,13 @@ def _scan_clip(decoder: VideoDecoder, every: int | None, clip: dict) -> Iterator
 
 
 def _picture_stacks(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The frames of a batch as stacks of one shape each, with their row numbers. Rows without pixels are left out."""
+    """A batch's frames as small stacks of one shape each, with their row numbers. Rows without pixels give none."""
     sizes = np.column_stack([side.fill_null(0).to_numpy() for side in (heights, widths, pc.binary_length(pixels))])
     shapes, shape_of_row = np.unique(sizes, axis=0, return_inverse=True)
     for number, (height, width, length) in enumerate(shapes.tolist()):
         if length:
-            rows = np.flatnonzero(shape_of_row == number)
+            alike, per_stack = np.flatnonzero(shape_of_row == number), max(BATCH_BYTES // length, 1)
             channels = [] if length == height * width else [length // (height * width)]
-            data = np.frombuffer(pixels.take(rows).buffers()[2], np.uint8, len(rows) * length)
-            yield rows, data.reshape(len(rows), height, width, *channels)
+            for rows in np.split(alike, range(per_stack, len(alike), per_stack)):
+                data = np.frombuffer(pixels.take(rows).buffers()[2], np.uint8, len(rows) * length)
+                yield rows, data.reshape(len(rows), height, width, *channels)

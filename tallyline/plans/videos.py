@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.domain import FRAME_KEY, FRAME_STEP, VEHICLE_TYPES
-from tallyline.execution import run_folder
+from tallyline.execution import run_folder, small_batches
 from tallyline.jobs.videos import GREY_FOOTAGE, VideoSettings, publish_detections, publish_videos, run_video_application
 from tallyline.operators import detections, frames
 from tallyline.operators.messages import flatten_counts, with_body
@@ -55,14 +55,16 @@ def extract_video_frames(
 ) -> DataFrame:
     """Decode all videos into a table of frames, and return each frame's size and the MD5 of its pixels."""
     decoded = frames.extract_frames(load_table(spark, data_dir, "video_files"), decoder)
-    stored = save_table(decoded.withColumn("pixels_md5", F.md5("pixels")), out or run_folder(spark, "frames"))
+    with small_batches(spark):
+        stored = save_table(decoded.withColumn("pixels_md5", F.md5("pixels")), out or run_folder(spark, "frames"))
     return stored.drop("pixels")
 
 
 def video_decode_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Say how far each video can be read, and list the damaged and unreadable ones in ``bad_files``."""
     out = out or run_folder(spark, "decode-report")
-    report = save_table(frames.inspect_videos(load_table(spark, data_dir, "video_files")), f"{out}/report")
+    with small_batches(spark):
+        report = save_table(frames.inspect_videos(load_table(spark, data_dir, "video_files")), f"{out}/report")
     save_table(report.where(F.col("status") != frames.COMPLETE), f"{out}/bad_files")
     return report
 
@@ -81,7 +83,8 @@ def frame_thumbnails(
     thumbnails = frames.make_thumbnails(sampled, codec).selectExpr(
         *FRAME_KEY, "width AS source_width", "height AS source_height", "middle_row", "frame_base64"
     )
-    return save_table(thumbnails, out or run_folder(spark, "thumbnails")).drop("frame_base64")
+    with small_batches(spark):
+        return save_table(thumbnails, out or run_folder(spark, "thumbnails")).drop("frame_base64")
 
 
 def count_vehicles_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:

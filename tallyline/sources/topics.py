@@ -11,12 +11,14 @@ from collections.abc import Iterator, Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyline.execution import small_batches
 from tallyline.schemas import MESSAGES
 from tallyline.sources.catalog import stream_parquet
 from tallyline.sources.folders import VersionedFolder
@@ -64,7 +66,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         lines = messages.select(F.col("payload").cast("string")).dropna()
         files = lines.mapInArrow(_join_into_files, lines.schema)
-        files.write.option("maxRecordsPerFile", 1).text(f"{self._versions.open().path}/sent-{uuid.uuid4().hex}")
+        with small_batches(self.spark):
+            files.write.option("maxRecordsPerFile", 1).text(f"{self._versions.open().path}/sent-{uuid.uuid4().hex}")
 
     def clear(self) -> None:
         self._versions.start_afresh()
@@ -170,19 +173,24 @@ def _file_limit(spark: SparkSession, batch_limit: int | None) -> dict[str, int]:
 
 
 def _join_into_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the lines of a partition into one row per file."""
+    """Join the lines of a partition into one row per file. A file ends with the line that fills it."""
 
     def file(held: list[pa.Array]) -> pa.RecordBatch:
         lines = pa.concat_arrays(held)
         content = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("\n", lines.type))
         return pa.record_batch({"payload": content})
 
-    held = []
+    held, size = [], 0
     for batch in batches:
-        held.append(batch["payload"])
-        if sum(lines.nbytes for lines in held) >= FILE_BYTES:
-            yield file(held)
-            held = []
+        lines = batch["payload"]
+        while len(lines):
+            sizes = size + np.cumsum(pc.binary_length(lines).to_numpy() + 1)
+            taken = min(int(np.searchsorted(sizes, FILE_BYTES)) + 1, len(lines))
+            held.append(lines[:taken])
+            lines, size = lines[taken:], sizes[taken - 1]
+            if size >= FILE_BYTES:
+                yield file(held)
+                held, size = [], 0
     if held:
         yield file(held)
 

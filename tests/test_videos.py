@@ -5,20 +5,21 @@ import struct
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.domain import VEHICLE_TYPES
-from tallyline.execution import shuffle_width
+from tallyline.execution import session_defaults, shuffle_width
 from tallyline.jobs.videos import VideoSettings, publish_videos, run_video_application
 from tallyline.operators import clips, frames
 from tallyline.plans import videos
 from tallyline.plugins.images import encode_png
 from tallyline.schemas import DECODED_FRAMES, FRAME_PAYLOAD, VEHICLE_COUNTS, VIDEO_FILES
 from tallyline.sources.tables import FolderTable
-from tallyline.sources.topics import FolderTopic
+from tallyline.sources.topics import FILE_BYTES, FolderTopic
 from tallyline.sources.uploads import read_videos
 from tests import brute_force
 from tests.awkward import y4m
@@ -197,6 +198,41 @@ def test_the_frames_of_an_outsized_video_are_spread_over_tasks(spark):
     assert max(per_task) < 150
 
 
+def test_a_long_video_is_published_a_few_frames_at_a_time(spark, out):
+    def a_car_as_wide_as_the_stack(pictures):
+        return np.array([[place, 2, 1, 0, 0, len(pictures), 1] for place in range(len(pictures))])
+
+    # A limit that an earlier test has left in the session would count as the session's own choice.
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    topic, before = FolderTopic(spark, f"{out}/topic"), spark.conf.getAll
+    settings = VideoSettings(detector=a_car_as_wide_as_the_stack, frame_step=1)
+    publish_videos(frame(spark, VIDEO_FILES, [("v", START, y4m(np.zeros((900, 2, 2))))]), topic, f"{out}/bad", settings)
+    bodies = [json.loads(row.payload) for row in topic.read().collect()]
+    assert sorted(body["frame_number"] for body in bodies) == list(range(1, 901))
+    assert max(body["detections"][0]["bbox"][2] for body in bodies) <= 256
+    assert spark.conf.getAll == before
+
+
+def test_a_large_batch_reaches_the_detector_in_small_stacks(spark):
+    def level_and_stack_bytes(pictures):
+        return np.array([[at, picture[0, 0], 1, 0, 0, pictures.nbytes, 1] for at, picture in enumerate(pictures)])
+
+    decoded = frame(spark, DECODED_FRAMES, [("v", level, 500, 600, bytes([level]) * 300_000) for level in range(20)])
+    boxes = frames.box_rows(frames.detect_objects(decoded.coalesce(1), level_and_stack_bytes)).collect()
+    assert sorted((box.frame_number, box.class_id) for box in boxes) == [(level, level) for level in range(20)]
+    assert max(box.x2 for box in boxes) <= 2 * 1024 * 1024
+
+
+@pytest.mark.parametrize("own_limits", [{}, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}])
+def test_a_message_file_ends_with_the_line_that_fills_it(spark, out, own_limits):
+    topic, line_bytes = FolderTopic(spark, out), FILE_BYTES // 10
+    with session_defaults(spark, own_limits):
+        topic.publish(spark.range(25, numPartitions=1).select(F.rpad("id", line_bytes, " ").alias("payload")))
+    assert sorted(file.stat().st_size / (line_bytes + 1) for file in Path(out).rglob("*.txt")) == [5, 10, 10]
+    received = topic.read().selectExpr("trim(string(payload))", "length(payload)")
+    assert_rows(received, [(str(number), line_bytes) for number in range(25)])
+
+
 def test_png_keeps_colour_pictures():
     picture = np.random.default_rng(0).integers(0, 256, (5, 7, 3), np.uint8)
     assert (read_png(encode_png(picture, 70)) == picture).all()
